@@ -1,7 +1,9 @@
-"""The networks that IP addresses belong to."""
+"""One spelling for host names, and for the networks that IP addresses belong to."""
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -29,3 +31,11 @@ def subnet(address: Column) -> Column:
 
     ipv4_subnet = F.concat(F.substring_index(address, ".", 3), F.lit(".0/24"))
     return F.when(address.rlike(_IPV4), ipv4_subnet).when(is_ipv6, F.concat(prefix, F.lit("::/48")))
+
+
+def host_name(name: Column) -> Column:
+    """A name with A to Z lowered and one final dot removed; DNS folds no other letters."""
+    lowered = F.translate(name, string.ascii_uppercase, string.ascii_lowercase)
+    # Translating is slow, and most names need no change.
+    is_plain = (F.lower(name) == name) & ~name.endswith(".")
+    return F.when(is_plain, name).otherwise(F.regexp_replace(lowered, r"\.\z", ""))

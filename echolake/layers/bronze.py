@@ -11,10 +11,11 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from echolake import schemas
+from echolake.functions import epoch
 from echolake.functions.json_values import parse_object
 from echolake.operators.lineage import with_computed
 from echolake.session import configure
@@ -80,3 +81,9 @@ def decode_types(
 def to_bronze(messages: DataFrame) -> DataFrame:
     """The bronze rows of a batch or a stream of messages."""
     return decode(messages.select("msg_value")).drop("msg_value")
+
+
+def publish_lag() -> Column:
+    """Seconds from measuring to publishing a decoded message; null without a possible time."""
+    measured = F.col("event_timestamp")
+    return F.when(epoch.in_calendar(measured), epoch.to_seconds(F.col("published_at")) - measured)

@@ -20,6 +20,11 @@ def is_ping() -> Column:
 
 def to_silver(bronze: DataFrame) -> DataFrame:
     """The silver rows of a batch or a stream of bronze rows. Repeats and late rows stay."""
+    return refine(bronze).to(schemas.SILVER_PING)
+
+
+def refine(bronze: DataFrame) -> DataFrame:
+    """The pings among bronze rows, with silver's derived columns added to all of their own."""
     seconds, received = F.col("event_timestamp"), F.col("rcvd")
     derived = {
         "ip_version": ping.ip_version(F.col("af")),
@@ -34,7 +39,7 @@ def to_silver(bronze: DataFrame) -> DataFrame:
         "event_date": epoch.date_text(seconds),
         "event_hour": epoch.hour_of_day(seconds),
     }
-    return bronze.where(is_ping()).withColumns(derived).to(schemas.SILVER_PING)
+    return bronze.where(is_ping()).withColumns(derived)
 
 
 def dated(results: DataFrame) -> DataFrame:

@@ -33,6 +33,8 @@ MESSAGES = columns(
     log_partition=INT,
 )
 
+MESSAGE_HEADERS = T.StructType([field for field in MESSAGES if field.name != "msg_value"])
+
 DELIVERY_REPORTS = columns(
     reported_at=TIMESTAMP,
     log_partition=INT,

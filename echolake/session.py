@@ -6,10 +6,13 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Result = TypeVar("Result")
+
 # Results depend on this one: of a repeated JSON member, the last counts.
 REQUIRED_OPTIONS = {"spark.sql.variant.allowDuplicateKeys": "true"}
 
@@ -47,9 +50,8 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared.rstrip('/')}/echolake/{context.applicationId}/{purpose}-{uuid.uuid4().hex}"
 
 
-def run_together(spark: SparkSession, actions: Iterable[Callable[[], object]]) -> None:
+def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Run independent Spark actions side by side, so that no core waits for another's tail."""
-    inherit = inheritable_thread_target(spark)
     with ThreadPoolExecutor() as pool:
-        for outcome in [pool.submit(inherit(action)) for action in actions]:
-            outcome.result()
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        return [action.result() for action in running]

@@ -61,6 +61,7 @@ class Dataset:
 
 FRAMES = Dataset("feed_frames", schemas.FRAMES, holds_json=True)
 MESSAGES = Dataset("topic_messages", schemas.MESSAGES, holds_json=True)
+MESSAGE_HEADERS = Dataset("topic_messages", schemas.MESSAGE_HEADERS)
 DELIVERY_REPORTS = Dataset("delivery_reports", schemas.DELIVERY_REPORTS)
 MEASUREMENTS = Dataset("bronze_measurements", schemas.BRONZE)
 COMMITS = Dataset("bronze_appends", schemas.BRONZE_COMMITS)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import sys
 from contextlib import closing
 from dataclasses import dataclass
 from typing import Protocol
@@ -23,6 +24,8 @@ class MessageLog(Protocol):
 
     # A shared folder that belongs to this log; the publisher keeps its progress there.
     location: str
+    # The size of the largest value that the log takes.
+    max_message_bytes: int
 
     def create_if_absent(self) -> None:
         """Create the log with its partitions, unless it exists."""
@@ -45,6 +48,7 @@ class FileLog:
     spark: SparkSession
     location: str
     partitions: int = DEFAULT_PARTITIONS
+    max_message_bytes: int = sys.maxsize
 
     @property
     def _messages(self) -> str:
@@ -94,6 +98,7 @@ class KafkaLog:
     servers: str
     topic: str
     partitions: int = DEFAULT_PARTITIONS
+    max_message_bytes: int = 1_000_000
     messages_per_task: int = 500_000
 
     def create_if_absent(self) -> None:

@@ -62,7 +62,7 @@ class Warehouse:
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
         """A new, empty database in the shared scratch folder, for a one-off run."""
-        return cls(spark, scratch_folder(spark, "warehouse"), f"echolake_{_new_id()}")
+        return cls(spark, scratch_folder(spark, "warehouse"), scratch_database())
 
     def table(self, spec: TableSpec) -> Table:
         """The table as it is now."""
@@ -118,12 +118,12 @@ class Table:
         """The table's rows. Filters on partition columns skip the other partitions' files."""
         schema = self.spec.schema
         paths = [f"{self._root.location}/{folder}" for folder in self._version.folders.values()]
-        if not paths:
-            return self._spark.range(1).select(F.inline(F.array(F.lit(None).cast(schema)))).limit(0)
         reader = self._spark.read.schema(schema)
-        if self.spec.partition_by:
+        if paths and self.spec.partition_by:
             reader = reader.option("basePath", self._root.location)
-        return reader.parquet(*paths).select(*schema.names)
+        rows = reader.parquet(*paths).select(*schema.names)
+        # The limit lets Spark drop joins and unions with a table that has no files.
+        return rows if paths else rows.limit(0)
 
     def stream(self) -> DataFrame:
         """The rows of a table that a stream appends to: first those there, then each commit."""
@@ -168,7 +168,7 @@ class Table:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows to an undivided batch table. After a stop, only some of them may be there."""
-        self._update_catalog()
+        self.prepare()
         rows.to(self.spec.schema).write.insertInto(self.name)
 
     def progress_folder(self, writer: str) -> str:
@@ -267,6 +267,11 @@ class Table:
             self._spark.sql(f"ALTER TABLE {self.name} ADD {' '.join(added)}")
 
 
+def scratch_database() -> str:
+    """A database name that no other run uses."""
+    return f"echolake_{_new_id()}"
+
+
 def _new_id() -> str:
     return uuid.uuid4().hex[:12]
 
