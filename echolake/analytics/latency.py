@@ -14,7 +14,7 @@ from echolake.functions import epoch
 from echolake.functions.addresses import host_name
 from echolake.functions.expressions import array_median
 from echolake.layers import silver
-from echolake.operators.joins import lookup
+from echolake.operators.effects import alternating_means
 from echolake.operators.lineage import materialize, with_computed
 from echolake.operators.quantiles import exact_quantiles
 from echolake.schemas import PATH
@@ -174,27 +174,19 @@ def level_shifts(pings: DataFrame) -> DataFrame:
 def probe_penalties(pings: DataFrame, iterations: int = EFFECT_ITERATIONS) -> DataFrame:
     """How much slower each probe is than other probes are to the same destinations.
 
-    A path's least latency is split into a level of its destination and a penalty of its probe,
-    by fitting the two in turn. Each step is one join and one aggregation over the paths.
+    A path's least latency is split into a level of its destination and a penalty of its probe.
     """
     paths = materialize(
         silver.with_latency(silver.on_paths(pings))
         .groupBy(*PATH)
         .agg(F.min("latency_ms").alias("latency_ms"))
     )
-    penalised = paths.withColumn("penalty_ms", F.lit(0.0))
-    for _ in range(iterations):
-        level = F.avg(F.col("latency_ms") - F.col("penalty_ms"))
-        levels = penalised.groupBy("dst_addr").agg(level.alias("level_ms"))
-        probes = materialize(
-            lookup(paths, levels, ["dst_addr"])
-            .groupBy("prb_id")
-            .agg(
-                F.count("*").alias("destinations"),
-                F.avg("latency_ms").alias("mean_latency_ms"),
-                F.avg("level_ms").alias("expected_ms"),
-            )
-            .withColumn("penalty_ms", F.col("mean_latency_ms") - F.col("expected_ms"))
+    _, penalties = alternating_means(paths, "latency_ms", "dst_addr", "prb_id", iterations)
+    return (
+        paths.groupBy("prb_id")
+        .agg(F.count("*").alias("destinations"), F.avg("latency_ms").alias("mean_latency_ms"))
+        .join(penalties, "prb_id")
+        .selectExpr(
+            "* EXCEPT (offset)", "mean_latency_ms - offset AS expected_ms", "offset AS penalty_ms"
         )
-        penalised = lookup(paths, probes, ["prb_id"])
-    return probes
+    )

@@ -68,8 +68,8 @@ def path_changes(traces: DataFrame) -> DataFrame:
     )
 
 
-def crossings(traces: DataFrame) -> DataFrame:
-    """Each step of a traceroute from one address straight to another, with its added delay."""
+def steps(hops: Column) -> Column:
+    """A traceroute's steps from one address straight to another, each with its added delay."""
 
     def step(near: Column, far: Column) -> Column:
         is_direct = (far["position"] == near["position"] + 1) & (far["hop"] == near["hop"] + 1)
@@ -82,15 +82,19 @@ def crossings(traces: DataFrame) -> DataFrame:
             ),
         )
 
-    steps = F.array_compact(map_neighbours(F.col("hops"), step))
-    return traces.select(*PATH, "event_timestamp", F.inline(steps))
+    return F.array_compact(map_neighbours(hops, step))
+
+
+def crossings(traces: DataFrame) -> DataFrame:
+    """One row for each of the :func:`steps` of each traceroute, with its path."""
+    return traces.select(*PATH, F.inline(steps(F.col("hops"))))
 
 
 def link_delays(traces: DataFrame) -> DataFrame:
     """Each directed link with its use and the median delay that it adds."""
-    steps = materialize(crossings(traces).drop("event_timestamp"))
+    crossed = materialize(crossings(traces))
     use = (
-        steps.groupBy(*LINK, *PATH)
+        crossed.groupBy(*LINK, *PATH)
         .count()
         .groupBy(*LINK)
         .agg(
@@ -99,7 +103,8 @@ def link_delays(traces: DataFrame) -> DataFrame:
             F.count_distinct("dst_addr").alias("destinations"),
         )
     )
-    return use.join(exact_quantiles(steps, LINK, "delay_ms", {"median_delay_ms": 50}), list(LINK))
+    medians = exact_quantiles(crossed, LINK, "delay_ms", {"median_delay_ms": 50})
+    return use.join(medians.drop("samples"), list(LINK))
 
 
 def router_scores(traces: DataFrame) -> DataFrame:
@@ -109,7 +114,7 @@ def router_scores(traces: DataFrame) -> DataFrame:
 
 def ways_to_busiest_target(traces: DataFrame) -> DataFrame:
     """The shortest observed way from each address to the most traced destination."""
-    traces = materialize(traces.select(*PATH, "event_timestamp", "hops"))
+    traces = materialize(traces.select(*PATH, "hops"))
     counts = traces.where(F.col("dst_addr").isNotNull()).groupBy("dst_addr").count()
     busiest = counts.orderBy(F.desc("count"), "dst_addr").limit(1)
     ways = graphs.shortest_ways(_links(traces), busiest.select(F.col("dst_addr").alias("node")))

@@ -1,0 +1,26 @@
+"""All queries by name. Each takes a session and a data folder, and returns a DataFrame."""
+
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame, SparkSession
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+PACKAGES = "plans streaming layers maintenance profiling audits analytics models".split()
+
+
+def all_queries() -> dict[str, Query]:
+    """The public functions of every package's ``queries`` module."""
+    modules = [import_module(f"echolake.{package}.queries") for package in PACKAGES]
+    return {
+        name: member
+        for module in modules
+        for name, member in vars(module).items()
+        if inspect.isfunction(member)
+        and member.__module__ == module.__name__
+        and not name.startswith("_")
+    }
