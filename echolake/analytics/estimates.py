@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from echolake.functions import epoch
-from echolake.functions.sketches import distinct_sketch, estimate_distinct
+from echolake.functions.sketches import distinct_sketch, estimate_distinct, sketch_item
 from echolake.layers import silver
 from echolake.maintenance.incremental import by_date, merge
 from echolake.schemas import BIGINT, BINARY, STRING, columns
@@ -35,8 +35,8 @@ def hourly_activity(results: DataFrame) -> DataFrame:
             epoch.hour_start(F.col("hour")).alias("hour_start"),
             F.count("*").alias("results"),
             estimate_distinct(probe).alias("probes"),
-            estimate_distinct(destination).alias("destinations"),
-            estimate_distinct(probe, destination).alias("paths"),
+            estimate_distinct(sketch_item(destination)).alias("destinations"),
+            estimate_distinct(sketch_item(probe, destination)).alias("paths"),
         )
         .drop("hour")
     )
@@ -70,6 +70,8 @@ def heavy_destinations(results: DataFrame) -> DataFrame:
             F.count("*").alias("results"),
             F.expr(f"approx_top_k_accumulate(dst_addr, {_HEAVY_COUNTERS})").alias("sketch"),
         )
+        # One constant group, because combining fails on the empty input of an ungrouped task.
+        .groupBy(F.lit("all"))
         .agg(
             F.sum("results").alias("total_results"),
             F.expr(f"approx_top_k_combine(sketch, {_HEAVY_COUNTERS})").alias("sketch"),

@@ -116,9 +116,15 @@ def ways_to_busiest_target(traces: DataFrame) -> DataFrame:
     """The shortest observed way from each address to the most traced destination."""
     traces = materialize(traces.select(*PATH, "hops"))
     counts = traces.where(F.col("dst_addr").isNotNull()).groupBy("dst_addr").count()
-    busiest = counts.orderBy(F.desc("count"), "dst_addr").limit(1)
-    ways = graphs.shortest_ways(_links(traces), busiest.select(F.col("dst_addr").alias("node")))
-    return ways.toDF("addr", "target_addr", "hops", "next_addr")
+    busiest = counts.orderBy(F.desc("count"), "dst_addr").take(1)
+    target = F.lit(busiest[0].dst_addr if busiest else None).cast("string")
+    goal = traces.sparkSession.range(len(busiest)).select(target.alias("node"))
+    return graphs.shortest_ways(_links(traces), goal).select(
+        F.col("node").alias("addr"),
+        target.alias("target_addr"),
+        "hops",
+        F.col("next_node").alias("next_addr"),
+    )
 
 
 def _links(traces: DataFrame) -> DataFrame:

@@ -5,38 +5,50 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from echolake.functions.json_values import coerce, json_type, parse_object
+from echolake.functions.expressions import let
+from echolake.functions.json_values import json_type
 from echolake.layers import bronze
-from echolake.operators.lineage import with_computed
-from echolake.schemas import BRONZE, VARIANT, columns
-from echolake.session import configure
 
 
 def field_outcomes(messages: DataFrame) -> DataFrame:
     """For each declared member, how often it is absent, JSON null, decoded or unusable."""
-    configure(messages.sparkSession)
-    layout = columns(**dict.fromkeys(bronze.MEMBERS.values(), VARIANT))
-    parsed = with_computed(messages, "sent", parse_object(F.col("msg_value"), layout))
-
-    def outcomes(column: str, member: str) -> Column:
-        value = F.col("sent")[member]
-        present, nulls = F.count(value), F.count_if(F.is_variant_null(value))
-        decoded = F.count(coerce(value, BRONZE[column].dataType))
-        return F.struct(
-            F.lit(member).alias("member"),
-            (F.count("*") - present).alias("absent"),
-            nulls.alias("json_null"),
-            decoded.alias("decoded"),
-            (present - nulls - decoded).alias("unusable"),
-        )
+    declared = F.lit(list(bronze.MEMBERS.values()))
+    filled = [f"nvl2(`{column}`, '{member}', NULL)" for column, member in bronze.MEMBERS.items()]
+    undecoded = F.array_except(declared, F.expr(f"array({', '.join(filled)})"))
+    # Only a message that sent a member in vain is parsed again, to see what that member was.
+    sent_as_null = let(
+        _members(F.col("msg_value")),
+        lambda members: F.filter("in_vain", lambda name: F.is_variant_null(members[name])),
+    )
+    patterns = (
+        bronze.decode(messages)
+        .select("msg_value", undecoded.alias("undecoded"))
+        .withColumn("in_vain", F.array_intersect("undecoded", F.json_object_keys("msg_value")))
+        .groupBy("undecoded", "in_vain", F.when(F.size("in_vain") > 0, sent_as_null).alias("nulls"))
+        .count()
+    )
+    # A pattern that no message has makes every member appear even in an empty log.
+    blank = messages.sparkSession.range(1).toDF("count")
 
-    audit = F.array(*[outcomes(column, member) for column, member in bronze.MEMBERS.items()])
-    return parsed.where("sent IS NOT NULL").agg(audit.alias("audit")).select(F.inline("audit"))
+    def having(names: str) -> Column:
+        return F.sum(F.when(F.array_contains(names, F.col("member")), F.col("count")).otherwise(0))
+
+    return (
+        patterns.unionByName(blank, allowMissingColumns=True)
+        .withColumn("member", F.explode(declared))
+        .groupBy("member")
+        .agg(
+            (having("undecoded") - having("in_vain")).alias("absent"),
+            having("nulls").alias("json_null"),
+            (F.sum("count") - having("undecoded")).alias("decoded"),
+            (having("in_vain") - having("nulls")).alias("unusable"),
+        )
+    )
 
 
 def member_inventory(messages: DataFrame) -> DataFrame:
     """Each top-level member and JSON type that a measurement type sends, and since when."""
-    members = F.try_parse_json("msg_value").try_cast("map<string, variant>")
+    members = _members(F.col("msg_value"))
     return (
         bronze.decode(messages, ["measurement_type"])
         .select("measurement_type", "published_at", F.explode(members).alias("member", "value"))
@@ -48,3 +60,7 @@ def member_inventory(messages: DataFrame) -> DataFrame:
             F.max("published_at").alias("last_published"),
         )
     )
+
+
+def _members(text: Column) -> Column:
+    return F.try_parse_json(text).try_cast("map<string, variant>")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from echolake.functions.expressions import let
-from echolake.schemas import DOUBLE, STRING, VARIANT, columns
+from echolake.schemas import BIGINT, DOUBLE, STRING, VARIANT, columns
 
 _MISFIT = "_misfit"
 _STANDARD_JSON = {
@@ -17,7 +17,7 @@ _STANDARD_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": _MISFIT,
 }
-_NUMERIC_TEXT = r"^\s*[+-]?((\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?|NaN|Infinity)\s*$"
+_NUMERIC_TEXT = r"^\s*+[+-]?((\d++(\.\d*+)?|\.\d++)([eE][+-]?\d++)?|NaN|Infinity)\s*$"
 
 
 def parse_object(text: Column, schema: T.StructType) -> Column:
@@ -27,7 +27,6 @@ def parse_object(text: Column, schema: T.StructType) -> Column:
     Nearly all objects fit the schema as they are and take one typed pass. Only the rest is read
     a second time, member by member, which is several times slower.
     """
-    untyped = columns(**dict.fromkeys(schema.names, VARIANT))
 
     def read(layout: T.StructType) -> Column:
         return F.from_json(text, columns(layout, **{_MISFIT: STRING}), _STANDARD_JSON)
@@ -37,7 +36,8 @@ def parse_object(text: Column, schema: T.StructType) -> Column:
         return F.when(members[_MISFIT].isNull(), F.struct(*values, members[_MISFIT].alias(_MISFIT)))
 
     def repair(typed: Column) -> Column:
-        return F.when(typed[_MISFIT].isNull(), typed).otherwise(let(read(untyped), convert))
+        fits = typed[_MISFIT].isNull()
+        return F.when(fits, typed).otherwise(let(read(_untyped(schema)), convert))
 
     return let(read(schema), repair)
 
@@ -46,30 +46,24 @@ def coerce(value: Column, target: T.DataType) -> Column:
     """A variant as ``target``, null where it has no sensible reading as that type.
 
     Integers take numbers in range, cut toward zero, and integer strings. Doubles take numbers
-    and numeric strings. Strings take anything, other values as compact JSON.
+    and numeric strings. Strings take anything, other values as compact JSON. Inside arrays and
+    objects a number must be a JSON number, and a part of another shape is null on its own.
     """
-    if target == VARIANT:
-        return value
-    text = F.try_variant_get(value, "$", "string")
-    if target == STRING:
-        return text
+    if not isinstance(target, T.NumericType):
+        return _as_shaped(value, target)
+    text = value.try_cast(STRING)
     # Spark's own casts would also read booleans, "1d" and "0x1p3" as numbers.
-    number = text if target == DOUBLE else value
-    return F.when(text.rlike(_NUMERIC_TEXT), number.try_cast(target))
+    return F.when(text.rlike(_NUMERIC_TEXT), (text if target == DOUBLE else value).try_cast(target))
 
 
-def read_whole(text: Column, read: Callable[[Column, str], Column]) -> Column:
-    """``read(variant, path)`` of a text that is exactly one JSON value; null for any other text.
+def as_number(value: Column) -> Column:
+    """A variant's value if it is a JSON number, otherwise null."""
+    return F.when(~F.schema_of_variant(value).isin("STRING", "BOOLEAN"), value.try_cast(DOUBLE))
 
-    Spark's parser stops at the end of the first value and ignores what follows. So the text is
-    parsed inside an array, followed by its own hash, which must come out as the second element.
-    """
-    seal = F.xxhash64(text).cast("string")
-    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
-    return let(
-        sealed,
-        lambda pair: F.when(F.try_variant_get(pair, "$[1]", "string") == seal, read(pair, "$[0]")),
-    )
+
+def as_string(value: Column) -> Column:
+    """A variant's text if it is a JSON string, otherwise null."""
+    return F.when(F.schema_of_variant(value) == "STRING", value.try_cast(STRING))
 
 
 def json_type(value: Column) -> Column:
@@ -81,17 +75,34 @@ def json_type(value: Column) -> Column:
     return F.when(value.isNotNull(), named)
 
 
-def as_string(value: Column) -> Column:
-    """A variant's text if it is a JSON string, otherwise null."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
+def read_whole(text: Column, read: Callable[[Column, str], Column]) -> Column:
+    """``read(variant, path)`` of a text that is exactly one JSON value; null for any other text.
+
+    Spark's parser stops at the end of the first value and ignores what follows. So the text is
+    parsed inside an array, followed by its own hash, which must come out as the second element.
+    """
+    seal = F.xxhash64(text).cast(STRING)
+    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
+    return let(
+        sealed,
+        lambda pair: F.when(F.try_variant_get(pair, "$[1]", "string") == seal, read(pair, "$[0]")),
+    )
+
 
+def _untyped(schema: T.StructType) -> T.StructType:
+    return columns(**dict.fromkeys(schema.names, VARIANT))
 
-def as_integer(value: Column) -> Column:
-    """A variant's value if it is a JSON integer that fits 64 bits, otherwise null."""
-    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("bigint"))
 
+def _as_shaped(value: Column, target: T.DataType) -> Column:
+    def as_struct(members: Column) -> Column:
+        parts = [_as_shaped(members[part.name], part.dataType).alias(part.name) for part in target]
+        return F.when(members.isNotNull(), F.struct(*parts))
 
-def as_duration(value: Column) -> Column:
-    """A variant's value if it is a JSON number that is not negative, otherwise null."""
-    number = value.try_cast("double")
-    return F.when(~F.schema_of_variant(value).isin("STRING", "BOOLEAN") & (number >= 0), number)
+    if isinstance(target, T.StructType):
+        return let(value.try_cast(_untyped(target)), as_struct)
+    if isinstance(target, T.ArrayType):
+        elements = value.try_cast(T.ArrayType(VARIANT))
+        return F.transform(elements, lambda element: _as_shaped(element, target.elementType))
+    if target == BIGINT:
+        return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast(BIGINT))
+    return as_number(value) if target == DOUBLE else value.try_cast(target)

@@ -12,13 +12,19 @@ from pyspark.sql import functions as F
 SKETCH_BITS = 14
 
 
-def distinct_sketch(*parts: Column) -> Column:
-    """A mergeable HyperLogLog sketch of the combinations of ``parts`` that have no null."""
-    complete = reduce(and_, [part.isNotNull() for part in parts])
-    # Hashing admits combinations and doubles, and empty text, which the sketch would ignore.
-    return F.hll_sketch_agg(F.when(complete, F.xxhash64(*parts)), SKETCH_BITS)
+def sketch_item(*parts: Column) -> Column:
+    """What a sketch counts for a combination of values: its hash, or null if a part is null.
 
+    The hash admits combinations and doubles, and empty text, which a sketch would ignore.
+    """
+    return F.when(reduce(and_, [part.isNotNull() for part in parts]), F.xxhash64(*parts))
 
-def estimate_distinct(*parts: Column) -> Column:
-    """The estimated number of combinations of ``parts`` that have no null."""
-    return F.hll_sketch_estimate(distinct_sketch(*parts))
+
+def distinct_sketch(item: Column) -> Column:
+    """A mergeable HyperLogLog sketch of whole numbers, such as those of :func:`sketch_item`."""
+    return F.hll_sketch_agg(item, SKETCH_BITS)
+
+
+def estimate_distinct(item: Column) -> Column:
+    """The estimated number of different non-null items."""
+    return F.hll_sketch_estimate(distinct_sketch(item))

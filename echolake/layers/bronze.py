@@ -13,6 +13,7 @@ from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from echolake import schemas
 from echolake.functions import epoch
@@ -37,16 +38,15 @@ MEMBERS = {column: _RENAMED.get(column, column) for column in COLUMNS}
 
 
 def with_decoded(
-    messages: DataFrame, columns: Sequence[str] = COLUMNS, details: Sequence[str] = ()
+    messages: DataFrame, columns: Sequence[str] = COLUMNS, **details: DataType
 ) -> DataFrame:
     """Add ``is_object`` and the given bronze columns, decoded from ``msg_value``, to every row.
 
-    ``details`` names further members, such as ``result``, to add as variants.
+    ``details`` names further members to add, such as ``result``, with their types.
     """
     configure(messages.sparkSession)
     layout = schemas.columns(
-        **{MEMBERS[column]: schemas.BRONZE[column].dataType for column in columns},
-        **dict.fromkeys(details, schemas.VARIANT),
+        **{MEMBERS[column]: schemas.BRONZE[column].dataType for column in columns}, **details
     )
     parsed = with_computed(messages, "_payload", parse_object(F.col("msg_value"), layout))
     return parsed.selectExpr(
@@ -58,14 +58,14 @@ def with_decoded(
 
 
 def decode(
-    messages: DataFrame, columns: Sequence[str] = COLUMNS, details: Sequence[str] = ()
+    messages: DataFrame, columns: Sequence[str] = COLUMNS, **details: DataType
 ) -> DataFrame:
     """The messages that are JSON objects, with the columns of :func:`with_decoded`."""
-    return with_decoded(messages, columns, details).where("is_object").drop("is_object")
+    return with_decoded(messages, columns, **details).where("is_object").drop("is_object")
 
 
 def decode_types(
-    messages: DataFrame, types: Sequence[str], columns: Sequence[str], details: Sequence[str] = ()
+    messages: DataFrame, types: Sequence[str], columns: Sequence[str], **details: DataType
 ) -> DataFrame:
     """Like :func:`decode`, for the given measurement types only.
 
@@ -74,7 +74,8 @@ def decode_types(
     """
     text = F.col("msg_value")
     hints = [text.contains(f'"{name}"') for name in types] + [text.contains("\\u")]
-    decoded = decode(messages.where(reduce(or_, hints)), ["measurement_type", *columns], details)
+    candidates = messages.where(reduce(or_, hints))
+    decoded = decode(candidates, ["measurement_type", *columns], **details)
     return decoded.where(F.col("measurement_type").isin(*types))
 
 

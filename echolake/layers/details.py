@@ -8,12 +8,13 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from echolake.functions.expressions import let, map_neighbours
-from echolake.functions.json_values import as_duration, as_integer, as_string
+from echolake.functions.json_values import as_number, as_string
 from echolake.layers import bronze
 from echolake.operators.lineage import with_computed
-from echolake.schemas import BIGINT, DOUBLE, INT, PATH, STRING, columns
+from echolake.schemas import BIGINT, DOUBLE, INT, PATH, STRING, VARIANT, columns
 from echolake.sources.warehouse import TableSpec
 
 HOPS = TableSpec(
@@ -39,15 +40,16 @@ MAX_HOP = 255
 _POSITION = ("log_partition", "log_offset")
 _RESULT_COLUMNS = (*PATH, "event_timestamp")
 
-# A part of the JSON that has another shape becomes null, and the parts beside it stay.
-_TRACE_SHAPE = "array<struct<hop: variant, result: array<struct<`from`: variant, rtt: variant>>>>"
-_PACKETS_SHAPE = "array<struct<rtt: variant, dup: variant, x: string>>"
+# A variant keeps a string apart from other values, and a null member apart from an absent one.
+_ATTEMPTS = ArrayType(columns(**{"from": VARIANT}, rtt=DOUBLE))
+_HOP_ENTRIES = ArrayType(columns(hop=BIGINT, result=_ATTEMPTS))
+_PACKETS = ArrayType(columns(rtt=DOUBLE, dup=VARIANT, x=STRING))
 
 
 def traces(messages: DataFrame) -> DataFrame:
     """One row per traceroute message, with ``hops``: its numbered hops in their order."""
-    results = bronze.decode_types(messages, ["traceroute"], _RESULT_COLUMNS, ["result"])
-    summaries = F.transform(F.col("result").try_cast(_TRACE_SHAPE), _summarise_hop)
+    results = bronze.decode_types(messages, ["traceroute"], _RESULT_COLUMNS, result=_HOP_ENTRIES)
+    summaries = F.transform("result", _summarise_hop)
     hops = F.filter(summaries, lambda summary: summary["hop"].isNotNull())
     return (
         with_computed(results, "hops", hops)
@@ -66,30 +68,21 @@ def packet_statistics(messages: DataFrame) -> DataFrame:
 
     Jitter is the mean absolute difference between the times of consecutive replies.
     """
-    results = bronze.decode_types(messages, ["ping"], _RESULT_COLUMNS, ["result"])
-    packets = F.transform(
-        F.col("result").try_cast(_PACKETS_SHAPE),
-        lambda packet: F.struct(
-            as_duration(packet["rtt"]).alias("rtt"),
-            packet["dup"].isNotNull().alias("is_duplicate"),
-            (packet["x"] == "*").alias("timed_out"),
-        ),
-    )
-    answers = F.filter("packets", lambda packet: packet["rtt"].isNotNull())
-    times = F.filter(answers, lambda answer: ~answer["is_duplicate"])["rtt"]
+    results = bronze.decode_types(messages, ["ping"], _RESULT_COLUMNS, result=_PACKETS)
+    answers = F.filter("result", lambda packet: packet["rtt"] >= 0)
+    times = F.filter(answers, lambda answer: answer["dup"].isNull())["rtt"]
     steps = map_neighbours(F.col("times"), lambda earlier, later: F.abs(later - earlier))
     replies = F.size("times")
     jitter = F.aggregate(steps, F.lit(0.0), lambda total, step: total + step) / (replies - 1)
     return (
-        with_computed(results, "packets", packets)
-        .where(F.col("packets").isNotNull())
+        results.where(F.col("result").isNotNull())
         .withColumn("times", times)
         .select(
             *_POSITION,
             *_RESULT_COLUMNS,
             replies.alias("replies"),
             (F.size(answers) - replies).alias("duplicates"),
-            F.size(F.filter("packets", lambda packet: packet["timed_out"])).alias("timeouts"),
+            F.size(F.filter("result", lambda packet: packet["x"] == "*")).alias("timeouts"),
             F.when(replies > 1, jitter).alias("jitter_ms"),
         )
     )
@@ -98,26 +91,28 @@ def packet_statistics(messages: DataFrame) -> DataFrame:
 def service_results(messages: DataFrame) -> DataFrame:
     """One row per dns, http, sslcert or ntp result, with ``response_ms`` if it was answered."""
     carried = ("msm_id", "prb_id", "event_timestamp")
-    results = bronze.decode_types(messages, SERVICE_TYPES, carried, ["result", "rt"])
+    results = bronze.decode_types(messages, SERVICE_TYPES, carried, result=VARIANT, rt=VARIANT)
     kind = F.col("measurement_type")
     exchanges = F.col("result").try_cast("array<struct<rtt: variant>>")
-    fastest_seconds = F.array_min(F.transform(exchanges, lambda one: as_duration(one["rtt"])))
+    fastest_seconds = F.array_min(F.transform(exchanges, lambda one: _duration(one["rtt"])))
     response = (
-        F.when(kind == "dns", as_duration(F.try_variant_get("result", "$.rt", "variant")))
-        .when(kind == "http", as_duration(F.try_variant_get("result", "$[0].rt", "variant")))
-        .when(kind == "sslcert", as_duration(F.col("rt")))
+        F.when(kind == "dns", _duration(F.try_variant_get("result", "$.rt", "variant")))
+        .when(kind == "http", _duration(F.try_variant_get("result", "$[0].rt", "variant")))
+        .when(kind == "sslcert", _duration(F.col("rt")))
         .when(kind == "ntp", fastest_seconds * 1000)
     )
     return results.select("measurement_type", *carried, response.alias("response_ms"))
 
 
+def _duration(value: Column) -> Column:
+    return let(as_number(value), lambda number: F.when(number >= 0, number))
+
+
 def _summarise_hop(entry: Column, index: Column) -> Column:
-    number = as_integer(entry["hop"])
+    number = entry["hop"]
     attempts = F.transform(
         F.coalesce(entry["result"], F.array()),
-        lambda attempt: F.struct(
-            as_string(attempt["from"]).alias("addr"), as_duration(attempt["rtt"]).alias("rtt")
-        ),
+        lambda one: F.struct(as_string(one["from"]).alias("addr"), one["rtt"].alias("rtt")),
     )
 
     def summarise(replies: Column) -> Column:
@@ -133,7 +128,7 @@ def _summarise_hop(entry: Column, index: Column) -> Column:
             ),
         )
 
-    answered = F.filter(attempts, lambda one: one["addr"].isNotNull() & one["rtt"].isNotNull())
+    answered = F.filter(attempts, lambda one: one["addr"].isNotNull() & (one["rtt"] >= 0))
     return let(answered, summarise)
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from echolake.functions import epoch
 from echolake.layers import silver
 from echolake.operators import timeline
+from echolake.operators.lineage import materialize
 from echolake.operators.ranking import number_rows
 from echolake.schemas import BIGINT, INT, STRING, columns
 from echolake.sources.warehouse import TableSpec
@@ -40,7 +41,7 @@ def probe_versions(pings: DataFrame) -> DataFrame:
         .groupBy(*keys, "event_timestamp")
         .agg(F.max(F.struct("fw", "mver", "src_addr")).alias("state"))
     )
-    periods = timeline.runs(moments, keys, "event_timestamp", "state")
+    periods = materialize(timeline.runs(moments, keys, "event_timestamp", "state"))
     week = epoch.period_number(F.col("started_at"), timeline.WEEK)
     return number_rows(periods, keys, week, ["started_at"], "version").select(
         *keys,

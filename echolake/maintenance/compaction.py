@@ -20,7 +20,7 @@ from echolake.streaming.runtime import DRAIN, finish, start_batches
 
 HISTORY = by_date("bronze_by_date", schemas.BRONZE)
 
-TARGET_FILE_BYTES = 256 * 2**20
+TARGET_FILE_BYTES = 128 * 2**20
 
 _JOB = "compaction"
 

@@ -37,3 +37,8 @@ def build(warehouse: Warehouse, results: DataFrame) -> None:
 def merge_commits(warehouse: Warehouse, commits: DataFrame) -> None:
     """Insert new results and replace resent ones. Merging a commit again changes nothing."""
     merge(warehouse.table(TABLE), with_event_date(commits), latest_versions)
+
+
+def read(warehouse: Warehouse) -> DataFrame:
+    """The results, in the columns of bronze."""
+    return warehouse.table(TABLE).read().select(*bronze.COLUMNS)

@@ -52,6 +52,11 @@ def merge_commits(warehouse: Warehouse, commits: DataFrame) -> None:
     merge_once(warehouse.table(TABLE), commits, current_probes, _one_per_probe)
 
 
+def read(warehouse: Warehouse) -> DataFrame:
+    """The current row of each probe."""
+    return warehouse.table(TABLE).read()
+
+
 def _one_per_probe(spans: DataFrame) -> DataFrame:
     return (
         spans.groupBy("prb_id")

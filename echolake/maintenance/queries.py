@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from echolake.functions.expressions import is_among
-from echolake.layers import bronze
 from echolake.maintenance import backfill, compaction, dedup, probes, retention, star
 from echolake.operators.joins import lookup
 from echolake.sources.datasets import COMMITS, MEASUREMENTS
@@ -21,7 +20,7 @@ def bronze_dedup_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     dedup.build(warehouse, MEASUREMENTS.read(spark, data_dir))
     dedup.merge_commits(warehouse, COMMITS.read(spark, data_dir))
-    return warehouse.table(dedup.TABLE).read().select(*bronze.COLUMNS)
+    return dedup.read(warehouse)
 
 
 def gold_fact_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +43,7 @@ def probe_current_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     probes.build(warehouse, MEASUREMENTS.read(spark, data_dir))
     probes.merge_commits(warehouse, COMMITS.read(spark, data_dir))
-    return warehouse.table(probes.TABLE).read()
+    return probes.read(warehouse)
 
 
 def silver_ping_backfill(spark: SparkSession, data_dir: str) -> DataFrame:

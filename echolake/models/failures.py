@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from echolake.functions import epoch
 from echolake.layers import silver
-from echolake.models.features import feature_vector
+from echolake.models.features import feature_array, for_fitting, linear_score
 from echolake.operators.joins import lookup
 from echolake.operators.lineage import materialize
 from echolake.schemas import PATH
@@ -48,7 +47,7 @@ def examples(pings: DataFrame) -> DataFrame:
         record = lookup(record, hour_before, [end, "hour"], "left")
     identity = ["hour", *PATH, "failed"]
     features = [F.col(name) for name in record.columns if name not in identity]
-    return record.select(*identity, feature_vector(features))
+    return record.select(*identity, feature_array(features))
 
 
 def predict_failures(pings: DataFrame, cutoff: int) -> DataFrame:
@@ -56,17 +55,16 @@ def predict_failures(pings: DataFrame, cutoff: int) -> DataFrame:
     cells = materialize(examples(pings))
     is_past = F.col("hour") * epoch.HOUR < cutoff
     training, upcoming = cells.where(is_past), cells.where(~is_past)
-    if training.isEmpty():
-        scored = upcoming.withColumn("probability", F.lit(_PRIOR_SHARE))
-    else:
+    probability = F.lit(_PRIOR_SHARE)
+    if not training.isEmpty():
         learner = LogisticRegression(labelCol="failed", family="binomial", regParam=1e-3, tol=1e-4)
-        scored = learner.fit(training).transform(upcoming)
-        scored = scored.withColumn("probability", vector_to_array("probability")[1])
-    return scored.select(
+        model = learner.fit(for_fitting(training))
+        probability = 1 / (1 + F.exp(-linear_score(model.coefficients.toArray(), model.intercept)))
+    return upcoming.select(
         epoch.hour_start(F.col("hour")).alias("hour_start"),
         *PATH,
         F.col("failed").cast("boolean"),
-        "probability",
+        probability.alias("probability"),
     )
 
 

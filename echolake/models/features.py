@@ -1,15 +1,38 @@
-"""Handing DataFrame columns to MLlib."""
+"""Handing features to MLlib, and applying what it has learnt as plain column expressions.
+
+Scoring with expressions keeps the models out of the tasks and needs no vector per row.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Iterable
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def feature_vector(features: Iterable[Column]) -> Column:
-    """Numbers and booleans as the ``features`` vector of a model. What is unknown counts as 0."""
+def feature_array(features: Iterable[Column]) -> Column:
+    """Numbers and booleans as an array named ``features``. What is unknown counts as 0."""
     known = [F.coalesce(feature.cast("double"), F.lit(0.0)) for feature in features]
-    return array_to_vector(F.array(*known)).alias("features")
+    return F.array(*known).alias("features")
+
+
+def for_fitting(examples: DataFrame) -> DataFrame:
+    """The examples with their ``features`` as the vector that MLlib expects."""
+    return examples.withColumn("features", array_to_vector("features"))
+
+
+def linear_score(weights: Iterable[float], intercept: float) -> Column:
+    """The intercept plus the weighted sum of a row's ``features``."""
+    terms = [f"features[{index}] * double('{weight}')" for index, weight in enumerate(weights)]
+    return F.expr(" + ".join(terms)) + float(intercept)
+
+
+def best_of(scores: Iterable[Column]) -> Column:
+    """The position, from 0, of the highest score; the first one on a tie."""
+    entries = [
+        F.struct((-score).alias("order"), F.lit(position).alias("position"))
+        for position, score in enumerate(scores)
+    ]
+    return F.array_min(F.array(*entries))["position"]

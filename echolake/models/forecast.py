@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from echolake.functions import epoch
 from echolake.functions.expressions import array_median
 from echolake.layers import silver
-from echolake.models.features import feature_vector
+from echolake.models.features import feature_array, for_fitting, linear_score
 from echolake.operators.lineage import materialize
 from echolake.schemas import PATH
 
@@ -66,7 +66,7 @@ def examples(pings: DataFrame) -> DataFrame:
         .select(
             *("hour", *PATH, "first_hour", "actual_ms", "anchor"),
             (F.col("mean") - anchor).alias("label"),
-            feature_vector(features),
+            feature_array(features),
         )
     )
 
@@ -76,14 +76,13 @@ def forecast_latency(pings: DataFrame, cutoff: int) -> DataFrame:
     cells = materialize(examples(pings).where(F.col("first_hour") * epoch.HOUR < cutoff))
     is_past = F.col("hour") * epoch.HOUR < cutoff
     training, upcoming = cells.where(is_past), cells.where(~is_past)
-    if training.count() < MIN_EXAMPLES:
-        scored = upcoming.withColumn("prediction", F.lit(0.0))
-    else:
-        scored = LinearRegression(loss="huber", maxIter=30).fit(training).transform(upcoming)
-    level = F.least(F.col("anchor") + F.col("prediction"), F.lit(_LARGEST_LOG))
-    return scored.select(
+    level = F.col("anchor")
+    if training.count() >= MIN_EXAMPLES:
+        model = LinearRegression(loss="huber", maxIter=30, tol=1e-4).fit(for_fitting(training))
+        level += linear_score(model.coefficients.toArray(), model.intercept)
+    return upcoming.select(
         epoch.hour_start(F.col("hour")).alias("hour_start"),
         *PATH,
         "actual_ms",
-        F.expm1(F.greatest(level, F.lit(0.0))).alias("forecast_ms"),
+        F.expm1(F.greatest(F.least(level, F.lit(_LARGEST_LOG)), F.lit(0))).alias("forecast_ms"),
     )

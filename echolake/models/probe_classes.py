@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.sql import DataFrame
+from pyspark.ml.clustering import KMeans
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from echolake.functions import ping
 from echolake.layers import silver
-from echolake.models.features import feature_vector
+from echolake.models.features import best_of, feature_array, for_fitting, linear_score
 from echolake.operators.lineage import materialize
 from echolake.operators.quantiles import exact_quantiles
 
 CLASSES = 4
 MIN_LATENCIES = 10
 
+# Each is scaled to mean 0 and variance 1. The classes are numbered by the first.
+FEATURES = ("log1p(median_ms)", "log1p(min_ms)", "availability_rate", "lossy_rate")
+
 # K-means is started again, up to this often, while it leaves a class empty or explains too little.
 _STARTS = 5
 _GOOD_UNEXPLAINED_SHARE = 0.55
@@ -35,30 +38,28 @@ def probe_profiles(pings: DataFrame) -> DataFrame:
 def classify_probes(pings: DataFrame) -> DataFrame:
     """Each probe's profile with its ``cluster``, found by k-means. Cluster 0 is the fastest."""
     profiles = materialize(probe_profiles(pings))
-    features = [F.log1p("median_ms"), F.log1p("min_ms"), F.col("availability_rate"), F.col("lossy_rate")]
+    features = [F.expr(feature) for feature in FEATURES]
     count, *moments = profiles.select(
         F.count("*"), *[F.array(F.avg(one), F.stddev_pop(one)) for one in features]
     ).first()
-    scaled = [(one - mean) / spread for one, (mean, spread) in zip(features, moments) if spread]
+    pairs = zip(features, moments, strict=True)
+    scaled = [(feature - mean) / spread for feature, (mean, spread) in pairs if spread]
     if not scaled:
         return profiles.withColumn("cluster", F.lit(0))
+    points = profiles.select("*", feature_array(scaled))
+    return points.withColumn("cluster", _fit(points, count * len(scaled))).drop("features")
 
-    points = profiles.select("*", feature_vector(scaled))
-    model = _fit(points, total_squares=count * len(scaled))
-    medians = [centre[0] for centre in model.clusterCenters()]
-    fastest_first = sorted(range(len(medians)), key=medians.__getitem__)
-    cluster = F.array_position(F.lit(fastest_first), F.col("prediction")) - 1
-    return model.transform(points).select(*profiles.columns, cluster.cast("int").alias("cluster"))
-
-
-def _fit(points: DataFrame, total_squares: float) -> KMeansModel:
-    def shortfall(model: KMeansModel) -> tuple[int, float]:
-        used = sum(size > 0 for size in model.summary.clusterSizes)
-        return CLASSES - used, model.summary.trainingCost / total_squares
 
-    models = []
+def _fit(points: DataFrame, total_squares: float) -> Column:
+    """The number of a point's nearest centre, by the best of up to a few starts."""
+    fits = {}
     for seed in range(_STARTS):
-        models.append(KMeans(k=CLASSES, seed=seed, initSteps=2 + seed, maxIter=50).fit(points))
-        if shortfall(models[-1]) <= (0, _GOOD_UNEXPLAINED_SHARE):
+        learner = KMeans(k=CLASSES, seed=seed, initSteps=2 + seed, maxIter=50, tol=1e-3)
+        model = learner.fit(for_fitting(points))
+        centres = sorted(model.clusterCenters(), key=tuple)
+        nearest = best_of(linear_score(centre, -centre @ centre / 2) for centre in centres)
+        unused = CLASSES - points.select(nearest).distinct().count()
+        fits[unused, model.summary.trainingCost / total_squares] = nearest
+        if min(fits) <= (0, _GOOD_UNEXPLAINED_SHARE):
             break
-    return min(models, key=shortfall)
+    return fits[min(fits)]

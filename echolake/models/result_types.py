@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.ml.classification import NaiveBayes
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from echolake.layers import bronze
-from echolake.models.features import feature_vector
-from echolake.operators.lineage import materialize
+from echolake.models.features import best_of, feature_array, for_fitting, linear_score
+from echolake.operators.lineage import materialize, with_computed
 
 TYPES = ("ping", "traceroute", "dns", "http", "sslcert", "ntp")
 PROTOCOLS = ("ICMP", "UDP", "TCP")
@@ -16,9 +17,7 @@ HOLD_OUT_ONE_IN = 10
 
 # The measurement's name is left out because it all but spells the type.
 _EVIDENCE = [name for name in bronze.COLUMNS if name not in ("measurement_type", "msm_name")]
-_SIGNS = {f"has_{name}": f"`{name}` IS NOT NULL" for name in _EVIDENCE} | {
-    f"is_{protocol}": f"proto <=> '{protocol}'" for protocol in PROTOCOLS
-}
+_SIGNS = [f"`{name}` IS NOT NULL" for name in _EVIDENCE] + [f"proto <=> '{p}'" for p in PROTOCOLS]
 
 
 def propose_types(labelled: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -26,18 +25,23 @@ def propose_types(labelled: DataFrame, wanted: DataFrame) -> DataFrame:
 
     The learner sees each pattern of filled columns once, weighted by its number of rows.
     """
-    signs = {name: F.expr(test) for name, test in _SIGNS.items()}
-    patterns = materialize(labelled.withColumns(signs).groupBy("measurement_type", *signs).count())
+    pattern = F.expr(" + ".join(f"shiftleft(int({sign}), {bit})" for bit, sign in enumerate(_SIGNS)))
+    features = feature_array(F.expr(f"getbit(pattern, {bit})") for bit in range(len(_SIGNS)))
+    patterns = materialize(labelled.groupBy("measurement_type", pattern.alias("pattern")).count())
     seen = sorted(patterns.agg(F.collect_set("measurement_type")).first()[0])
     if len(seen) < 2:
         return wanted.withColumn("predicted_type", F.lit((seen or TYPES)[0]))
 
     label = F.array_position(F.lit(seen), F.col("measurement_type")) - 1
-    training = patterns.select(label.alias("label"), feature_vector(map(F.col, signs)), "count")
-    model = NaiveBayes(modelType="bernoulli", weightCol="count").fit(training)
-    scored = model.transform(wanted.select("*", feature_vector(signs.values())))
-    predicted = F.get(F.lit(seen), F.col("prediction").cast("int"))
-    return scored.select(*wanted.columns, predicted.alias("predicted_type"))
+    training = patterns.select(label.alias("label"), features, "count")
+    model = NaiveBayes(modelType="bernoulli", weightCol="count").fit(for_fitting(training))
+
+    log_present = model.theta.toArray()
+    log_absent = np.log1p(-np.exp(log_present))
+    baselines = model.pi.toArray() + log_absent.sum(axis=1)
+    likeliest = best_of(map(linear_score, log_present - log_absent, baselines))
+    scored = with_computed(with_computed(wanted, "pattern", pattern), "features", features)
+    return scored.select(*wanted.columns, F.get(F.lit(seen), likeliest).alias("predicted_type"))
 
 
 def infer_types(results: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from echolake.operators.joins import lookup
-from echolake.operators.lineage import materialize
+from echolake.operators.lineage import iterate
 
 
 def alternating_means(
@@ -18,13 +18,13 @@ def alternating_means(
     its values, then every offset to the mean of what the new levels leave. This converges on the
     least-squares fit of ``value = level + offset``. ``cells`` should be stored.
     """
-    remainders = cells.withColumn("offset", F.lit(0.0))
-    for _ in range(iterations):
-        levels = remainders.groupBy(first).agg(F.avg(F.col(value) - F.col("offset")).alias("level"))
-        offsets = materialize(
-            lookup(cells, levels, [first])
-            .groupBy(second)
-            .agg(F.avg(F.col(value) - F.col("level")).alias("offset"))
-        )
-        remainders = lookup(cells, offsets, [second])
-    return levels, offsets
+
+    def fit(key: str, effect: str, other_key: str, others: DataFrame) -> DataFrame:
+        remainder = F.expr(f"avg({value} - {others.columns[-1]}) AS `{effect}`")
+        return lookup(cells, others, [other_key]).groupBy(key).agg(remainder)
+
+    def refit(levels: DataFrame) -> DataFrame:
+        return fit(first, "level", second, fit(second, "offset", first, levels))
+
+    levels = iterate(cells.groupBy(first).agg(F.avg(value).alias("level")), refit, iterations - 1)
+    return levels, fit(second, "offset", first, levels)

@@ -1,15 +1,18 @@
-"""PageRank and shortest ways in a directed graph, given as distinct links ``(source, target)``."""
+"""PageRank and shortest ways in a directed graph, given as distinct links ``(source, target)``.
+
+Each iteration is one join and one aggregation. Sums are combined before the shuffle, which takes
+care of nodes with very many incoming links, and the join splits those with many outgoing ones.
+"""
 
 from __future__ import annotations
 
 import itertools
-from functools import reduce
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from echolake.operators.joins import lookup
-from echolake.operators.lineage import materialize
+from echolake.operators.lineage import STEPS_PER_CUT, iterate, materialize
 
 DAMPING = 0.85
 
@@ -17,7 +20,8 @@ DAMPING = 0.85
 def page_rank(links: DataFrame, iterations: int) -> DataFrame:
     """Each ``node`` with ``in_links``, ``out_links`` and its ``score``; the scores sum to 1.
 
-    A node without outgoing links shares its score among all nodes.
+    What a node doesn't pass along its links is shared evenly among all nodes. That even share is
+    kept as the score of one extra node, the null one, so that no iteration waits for a total.
     """
     links = materialize(links)
     nodes = materialize(
@@ -26,35 +30,65 @@ def page_rank(links: DataFrame, iterations: int) -> DataFrame:
         .agg(F.sum("is_target").alias("in_links"), F.sum(1 - F.col("is_target")).alias("out_links"))
     )
     count = nodes.count() or 1
-    scores = nodes.withColumn("score", F.lit(1 / count))
-    for _ in range(iterations):
-        shares = scores.select(F.col("node").alias("source"), F.try_divide("score", "out_links").alias("inflow"))
-        flows = lookup(links, shares, ["source"]).select(F.col("target").alias("node"), "inflow")
-        passed = Observation()
-        gathered = materialize(
-            flows.unionByName(nodes, allowMissingColumns=True)
-            .groupBy("node")
-            .agg(F.max("in_links").alias("in_links"), F.max("out_links").alias("out_links"), F.coalesce(F.sum("inflow"), F.lit(0.0)).alias("inflow"))
-            .observe(passed, F.sum("inflow").alias("total"))
+    flows = materialize(_flows(links, nodes, count))
+
+    def step(scores: DataFrame) -> DataFrame:
+        return (
+            lookup(flows, scores.toDF("source", "score"), ["source"])
+            .groupBy(F.col("target").alias("node"))
+            .agg(F.expr("sum(weight * score) AS score"))
         )
-        base = (1 - DAMPING * (passed.get["total"] or 0.0)) / count
-        scores = gathered.withColumn("score", base + DAMPING * F.col("inflow")).drop("inflow")
-    return scores
 
+    even_start = flows.where("source IS NULL").select("target", F.col("weight") / count)
+    return nodes.join(iterate(even_start.toDF("node", "score"), step, iterations), "node")
+
+
+def shortest_ways(links: DataFrame, goal: DataFrame) -> DataFrame:
+    """Each ``node`` that reaches the ``goal`` node, its least ``hops`` and its ``next_node``.
 
-def shortest_ways(links: DataFrame, goals: DataFrame) -> DataFrame:
-    """Each ``node`` that can reach a goal, its least ``hops``, and the smallest ``next_node``."""
+    Of several next nodes that are equally near, the smallest is taken.
+    """
     links = materialize(links)
-    frontier = materialize(goals.select("node", F.col("node").alias("goal"), F.lit(0).alias("hops"), F.when(F.lit(False), F.col("node")).alias("next_node")))
-    levels = []
-    for hops in itertools.count(1):
-        levels.append(frontier)
-        reached = reduce(DataFrame.unionByName, levels)
-        if frontier.isEmpty():
-            return reached
-        frontier = materialize(
-            lookup(links, frontier.select(F.col("node").alias("target"), "goal"), ["target"])
-            .groupBy(F.col("source").alias("node"), "goal")
-            .agg(F.lit(hops).alias("hops"), F.min("target").alias("next_node"))
-            .join(reached, "node", "left_anti")
+    # A free step from each node to itself carries the distances found so far along.
+    staying = links.select("source").union(goal).distinct()
+    steps = materialize(
+        links.withColumn("cost", F.lit(1)).union(staying.select("source", "source", F.lit(0)))
+    )
+
+    def step(reached: DataFrame) -> DataFrame:
+        return (
+            lookup(steps, reached.toDF("target", "hops"), ["target"])
+            .groupBy(F.col("source").alias("node"))
+            .agg(F.expr("min(hops + cost) AS hops"))
         )
+
+    reached = goal.withColumn("hops", F.lit(0))
+    for radius in itertools.count(STEPS_PER_CUT, STEPS_PER_CUT):
+        reached = iterate(reached, step, STEPS_PER_CUT)
+        if reached.where(F.col("hops") == radius).isEmpty():
+            break
+
+    return (
+        lookup(steps, reached.toDF("target", "hops"), ["target"])
+        .where("cost = 1 OR hops = 0")
+        .groupBy(F.col("source").alias("node"))
+        .agg(F.expr("min(struct(hops + cost AS hops, target)) AS way"))
+        .selectExpr("node", "way.hops", "if(way.hops > 0, way.target, NULL) AS next_node")
+    )
+
+
+def _flows(links: DataFrame, nodes: DataFrame, count: int) -> DataFrame:
+    """The ``weight`` with which each source's score enters each target's next score."""
+    senders = nodes.select(F.col("node").alias("source"), "out_links")
+    along_links = lookup(links, senders, ["source"]).select(
+        "source", "target", (DAMPING / F.col("out_links")).alias("weight")
+    )
+    to_nodes = along_links.union(nodes.select(F.lit(None), "node", F.lit(1.0)))
+
+    kept_back = F.when(F.col("out_links") == 0, 1.0).otherwise(1 - DAMPING)
+    to_even_share = (
+        lookup(to_nodes, senders.toDF("target", "out_links"), ["target"])
+        .groupBy("source")
+        .agg((F.sum(F.col("weight") * kept_back) / count).alias("weight"))
+    )
+    return to_nodes.unionByName(to_even_share, allowMissingColumns=True)

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from echolake.session import scratch_folder
 
+# Steps within one plan share the shuffle of their fixed input, but a long plan is slow to optimise.
+STEPS_PER_CUT = 5
+
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Write rows to the shared scratch folder and read them back.
@@ -20,6 +25,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def iterate(state: DataFrame, step: Callable[[DataFrame], DataFrame], times: int) -> DataFrame:
+    """Apply ``step`` that many times, storing the state after every few steps and at the end."""
+    for done in range(1, times + 1):
+        state = step(state)
+        if done % STEPS_PER_CUT == 0 or done == times:
+            state = materialize(state)
+    return state
+
+
 def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column that is computed once per row.
 

@@ -12,7 +12,10 @@ from echolake.operators.lineage import materialize
 from echolake.operators.ranking import running_total
 
 # A group of up to this many rows is sorted by one task.
-TASK_ROWS = 1_000_000
+TASK_ROWS = 500_000
+
+# Up to this many keys of larger groups are broadcast; beyond that they are joined by a shuffle.
+_FEW_KEYS = 100_000
 
 
 def exact_quantiles(
@@ -41,8 +44,10 @@ def exact_quantiles(
         )
 
     large = values.groupBy(*keys).count().where(F.col("count") > task_rows).drop("count")
-    if values.count() <= task_rows or (large := materialize(large)).isEmpty():
+    if not (found := large.take(_FEW_KEYS + 1)):
         return pick(_rank_in_one_task(values, keys, value))
+    if len(found) <= _FEW_KEYS:
+        large = F.broadcast(rows.sparkSession.createDataFrame(found, large.schema))
     small_groups = _rank_in_one_task(lookup(values, large, keys, "left_anti"), keys, value)
     large_groups = _rank_across_tasks(lookup(values, large, keys, "left_semi"), keys, value)
     return pick(small_groups).unionByName(pick(large_groups))

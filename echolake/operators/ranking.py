@@ -62,5 +62,6 @@ def first_per_key(
     rows: DataFrame, keys: Sequence[Column | str], order: Sequence[Column | str]
 ) -> DataFrame:
     """Keep each key's first row. Every task keeps just its own first one before the shuffle."""
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    # Spark sorts fastest by its first sort key, and the hash tells nearly all keys apart.
+    place = F.row_number().over(Window.partitionBy(F.xxhash64(*keys), *keys).orderBy(*order))
     return rows.withColumn("_place", place).where("_place = 1").drop("_place")

@@ -57,7 +57,7 @@ def run_layers(spark: SparkSession, settings: Settings) -> PublishReport:
 def follow_feed(spark: SparkSession, settings: Settings, stop: threading.Event) -> None:
     """Run the publisher, bronze and silver side by side until ``stop`` is set.
 
-    What is pending by then is still delivered through all layers. If one stream fails, the
+    What is pending by then is still delivered, and gold is rebuilt. If one stream fails, the
     others are stopped.
     """
     mode = RunMode(settings.commit_interval)

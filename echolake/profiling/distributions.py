@@ -3,15 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import starmap
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField
 
 from echolake.functions.expressions import is_finite
 from echolake.functions.sketches import estimate_distinct
 from echolake.operators.joins import lookup
-from echolake.operators.lineage import materialize
+from echolake.operators.lineage import materialize, with_computed
 from echolake.operators.quantiles import exact_quantiles
 from echolake.profiling.completeness import is_missing
 
@@ -45,14 +45,20 @@ def numeric_summary(table: DataFrame, by: str, columns: Sequence[str]) -> DataFr
 
 def cardinalities(table: DataFrame, by: str) -> DataFrame:
     """Each column's exact number of values and its estimated number of different ones."""
+    items = [F.when(~is_missing(field), F.xxhash64(field.name)) for field in table.schema]
 
-    def figures(field: StructField) -> Column:
-        value = F.when(~is_missing(field), F.col(field.name))
+    def figures(position: int, name: str) -> Column:
+        item = F.get("items", position)
         return F.struct(
-            F.lit(field.name).alias("column_name"),
-            F.count(value).alias("value_count"),
-            F.least(estimate_distinct(value), F.count(value)).alias("distinct_values"),
+            F.lit(name).alias("column_name"),
+            F.count(item).alias("value_count"),
+            F.least(estimate_distinct(item), F.count(item)).alias("distinct_values"),
         )
 
-    per_group = table.groupBy(by).agg(F.array(*map(figures, table.schema)).alias("figures"))
-    return per_group.select(by, F.inline("figures"))
+    # Hashed inside the aggregation, the cells would go through the interpreter.
+    return (
+        with_computed(table, "items", F.array(*items))
+        .groupBy(by)
+        .agg(F.array(*starmap(figures, enumerate(table.columns))).alias("figures"))
+        .select(by, F.inline("figures"))
+    )

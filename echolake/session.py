@@ -13,6 +13,8 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
+CALL_SITES_OPTION = "spark.python.sql.dataFrameDebugging.enabled"
+
 # Results depend on this one: of a repeated JSON member, the last counts.
 REQUIRED_OPTIONS = {"spark.sql.variant.allowDuplicateKeys": "true"}
 
@@ -28,6 +30,13 @@ DEFAULT_OPTIONS = {
 }
 
 
+def build_session(name: str) -> SparkSession:
+    """A session for a job of its own. Master and resources come from ``spark-submit``."""
+    builder = SparkSession.builder.appName(f"echolake {name}")
+    # Noting the Python call site of every column operation takes longer than building the plan.
+    return configure(builder.config(CALL_SITES_OPTION, "false").getOrCreate())
+
+
 def configure(spark: SparkSession) -> SparkSession:
     """Set the options that the library relies on. Readers and decoders call this themselves."""
     for key, value in REQUIRED_OPTIONS.items():

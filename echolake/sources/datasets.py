@@ -28,7 +28,8 @@ class Dataset:
 
     name: str
     schema: StructType
-    holds_json: bool = False
+    # For a dataset of JSON texts, a column that tells nearly all of its rows apart.
+    json_id: str | None = None
 
     def path(self, data_dir: str) -> str:
         """Where the dataset lies."""
@@ -51,16 +52,16 @@ class Dataset:
         Input that fills the cluster by itself is never shuffled.
         """
         spark, name = rows.sparkSession, f"{self.name}.parquet"
-        if not self.holds_json or not (folder := Folder(spark, data_dir)).exists(name):
+        if not self.json_id or not (folder := Folder(spark, data_dir)).exists(name):
             return rows
         cores = spark.sparkContext.defaultParallelism
         file_count, size = folder.usage(name)
         row_groups = max(file_count, size // ROW_GROUP_BYTES)
-        return rows.repartition(cores) if 0 < row_groups < cores // 2 else rows
+        return rows.repartition(cores, self.json_id) if 0 < row_groups < cores // 2 else rows
 
 
-FRAMES = Dataset("feed_frames", schemas.FRAMES, holds_json=True)
-MESSAGES = Dataset("topic_messages", schemas.MESSAGES, holds_json=True)
+FRAMES = Dataset("feed_frames", schemas.FRAMES, json_id="frame_id")
+MESSAGES = Dataset("topic_messages", schemas.MESSAGES, json_id="log_offset")
 MESSAGE_HEADERS = Dataset("topic_messages", schemas.MESSAGE_HEADERS)
 DELIVERY_REPORTS = Dataset("delivery_reports", schemas.DELIVERY_REPORTS)
 MEASUREMENTS = Dataset("bronze_measurements", schemas.BRONZE)

@@ -17,6 +17,7 @@ from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from echolake.session import configure, scratch_folder
@@ -29,6 +30,9 @@ Partition = tuple[str | int | None, ...]
 _NULL_VALUE = "__HIVE_DEFAULT_PARTITION__"
 _WHOLE_TABLE = ""
 
+# A partition is written in up to this many shares, so that a few dates can keep many cores busy.
+_SHARES_PER_PARTITION = 32
+
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -171,6 +175,14 @@ class Table:
         self.prepare()
         rows.to(self.spec.schema).write.insertInto(self.name)
 
+    def stream_writer(self, rows: DataFrame) -> DataStreamWriter:
+        """A writer that appends a stream to an undivided table."""
+        folder = Folder(self._spark, self.location)
+        # Readers of a stream's folder see only the files in its commit log.
+        if not folder.exists("_spark_metadata") and folder.glob("*.parquet"):
+            raise RuntimeError(f"{self.name} was written by a batch; a stream needs a fresh start.")
+        return rows.to(self.spec.schema).writeStream.format("parquet").option("path", self.location)
+
     def progress_folder(self, writer: str) -> str:
         """The checkpoint folder for the one stream that may fill this table."""
         parent = f"_progress/{self.generation}"
@@ -199,8 +211,10 @@ class Table:
         folder, partition_by = self._new_folder(), self.spec.partition_by
         rows = rows.to(self.spec.schema)
         if partition_by and not arranged:
-            # Gathers a small partition in one task and splits a large one over many.
-            rows = rows.hint("rebalance", *partition_by)
+            # Adaptive execution merges the shares while they are small and splits them when large.
+            share = F.pmod(F.hash(*rows.columns), _SHARES_PER_PARTITION)
+            rows = rows.withColumn("_share", share).hint("rebalance", *partition_by, "_share")
+            rows = rows.drop("_share")
         rows.write.partitionBy(*partition_by).parquet(f"{self._root.location}/{folder}")
         written = self._root.glob(folder + "/*=*" * len(partition_by))
         return {path.partition("/")[2]: path for path in written}

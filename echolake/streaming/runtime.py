@@ -36,8 +36,7 @@ def start(writer: DataStreamWriter, progress_folder: str, mode: RunMode) -> Stre
 
 def start_append(rows: DataFrame, table: Table, job: str, mode: RunMode) -> StreamingQuery:
     """Append a stream to a table exactly once, through the commit log of Spark's file sink."""
-    table.prepare(mode.fresh)
-    writer = rows.to(table.spec.schema).writeStream.format("parquet").option("path", table.location)
+    writer = table.prepare(mode.fresh).stream_writer(rows)
     return start(writer, table.progress_folder(job), mode)
 
 

@@ -54,6 +54,15 @@ class UpsertTable:
         """
         self._columns = spec.schema.names
 
+    @property
+    def is_empty(self) -> bool:
+        """Whether no batch has changed anything yet."""
+        return not self.changes.partitions()
+
+    def dates_of(self, rows: DataFrame) -> set[str | None]:
+        """The dates under which the keys of ``rows`` are filed."""
+        return {date for (date,) in rows.select(self._date).distinct().collect()}
+
     def prepare(self, fresh: bool = False) -> UpsertTable:
         """Create the table if it is absent. ``fresh`` drops it first."""
         self.changes.prepare(fresh)

@@ -6,12 +6,15 @@ import datetime as dt
 import json
 import math
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -20,6 +23,7 @@ from echolake import schemas
 from echolake.layers import silver
 from echolake.sources import datasets
 from echolake.sources.datasets import Dataset
+from echolake.sources.warehouse import Table
 
 DATASETS = (
     datasets.FRAMES,
@@ -125,6 +129,48 @@ def assert_rows(result: DataFrame, expected: DataFrame | Iterable[tuple]) -> Non
     assert len(found) == len(wanted), f"{len(found)} rows instead of {len(wanted)}"
 
 
+@contextmanager
+def options(spark: SparkSession, values: dict[str, object]) -> Iterator[None]:
+    """Change session options for a while."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    try:
+        for key, value in values.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+class Stopped(Exception):
+    """Stands for the process being killed."""
+
+
+@contextmanager
+def stop_at_commit(table: str, after: bool = False) -> Iterator[None]:
+    """Expect a job to be stopped just before, or just after, it commits rows to a table."""
+    commit = Table._commit
+
+    def interrupted(self: Table, *version: object) -> None:
+        is_hit = self.spec.name == table and self.exists
+        if after or not is_hit:
+            commit(self, *version)
+        if is_hit:
+            raise Stopped(table)
+
+    with mock.patch.object(Table, "_commit", interrupted), pytest.raises(Exception, match=table):
+        yield
+
+
+def executed_plan(rows: DataFrame) -> str:
+    """The plan as adaptive execution left it."""
+    rows.collect()
+    return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+
+
 def _as_text(value: object) -> str | None:
     return value if value is None or isinstance(value, str) else json.dumps(value)
 
