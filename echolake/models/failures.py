@@ -1,9 +1,13 @@
-"""Predicting whether a path will see a failed ping in the coming hour."""
+"""Predicting whether a path will see a failed ping in the coming hour.
+
+Most failures belong to an outage that is still under way, of the path, its probe or its
+destination. The rest fall on paths that fail on their own every so often.
+"""
 
 from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from echolake.functions import epoch
@@ -15,17 +19,16 @@ from echolake.schemas import PATH
 
 RECENT_HOURS = 4
 
-# A path's own record is blended with that of this many made-up hours, this share of them failed.
-_PRIOR_HOURS = 2
-_PRIOR_SHARE = 0.05
+# The probability that is given when there is nothing to learn from.
+PRIOR_SHARE = 0.05
+# A path's record starts with this many made-up healthy hours, so that one failure isn't damning.
+_PRIOR_HOURS = 4
+# A failure is the path's own if at most this share of either end's other paths failed with it.
+_MAX_SHARED = 0.4
 
 
 def examples(pings: DataFrame) -> DataFrame:
-    """Each hour of each path: whether a ping ``failed``, and ``features`` from earlier hours.
-
-    The features are the path's own record, whether its last hour ended in failure, and how many
-    paths of the same probe and of the same destination ended the hour before in failure.
-    """
+    """Each hour of each path: whether a ping ``failed``, and ``features`` from earlier hours."""
     seconds, is_failed = F.col("event_timestamp"), F.col("is_failed") == 1
     cells = materialize(
         silver.dated(silver.on_paths(pings))
@@ -37,17 +40,10 @@ def examples(pings: DataFrame) -> DataFrame:
             F.max(F.when(is_failed, seconds)).eqNullSafe(F.max(seconds)).alias("ended_down"),
         )
     )
-    record = _with_record(cells)
+    surrounded = cells
     for end in PATH:
-        hour_before = (
-            cells.groupBy(end, (F.col("hour") + 1).alias("hour"))
-            .agg((F.count_if("ended_down") / (F.count("*") + 1)).alias(f"{end}_down"))
-            .where(F.col(f"{end}_down") > 0)
-        )
-        record = lookup(record, hour_before, [end, "hour"], "left")
-    identity = ["hour", *PATH, "failed"]
-    features = [F.col(name) for name in record.columns if name not in identity]
-    return record.select(*identity, feature_array(features))
+        surrounded = lookup(surrounded, _hours_of_end(cells, end), [end, "hour"], "left")
+    return surrounded.select("hour", *PATH, "failed", feature_array(_features()))
 
 
 def predict_failures(pings: DataFrame, cutoff: int) -> DataFrame:
@@ -55,7 +51,7 @@ def predict_failures(pings: DataFrame, cutoff: int) -> DataFrame:
     cells = materialize(examples(pings))
     is_past = F.col("hour") * epoch.HOUR < cutoff
     training, upcoming = cells.where(is_past), cells.where(~is_past)
-    probability = F.lit(_PRIOR_SHARE)
+    probability = F.lit(PRIOR_SHARE)
     if not training.isEmpty():
         learner = LogisticRegression(labelCol="failed", family="binomial", regParam=1e-3, tol=1e-4)
         model = learner.fit(for_fitting(training))
@@ -68,20 +64,47 @@ def predict_failures(pings: DataFrame, cutoff: int) -> DataFrame:
     )
 
 
-def _with_record(cells: DataFrame) -> DataFrame:
+def _hours_of_end(cells: DataFrame, end: str) -> DataFrame:
+    """The troubled hours of each probe or destination.
+
+    ``<end>_shared`` says whether many of its paths failed in that hour, and ``<end>_was_down`` is
+    the share of them that ended the hour before in failure.
+    """
+    hour_before = Window.partitionBy(end).orderBy("hour").rangeBetween(-1, -1)
+    is_shared = F.sum("failed") - 1 > _MAX_SHARED * (F.count("*") - 1)
+    return (
+        cells.groupBy(end, "hour")
+        .agg(
+            is_shared.alias(f"{end}_shared"),
+            (F.count_if("ended_down") / (F.count("*") + 1)).alias("down_share"),
+        )
+        .withColumn(f"{end}_was_down", F.max("down_share").over(hour_before))
+        .where(f"{end}_shared OR {end}_was_down > 0")
+        .drop("down_share")
+    )
+
+
+def _features() -> list[Column]:
     in_time = Window.partitionBy(*PATH).orderBy("hour")
     ever = in_time.rowsBetween(Window.unboundedPreceding, -1)
-    lately = in_time.rowsBetween(-RECENT_HOURS, -1)
-    hours, failures = F.count("*").over(ever), F.count_if(F.col("failed") == 1).over(ever)
-    share = (failures + _PRIOR_HOURS * _PRIOR_SHARE) / (hours + _PRIOR_HOURS)
-    return cells.select(
-        "hour",
-        *PATH,
-        "failed",
-        F.log(share / (1 - share)).alias("log_odds_ever"),
-        F.avg("failed").over(lately).alias("failed_lately"),
-        F.log(F.avg("pings").over(lately)).alias("log_pings_lately"),
-        F.lag("failed_share").over(in_time).alias("last_failed_share"),
-        F.lag("ended_down").over(in_time).alias("last_ended_down"),
-        (hours == 0).alias("is_new"),
-    )
+
+    def share_ever(happened: Column) -> Column:
+        return F.count_if(happened).over(ever) / (F.count("*").over(ever) + _PRIOR_HOURS)
+
+    def ended_down(hours_back: int) -> Column:
+        return F.lag(F.col("ended_down").cast("int"), hours_back).over(in_time)
+
+    failed_alone = F.expr("failed = 1 AND (prb_id_shared OR dst_addr_shared) IS NOT TRUE")
+    ends_were_down = [F.col(f"{end}_was_down") for end in PATH]
+    return [
+        share_ever(failed_alone),
+        share_ever(F.col("failed") == 1) ** 2,
+        F.log(F.avg("pings").over(in_time.rowsBetween(-RECENT_HOURS, -1))),
+        F.lag("failed_share").over(in_time),
+        ended_down(1),
+        ended_down(1) * ended_down(2),
+        ended_down(1) * ended_down(2) * ended_down(3),
+        ended_down(1) * F.lag(failed_alone.cast("int")).over(in_time),
+        *ends_were_down,
+        *[ended_down(1) * share for share in ends_were_down],
+    ]

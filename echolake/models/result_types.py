@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import numpy as np
 from pyspark.ml.classification import NaiveBayes
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from echolake.layers import bronze
 from echolake.models.features import best_of, feature_array, for_fitting, linear_score
+from echolake.operators.joins import lookup
 from echolake.operators.lineage import materialize, with_computed
 
 TYPES = ("ping", "traceroute", "dns", "http", "sslcert", "ntp")
@@ -23,25 +24,33 @@ _SIGNS = [f"`{name}` IS NOT NULL" for name in _EVIDENCE] + [f"proto <=> '{p}'" f
 def propose_types(labelled: DataFrame, wanted: DataFrame) -> DataFrame:
     """Add a ``predicted_type`` to the ``wanted`` rows, by naive Bayes on the ``labelled`` ones.
 
-    The learner sees each pattern of filled columns once, weighted by its number of rows.
+    Some types fill the same columns. So the prior of a type is its number of labelled rows in the
+    same measurement, plus its share of all labelled rows, which decides in a new measurement.
     """
-    pattern = F.expr(" + ".join(f"shiftleft(int({sign}), {bit})" for bit, sign in enumerate(_SIGNS)))
-    features = feature_array(F.expr(f"getbit(pattern, {bit})") for bit in range(len(_SIGNS)))
-    patterns = materialize(labelled.groupBy("measurement_type", pattern.alias("pattern")).count())
-    seen = sorted(patterns.agg(F.collect_set("measurement_type")).first()[0])
+    kind = F.col("measurement_type")
+    counts = materialize(labelled.groupBy(kind, "msm_id", _pattern().alias("pattern")).count())
+    seen = sorted(counts.agg(F.collect_set(kind)).first()[0])
     if len(seen) < 2:
         return wanted.withColumn("predicted_type", F.lit((seen or TYPES)[0]))
 
-    label = F.array_position(F.lit(seen), F.col("measurement_type")) - 1
-    training = patterns.select(label.alias("label"), features, "count")
-    model = NaiveBayes(modelType="bernoulli", weightCol="count").fit(for_fitting(training))
+    features = feature_array(F.expr(f"getbit(pattern, {bit})") for bit in range(len(_SIGNS)))
+    label = F.array_position(F.lit(seen), kind) - 1
+    training = for_fitting(counts.select(label.alias("label"), features, "count"))
+    model = NaiveBayes(modelType="bernoulli", weightCol="count").fit(training)
 
     log_present = model.theta.toArray()
     log_absent = np.log1p(-np.exp(log_present))
-    baselines = model.pi.toArray() + log_absent.sum(axis=1)
-    likeliest = best_of(map(linear_score, log_present - log_absent, baselines))
-    scored = with_computed(with_computed(wanted, "pattern", pattern), "features", features)
-    return scored.select(*wanted.columns, F.get(F.lit(seen), likeliest).alias("predicted_type"))
+    scores = [
+        linear_score(log_present[index] - log_absent[index], log_absent[index].sum())
+        + F.log(F.coalesce(F.get("siblings", index), F.lit(0)) + share)
+        for index, share in enumerate(np.exp(model.pi.toArray()).tolist())
+    ]
+    siblings = counts.groupBy("msm_id").agg(
+        F.array(*[F.sum(F.when(kind == name, F.col("count"))) for name in seen]).alias("siblings")
+    )
+    rows = lookup(with_computed(wanted, "pattern", _pattern()), siblings, ["msm_id"], "left")
+    likeliest = F.get(F.lit(seen), best_of(scores)).alias("predicted_type")
+    return with_computed(rows, "features", features).select(*wanted.columns, likeliest)
 
 
 def infer_types(results: DataFrame) -> DataFrame:
@@ -54,3 +63,9 @@ def infer_types(results: DataFrame) -> DataFrame:
         results.where(kind.isNull() | (is_labelled & is_held_out)),
     )
     return proposals.select("msm_id", "prb_id", "event_timestamp", kind, "predicted_type")
+
+
+def _pattern() -> Column:
+    """A row's signs as the bits of one number, so that rows are counted before they are shuffled."""
+    bits = [f"shiftleft(bigint({sign}), {bit})" for bit, sign in enumerate(_SIGNS)]
+    return F.expr(" | ".join(bits))
