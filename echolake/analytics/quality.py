@@ -130,23 +130,6 @@ def by_subnet(results: DataFrame) -> DataFrame:
     return per_address.groupBy(subnet(F.col("src_public_ip")).alias("subnet")).agg(*_quality())
 
 
-def hourly_services(results: DataFrame) -> DataFrame:
-    """The hourly availability and response time of each dns, http, sslcert and ntp measurement."""
-    return (
-        silver.dated(results)
-        .where(F.col("msm_id").isNotNull())
-        .groupBy(epoch.hour_start(F.col("hour")).alias("hour_start"), "measurement_type", "msm_id")
-        .agg(
-            F.count("*").alias("total_measurements"),
-            F.count("response_ms").alias("answered"),
-            F.count_distinct("prb_id").alias("probes"),
-            (F.count("response_ms") / F.count("*")).alias("availability_rate"),
-            F.avg("response_ms").alias("avg_response_ms"),
-            F.max("response_ms").alias("max_response_ms"),
-        )
-    )
-
-
 def _totals(pings: DataFrame, *keys: str) -> DataFrame:
     return pings.groupBy(*keys).agg(
         F.count("*").alias("pings"),

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from echolake.analytics import estimates, latency, outages, probes, quality, routes
+from echolake.analytics import estimates, latency, outages, probes, quality, routes, services
 from echolake.layers import details, gold, silver
 from echolake.layers.queries import silver_ping
 from echolake.sources.datasets import COMMITS, MEASUREMENTS, MESSAGES
@@ -45,7 +45,22 @@ def subnet_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def service_quality_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the hourly quality of the dns, http, sslcert and ntp measurements."""
-    return quality.hourly_services(details.service_results(MESSAGES.read(spark, data_dir)))
+    return services.hourly_quality(details.service_results(MESSAGES.read(spark, data_dir)))
+
+
+def http_status_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each URI's served, refused, failed and unanswered fetches per hour."""
+    return services.hourly_statuses(details.web_fetches(MESSAGES.read(spark, data_dir)))
+
+
+def certificate_expiry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the certificates that destinations present, and flag those that need renewing."""
+    return services.certificate_lifetimes(details.certificates(MESSAGES.read(spark, data_dir)))
+
+
+def name_resolution_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how often each target name fails to resolve, which the fact leaves out."""
+    return services.daily_resolution(MEASUREMENTS.read(spark, data_dir))
 
 
 def latency_percentiles_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,6 +133,11 @@ def traceroute_path_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return routes.path_changes(_traces(spark, data_dir))
 
 
+def traceroute_outcomes_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the traceroutes that arrive or loop, and name the router where most others end."""
+    return routes.daily_outcomes(_traces(spark, data_dir))
+
+
 def router_link_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the graph of router links, with the use and the added delay of each."""
     return routes.link_delays(_traces(spark, data_dir))

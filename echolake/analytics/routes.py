@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from echolake.functions.expressions import let, map_neighbours
+from echolake.functions import epoch
+from echolake.functions.expressions import let, map_neighbours, most_common
 from echolake.layers import silver
 from echolake.operators import graphs, timeline
 from echolake.operators.lineage import materialize, with_computed
@@ -68,6 +69,39 @@ def path_changes(traces: DataFrame) -> DataFrame:
     )
 
 
+def daily_outcomes(traces: DataFrame) -> DataFrame:
+    """Per day and destination: the traceroutes that arrived or looped, and where others ended.
+
+    A trace has looped if it comes back to an address that it had left. The dead end is the most
+    common last answering address of the traces that didn't arrive.
+    """
+    route, count, is_dead_end = F.col("route"), F.col("count"), F.col("dead_end").isNotNull()
+    visits = F.filter(route, lambda addr, index: ~addr.eqNullSafe(F.get(route, index - 1)))
+    arrival = F.array_min(F.filter("hops", lambda hop: hop["hop_addr"] == F.col("dst_addr"))["hop"])
+    dead_end = F.when(F.col("arrival").isNull(), F.try_element_at(route, F.lit(-1)))
+    return (
+        silver.dated(traces)
+        .where(F.col("dst_addr").isNotNull())
+        .withColumns({"route": F.array_compact("hops.hop_addr"), "arrival": arrival})
+        .groupBy("day", "dst_addr", dead_end.alias("dead_end"))
+        .agg(
+            F.count("*").alias("count"),
+            F.count("arrival").alias("arrived"),
+            F.count_if(F.size(visits) > F.size(F.array_distinct(route))).alias("looped"),
+            F.min("arrival").alias("least_hops"),
+        )
+        .groupBy(epoch.day_text(F.col("day")).alias("event_date"), "dst_addr")
+        .agg(
+            F.sum(count).alias("traces"),
+            F.sum("arrived").alias("arrived"),
+            F.sum("looped").alias("looped"),
+            F.min("least_hops").alias("least_hops"),
+            most_common(F.col("dead_end"), count).alias("dead_end_addr"),
+            F.max(F.when(is_dead_end, count).otherwise(0)).alias("dead_end_traces"),
+        )
+    )
+
+
 def steps(hops: Column) -> Column:
     """A traceroute's steps from one address straight to another, each with its added delay."""
 

@@ -1,7 +1,8 @@
 -- uses: path_hours
 WITH bad_hours AS (
     SELECT dst_addr, hour_start, count(*) FILTER (is_down) AS down,
-           hour_start - to_hours(row_number() OVER (PARTITION BY dst_addr ORDER BY hour_start)) AS run
+           hour_start - to_hours(row_number() OVER (PARTITION BY dst_addr ORDER BY hour_start))
+               AS run
     FROM path_hours
     GROUP BY dst_addr, hour_start
     HAVING count(*) >= 3 AND down > count(*) / 2

@@ -11,7 +11,8 @@ WITH hours AS (
     WHERE date_diff('hour', past.hour_start, now.hour_start) BETWEEN 1 AND 24
     GROUP BY ALL
 ), baselines AS (
-    SELECT *, len(history)::INTEGER AS history_hours, history[(len(history) + 1) // 2] AS baseline_ms
+    SELECT *, len(history)::INTEGER AS history_hours,
+           history[(len(history) + 1) // 2] AS baseline_ms
     FROM histories
 )
 SELECT * EXCLUDE (history),

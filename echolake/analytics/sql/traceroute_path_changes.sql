@@ -11,7 +11,8 @@ WITH route_hops AS (
     SELECT *, dense_rank() OVER (PARTITION BY prb_id, dst_addr ORDER BY event_timestamp) AS route_no
     FROM route_hops
 )
-SELECT prb_id, dst_addr, later.event_timestamp AS changed_at, earlier.event_timestamp AS previous_at,
+SELECT prb_id, dst_addr,
+       later.event_timestamp AS changed_at, earlier.event_timestamp AS previous_at,
        count(*)::INTEGER AS compared_hops,
        (count(*) FILTER (earlier.hop_addr <> later.hop_addr))::INTEGER AS changed_hops,
        min(hop) FILTER (earlier.hop_addr <> later.hop_addr) AS first_changed_hop,

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from echolake.functions import epoch
+from echolake.functions.expressions import most_common
 from echolake.layers import bronze
 from echolake.operators.lineage import materialize
 from echolake.operators.quantiles import exact_quantiles
@@ -68,7 +69,6 @@ def hourly_lag(messages: DataFrame) -> DataFrame:
 
 def _keys_per_partition(messages: DataFrame) -> DataFrame:
     count, has_key = F.col("count"), F.col("msg_key").isNotNull()
-    busiest = F.min(F.when(has_key, F.struct((-count).alias("order"), "msg_key")))
     return (
         messages.groupBy("log_partition", "msg_key")
         .count()
@@ -79,7 +79,7 @@ def _keys_per_partition(messages: DataFrame) -> DataFrame:
             F.sum(F.when(has_key, 0).otherwise(count)).alias("null_key_messages"),
             F.count("msg_key").alias("distinct_keys"),
             F.count_if(has_key & (F.col("partitions") > 1)).alias("split_keys"),
-            busiest["msg_key"].alias("top_key"),
+            most_common(F.col("msg_key"), count).alias("top_key"),
             F.max(F.when(has_key, count).otherwise(0)).alias("top_key_messages"),
         )
     )
@@ -99,7 +99,10 @@ def _offsets_per_partition(messages: DataFrame) -> DataFrame:
     successors = F.when(is_own, F.shiftrightunsigned("present", 1)).otherwise(
         F.shiftleft("present", 63)
     )
-    extremes = [F.min("first_offset").alias("first_offset"), F.max("last_offset").alias("last_offset")]
+    extremes = [
+        F.min("first_offset").alias("first_offset"),
+        F.max("last_offset").alias("last_offset"),
+    ]
     unfollowed = F.bit_count(F.col("present").bitwiseAND(F.bitwise_not("followed")))
     return (
         words.withColumn("back", F.explode(F.lit([0, 1])))

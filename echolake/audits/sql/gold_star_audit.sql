@@ -12,7 +12,8 @@ WITH members AS (
 )
 SELECT table_name,
        (SELECT count(*) FROM members WHERE dimension = table_name) AS dimension_rows,
-       (SELECT count(*) FROM members WHERE dimension = table_name AND link IS NULL) AS null_key_rows,
+       (SELECT count(*) FROM members
+        WHERE dimension = table_name AND link IS NULL) AS null_key_rows,
        (SELECT count(*) FROM repeated WHERE dimension = table_name) AS repeated_keys,
        (SELECT count(*) FROM members ANTI JOIN facts USING (dimension, link)
         WHERE dimension = table_name) AS unused_rows,

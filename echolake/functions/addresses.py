@@ -27,7 +27,8 @@ def subnet(address: Column) -> Column:
 
     zeros = F.concat(F.lit(":"), F.repeat(F.lit("0:"), omitted))
     groups = F.regexp_extract_all(F.replace(address, F.lit("::"), zeros), F.lit(_GROUP), 0)
-    prefix = F.concat_ws(":", *[F.lower(F.conv(groups[index], 16, 16)) for index in range(3)])
+    unpadded = F.transform(F.slice(groups, 1, 3), lambda group: F.conv(group, 16, 16))
+    prefix = F.lower(F.array_join(unpadded, ":"))
 
     ipv4_subnet = F.concat(F.substring_index(address, ".", 3), F.lit(".0/24"))
     return F.when(address.rlike(_IPV4), ipv4_subnet).when(is_ipv6, F.concat(prefix, F.lit("::/48")))

@@ -2,11 +2,26 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Hashable
+from functools import lru_cache, wraps
+from typing import TypeVar
 
+from pyspark import SparkContext
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+Built = TypeVar("Built")
+
+
+def built_once(build: Callable[..., Built]) -> Callable[..., Built]:
+    """Reuse a large expression while its JVM lives, as building it takes hundreds of calls."""
+
+    @lru_cache(maxsize=32)
+    def build_in(_context: SparkContext, *arguments: Hashable) -> Built:
+        return build(*arguments)
+
+    return wraps(build)(lambda *arguments: build_in(SparkContext.getOrCreate(), *arguments))
+
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with a costly ``value`` computed once, however often ``body`` uses it."""
@@ -29,6 +44,12 @@ def is_among(value: Column, choices: Collection[object]) -> Column:
     return listed | value.isNull() if None in choices else listed
 
 
+def most_common(value: Column, count: Column) -> Column:
+    """Aggregate counted values to the non-null one with the highest count, the least on a tie."""
+    ranked = F.struct((-count).alias("order"), value.alias("value"))
+    return F.min(F.when(value.isNotNull(), ranked))["value"]
+
+
 def array_median(values: Column) -> Column:
     """The ceil(n / 2)-th smallest of a short array's n values, null for an empty one."""
     return F.get(F.sort_array(values), F.shiftright(F.size(values) - 1, 1))

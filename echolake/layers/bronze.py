@@ -13,10 +13,11 @@ from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
+from pyspark.sql.types import DataType, StructType
 
 from echolake import schemas
 from echolake.functions import epoch
+from echolake.functions.expressions import built_once
 from echolake.functions.json_values import parse_object
 from echolake.operators.lineage import with_computed
 from echolake.session import configure
@@ -48,7 +49,7 @@ def with_decoded(
     layout = schemas.columns(
         **{MEMBERS[column]: schemas.BRONZE[column].dataType for column in columns}, **details
     )
-    parsed = with_computed(messages, "_payload", parse_object(F.col("msg_value"), layout))
+    parsed = with_computed(messages, "_payload", _payload(layout))
     return parsed.selectExpr(
         "* EXCEPT (_payload)",
         "_payload IS NOT NULL AS is_object",
@@ -73,7 +74,7 @@ def decode_types(
     All others are passed over without being parsed.
     """
     text = F.col("msg_value")
-    hints = [text.contains(f'"{name}"') for name in types] + [text.contains("\\u")]
+    hints = [text.contains(f'{name}"') for name in types] + [text.contains("\\u")]
     candidates = messages.where(reduce(or_, hints))
     decoded = decode(candidates, ["measurement_type", *columns], **details)
     return decoded.where(F.col("measurement_type").isin(*types))
@@ -88,3 +89,8 @@ def publish_lag() -> Column:
     """Seconds from measuring to publishing a decoded message; null without a possible time."""
     measured = F.col("event_timestamp")
     return F.when(epoch.in_calendar(measured), epoch.to_seconds(F.col("published_at")) - measured)
+
+
+@built_once
+def _payload(layout: StructType) -> Column:
+    return parse_object(F.col("msg_value"), layout)

@@ -1,4 +1,4 @@
-"""Silver for what bronze discards: traceroute hops, ping packets and service response times.
+"""Silver for what bronze discards: traceroute hops, ping packets and what services answered.
 
 These details exist only in the messages. Each is worked out inside its own message, so none of
 the transforms here shuffles, and all of them accept a stream.
@@ -44,6 +44,8 @@ _RESULT_COLUMNS = (*PATH, "event_timestamp")
 _ATTEMPTS = ArrayType(columns(**{"from": VARIANT}, rtt=DOUBLE))
 _HOP_ENTRIES = ArrayType(columns(hop=BIGINT, result=_ATTEMPTS))
 _PACKETS = ArrayType(columns(rtt=DOUBLE, dup=VARIANT, x=STRING))
+_RESPONSES = ArrayType(columns(res=BIGINT))
+_CHAIN = ArrayType(columns(subject=STRING, not_after=BIGINT))
 
 
 def traces(messages: DataFrame) -> DataFrame:
@@ -104,6 +106,19 @@ def service_results(messages: DataFrame) -> DataFrame:
     return results.select("measurement_type", *carried, response.alias("response_ms"))
 
 
+def web_fetches(messages: DataFrame) -> DataFrame:
+    """One row per http result, with its ``uri`` and the ``status`` of its first response."""
+    carried = ("prb_id", "event_timestamp")
+    results = bronze.decode_types(messages, ["http"], carried, uri=STRING, result=_RESPONSES)
+    return results.select(*carried, "uri", F.get("result", 0)["res"].alias("status"))
+
+
+def certificates(messages: DataFrame) -> DataFrame:
+    """One row per sslcert result, with ``subject`` and ``not_after`` of the first certificate."""
+    results = bronze.decode_types(messages, ["sslcert"], PATH, cert=_CHAIN)
+    return results.withColumn("own", F.get("cert", 0)).select(*PATH, "published_at", "own.*")
+
+
 def _duration(value: Column) -> Column:
     return let(as_number(value), lambda number: F.when(number >= 0, number))
 

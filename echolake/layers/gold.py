@@ -8,10 +8,11 @@ from __future__ import annotations
 
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from echolake import schemas
+from echolake.functions import epoch
 from echolake.layers import silver
 from echolake.schemas import PATH
 from echolake.session import run_together
@@ -35,11 +36,6 @@ MEANS = {
 }
 
 
-def datetime_key() -> Column:
-    """Date and unpadded hour, as in ``2025-01-01-5``. The text doesn't sort by time."""
-    return F.concat("event_date", F.lit("-"), F.col("event_hour").cast("string"))
-
-
 def dim_probe(pings: DataFrame) -> DataFrame:
     """Every combination of probe, local address and software version, nulls included."""
     return pings.select(*DIM_PROBE.schema.names).distinct()
@@ -53,25 +49,24 @@ def dim_destination(pings: DataFrame) -> DataFrame:
 
 def dim_datetime(pings: DataFrame) -> DataFrame:
     """Every hour that has pings. Those without a time share a row of nulls, in the evening."""
-    date = F.col("event_date").cast("date")
+    seconds, date = F.col("event_timestamp"), F.col("event_date").cast("date")
+    hour = F.when(epoch.in_calendar(seconds), epoch.period_number(seconds, epoch.HOUR))
     period = F.get(F.lit(list(DAY_PERIODS)), (F.col("event_hour") / 6).cast("int"))
-    hours = pings.select("event_date", "event_hour").distinct()
-    return hours.select(
-        datetime_key().alias("datetime_key"),
-        "event_date",
-        "event_hour",
-        F.year(date).alias("event_year"),
-        F.month(date).alias("event_month"),
-        F.dayofmonth(date).alias("event_day"),
-        F.coalesce(period, F.lit(DAY_PERIODS[-1])).alias("day_period"),
+    return _with_calendar(pings.select(hour.alias("hour")).distinct()).withColumns(
+        {
+            "event_year": F.year(date),
+            "event_month": F.month(date),
+            "event_day": F.dayofmonth(date),
+            "day_period": F.coalesce(period, F.lit(DAY_PERIODS[-1])),
+        }
     )
 
 
 def quality_totals(pings: DataFrame) -> DataFrame:
     """Counts, sums and extremes per hour and path. Unlike means, these can be added up later."""
-    return (
+    return _with_calendar(
         silver.dated(silver.on_paths(pings))
-        .groupBy("event_date", "event_hour", *PATH)
+        .groupBy("hour", *PATH)
         .agg(
             F.count("*").alias("total_measurements"),
             F.sum("is_success").alias("successful_measurements"),
@@ -81,9 +76,7 @@ def quality_totals(pings: DataFrame) -> DataFrame:
             *[F.sum(F.col(of).cast("double")).alias(f"{mean}_sum") for mean, of in MEANS.items()],
             *[F.count(of).alias(f"{mean}_count") for mean, of in MEANS.items()],
         )
-        .withColumn("datetime_key", datetime_key())
-        .drop("event_hour")
-    )
+    ).drop("event_hour")
 
 
 def with_rates(totals: DataFrame) -> DataFrame:
@@ -126,3 +119,15 @@ def row_counts(warehouse: Warehouse) -> DataFrame:
         for spec in STAR
     ]
     return reduce(DataFrame.unionByName, counts)
+
+
+def _with_calendar(hours: DataFrame) -> DataFrame:
+    """Spell out ``hour``, once per group rather than per ping.
+
+    The key is the date and the unpadded hour, as in ``2025-01-01-5``, so it doesn't sort by time.
+    """
+    start = F.col("hour") * epoch.HOUR
+    date, hour = epoch.date_text(start), epoch.hour_of_day(start)
+    key = F.concat(date, F.lit("-"), hour.cast("string"))
+    spelt_out = {"datetime_key": key, "event_date": date, "event_hour": hour}
+    return hours.withColumns(spelt_out).drop("hour")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from echolake import schemas
 from echolake.functions import epoch, ping
-from echolake.functions.expressions import is_finite
+from echolake.functions.expressions import built_once, is_finite
 from echolake.sources.warehouse import TableSpec
 
 TABLE = TableSpec("silver_ping", schemas.SILVER_PING)
@@ -25,21 +25,7 @@ def to_silver(bronze: DataFrame) -> DataFrame:
 
 def refine(bronze: DataFrame) -> DataFrame:
     """The pings among bronze rows, with silver's derived columns added to all of their own."""
-    seconds, received = F.col("event_timestamp"), F.col("rcvd")
-    derived = {
-        "ip_version": ping.ip_version(F.col("af")),
-        "avg_latency_ms": ping.measured_latency(F.col("avg_value")),
-        "min_latency_ms": ping.measured_latency(F.col("min_value")),
-        "max_latency_ms": ping.measured_latency(F.col("max_value")),
-        "packet_loss": ping.packet_loss(F.col("sent"), received),
-        # A ping whose count of replies is missing or negative is neither of the two.
-        "is_success": ping.flag(received > 0),
-        "is_failed": ping.flag(received == 0),
-        "event_time": F.when(epoch.in_calendar(seconds), epoch.to_timestamp(seconds)),
-        "event_date": epoch.date_text(seconds),
-        "event_hour": epoch.hour_of_day(seconds),
-    }
-    return bronze.where(is_ping()).withColumns(derived)
+    return bronze.where(is_ping()).withColumns(_derived_columns())
 
 
 def dated(results: DataFrame) -> DataFrame:
@@ -68,3 +54,21 @@ def with_latency(pings: DataFrame) -> DataFrame:
     """The silver pings that have a finite latency, which is added as ``latency_ms``."""
     mean = F.col("avg_latency_ms")
     return pings.where(is_finite(mean)).withColumn("latency_ms", mean)
+
+
+@built_once
+def _derived_columns() -> dict[str, Column]:
+    seconds, received = F.col("event_timestamp"), F.col("rcvd")
+    return {
+        "ip_version": ping.ip_version(F.col("af")),
+        "avg_latency_ms": ping.measured_latency(F.col("avg_value")),
+        "min_latency_ms": ping.measured_latency(F.col("min_value")),
+        "max_latency_ms": ping.measured_latency(F.col("max_value")),
+        "packet_loss": ping.packet_loss(F.col("sent"), received),
+        # A ping whose count of replies is missing or negative is neither of the two.
+        "is_success": ping.flag(received > 0),
+        "is_failed": ping.flag(received == 0),
+        "event_time": F.when(epoch.in_calendar(seconds), epoch.to_timestamp(seconds)),
+        "event_date": epoch.date_text(seconds),
+        "event_hour": epoch.hour_of_day(seconds),
+    }

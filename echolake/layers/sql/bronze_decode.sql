@@ -1,3 +1,3 @@
 -- results: decoded_messages
 -- uses: results
-SELECT * EXCLUDE (log_partition, log_offset, published_at, result, rt) FROM results
+SELECT * EXCLUDE (log_partition, log_offset, published_at, result, cert, uri, rt) FROM results

@@ -25,6 +25,8 @@ SELECT log_partition, log_offset, published_at,
        any_value(as_text) FILTER (member = 'type') AS measurement_type,
        any_value(as_int) FILTER (member = 'step') AS step,
        any_value(value) FILTER (member = 'result') AS result,
+       any_value(value) FILTER (member = 'cert') AS cert,
+       any_value(as_text) FILTER (member = 'uri') AS uri,
        any_value(value) FILTER (member = 'rt') AS rt
 FROM payloads
 LEFT JOIN payload_members USING (log_partition, log_offset)

@@ -8,7 +8,8 @@ WITH packets AS (
     FROM result_elements
 ), steps AS (
     SELECT log_partition, log_offset, position,
-           abs(rtt - lag(rtt) OVER (PARTITION BY log_partition, log_offset ORDER BY position)) AS gap
+           abs(rtt - lag(rtt) OVER (PARTITION BY log_partition, log_offset ORDER BY position))
+               AS gap
     FROM packets
     WHERE rtt >= 0 AND NOT is_duplicate
 )

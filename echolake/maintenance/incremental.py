@@ -10,7 +10,6 @@ from pyspark.sql.types import StructType
 
 from echolake.functions import epoch
 from echolake.functions.expressions import is_among
-from echolake.operators.lineage import materialize
 from echolake.schemas import BIGINT, STRING, TIMESTAMP, columns
 from echolake.sources.warehouse import Table, TableSpec
 
@@ -43,7 +42,6 @@ def merge(
     """
     stored = table.read()
     if table.spec.partition_by:
-        changes = materialize(changes)
         stored = stored.where(is_among(F.col("event_date"), dates_of(changes)))
     table.replace_partitions(combine(stored.unionByName(changes)), positions=positions)
 

@@ -74,7 +74,7 @@ def _deviations(pings: DataFrame) -> DataFrame:
 
 
 def _covariance(cells: DataFrame) -> np.ndarray:
-    products = [F.avg(F.col(row) * F.col(column)) for row in NOISE_FLOORS for column in NOISE_FLOORS]
+    products = [F.avg(F.col(one) * F.col(other)) for one in NOISE_FLOORS for other in NOISE_FLOORS]
     moments = np.nan_to_num(np.array(cells.select(*products).first(), dtype=float))
     floors = np.array(list(NOISE_FLOORS.values()))
     return moments.reshape(len(floors), -1) + np.diag(floors**2)

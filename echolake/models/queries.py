@@ -21,7 +21,9 @@ from echolake.sources.datasets import MEASUREMENTS, MESSAGES
 DEFAULT_CUTOFF = 1_735_689_600
 
 
-def failure_prediction(spark: SparkSession, data_dir: str, cutoff: int = DEFAULT_CUTOFF) -> DataFrame:
+def failure_prediction(
+    spark: SparkSession, data_dir: str, cutoff: int = DEFAULT_CUTOFF
+) -> DataFrame:
     """Predict for each hour of each path whether a ping fails, from the hours before it."""
     return failures.predict_failures(silver_ping(spark, data_dir), cutoff)
 

@@ -66,6 +66,6 @@ def infer_types(results: DataFrame) -> DataFrame:
 
 
 def _pattern() -> Column:
-    """A row's signs as the bits of one number, so that rows are counted before they are shuffled."""
+    """A row's signs as the bits of one number, which is quick to group by."""
     bits = [f"shiftleft(bigint({sign}), {bit})" for bit, sign in enumerate(_SIGNS)]
     return F.expr(" | ".join(bits))

@@ -33,9 +33,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     for seed in itertools.count():
         # After the first contraction, a node has one edge per block however many it had, so the
         # shuffle stays even when one node is the end of most edges.
-        gathered = _contract(edges, seed).repartition("a").sortWithinPartitions("a")
+        gathered = _shrink(edges, seed).repartition("a")
         leaders = materialize(
-            _contract(gathered, seed).groupBy("a").agg(F.collect_set("b").alias("leaders"))
+            _shrink(gathered, seed).groupBy("a").agg(F.collect_set("b").alias("leaders"))
         )
         chosen = F.array_min("leaders")
         mergers.append(leaders.select(F.col("a").alias("node"), chosen.alias("component")))
@@ -54,7 +54,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return components
 
 
-def _contract(edges: DataFrame, seed: int) -> DataFrame:
+def _shrink(edges: DataFrame, seed: int) -> DataFrame:
     """Edges of the same connectivity that lead from each node of a block to its leader there."""
 
     def lowest_connected(a: np.ndarray, b: np.ndarray, nodes: int) -> np.ndarray:
@@ -67,7 +67,7 @@ def _contract(edges: DataFrame, seed: int) -> DataFrame:
             a, b = leader[a], leader[b]
         return leader
 
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def shrink_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         while block := list(itertools.islice(batches, BLOCK_BATCHES)):
             ends = pa.concat_arrays([batch[end] for end in "ab" for batch in block])
             encoded = ends.dictionary_encode()
@@ -77,5 +77,6 @@ def _contract(edges: DataFrame, seed: int) -> DataFrame:
             a, b = np.split(np.argsort(by_lot)[encoded.indices.to_numpy()], 2)
             yield pa.record_batch({"a": nodes, "b": nodes.take(lowest_connected(a, b, len(nodes)))})
 
-    edges = edges.select("a", "b")
-    return edges.mapInArrow(contract, edges.schema.toNullable())
+    # Sorting keeps a node's edges together, and gives a task that is run again the same blocks.
+    edges = edges.select("a", "b").sortWithinPartitions("a", "b")
+    return edges.mapInArrow(shrink_blocks, edges.schema.toNullable())

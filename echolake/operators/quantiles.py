@@ -12,7 +12,7 @@ from echolake.operators.lineage import materialize
 from echolake.operators.ranking import running_total
 
 # A group of up to this many rows is sorted by one task.
-TASK_ROWS = 500_000
+TASK_ROWS = 1_000_000
 
 # Up to this many keys of larger groups are broadcast; beyond that they are joined by a shuffle.
 _FEW_KEYS = 100_000
@@ -44,7 +44,8 @@ def exact_quantiles(
         )
 
     large = values.groupBy(*keys).count().where(F.col("count") > task_rows).drop("count")
-    if not (found := large.take(_FEW_KEYS + 1)):
+    found = large.limit(_FEW_KEYS + 1).toArrow()
+    if not len(found):
         return pick(_rank_in_one_task(values, keys, value))
     if len(found) <= _FEW_KEYS:
         large = F.broadcast(rows.sparkSession.createDataFrame(found, large.schema))

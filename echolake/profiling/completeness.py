@@ -40,7 +40,7 @@ def group_sizes(counts: DataFrame, by: str) -> DataFrame:
 
 def null_percentages(counts: DataFrame) -> DataFrame:
     """The columns, ranked from the emptiest down, with their percentage of missing cells."""
-    sums = [F.coalesce(F.sum(F.col("nulls")[name]), F.lit(0)).alias(name) for name in _names(counts)]
+    sums = [F.expr(f"coalesce(sum(nulls.`{name}`), 0) AS `{name}`") for name in _names(counts)]
     totals = counts.agg(F.sum("row_count").alias("row_count"), F.struct(*sums).alias("nulls"))
     return totals.select("row_count", F.posexplode(_ranking(counts, emptiest_first=True))).select(
         "col.column_name",
@@ -115,12 +115,9 @@ def _names(counts: DataFrame) -> list[str]:
 
 
 def _entries(counts: DataFrame) -> Column:
-    return F.array(
-        *[
-            F.struct(F.lit(name).alias("column_name"), F.col("nulls")[name].alias("null_count"))
-            for name in _names(counts)
-        ]
-    )
+    names = _names(counts)
+    pairs = F.arrays_zip(F.lit(names), F.array(*[f"nulls.`{name}`" for name in names]))
+    return pairs.cast("array<struct<column_name: string, null_count: bigint>>")
 
 
 def _per_column(counts: DataFrame, by: str) -> DataFrame:

@@ -211,10 +211,7 @@ class Table:
         folder, partition_by = self._new_folder(), self.spec.partition_by
         rows = rows.to(self.spec.schema)
         if partition_by and not arranged:
-            # Adaptive execution merges the shares while they are small and splits them when large.
-            share = F.pmod(F.hash(*rows.columns), _SHARES_PER_PARTITION)
-            rows = rows.withColumn("_share", share).hint("rebalance", *partition_by, "_share")
-            rows = rows.drop("_share")
+            rows = _gather_partitions(rows, partition_by)
         rows.write.partitionBy(*partition_by).parquet(f"{self._root.location}/{folder}")
         written = self._root.glob(folder + "/*=*" * len(partition_by))
         return {path.partition("/")[2]: path for path in written}
@@ -286,6 +283,14 @@ def scratch_database() -> str:
     return f"echolake_{_new_id()}"
 
 
+def _gather_partitions(rows: DataFrame, partition_by: tuple[str, ...]) -> DataFrame:
+    """Shuffle into shares, which adaptive execution merges when small and splits when large."""
+    # A sum of doubles can come out differently when a lost task is run again. Its share must not.
+    stable = [name for name, kind in rows.dtypes if kind in ("int", "bigint", "string")]
+    shared_out = rows.withColumn("_share", F.pmod(F.hash(*stable), _SHARES_PER_PARTITION))
+    return shared_out.hint("rebalance", *partition_by, "_share").drop("_share")
+
+
 def _new_id() -> str:
     return uuid.uuid4().hex[:12]
 

@@ -4,14 +4,13 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from echolake.functions import epoch
 from echolake.layers import silver
-from echolake.operators.joins import lookup
-from echolake.operators.lineage import materialize
+from echolake.operators.lineage import cached
 from echolake.schemas import BIGINT, BOOLEAN, PATH, STRING, columns
 from echolake.session import run_together
 from echolake.sources.warehouse import TableSpec, Warehouse
@@ -51,13 +50,14 @@ def start_failure_traces(
     events.prepare(mode.fresh)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        arrived = materialize(batch.distinct())
-        stored = events.read(before=batch_id, dates=_reachable_dates(arrived))
-        writes = [
-            partial(events.write, arrived, batch_id),
-            partial(pairs.write, _changes(stored, arrived), batch_id, F.col("is_withdrawn")),
-        ]
-        run_together(batch.sparkSession, writes)
+        with cached(batch.distinct()) as arrived:
+            dates = set() if events.is_empty else _reachable_dates(arrived)
+            changes = _changes(events.read(before=batch_id, dates=dates), arrived)
+            writes = [
+                partial(events.write, arrived, batch_id),
+                partial(pairs.write, changes, batch_id, is_deleted=F.col("is_withdrawn")),
+            ]
+            run_together(batch.sparkSession, writes)
 
     is_failure = silver.is_ping() & (F.col("rcvd") == 0)
     relevant = (
@@ -96,21 +96,27 @@ def _changes(stored: DataFrame, arrived: DataFrame) -> DataFrame:
 
 
 def _with_nearby_traces(events: DataFrame) -> DataFrame:
-    """Each failure with ``traces``, found by an equality join on slots as long as the reach.
+    """Each failure with its ``traces``, found by grouping into slots as long as the reach.
 
-    A slot lists the traces in it and in its two neighbours, so at most one per second of those.
+    A slot holds its own failures and the traces of three slots, at most one per second each. So
+    even the busiest path falls into small groups, which are spread over all tasks.
     """
-    seconds = F.col("event_timestamp")
+    seconds, is_failure = F.col("event_timestamp"), F.col("is_failure")
     slot = epoch.period_number(seconds, MAX_OFFSET_SECONDS)
-    around = (
-        events.where("NOT is_failure")
-        .withColumn("slot", F.explode(F.array(slot - 1, slot, slot + 1)))
+    slots = F.when(is_failure, F.array(slot)).otherwise(F.array(slot - 1, slot, slot + 1))
+    failure = F.when(is_failure, F.struct(seconds.alias("failed_at"), "is_new"))
+    trace = F.when(~is_failure, F.struct(seconds.alias("traced_at"), "is_new"))
+
+    def is_near(candidate: Column) -> Column:
+        return F.abs(candidate["traced_at"] - F.col("failed_at")) <= MAX_OFFSET_SECONDS
+
+    # Few events can give very many pairs, so the tasks must not be merged by their input size.
+    tasks = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (
+        events.withColumn("slot", F.explode(slots))
+        .repartition(tasks, *PATH, "slot")
         .groupBy(*PATH, "slot")
-        .agg(F.collect_list(F.struct(seconds.alias("traced_at"), "is_new")).alias("around"))
-    )
-    failures = events.where("is_failure").withColumns({"slot": slot, "failed_at": seconds})
-    nearby = F.filter(
-        F.coalesce("around", F.array()),
-        lambda trace: F.abs(trace["traced_at"] - F.col("failed_at")) <= MAX_OFFSET_SECONDS,
+        .agg(F.collect_list(failure).alias("failures"), F.collect_list(trace).alias("around"))
+        .select(*PATH, "around", F.inline("failures"))
+        .withColumn("traces", F.filter("around", is_near))
     )
-    return lookup(failures, around, [*PATH, "slot"], "left").withColumn("traces", nearby)

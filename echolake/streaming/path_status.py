@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from echolake.layers import silver
 from echolake.operators.joins import lookup
-from echolake.operators.lineage import materialize
+from echolake.operators.lineage import cached
 from echolake.schemas import BIGINT, PATH, STRING, columns
 from echolake.session import run_together
 from echolake.sources.warehouse import TableSpec, Warehouse
@@ -55,17 +55,17 @@ def start_path_status(
     open_failures = UpsertTable(warehouse, _OPEN_FAILURES, _FAILURE_KEY).prepare(mode.fresh)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        arrived = materialize(_latest(batch, _FAILURE_KEY))
-        news = _latest(arrived, PATH)
-        known = lookup(board.read(before=batch_id), news.select(*PATH), PATH, "left_semi")
-        paths = _latest(news.unionByName(known.select(*news.columns)), PATH)
-        failures = _judge_failures(open_failures.read(before=batch_id), arrived, paths)
-        turned = failures.where("is_open != was_open")
-        writes = [
-            partial(open_failures.write, turned, batch_id, is_deleted=~F.col("is_open")),
-            partial(board.write, _with_status(paths, failures), batch_id),
-        ]
-        run_together(batch.sparkSession, writes)
+        with cached(_latest(batch, _FAILURE_KEY)) as arrived:
+            news = _latest(arrived, PATH)
+            known = board.read(before=batch_id).join(news, list(PATH), "left_semi")
+            paths = _latest(news.unionByName(known.select(*news.columns)), PATH)
+            failures = _judge_failures(open_failures.read(before=batch_id), arrived, paths)
+            turned = failures.where("is_open != was_open")
+            writes = [
+                partial(open_failures.write, turned, batch_id, is_deleted=~F.col("is_open")),
+                partial(board.write, _with_status(paths, failures), batch_id),
+            ]
+            run_together(batch.sparkSession, writes)
 
     seconds, received = F.col("event_timestamp"), F.col("rcvd")
     pings = silver.dated(silver.on_paths(silver.to_silver(results))).where(received >= 0)

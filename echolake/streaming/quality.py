@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from echolake.functions import epoch
 from echolake.layers import bronze, gold, silver
 from echolake.operators.joins import lookup
-from echolake.operators.lineage import materialize
+from echolake.operators.lineage import cached
 from echolake.operators.quantiles import exact_quantiles
 from echolake.schemas import BIGINT, DOUBLE, PATH, STRING, TIMESTAMP, columns
 from echolake.sources.warehouse import TableSpec, Warehouse
@@ -110,10 +110,10 @@ def start_loss_alerts(
         if table.is_empty:
             table.write(windows.where(is_alert), batch_id)
             return
-        windows = materialize(windows)
-        raised = table.read(before=batch_id, dates=table.dates_of(windows))
-        cleared = lookup(windows.where(~is_alert), raised, _LOSS_KEY, "left_semi")
-        table.write(windows.where(is_alert).union(cleared), batch_id, is_deleted=~is_alert)
+        with cached(windows):
+            raised = table.read(before=batch_id, dates=table.dates_of(windows))
+            cleared = lookup(windows.where(~is_alert), raised, _LOSS_KEY, "left_semi")
+            table.write(windows.where(is_alert).union(cleared), batch_id, is_deleted=~is_alert)
 
     windows = loss_windows(silver.to_silver(results))
     return start_batches(windows, apply, table.changes, "loss-alerts", mode)

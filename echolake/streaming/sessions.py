@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from echolake.functions import epoch
 from echolake.layers import silver
-from echolake.operators.lineage import materialize
+from echolake.operators.lineage import cached
 from echolake.schemas import BIGINT, columns
 from echolake.sources.warehouse import TableSpec, Warehouse
 from echolake.streaming.runtime import CONTINUOUS, RunMode, start_batches
@@ -39,9 +39,9 @@ def start_probe_sessions(
     table = probe_sessions(warehouse).prepare(mode.fresh)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        arrived = materialize(_short_sessions(batch))
-        stored = table.read(before=batch_id).join(arrived, "prb_id", "left_semi")
-        table.write(_changes(stored, arrived), batch_id, is_deleted=F.col("results").isNull())
+        with cached(_short_sessions(batch)) as arrived:
+            stored = table.read(before=batch_id).join(arrived, "prb_id", "left_semi")
+            table.write(_changes(stored, arrived), batch_id, is_deleted=F.col("results").isNull())
 
     sightings = silver.dated(results).where(F.col("prb_id").isNotNull())
     narrow = sightings.select("prb_id", "event_timestamp", silver.is_ping().alias("is_ping"))

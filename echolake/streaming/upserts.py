@@ -105,4 +105,5 @@ class UpsertTable:
         crowded = {date for date, count in batches.items() if count >= self._fold_after}
         if crowded:
             folded = self._as_changes(self.read(before, crowded), before - 1, None)
-            self.changes.replace_partitions(folded, [part for part in earlier if part[0] in crowded])
+            replaced = [(date, batch) for date, batch in earlier if date in crowded]
+            self.changes.replace_partitions(folded, replaced)

@@ -181,5 +181,10 @@ def _details(rng: random.Random, kind: object) -> dict:
     if kind == "dns":
         return {"result": _pick(rng, [{"rt": time()}], [[{"rt": 1}], "text"])}
     if kind == "http":
-        return {"result": several(lambda: {"rt": time()})}
-    return {"rt": time()} if kind == "sslcert" else {"result": several(packet)}
+        status = _pick(rng, [200, 301, 404, 503], [None, "200", 0, 600])
+        uri = _pick(rng, ["http://a.example/"], [None, ""])
+        return {"uri": uri, "result": several(lambda: {"rt": time(), "res": status})}
+    if kind == "sslcert":
+        end = _pick(rng, [NEW_YEAR + days * DAY for days in (-1, 30, 31)], [MAX_BIGINT, "0", None])
+        return {"rt": time(), "cert": several(lambda: {"subject": "a.example", "not_after": end})}
+    return {"result": several(packet)}

@@ -15,7 +15,17 @@ from echolake.functions.addresses import subnet
 from echolake.layers import gold
 from echolake.statements import statement
 from tests import brute_force
-from tests.support import HOUR, NEW_YEAR, assert_rows, failed, ping, run_sql, to_frame, to_pings, utc
+from tests.support import (
+    HOUR,
+    NEW_YEAR,
+    assert_rows,
+    failed,
+    ping,
+    run_sql,
+    to_frame,
+    to_pings,
+    utc,
+)
 
 
 @pytest.fixture(params=["sample_dir", "odd_dir"])
@@ -105,8 +115,8 @@ def test_router_rank(spark, data_dir):
 
 def test_router_hop_distance(spark, data_dir):
     links = select("from_addr, to_addr", "router_link_delays", data_dir)
-    traced = select("DISTINCT dst_addr, log_partition, log_offset", "silver_traceroute_hops", data_dir)
-    counts = Counter(target for target, *_ in traced if target is not None)
+    hops = select("dst_addr, log_partition, log_offset", "silver_traceroute_hops", data_dir)
+    counts = Counter(target for target, *_ in set(hops) if target is not None)
     target = min(counts, key=lambda address: (-counts[address], address))
     expected = [(node, target, *way) for node, *way in brute_force.shortest_ways(links, target)]
     assert_rows(queries.router_hop_distance(spark, data_dir), expected)

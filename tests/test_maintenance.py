@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from echolake import schemas
-from echolake.layers import bronze, gold, silver
+from echolake.layers import bronze, gold
 from echolake.maintenance import backfill, bulk_load, compaction, dedup, probes, retention, star
 from echolake.sources.datasets import COMMITS, MEASUREMENTS
 from echolake.statements import statement
@@ -21,6 +21,7 @@ from tests.support import (
     ping,
     stop_at_commit,
     to_frame,
+    to_pings,
 )
 
 MERGES = {
@@ -67,7 +68,7 @@ def test_dimensions_gain_each_member_once(spark, warehouse):
     assert_rows(first.drop("table_name"), [(2, 1, 3), (1, 0, 1), (2, 1, 3)])
     assert_rows(again.select("rows_added"), [(0,)] * 3)
     for spec, build in gold.DIMENSIONS.items():
-        assert_rows(warehouse.table(spec).read(), build(silver.to_silver(results(spark, new))))
+        assert_rows(warehouse.table(spec).read(), build(to_pings(spark, new)))
 
 
 def test_a_backfill_rewrites_only_the_dates_touched(spark, warehouse):
@@ -81,7 +82,7 @@ def test_a_backfill_rewrites_only_the_dates_touched(spark, warehouse):
         dates = backfill.backfill(warehouse, results(spark, old + late), results(spark, late))
     assert dates == {"2025-01-01", None}
     assert untouched and files_of(warehouse, backfill.TABLE, "2024-12-31") == untouched
-    assert_rows(warehouse.table(backfill.TABLE).read(), silver.to_silver(results(spark, old + late)))
+    assert_rows(warehouse.table(backfill.TABLE).read(), to_pings(spark, old + late))
 
 
 def stream_into_bronze(spark, warehouse, folder, rows):

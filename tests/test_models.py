@@ -48,8 +48,8 @@ HELD_OUT = {
         QUALIFY NOT {IS_PAST} AND usual NOTNULL
     """,
     queries.unmeasured_path_latency: f"""
-        SELECT prb_id, dst_addr, least, avg(least) FILTER (trains) OVER (PARTITION BY dst_addr) usual
-        FROM (SELECT prb_id, dst_addr, min(latency) AS least, min(event_timestamp) % 5 <> 0 AS trains
+        SELECT prb_id, dst_addr, ms, avg(ms) FILTER (trains) OVER (PARTITION BY dst_addr) AS usual
+        FROM (SELECT prb_id, dst_addr, min(latency) AS ms, min(event_timestamp) % 5 <> 0 AS trains
               FROM {PINGS} WHERE latency NOTNULL GROUP BY ALL)
         QUALIFY NOT trains AND usual NOTNULL AND bool_or(trains) OVER (PARTITION BY prb_id)
     """,

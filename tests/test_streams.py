@@ -112,7 +112,8 @@ def test_timely_and_diverted_results_are_all_results(spark, warehouse, tmp_path)
     untimely = message_rows([{"timestamp": NEW_YEAR + lead} for lead in (-601, 61)], 10**7)
     for batch_id, batch in enumerate([rows[::2] + on_time, rows[1::2] + untimely]):
         land(tmp_path, MESSAGES, batch)
-        finish(*filters.start_timely_bronze(MESSAGES.stream(spark, str(tmp_path)), warehouse, DRAIN))
+        messages = MESSAGES.stream(spark, str(tmp_path))
+        finish(*filters.start_timely_bronze(messages, warehouse, DRAIN))
         forget_batch(tmp_path, batch_id)
 
     kept, diverted = warehouse.table(bronze.TABLE).read(), warehouse.table(filters.DIVERTED).read()
