@@ -140,6 +140,8 @@ def clusters(pings: DataFrame) -> DataFrame:
             F.col("first.prb_id").alias("first_prb_id"),
             F.col("first.dst_addr").alias("first_dst_addr"),
             epoch.hour_start(F.col("last_hour")).alias("last_hour"),
-            *("cells", "probes", "destinations"),
+            "cells",
+            "probes",
+            "destinations",
         )
     )

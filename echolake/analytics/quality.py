@@ -55,8 +55,15 @@ def daily_rollup(pings: DataFrame) -> DataFrame:
         )
         .withColumn("event_date", epoch.day_text(F.col("day")))
         .select(
-            *("level", "event_date", "ip_version", "dst_addr", "total_measurements", "probes"),
-            *("availability_rate", "avg_latency_ms", "avg_packet_loss"),
+            "level",
+            "event_date",
+            "ip_version",
+            "dst_addr",
+            "total_measurements",
+            "probes",
+            "availability_rate",
+            "avg_latency_ms",
+            "avg_packet_loss",
         )
     )
 
@@ -73,7 +80,11 @@ def worst_destinations(pings: DataFrame, places: int = WORST_DESTINATIONS) -> Da
         .where(F.col("position") <= places)
         .select(
             epoch.day_text(F.col("day")).alias("event_date"),
-            *("position", "dst_addr", "total_measurements", "probes", "availability_rate"),
+            "position",
+            "dst_addr",
+            "total_measurements",
+            "probes",
+            "availability_rate",
         )
     )
 

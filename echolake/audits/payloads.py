@@ -6,8 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from echolake.functions.expressions import let
-from echolake.functions.json_values import json_type
+from echolake.functions.json_values import coerce, json_type
 from echolake.layers import bronze
+from echolake.operators.lineage import with_computed
+from echolake.schemas import STRING
+from echolake.session import configure
 
 
 def field_outcomes(messages: DataFrame) -> DataFrame:
@@ -48,10 +51,12 @@ def field_outcomes(messages: DataFrame) -> DataFrame:
 
 def member_inventory(messages: DataFrame) -> DataFrame:
     """Each top-level member and JSON type that a measurement type sends, and since when."""
-    members = _members(F.col("msg_value"))
+    configure(messages.sparkSession)
+    kind = coerce(F.col("members")[bronze.MEMBERS["measurement_type"]], STRING)
     return (
-        bronze.decode(messages, ["measurement_type"])
-        .select("measurement_type", "published_at", F.explode(members).alias("member", "value"))
+        with_computed(messages, "members", _members(F.col("msg_value")))
+        .withColumn("measurement_type", kind)
+        .select("measurement_type", "published_at", F.explode("members").alias("member", "value"))
         .groupBy("measurement_type", "member", json_type(F.col("value")).alias("json_type"))
         .agg(
             F.count("*").alias("messages"),

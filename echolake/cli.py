@@ -12,12 +12,12 @@ from dataclasses import fields
 
 from pyspark.sql import SparkSession
 
-from echolake.catalog import all_queries
 from echolake.layers import bronze, gold
 from echolake.maintenance import bulk_load, compaction, retention
 from echolake.plans import medallion
 from echolake.plans.settings import ENVIRONMENT_PREFIX, Settings
 from echolake.profiling.report import PREVIEW_ROWS, profile_bronze
+from echolake.registry import all_queries
 from echolake.session import build_session
 from echolake.sources.warehouse import TableSpec
 from echolake.streaming import ingest

@@ -11,9 +11,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from echolake import schemas
-from echolake.functions.expressions import is_among
 from echolake.layers import bronze, silver
-from echolake.maintenance.incremental import by_date, with_event_date
+from echolake.maintenance.incremental import by_date, read_dates, with_event_date
 from echolake.operators.joins import lookup
 from echolake.sources.warehouse import Warehouse
 from echolake.streaming.runtime import DRAIN, finish, start_batches
@@ -38,7 +37,7 @@ def compact(warehouse: Warehouse, target_file_bytes: int = TARGET_FILE_BYTES) ->
         if batch_id <= history.position(_JOB):
             return
         gained = _bytes_per_date(arrived)
-        stored = _with_origin(history.read()).where(is_among(F.col("event_date"), gained))
+        stored = _with_origin(read_dates(history, gained))
         sizes = gained + _bytes_per_date(stored)
         files = {date: math.ceil(size / target_file_bytes) for date, size in sizes.items()}
         rows = _one_task_per_file(arrived.unionByName(stored), files)

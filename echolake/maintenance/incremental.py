@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from echolake.functions import epoch
-from echolake.functions.expressions import is_among
 from echolake.schemas import BIGINT, STRING, TIMESTAMP, columns
 from echolake.sources.warehouse import Table, TableSpec
 
@@ -33,6 +32,11 @@ def dates_of(rows: DataFrame) -> set[str | None]:
     return {date for (date,) in rows.select("event_date").distinct().collect()}
 
 
+def read_dates(table: Table, dates: Iterable[str | None]) -> DataFrame:
+    """The rows of some dates of a table that is divided :func:`by_date`."""
+    return table.read([(date,) for date in dates])
+
+
 def merge(
     table: Table, changes: DataFrame, combine: Transform, positions: dict[str, int] | None = None
 ) -> None:
@@ -40,9 +44,7 @@ def merge(
 
     Other dates are neither read nor written. An undivided table is combined as a whole.
     """
-    stored = table.read()
-    if table.spec.partition_by:
-        stored = stored.where(is_among(F.col("event_date"), dates_of(changes)))
+    stored = read_dates(table, dates_of(changes)) if table.spec.partition_by else table.read()
     table.replace_partitions(combine(stored.unionByName(changes)), positions=positions)
 
 
@@ -62,5 +64,5 @@ def merge_once(table: Table, commits: DataFrame, summarise: Transform, combine:
     pending = commits.join(applied, "committed_at", "left_anti")
     entries = pending.select("committed_at").distinct().withColumn("merge_no", F.lit(merge_no))
     ledger.replace_partitions(entries, emptied=[(merge_no,)])
-    if (str(merge_no),) in ledger.partitions():
+    if (merge_no,) in ledger.partitions():
         merge(table, summarise(pending), combine, {_MERGE_JOB: merge_no})

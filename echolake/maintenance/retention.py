@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from echolake.functions import epoch
-from echolake.functions.expressions import is_among
 from echolake.maintenance.compaction import HISTORY
 from echolake.maintenance.incremental import with_event_date
 from echolake.schemas import BIGINT, columns
@@ -35,17 +34,16 @@ def expire(warehouse: Warehouse, cutoff: int) -> None:
     """
     history, archive = warehouse.table(HISTORY), warehouse.table(ARCHIVE)
     move_no = history.position(_JOB) + 1
-    date, is_expired = F.col("event_date"), F.col("event_timestamp") < cutoff
+    date, seconds = F.col("event_date"), F.col("event_timestamp")
 
     last_date = epoch.date_text(F.lit(min(cutoff, epoch.LATEST)))
-    expired = history.read().where(date.isNull() | (date <= last_date)).where(is_expired)
-    unfinished = [part for part in archive.partitions() if int(part[1]) == move_no]
+    expired = history.read().where(date.isNull() | (date <= last_date)).where(seconds < cutoff)
+    unfinished = [(day, number) for day, number in archive.partitions() if number == move_no]
     archive.replace_partitions(expired.withColumn("move_no", F.lit(move_no)), unfinished)
 
-    moved = {day for day, number in archive.partitions() if int(number) == move_no}
-    if moved:
-        kept = history.read().where(is_among(date, moved) & ~is_expired.eqNullSafe(True))
-        history.replace_partitions(kept, [(day,) for day in moved], {_JOB: move_no})
+    if moved := [(day,) for day, number in archive.partitions() if number == move_no]:
+        kept = history.read(moved).where(seconds.isNull() | (seconds >= cutoff))
+        history.replace_partitions(kept, moved, {_JOB: move_no})
 
 
 def read_archive(warehouse: Warehouse) -> DataFrame:

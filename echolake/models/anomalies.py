@@ -48,7 +48,12 @@ def score_path_hours(pings: DataFrame) -> DataFrame:
     is_anomaly = F.col("score") > ANOMALY_SCORE
     return cells.withColumn("score", _distance(covariance)).select(
         epoch.hour_start(F.col("hour")).alias("hour_start"),
-        *(*PATH, "pings", "latency_ms", "packet_loss", "reply_ttl", "score"),
+        *PATH,
+        "pings",
+        "latency_ms",
+        "packet_loss",
+        "reply_ttl",
+        "score",
         is_anomaly.alias("is_anomaly"),
         F.when(is_anomaly, strongest["signal"]).alias("main_signal"),
     )

@@ -64,7 +64,11 @@ def examples(pings: DataFrame) -> DataFrame:
         .where(F.col("hour") > F.col("first_hour"))
         .withColumn("anchor", median_of_last(SHORT_HOURS))
         .select(
-            *("hour", *PATH, "first_hour", "actual_ms", "anchor"),
+            "hour",
+            *PATH,
+            "first_hour",
+            "actual_ms",
+            "anchor",
             (F.col("mean") - anchor).alias("label"),
             feature_array(features),
         )

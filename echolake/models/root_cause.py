@@ -62,7 +62,12 @@ def likely_causes(pings: DataFrame, traces: DataFrame) -> DataFrame:
         .select(
             epoch.to_timestamp(F.col("period") * PERIOD_SECONDS).alias("period_start"),
             F.when(F.col("next_addr").isNull(), "router").otherwise("link").alias("kind"),
-            *(*_ELEMENT, "paths", "down_paths", "explained_paths", "probes", "destinations"),
+            *_ELEMENT,
+            "paths",
+            "down_paths",
+            "explained_paths",
+            "probes",
+            "destinations",
             "score",
         )
     )

@@ -41,7 +41,11 @@ def configure(spark: SparkSession) -> SparkSession:
     """Set the options that the library relies on. Readers and decoders call this themselves."""
     for key, value in REQUIRED_OPTIONS.items():
         spark.conf.set(key, value)
-    for key, value in DEFAULT_OPTIONS.items():
+    defaults = dict(DEFAULT_OPTIONS)
+    if _is_local(spark):
+        # A stateful stream would otherwise open 200 state stores on the one machine.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    for key, value in defaults.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark
@@ -52,7 +56,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not shared:
-        if context.master.partition("[")[0] != "local":
+        if not _is_local(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="echolake-"))
         shared = context.getCheckpointDir()
@@ -64,3 +68,7 @@ def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -
     with ThreadPoolExecutor() as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
@@ -51,13 +53,13 @@ class Dataset:
 
         Input that fills the cluster by itself is never shuffled.
         """
-        spark, name = rows.sparkSession, f"{self.name}.parquet"
-        if not self.json_id or not (folder := Folder(spark, data_dir)).exists(name):
+        if not self.json_id:
             return rows
-        cores = spark.sparkContext.defaultParallelism
-        file_count, size = folder.usage(name)
-        row_groups = max(file_count, size // ROW_GROUP_BYTES)
-        return rows.repartition(cores, self.json_id) if 0 < row_groups < cores // 2 else rows
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        sizes = Folder(rows.sparkSession, data_dir).file_sizes(f"{self.name}.parquet")
+        row_groups = accumulate(math.ceil(size / ROW_GROUP_BYTES) for size in sizes)
+        fills_cluster = any(2 * count >= cores for count in row_groups)
+        return rows if fills_cluster else rows.repartition(cores, self.json_id)
 
 
 FRAMES = Dataset("feed_frames", schemas.FRAMES, json_id="frame_id")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 from contextlib import closing
 
 from pyspark.sql import SparkSession
@@ -38,10 +39,12 @@ class Folder:
         matches = self._system.globStatus(self._path(pattern)) or []
         return sorted("/".join(match.getPath().toString().split("/")[-depth:]) for match in matches)
 
-    def usage(self, name: str) -> tuple[int, int]:
-        """The number of files under a name, and their bytes."""
-        summary = self._system.getContentSummary(self._path(name))
-        return summary.getFileCount(), summary.getLength()
+    def file_sizes(self, name: str) -> Iterator[int]:
+        """The bytes of each file under a name, listed only as far as they are asked for."""
+        if self.exists(name):
+            files = self._system.listFiles(self._path(name), True)
+            while files.hasNext():
+                yield files.next().getLen()
 
     def read_text(self, name: str) -> str:
         """The content of a small file."""

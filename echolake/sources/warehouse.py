@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from echolake.schemas import STRING
 from echolake.session import configure, scratch_folder
 from echolake.sources.datasets import file_stream
 from echolake.sources.files import Folder
@@ -68,6 +69,10 @@ class Warehouse:
         """A new, empty database in the shared scratch folder, for a one-off run."""
         return cls(spark, scratch_folder(spark, "warehouse"), scratch_database())
 
+    def qualified(self, name: str) -> str:
+        """A table's or view's name as SQL needs it."""
+        return f"`{self.database}`.`{name}`"
+
     def table(self, spec: TableSpec) -> Table:
         """The table as it is now."""
         return Table(self, spec)
@@ -89,7 +94,7 @@ class Table:
     def __init__(self, warehouse: Warehouse, spec: TableSpec) -> None:
         self.warehouse = warehouse
         self.spec = spec
-        self.name = f"`{warehouse.database}`.`{spec.name}`"
+        self.name = warehouse.qualified(spec.name)
         self._spark = warehouse.spark
         self._root = Folder(self._spark, f"{warehouse.location}/{spec.name}")
         self._version = self._latest_version()
@@ -115,13 +120,14 @@ class Table:
         return self._version.positions.get(job, -1)
 
     def partitions(self) -> list[Partition]:
-        """The partitions of a divided table, with their values as text."""
-        return [_partition_values(name) for name in self._version.folders]
-
-    def read(self) -> DataFrame:
-        """The table's rows. Filters on partition columns skip the other partitions' files."""
-        schema = self.spec.schema
-        paths = [f"{self._root.location}/{folder}" for folder in self._version.folders.values()]
+        """The partitions of a divided table."""
+        return [self._partition_values(name) for name in self._version.folders]
+
+    def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
+        """The rows of all partitions, or of some; the files of the others aren't even listed."""
+        schema, folders = self.spec.schema, self._version.folders
+        names = folders if partitions is None else map(self._partition_name, partitions)
+        paths = [f"{self._root.location}/{folders[name]}" for name in names if name in folders]
         reader = self._spark.read.schema(schema)
         if paths and self.spec.partition_by:
             reader = reader.option("basePath", self._root.location)
@@ -207,6 +213,14 @@ class Table:
         pairs = zip(self.spec.partition_by, partition, strict=True)
         return "/".join(f"{name}={_NULL_VALUE if item is None else item}" for name, item in pairs)
 
+    def _partition_values(self, name: str) -> Partition:
+        def typed(column: str, text: str) -> str | int | None:
+            if text == _NULL_VALUE:
+                return None
+            return text if self.spec.schema[column].dataType == STRING else int(text)
+
+        return tuple(typed(*part.split("=")) for part in name.split("/"))
+
     def _write(self, rows: DataFrame, arranged: bool = False) -> dict[str, str]:
         folder, partition_by = self._new_folder(), self.spec.partition_by
         rows = rows.to(self.spec.schema)
@@ -263,7 +277,7 @@ class Table:
 
     def _repoint_partitions(self, known: dict[str, str], wanted: dict[str, str]) -> None:
         def clause(name: str) -> str:
-            pairs = zip(self.spec.partition_by, _partition_values(name), strict=True)
+            pairs = zip(self.spec.partition_by, self._partition_values(name), strict=True)
             return f"PARTITION ({', '.join(f'{key} = {_quote(item)}' for key, item in pairs)})"
 
         stale = [clause(name) for name, folder in known.items() if wanted.get(name) != folder]
@@ -299,12 +313,7 @@ def _version_file(number: int) -> str:
     return f"_versions/{number:010d}.json"
 
 
-def _partition_values(name: str) -> Partition:
-    values = (part.partition("=")[2] for part in name.split("/"))
-    return tuple(None if value == _NULL_VALUE else value for value in values)
-
-
-def _quote(text: str | None) -> str:
-    if text is None:
+def _quote(value: str | int | None) -> str:
+    if value is None:
         return "null"
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"

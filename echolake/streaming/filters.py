@@ -65,11 +65,13 @@ def start_timely_bronze(
     These are two consumers of the log, each writing exactly once. The verdict depends on the
     message alone, so every result lands in just one table wherever either consumer stops.
     """
-    judged = with_timeliness(bronze.decode(messages))
-    on_time = F.col("reason").isNull()
+    on_time = with_timeliness(bronze.decode(messages)).where("reason IS NULL")
+    # Few messages are diverted, so only their time is decoded to find them.
+    timed = with_timeliness(bronze.decode(messages, ["event_timestamp"]))
+    diverted = bronze.decode(timed.where("reason IS NOT NULL").drop("event_timestamp"))
     return (
-        start_append(judged.where(on_time), warehouse.table(bronze.TABLE), "timely-log", mode),
-        start_append(judged.where(~on_time), warehouse.table(DIVERTED), "untimely-log", mode),
+        start_append(on_time, warehouse.table(bronze.TABLE), "timely-log", mode),
+        start_append(diverted, warehouse.table(DIVERTED), "untimely-log", mode),
     )
 
 

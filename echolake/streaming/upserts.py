@@ -2,19 +2,25 @@
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from echolake.functions.expressions import is_among
 from echolake.schemas import BIGINT, BOOLEAN, STRING, columns
-from echolake.sources.warehouse import TableSpec, Warehouse
+from echolake.sources.warehouse import Partition, TableSpec, Warehouse
 
 # The changes of a date are folded into one set of files once this many batches have added some.
 FOLD_AFTER_BATCHES = 32
 
+_LATEST_CHANGES = """
+    SELECT {columns}
+    FROM (SELECT *, rank() OVER (PARTITION BY {key} ORDER BY batch_id DESC) AS age FROM {{changes}})
+    WHERE age = 1 AND NOT is_deleted
+"""
+
 
 class UpsertTable:
     """A keyed table that is stored as the changes of each batch; a key's latest change counts.
@@ -41,69 +47,55 @@ class UpsertTable:
             TableSpec(f"{spec.name}_changes", layout, ("key_date", "batch_id"))
         )
         self._spark = warehouse.spark
-        self._view = f"`{warehouse.database}`.`{spec.name}`"
+        self._view = warehouse.qualified(spec.name)
+        self._columns = spec.schema.names
+        self._latest = _LATEST_CHANGES.format(columns=", ".join(self._columns), key=", ".join(key))
         self._date = F.lit(None) if date is None else date
         self._fold_after = fold_after
-        self._latest_of = f"""
-            SELECT {", ".join(spec.schema.names)}
-            FROM (
-                SELECT *, rank() OVER (PARTITION BY {", ".join(key)} ORDER BY batch_id DESC) AS age
-                FROM {{changes}}
-            )
-            WHERE age = 1 AND NOT is_deleted
-        """
-        self._columns = spec.schema.names
 
     @property
     def is_empty(self) -> bool:
         """Whether no batch has changed anything yet."""
         return not self.changes.partitions()
 
-    def dates_of(self, rows: DataFrame) -> set[str | None]:
-        """The dates under which the keys of ``rows`` are filed."""
-        return {date for (date,) in rows.select(self._date).distinct().collect()}
-
     def prepare(self, fresh: bool = False) -> UpsertTable:
         """Create the table if it is absent. ``fresh`` drops it first."""
-        self.changes.prepare(fresh)
-        query = self._latest_of.format(changes=self.changes.name)
+        query = self._latest.format(changes=self.changes.prepare(fresh).name)
         self._spark.sql(f"CREATE OR REPLACE VIEW {self._view} AS {query}")
         return self
 
+    def dates_of(self, rows: DataFrame) -> set[str | None]:
+        """The dates under which the keys of ``rows`` are filed."""
+        return {date for (date,) in rows.select(self._date).distinct().collect()}
+
     def read(
-        self, before: int | None = None, dates: Collection[str | None] | None = None
+        self, before: float = math.inf, dates: Collection[str | None] | None = None
     ) -> DataFrame:
         """The current rows, or those as of the start of batch ``before``, of all or some dates."""
-        changes = self.changes.read()
-        if before is not None:
-            changes = changes.where(F.col("batch_id") < before)
-        if dates is not None:
-            changes = changes.where(is_among(F.col("key_date"), dates))
-        if len({batch for _, batch in self.changes.partitions()}) <= 1:
+        wanted = [part for part in self._earlier(before) if dates is None or part[0] in dates]
+        changes = self.changes.read(wanted)
+        if max(Counter(date for date, _ in wanted).values(), default=0) <= 1:
             return changes.where("NOT is_deleted").select(*self._columns)
-        return self._spark.sql(self._latest_of, changes=changes)
+        return self._spark.sql(self._latest, changes=changes)
 
-    def write(self, rows: DataFrame, batch_id: int, is_deleted: Column | None = None) -> None:
+    def write(self, rows: DataFrame, batch_id: int, is_deleted: Column | bool = False) -> None:
         """Upsert a batch's rows, one per key. Keys for which ``is_deleted`` holds are removed."""
-        repeated = [part for part in self.changes.partitions() if int(part[1]) == batch_id]
-        self.changes.replace_partitions(self._as_changes(rows, batch_id, is_deleted), repeated)
-        self._fold(before=batch_id)
-
-    def _as_changes(self, rows: DataFrame, batch_id: int, is_deleted: Column | None) -> DataFrame:
-        return rows.withColumns(
-            {
-                "is_deleted": F.lit(False) if is_deleted is None else is_deleted,
-                "key_date": self._date,
-                "batch_id": F.lit(batch_id),
-            }
-        )
+        repeated = [(date, batch) for date, batch in self.changes.partitions() if batch == batch_id]
+        self._store(rows, batch_id, is_deleted, replacing=repeated)
 
-    def _fold(self, before: int) -> None:
-        """Fold earlier batches, which can no longer be repeated, on dates that have many."""
-        earlier = [part for part in self.changes.partitions() if int(part[1]) < before]
+        # Earlier batches can no longer be repeated, so their changes may be folded together.
+        earlier = self._earlier(batch_id)
         batches = Counter(date for date, _ in earlier)
-        crowded = {date for date, count in batches.items() if count >= self._fold_after}
-        if crowded:
-            folded = self._as_changes(self.read(before, crowded), before - 1, None)
-            replaced = [(date, batch) for date, batch in earlier if date in crowded]
-            self.changes.replace_partitions(folded, replaced)
+        if crowded := {date for date, count in batches.items() if count >= self._fold_after}:
+            folded = [(date, batch) for date, batch in earlier if date in crowded]
+            self._store(self.read(batch_id, crowded), batch_id - 1, False, replacing=folded)
+
+    def _earlier(self, before: float) -> list[Partition]:
+        return [(date, batch) for date, batch in self.changes.partitions() if batch < before]
+
+    def _store(
+        self, rows: DataFrame, batch_id: int, is_deleted: Column | bool, replacing: list[Partition]
+    ) -> None:
+        marks = {"is_deleted": is_deleted, "key_date": self._date, "batch_id": batch_id}
+        changes = rows.withColumns({name: F.lit(mark) for name, mark in marks.items()})
+        self.changes.replace_partitions(changes, replacing)

@@ -2,7 +2,7 @@
 
 import pytest
 
-from echolake.catalog import all_queries
+from echolake.registry import all_queries
 from echolake.statements import has_statement, statement
 from tests.support import assert_matches_sql
 
