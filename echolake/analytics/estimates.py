@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from echolake.functions import epoch
-from echolake.functions.sketches import distinct_sketch, estimate_distinct, sketch_item
+from echolake.functions.sketches import distinct_sketch, merge_group, merged_estimate, sketch_item
 from echolake.layers import silver
 from echolake.maintenance.incremental import by_date, merge
 from echolake.schemas import BIGINT, BINARY, STRING, columns
@@ -19,8 +19,6 @@ QUANTILE_ACCURACY = 2_000
 HEAVY_ONE_IN = 500
 # With this many counters, a count is off by less than one in 4,000 results.
 _HEAVY_COUNTERS = 10_000
-# The tasks' sketches are merged in this many groups before they all meet.
-_HEAVY_MERGE_GROUPS = 256
 
 REACH = by_date("destination_reach_hourly", columns(dst_addr=STRING, hour=BIGINT, probes=BINARY))
 
@@ -28,17 +26,18 @@ REACH = by_date("destination_reach_hourly", columns(dst_addr=STRING, hour=BIGINT
 def hourly_activity(results: DataFrame) -> DataFrame:
     """Each hour's number of results, and its estimated probes, destinations and paths."""
     probe, destination = F.col("prb_id"), F.col("dst_addr")
+    items = {
+        "probes": probe,
+        "destinations": sketch_item(destination),
+        "paths": sketch_item(probe, destination),
+    }
+    sketches = [distinct_sketch(item).alias(name) for name, item in items.items()]
     return (
         silver.dated(results)
-        .groupBy("hour")
-        .agg(
-            epoch.hour_start(F.col("hour")).alias("hour_start"),
-            F.count("*").alias("results"),
-            estimate_distinct(probe).alias("probes"),
-            estimate_distinct(sketch_item(destination)).alias("destinations"),
-            estimate_distinct(sketch_item(probe, destination)).alias("paths"),
-        )
-        .drop("hour")
+        .groupBy("hour", merge_group())
+        .agg(F.count("*").alias("results"), *sketches)
+        .groupBy(epoch.hour_start(F.col("hour")).alias("hour_start"))
+        .agg(F.sum("results").alias("results"), *[merged_estimate(n).alias(n) for n in items])
     )
 
 
@@ -65,7 +64,7 @@ def heavy_destinations(results: DataFrame) -> DataFrame:
     estimate, total = F.col("count"), F.col("total_results")
     return (
         results.where(F.col("dst_addr").isNotNull())
-        .groupBy(F.spark_partition_id() % _HEAVY_MERGE_GROUPS)
+        .groupBy(merge_group())
         .agg(
             F.count("*").alias("results"),
             F.expr(f"approx_top_k_accumulate(dst_addr, {_HEAVY_COUNTERS})").alias("sketch"),
@@ -106,7 +105,7 @@ def read_reach(warehouse: Warehouse) -> DataFrame:
         .groupingSets(levels, "dst_addr", "event_date")
         .agg(
             F.count("*").alias("hours_reached"),
-            F.hll_sketch_estimate(F.hll_union_agg("probes")).alias("probes"),
+            merged_estimate("probes").alias("probes"),
         )
     )
 

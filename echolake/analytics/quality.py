@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from echolake.functions import epoch
 from echolake.functions.addresses import subnet
-from echolake.layers import silver
+from echolake.layers import gold, silver
 from echolake.operators.joins import lookup
 
 WORST_DESTINATIONS = 10
@@ -16,6 +16,8 @@ WORST_MIN_PINGS = 20
 ROLLING_HOURS = 24
 TARGET_PERCENT = 99
 
+_LOSS_PARTS = ("whole_loss_sum", "part_loss_sum")
+
 
 def by_day_period(fact: DataFrame, hours: DataFrame, destinations: DataFrame) -> DataFrame:
     """The star schema's quality by period of the day and IP version.
@@ -51,7 +53,7 @@ def daily_rollup(pings: DataFrame) -> DataFrame:
         .agg(
             F.get(levels, F.bit_count(F.grouping_id())).alias("level"),
             *_quality(),
-            _ratio("loss_sum", "loss_count").alias("avg_packet_loss"),
+            sum(_ratio(part, "loss_count") for part in _LOSS_PARTS).alias("avg_packet_loss"),
         )
         .withColumn("event_date", epoch.day_text(F.col("day")))
         .select(
@@ -147,7 +149,7 @@ def _totals(pings: DataFrame, *keys: str) -> DataFrame:
         F.sum("is_success").alias("successes"),
         F.sum(silver.latency()).alias("latency_sum"),
         F.count(silver.latency()).alias("latency_count"),
-        F.sum("packet_loss").alias("loss_sum"),
+        *[F.sum(F.expr(gold.SUMS[part])).alias(part) for part in _LOSS_PARTS],
         F.count("packet_loss").alias("loss_count"),
     )
 

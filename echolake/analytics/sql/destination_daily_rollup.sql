@@ -6,7 +6,7 @@ SELECT CASE WHEN dst_addr IS NOT NULL THEN 'destination'
        event_date, ip_version, dst_addr,
        count(*) AS total_measurements, count(DISTINCT prb_id) AS probes,
        avg(is_success) AS availability_rate, avg(latency) AS avg_latency_ms,
-       avg(packet_loss) AS avg_packet_loss
+       avg(trunc(packet_loss)) + avg(packet_loss - trunc(packet_loss)) AS avg_packet_loss
 FROM path_pings
 GROUP BY ROLLUP (event_date, ip_version, dst_addr)
 HAVING count(*) > 0

@@ -20,13 +20,21 @@ from echolake.profiling.report import PREVIEW_ROWS, profile_bronze
 from echolake.registry import all_queries
 from echolake.session import build_session
 from echolake.sources.warehouse import TableSpec
-from echolake.streaming import ingest
+from echolake.streaming import diagnosis, filters, ingest, path_status, quality, sessions
 from echolake.streaming.publisher import Publisher
 from echolake.streaming.runtime import RunMode, finish
 
 Arguments = argparse.Namespace
 Job = Callable[[SparkSession, Settings, Arguments], None]
 
+# The live tables that follow bronze. The hourly fact reads the log instead.
+_LIVE_TABLES = {
+    "loss-alerts": quality.start_loss_alerts,
+    "probe-sessions": sessions.start_probe_sessions,
+    "path-status": path_status.start_path_status,
+    "failure-traces": diagnosis.start_failure_traces,
+}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the command that ``argv`` names."""
@@ -56,9 +64,14 @@ def _publish(spark: SparkSession, settings: Settings, arguments: Arguments) -> N
 def _bronze(spark: SparkSession, settings: Settings, arguments: Arguments) -> None:
     """Stream the message log into bronze."""
     mode = RunMode(settings.commit_interval, arguments.drain, arguments.fresh)
-    log = settings.log(spark)
+    log, warehouse = settings.log(spark), settings.warehouse(spark)
     log.create_if_absent()
-    finish(ingest.start_bronze(log.stream(), settings.warehouse(spark), mode))
+    if arguments.only == "timely":
+        finish(*filters.start_timely_bronze(log.stream(), warehouse, mode))
+    elif arguments.only == "distinct":
+        finish(filters.start_distinct_bronze(log.stream(), warehouse, mode))
+    else:
+        finish(ingest.start_bronze(log.stream(), warehouse, mode))
 
 
 def _silver(spark: SparkSession, settings: Settings, arguments: Arguments) -> None:
@@ -67,6 +80,16 @@ def _silver(spark: SparkSession, settings: Settings, arguments: Arguments) -> No
     finish(ingest.follow_bronze(settings.warehouse(spark), mode))
 
 
+def _live(spark: SparkSession, settings: Settings, arguments: Arguments) -> None:
+    """Keep one of the live tables current."""
+    mode = RunMode(settings.commit_interval, arguments.drain, arguments.fresh)
+    warehouse = settings.warehouse(spark)
+    if arguments.table in _LIVE_TABLES:
+        finish(ingest.follow_bronze(warehouse, mode, _LIVE_TABLES[arguments.table]))
+    else:
+        finish(quality.start_hourly_quality(settings.log(spark).stream(), warehouse, mode))
+
+
 def _gold(spark: SparkSession, settings: Settings, _: Arguments) -> None:
     """Rebuild the star schema from silver."""
     warehouse = settings.warehouse(spark)
@@ -142,11 +165,19 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument("--" + setting.name.replace("_", "-"), help=f"or set {variable}")
         return command
 
-    for name, job in {"publish": _publish, "bronze": _bronze, "silver": _silver}.items():
-        stream = add_job(name, job)
-        stream.add_argument("--drain", action="store_true", help="stop when nothing is pending")
+    def add_stream(name: str, job: Job) -> argparse.ArgumentParser:
+        command = add_job(name, job)
+        command.add_argument("--drain", action="store_true", help="stop when nothing is pending")
         if job is not _publish:
-            stream.add_argument("--fresh", action="store_true", help="drop the table first")
+            command.add_argument("--fresh", action="store_true", help="drop the table first")
+        return command
+
+    add_stream("publish", _publish)
+    add_stream("bronze", _bronze).add_argument(
+        "--only", choices=["distinct", "timely"], help="drop repeated or divert untimely results"
+    )
+    add_stream("silver", _silver)
+    add_stream("live", _live).add_argument("table", choices=["hourly-quality", *_LIVE_TABLES])
     add_job("gold", _gold)
     add_job("ingest", _ingest)
     add_job("run", _run)

@@ -16,6 +16,9 @@ _IPV6_FULL = rf"\A{_GROUP}(?::{_GROUP}){{7}}\z"
 _IPV6_SHORTENED = rf"\A{_GROUPS}::{_GROUPS}\z"
 _IPV6_GROUP_COUNT = 8
 
+# 10.0.0.0/8, 172.16.0.0/12, 192.168.0.0/16, fc00::/7 and fe80::/10.
+_PRIVATE = r"(?i)\A(10\.|172\.(1[6-9]|2[0-9]|3[01])\.|192\.168\.|f[cd][0-9a-f]{2}:|fe[89ab].:)"
+
 
 def subnet(address: Column) -> Column:
     """The /24 of an IPv4 address or the /48 of an IPv6 address; null for any other text.
@@ -34,6 +37,11 @@ def subnet(address: Column) -> Column:
     return F.when(address.rlike(_IPV4), ipv4_subnet).when(is_ipv6, F.concat(prefix, F.lit("::/48")))
 
 
+def is_private(address: Column) -> Column:
+    """Whether an address means something only inside one network."""
+    return address.rlike(_PRIVATE)
+
+
 def host_name(name: Column) -> Column:
     """A name with A to Z lowered and one final dot removed; DNS folds no other letters."""
     lowered = F.translate(name, string.ascii_uppercase, string.ascii_lowercase)

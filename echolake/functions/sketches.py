@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 # 2 ** 14 registers give a standard error of 0.8 percent, so 5 percent is six times that.
 SKETCH_BITS = 14
 
+_MERGE_GROUPS = 256
+
 
 def sketch_item(*parts: Column) -> Column:
     """What a sketch counts for a combination of values: its hash, or null if a part is null.
@@ -25,6 +27,14 @@ def distinct_sketch(item: Column) -> Column:
     return F.hll_sketch_agg(item, SKETCH_BITS)
 
 
-def estimate_distinct(item: Column) -> Column:
-    """The estimated number of different non-null items."""
-    return F.hll_sketch_estimate(distinct_sketch(item))
+def merge_group() -> Column:
+    """A grouping key that lets the sketches of very many tasks be merged in two levels.
+
+    Without it, a single task would receive one sketch per group from every task of the scan.
+    """
+    return F.spark_partition_id() % _MERGE_GROUPS
+
+
+def merged_estimate(sketch: Column | str) -> Column:
+    """The estimated number of different items in a group's sketches together."""
+    return F.hll_sketch_estimate(F.hll_union_agg(sketch))

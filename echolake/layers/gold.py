@@ -28,12 +28,15 @@ FACT_KEY = ("datetime_key", *PATH)
 # The four periods of six hours, from midnight on.
 DAY_PERIODS = ("night", "morning", "afternoon", "evening")
 
-# The fact's means, each with the silver column that it averages.
-MEANS = {
-    "avg_latency_ms": "avg_latency_ms",
-    "avg_packet_loss": "packet_loss",
-    "avg_packet_size": "size",
+# What is summed and counted for the fact's means. Junk reply counts give losses of hundreds of
+# millions either way, which would swamp the others' digits, so whole parts are summed apart.
+SUMS = {
+    "latency_sum": "avg_latency_ms",
+    "size_sum": "double(size)",
+    "whole_loss_sum": "rint(packet_loss)",
+    "part_loss_sum": "packet_loss - rint(packet_loss)",
 }
+COUNTS = {"latency_count": "avg_latency_ms", "size_count": "size", "loss_count": "packet_loss"}
 
 
 def dim_probe(pings: DataFrame) -> DataFrame:
@@ -73,8 +76,8 @@ def quality_totals(pings: DataFrame) -> DataFrame:
             F.sum("is_failed").alias("failed_measurements"),
             F.min("min_latency_ms").alias("min_latency_ms"),
             F.max("max_latency_ms").alias("max_latency_ms"),
-            *[F.sum(F.col(of).cast("double")).alias(f"{mean}_sum") for mean, of in MEANS.items()],
-            *[F.count(of).alias(f"{mean}_count") for mean, of in MEANS.items()],
+            *[F.sum(F.expr(value)).alias(name) for name, value in SUMS.items()],
+            *[F.count(value).alias(name) for name, value in COUNTS.items()],
         )
     ).drop("event_hour")
 
@@ -83,8 +86,10 @@ def with_rates(totals: DataFrame) -> DataFrame:
     """Add the fact's means and rates to :func:`quality_totals`."""
     total = F.col("total_measurements")
     return totals.withColumns(
-        {mean: F.try_divide(f"{mean}_sum", f"{mean}_count") for mean in MEANS}
-        | {
+        {
+            "avg_latency_ms": F.try_divide("latency_sum", "latency_count"),
+            "avg_packet_loss": F.try_divide(F.expr("whole_loss_sum + part_loss_sum"), "loss_count"),
+            "avg_packet_size": F.try_divide("size_sum", "size_count"),
             "availability_rate": F.col("successful_measurements") / total,
             "failure_rate": F.col("failed_measurements") / total,
         }

@@ -4,18 +4,21 @@ from __future__ import annotations
 
 import math
 from collections import Counter
+from functools import partial
 from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from echolake import schemas
-from echolake.layers import bronze, silver
+from echolake.layers import silver
 from echolake.maintenance.incremental import by_date, read_dates, with_event_date
 from echolake.operators.joins import lookup
 from echolake.sources.warehouse import Warehouse
-from echolake.streaming.runtime import DRAIN, finish, start_batches
+from echolake.streaming.ingest import follow_bronze
+from echolake.streaming.runtime import DRAIN, RunMode, finish, start_batches
 
 HISTORY = by_date("bronze_by_date", schemas.BRONZE)
 
@@ -31,20 +34,7 @@ def compact(warehouse: Warehouse, target_file_bytes: int = TARGET_FILE_BYTES) ->
     Other dates are left alone, and the bronze stream can keep running. The new files and the
     number of their batch are committed together, so a stop neither loses nor doubles a row.
     """
-    source, history = warehouse.table(bronze.TABLE), warehouse.table(HISTORY).prepare()
-
-    def rewrite(arrived: DataFrame, batch_id: int) -> None:
-        if batch_id <= history.position(_JOB):
-            return
-        gained = _bytes_per_date(arrived)
-        stored = _with_origin(read_dates(history, gained))
-        sizes = gained + _bytes_per_date(stored)
-        files = {date: math.ceil(size / target_file_bytes) for date, size in sizes.items()}
-        rows = _one_task_per_file(arrived.unionByName(stored), files)
-        history.replace_partitions(rows, positions={_JOB: batch_id}, arranged=True)
-
-    new_rows = with_event_date(_with_origin(source.stream()))
-    finish(start_batches(new_rows, rewrite, history, f"bronze-{source.generation}", DRAIN))
+    finish(follow_bronze(warehouse, DRAIN, partial(_start, target_file_bytes)))
 
 
 def describe(warehouse: Warehouse) -> DataFrame:
@@ -64,6 +54,24 @@ def describe(warehouse: Warehouse) -> DataFrame:
     return lookup(content, files, ["event_date"])
 
 
+def _start(
+    file_bytes: int, results: DataFrame, warehouse: Warehouse, mode: RunMode
+) -> StreamingQuery:
+    history = warehouse.table(HISTORY).prepare(mode.fresh)
+
+    def rewrite(arrived: DataFrame, batch_id: int) -> None:
+        if batch_id <= history.position(_JOB):
+            return
+        gained = _bytes_per_date(arrived)
+        stored = _with_origin(read_dates(history, gained))
+        sizes = gained + _bytes_per_date(stored)
+        files = {date: math.ceil(size / file_bytes) for date, size in sizes.items()}
+        rows = _one_task_per_file(arrived.unionByName(stored), files)
+        history.replace_partitions(rows, positions={_JOB: batch_id}, arranged=True)
+
+    return start_batches(with_event_date(_with_origin(results)), rewrite, history, _JOB, mode)
+
+
 def _with_origin(rows: DataFrame) -> DataFrame:
     return rows.withColumns(
         {

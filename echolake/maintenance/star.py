@@ -14,8 +14,8 @@ from echolake.schemas import BIGINT, DOUBLE, columns
 from echolake.session import run_together
 from echolake.sources.warehouse import TableSpec, Warehouse
 
-_SUMS = {f"{mean}_sum": DOUBLE for mean in gold.MEANS}
-_COUNTS = {f"{mean}_count": BIGINT for mean in gold.MEANS} | {"merged_measurements": BIGINT}
+_SUMS = dict.fromkeys(gold.SUMS, DOUBLE)
+_COUNTS = dict.fromkeys([*gold.COUNTS, "merged_measurements"], BIGINT)
 
 # The fact's own columns, then the sums and counts behind its means.
 MERGED_FACT = by_date(

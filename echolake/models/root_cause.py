@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from echolake.analytics import routes
 from echolake.functions import epoch
+from echolake.functions.addresses import is_private
 from echolake.layers import silver
 from echolake.operators.joins import lookup
 from echolake.operators.lineage import materialize
@@ -28,17 +29,20 @@ MIN_DOWN_SHARE = 0.5
 # The score is a lower bound on that share, this many standard deviations below it.
 _CONFIDENCE = 1.96
 
-_ELEMENT = ("addr", "next_addr")
+_ELEMENT = ("addr", "next_addr", "local_prb_id")
 
 
 def likely_causes(pings: DataFrame, traces: DataFrame) -> DataFrame:
     """Each period's suspect routers (``addr``) and links (``addr`` to ``next_addr``).
 
     ``paths`` were pinged through the element, ``down_paths`` of them failed, and
-    ``explained_paths`` of those have no better suspect. ``score`` runs from 0 to 1.
+    ``explained_paths`` of those have no better suspect. ``score`` runs from 0 to 1. Unrelated
+    networks use the same private addresses, so such an element belongs to ``local_prb_id`` alone.
     """
-    exposures = materialize(_paths_with_routes(pings, traces)).select(
-        "period", *PATH, "is_down", F.inline("route")
+    exposures = (
+        materialize(_paths_with_routes(pings, traces))
+        .select("period", *PATH, "is_down", F.inline("route"))
+        .withColumn("local_prb_id", F.when(is_private(F.col("addr")), F.col("prb_id")))
     )
     down, paths = F.col("down_paths"), F.col("paths")
     suspects = (

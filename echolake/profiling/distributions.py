@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import starmap
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from echolake.functions.expressions import is_finite
-from echolake.functions.sketches import estimate_distinct
+from echolake.functions.sketches import distinct_sketch, merge_group, merged_estimate
 from echolake.operators.joins import lookup
 from echolake.operators.lineage import materialize, with_computed
 from echolake.operators.quantiles import exact_quantiles
@@ -46,19 +45,23 @@ def numeric_summary(table: DataFrame, by: str, columns: Sequence[str]) -> DataFr
 def cardinalities(table: DataFrame, by: str) -> DataFrame:
     """Each column's exact number of values and its estimated number of different ones."""
     items = [F.when(~is_missing(field), F.xxhash64(field.name)) for field in table.schema]
-
-    def figures(position: int, name: str) -> Column:
-        item = F.get("items", position)
-        return F.struct(
+    parts = [
+        F.struct(
             F.lit(name).alias("column_name"),
-            F.count(item).alias("value_count"),
-            F.least(estimate_distinct(item), F.count(item)).alias("distinct_values"),
+            F.count(F.get("items", position)).alias("values"),
+            distinct_sketch(F.get("items", position)).alias("sketch"),
         )
-
+        for position, name in enumerate(table.columns)
+    ]
     # Hashed inside the aggregation, the cells would go through the interpreter.
     return (
         with_computed(table, "items", F.array(*items))
-        .groupBy(by)
-        .agg(F.array(*starmap(figures, enumerate(table.columns))).alias("figures"))
-        .select(by, F.inline("figures"))
+        .groupBy(by, merge_group())
+        .agg(F.array(*parts).alias("parts"))
+        .select(by, F.inline("parts"))
+        .groupBy(by, "column_name")
+        .agg(
+            F.sum("values").alias("value_count"),
+            F.least(merged_estimate("sketch"), F.sum("values")).alias("distinct_values"),
+        )
     )

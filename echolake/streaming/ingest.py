@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -9,6 +12,8 @@ from echolake.layers import bronze, silver
 from echolake.sources.warehouse import Warehouse
 from echolake.streaming.runtime import CONTINUOUS, RunMode, start_append
 
+StreamJob = Callable[[DataFrame, Warehouse, RunMode], StreamingQuery]
+
 
 def start_bronze(
     messages: DataFrame, warehouse: Warehouse, mode: RunMode = CONTINUOUS
@@ -18,19 +23,21 @@ def start_bronze(
 
 
 def start_silver(
-    results: DataFrame, warehouse: Warehouse, mode: RunMode = CONTINUOUS, source: str = "bronze"
+    results: DataFrame, warehouse: Warehouse, mode: RunMode = CONTINUOUS
 ) -> StreamingQuery:
-    """Refine a stream of bronze rows into the silver table. ``source`` names that stream."""
-    return start_append(silver.to_silver(results), warehouse.table(silver.TABLE), source, mode)
+    """Refine a stream of bronze rows into the silver table."""
+    return start_append(silver.to_silver(results), warehouse.table(silver.TABLE), "pings", mode)
 
 
-def follow_bronze(warehouse: Warehouse, mode: RunMode = CONTINUOUS) -> StreamingQuery:
-    """Fill silver from the warehouse's own bronze table: first its rows, then each new commit.
+def follow_bronze(
+    warehouse: Warehouse, mode: RunMode = CONTINUOUS, start: StreamJob = start_silver
+) -> StreamingQuery:
+    """Run a job on the warehouse's own bronze table: first its rows, then each new commit.
 
-    After bronze was dropped and created, this needs a fresh start too. Resuming would add every
-    replayed ping a second time, so it is refused.
+    After bronze was dropped and created, the job needs a fresh start too. Resuming would count
+    every replayed row a second time, so it is refused.
     """
     table = warehouse.table(bronze.TABLE)
     if not table.exists:
         raise LookupError(f"There is no table {table.name} to follow.")
-    return start_silver(table.stream(), warehouse, mode, source=f"bronze-{table.generation}")
+    return start(table.stream(), warehouse, replace(mode, source=f"bronze-{table.generation}"))

@@ -22,6 +22,8 @@ class RunMode:
     drain: bool = False
     # Drop and create the stream's tables, and read its source from the beginning.
     fresh: bool = False
+    # Identifies the source. The stream refuses to resume on another one than it began with.
+    source: str = "default"
 
 
 CONTINUOUS = RunMode()
@@ -37,7 +39,7 @@ def start(writer: DataStreamWriter, progress_folder: str, mode: RunMode) -> Stre
 def start_append(rows: DataFrame, table: Table, job: str, mode: RunMode) -> StreamingQuery:
     """Append a stream to a table exactly once, through the commit log of Spark's file sink."""
     writer = table.prepare(mode.fresh).stream_writer(rows)
-    return start(writer, table.progress_folder(job), mode)
+    return start(writer, table.progress_folder(f"{job}-from-{mode.source}"), mode)
 
 
 def start_batches(
@@ -45,7 +47,7 @@ def start_batches(
 ) -> StreamingQuery:
     """Hand each batch of new or changed rows to ``apply``, which may see the last one again."""
     writer = rows.writeStream.outputMode("update").foreachBatch(apply)
-    return start(writer, table.progress_folder(job), mode)
+    return start(writer, table.progress_folder(f"{job}-from-{mode.source}"), mode)
 
 
 def finish(*streams: StreamingQuery) -> None:

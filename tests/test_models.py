@@ -190,35 +190,42 @@ def test_odd_rows_get_finite_anomaly_scores(spark, odd_dir):
     assert np.isfinite(scores).all()
 
 
+def trace(probe, target, at, route):
+    hops = [
+        {"hop": number, "result": [{"from": address, "rtt": 1}]}
+        for number, address in enumerate(route, start=1)
+    ]
+    identity = {"prb_id": probe, "dst_addr": target, "timestamp": at}
+    return {"type": "traceroute", "result": hops} | identity
+
+
 def test_a_planted_fault_is_blamed_rather_than_its_neighbours(spark):
-    # Each probe reaches each target through its edge router and one of two cores.
+    # Each probe reaches each target through its own gateway, an edge router and one of two cores.
+    gateway = "192.168.1.1"
     routes = {
-        (probe, f"target{target}"): [f"edge{probe // 2}", f"core{(probe + target) % 2}"]
+        (probe, f"target{target}"): [gateway, f"edge{probe // 2}", f"core{(probe + target) % 2}"]
         for probe in range(8)
         for target in range(6)
     }
-    faults = {1: {"core0"}, 2: {"edge1", "core1"}}
-
-    def trace(probe, target, at, route):
-        hops = [
-            {"hop": number, "result": [{"from": address, "rtt": 1}]}
-            for number, address in enumerate(route, start=1)
-        ]
-        identity = {"prb_id": probe, "dst_addr": target, "timestamp": at}
-        return {"type": "traceroute", "result": hops} | identity
+    faults = {1: {"core0"}, 2: {"edge1", "core1"}, 3: {7, gateway}}
 
     traced = [trace(*path, 0, [*route, path[1]]) for path, route in routes.items()]
-    cut_short = [trace(*path, HOUR, route[:1]) for path, route in routes.items()]
+    cut_short = [trace(*path, HOUR, route[:2]) for path, route in routes.items()]
     pings = [
-        (failed if fault <= set(route) else ping)(hour * HOUR, prb_id=probe, dst_addr=target)
+        (failed if fault <= {probe, *route} else ping)(hour * HOUR, prb_id=probe, dst_addr=target)
         for hour, fault in faults.items()
         for (probe, target), route in routes.items()
     ]
     traces = details.traces(to_frame(spark, message_rows(traced + cut_short), schemas.MESSAGES))
     causes = root_cause.likely_causes(to_pings(spark, pings), traces)
+    element = ("kind", "addr", "next_addr", "local_prb_id")
     assert_rows(
-        causes.select(F.hour("period_start"), "kind", "addr", "next_addr", "explained_paths"),
-        [(1, "router", "core0", None, 24), (2, "link", "edge1", "core1", 6)],
+        causes.select(F.hour("period_start"), *element, "explained_paths"),
+        [
+            (1, "router", "core0", None, None, 24),
+            (2, "link", "edge1", "core1", None, 6),
+            (3, "router", gateway, None, 7, 6),
+        ],
     )
 
 

@@ -105,6 +105,9 @@ def test_a_deployment_from_the_command_line(spark, settings, tmp_path, capsys):
     assert_rows(retention.read_archive(warehouse).select("prb_id"), [(1,)])
     assert_rows(spark.table(f"{settings.database}.old").select("prb_id"), [(9,)])
 
+    run("live path-status --drain")
+    assert_rows(spark.table(f"{settings.database}.path_status").select("status"), [("up",)] * 2)
+
     run("profile")
     assert "profile_type_null_extremes" in capsys.readouterr().out
 

@@ -1,5 +1,7 @@
 """Every query that SQL can state returns what that SQL returns."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from echolake.registry import all_queries
@@ -9,11 +11,30 @@ from tests.support import assert_matches_sql
 QUERIES = all_queries()
 
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if has_statement(name)])
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    """The selected comparisons, under way side by side, as each alone leaves most cores idle."""
+
+    def compare(name, data_dir):
+        assert_matches_sql(QUERIES[name](spark, data_dir), statement(name), data_dir)
+
+    selected = [
+        (test.callspec.params["name"], test.callspec.params["data"])
+        for test in request.session.items
+        if request.fixturename in test.fixturenames
+    ]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {
+        (name, data): pool.submit(compare, name, request.getfixturevalue(data))
+        for name, data in selected
+    }
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("data", ["sample_dir", "odd_dir", "empty_dir"])
-def test_query_matches_its_sql(spark, request, name, data):
-    data_dir = request.getfixturevalue(data)
-    assert_matches_sql(QUERIES[name](spark, data_dir), statement(name), data_dir)
+@pytest.mark.parametrize("name", [name for name in QUERIES if has_statement(name)])
+def test_query_matches_its_sql(comparisons, name, data):
+    comparisons[name, data].result()
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if not has_statement(name)])
