@@ -148,14 +148,12 @@ def _summarise_hop(entry: Column, index: Column) -> Column:
 
 
 def _leading_reply(replies: Column) -> Column:
-    """The fastest reply of the address that has the fewest replies of others against it."""
-    return F.array_min(
-        F.transform(
-            replies,
-            lambda reply: F.struct(
-                F.size(F.array_remove(replies["addr"], reply["addr"])).alias("against"),
-                reply["addr"].alias("addr"),
-                reply["rtt"].alias("rtt"),
-            ),
+    """The fastest reply of the address that answered most often, the least address on a tie."""
+
+    def standing(address: Column) -> Column:
+        times = F.filter(replies, lambda reply: reply["addr"] == address)["rtt"]
+        return F.struct(
+            (-F.size(times)).alias("order"), address.alias("addr"), F.array_min(times).alias("rtt")
         )
-    )
+
+    return F.array_min(F.transform(F.array_distinct(replies["addr"]), standing))

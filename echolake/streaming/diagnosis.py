@@ -42,7 +42,7 @@ def start_failure_traces(
 
     A failure without a traceroute has one row with nulls, which is withdrawn when one arrives.
     Either side may come arbitrarily late, which an outer join of two streams doesn't allow. So
-    both are stored by date, and a batch reads back only the dates that it can reach.
+    both are stored by date, and a batch takes up again only what lies close to its own events.
     """
     pairs = failure_traces(warehouse).prepare(mode.fresh)
     seconds = F.col("event_timestamp")
@@ -52,7 +52,8 @@ def start_failure_traces(
     def apply(batch: DataFrame, batch_id: int) -> None:
         with cached(batch.distinct()) as arrived:
             dates = set() if events.is_empty else _reachable_dates(arrived)
-            changes = _changes(events.read(before=batch_id, dates=dates), arrived)
+            stored = _close_to(arrived, events.read(before=batch_id, dates=dates))
+            changes = _changes(stored, arrived)
             writes = [
                 partial(events.write, arrived, batch_id),
                 partial(pairs.write, changes, batch_id, is_deleted=F.col("is_withdrawn")),
@@ -74,6 +75,18 @@ def _reachable_dates(events: DataFrame) -> set[str | None]:
     return {date for (date,) in events.select(F.explode(F.array(*ends))).distinct().collect()}
 
 
+def _slot() -> Column:
+    """Events within reach of each other lie in the same slot or in neighbouring ones."""
+    return epoch.period_number(F.col("event_timestamp"), MAX_OFFSET_SECONDS)
+
+
+def _close_to(arrived: DataFrame, stored: DataFrame) -> DataFrame:
+    """The stored events that a new one can pair with, and those that they can pair with in turn."""
+    slots = arrived.select(*PATH, F.explode(F.sequence(_slot() - 2, _slot() + 2)).alias("slot"))
+    slotted = stored.withColumn("slot", _slot())
+    return slotted.join(slots.distinct(), [*PATH, "slot"], "left_semi").drop("slot")
+
+
 def _changes(stored: DataFrame, arrived: DataFrame) -> DataFrame:
     """The pairs that have a new side, the new lone failures, and those no longer alone."""
     events = (
@@ -96,14 +109,13 @@ def _changes(stored: DataFrame, arrived: DataFrame) -> DataFrame:
 
 
 def _with_nearby_traces(events: DataFrame) -> DataFrame:
-    """Each failure with its ``traces``, found by grouping into slots as long as the reach.
+    """Each failure with the ``traces`` within its reach.
 
     A slot holds its own failures and the traces of three slots, at most one per second each. So
     even the busiest path falls into small groups, which are spread over all tasks.
     """
     seconds, is_failure = F.col("event_timestamp"), F.col("is_failure")
-    slot = epoch.period_number(seconds, MAX_OFFSET_SECONDS)
-    slots = F.when(is_failure, F.array(slot)).otherwise(F.array(slot - 1, slot, slot + 1))
+    slots = F.when(is_failure, F.array(_slot())).otherwise(F.sequence(_slot() - 1, _slot() + 1))
     failure = F.when(is_failure, F.struct(seconds.alias("failed_at"), "is_new"))
     trace = F.when(~is_failure, F.struct(seconds.alias("traced_at"), "is_new"))
 

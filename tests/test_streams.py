@@ -163,6 +163,13 @@ def test_a_traceroute_from_across_midnight_withdraws_the_lone_failure(warehouse,
     assert_rows(PAIRS.run(warehouse, tmp_path, traces), [(1, "192.0.2.1", DAY - 1, DAY + 899, 900)])
 
 
+def test_traceroutes_at_both_ends_of_the_reach_pair_in_any_order(warehouse, tmp_path):
+    PAIRS.run(warehouse, tmp_path, [ping(0, measurement_type="traceroute")])
+    PAIRS.run(warehouse, tmp_path, [failed(900)])
+    pairs = PAIRS.run(warehouse, tmp_path, [ping(1_800, measurement_type="traceroute")])
+    assert_rows(pairs.select("offset_s"), [(-900,), (900,)])
+
+
 @pytest.mark.parametrize("job", [SILVER, SESSIONS], ids=["append", "upsert"])
 def test_a_fresh_start_forgets_rows_and_progress(warehouse, tmp_path, job):
     job.run(warehouse, tmp_path / "old", [ping(prb_id=1)])
