@@ -20,7 +20,9 @@ HEAVY_ONE_IN = 500
 # With this many counters, a count is off by less than one in 4,000 results.
 _HEAVY_COUNTERS = 10_000
 
-REACH = by_date("destination_reach_hourly", columns(dst_addr=STRING, hour=BIGINT, probes=BINARY))
+REACH = by_date(
+    "destination_reach_hourly", columns(dst_addr=STRING, hour=BIGINT, probes=BINARY), hour="hour"
+)
 
 
 def hourly_activity(results: DataFrame) -> DataFrame:

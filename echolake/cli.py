@@ -14,7 +14,7 @@ from pyspark.sql import SparkSession
 
 from echolake.layers import bronze, gold
 from echolake.maintenance import bulk_load, compaction, retention
-from echolake.plans import medallion
+from echolake.plans import medallion, merges
 from echolake.plans.settings import ENVIRONMENT_PREFIX, Settings
 from echolake.profiling.report import PREVIEW_ROWS, profile_bronze
 from echolake.registry import all_queries
@@ -97,6 +97,12 @@ def _gold(spark: SparkSession, settings: Settings, _: Arguments) -> None:
     gold.row_counts(warehouse).show(truncate=False)
 
 
+def _merge(spark: SparkSession, settings: Settings, arguments: Arguments) -> None:
+    """Merge bronze's new rows into the star, the deduplicated results and the current probes."""
+    mode = RunMode(drain=True, fresh=arguments.fresh)
+    finish(ingest.follow_bronze(settings.warehouse(spark), mode, merges.start_merges))
+
+
 def _ingest(spark: SparkSession, settings: Settings, _: Arguments) -> None:
     """Take the frames that have landed as far as bronze, and stop."""
     print(medallion.ingest(spark, settings))
@@ -179,6 +185,7 @@ def _parser() -> argparse.ArgumentParser:
     add_stream("silver", _silver)
     add_stream("live", _live).add_argument("table", choices=["hourly-quality", *_LIVE_TABLES])
     add_job("gold", _gold)
+    add_job("merge", _merge).add_argument("--fresh", action="store_true", help="start over")
     add_job("ingest", _ingest)
     add_job("run", _run)
     add_job("follow", _follow)

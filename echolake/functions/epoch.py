@@ -12,6 +12,8 @@ DAY = 86_400
 EARLIEST = -62_135_596_800
 LATEST = 253_402_300_799
 
+_ORIGIN = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+
 
 def in_calendar(seconds: Column) -> Column:
     """Whether a probe's clock reading can be a date at all; some send milliseconds or junk."""
@@ -25,7 +27,12 @@ def period_number(seconds: Column, length: int) -> Column:
 
 def to_timestamp(seconds: Column) -> Column:
     """Epoch seconds within the calendar as a timestamp without zone."""
-    return F.timestamp_add("SECOND", seconds, F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"))
+    return F.timestamp_add("SECOND", seconds, F.expr(_ORIGIN))
+
+
+def as_utc(instant: Column) -> Column:
+    """A timestamp with zone as one without, showing the time in UTC."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.expr(_ORIGIN))
 
 
 def to_seconds(timestamp: Column) -> Column:

@@ -15,7 +15,7 @@ from echolake.layers import silver
 from echolake.maintenance.incremental import dates_of
 from echolake.sources.warehouse import TableSpec, Warehouse
 
-TABLE = TableSpec("silver_ping_by_date", schemas.SILVER_PING, ("event_date",))
+TABLE = TableSpec("silver_ping_by_date", schemas.SILVER_PING, ("event_date",), "event_hour")
 
 # With more dates than this, testing each row against their ranges costs more than it skips.
 _MAX_PUSHED_DATES = 64

@@ -15,11 +15,12 @@ from echolake.sources.warehouse import Table, TableSpec
 Transform = Callable[[DataFrame], DataFrame]
 
 _MERGE_JOB = "merge"
+_HOUR_OF_RESULT = "nvl2(event_date, event_timestamp DIV 3600, NULL)"
 
 
-def by_date(name: str, schema: StructType) -> TableSpec:
-    """A table of ``schema`` plus an ``event_date`` that divides it."""
-    return TableSpec(name, columns(schema, event_date=STRING), ("event_date",))
+def by_date(name: str, schema: StructType, hour: str = _HOUR_OF_RESULT) -> TableSpec:
+    """A table of ``schema`` plus an ``event_date`` that divides it, clustered by ``hour``."""
+    return TableSpec(name, columns(schema, event_date=STRING), ("event_date",), hour)
 
 
 def with_event_date(results: DataFrame) -> DataFrame:

@@ -12,7 +12,10 @@ from echolake.schemas import BIGINT, columns
 from echolake.sources.warehouse import TableSpec, Warehouse
 
 ARCHIVE = TableSpec(
-    "bronze_archive", columns(HISTORY.schema, move_no=BIGINT), ("event_date", "move_no")
+    "bronze_archive",
+    columns(HISTORY.schema, move_no=BIGINT),
+    partition_by=("event_date", "move_no"),
+    cluster_by=HISTORY.cluster_by,
 )
 
 _JOB = "retention"

@@ -19,7 +19,9 @@ _COUNTS = dict.fromkeys([*gold.COUNTS, "merged_measurements"], BIGINT)
 
 # The fact's own columns, then the sums and counts behind its means.
 MERGED_FACT = by_date(
-    "gold_fact_network_quality_merged", columns(gold.FACT.schema, **_SUMS, **_COUNTS)
+    "gold_fact_network_quality_merged",
+    columns(gold.FACT.schema, **_SUMS, **_COUNTS),
+    hour="datetime_key",
 )
 
 

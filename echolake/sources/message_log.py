@@ -7,7 +7,7 @@ from contextlib import closing
 from dataclasses import dataclass
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -68,7 +68,7 @@ class FileLog:
         """A writer that files each message under the hash of its key."""
         rows = messages.select(
             F.col("frame_id").alias("log_offset"),
-            _as_utc(F.current_timestamp()).alias("published_at"),
+            epoch.as_utc(F.current_timestamp()).alias("published_at"),
             "msg_key",
             "msg_value",
             F.pmod(F.hash("msg_key"), self.partitions).alias("log_partition"),
@@ -142,12 +142,8 @@ class KafkaLog:
         """Kafka records as messages."""
         return records.select(
             F.col("offset").alias("log_offset"),
-            _as_utc(F.col("timestamp")).alias("published_at"),
+            epoch.as_utc(F.col("timestamp")).alias("published_at"),
             F.col("key").cast("string").alias("msg_key"),
             F.col("value").cast("string").alias("msg_value"),
             F.col("partition").alias("log_partition"),
         )
-
-
-def _as_utc(instant: Column) -> Column:
-    return epoch.to_timestamp(F.unix_seconds(instant))

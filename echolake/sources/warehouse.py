@@ -31,9 +31,6 @@ Partition = tuple[str | int | None, ...]
 _NULL_VALUE = "__HIVE_DEFAULT_PARTITION__"
 _WHOLE_TABLE = ""
 
-# A partition is written in up to this many shares, so that a few dates can keep many cores busy.
-_SHARES_PER_PARTITION = 32
-
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -42,6 +39,14 @@ class TableSpec:
     name: str
     schema: StructType
     partition_by: tuple[str, ...] = ()
+    # SQL for a coarse value, such as the hour, whose rows are kept together inside a partition.
+    # It lets a few dates keep many cores busy, and readers skip the files of other hours.
+    cluster_by: str = "0"
+
+    def arrange(self, rows: DataFrame) -> DataFrame:
+        """Shuffle rows into files: small clusters share a task, and large ones are split."""
+        clustered = rows.withColumn("_cluster", F.expr(self.cluster_by))
+        return clustered.hint("rebalance", *self.partition_by, "_cluster").drop("_cluster")
 
 
 @dataclass(frozen=True)
@@ -225,7 +230,7 @@ class Table:
         folder, partition_by = self._new_folder(), self.spec.partition_by
         rows = rows.to(self.spec.schema)
         if partition_by and not arranged:
-            rows = _gather_partitions(rows, partition_by)
+            rows = self.spec.arrange(rows)
         rows.write.partitionBy(*partition_by).parquet(f"{self._root.location}/{folder}")
         written = self._root.glob(folder + "/*=*" * len(partition_by))
         return {path.partition("/")[2]: path for path in written}
@@ -297,14 +302,6 @@ def scratch_database() -> str:
     return f"echolake_{_new_id()}"
 
 
-def _gather_partitions(rows: DataFrame, partition_by: tuple[str, ...]) -> DataFrame:
-    """Shuffle into shares, which adaptive execution merges when small and splits when large."""
-    # A sum of doubles can come out differently when a lost task is run again. Its share must not.
-    stable = [name for name, kind in rows.dtypes if kind in ("int", "bigint", "string")]
-    shared_out = rows.withColumn("_share", F.pmod(F.hash(*stable), _SHARES_PER_PARTITION))
-    return shared_out.hint("rebalance", *partition_by, "_share").drop("_share")
-
-
 def _new_id() -> str:
     return uuid.uuid4().hex[:12]
 

@@ -19,6 +19,8 @@ from echolake.streaming.upserts import UpsertTable
 
 MAX_OFFSET_SECONDS = 900
 
+_SLOT_KEY = [*PATH, "slot"]
+
 PAIRS = TableSpec(
     "failed_ping_traceroutes",
     columns(prb_id=BIGINT, dst_addr=STRING, failed_at=BIGINT, traced_at=BIGINT, offset_s=BIGINT),
@@ -80,55 +82,49 @@ def _slot() -> Column:
     return epoch.period_number(F.col("event_timestamp"), MAX_OFFSET_SECONDS)
 
 
-def _close_to(arrived: DataFrame, stored: DataFrame) -> DataFrame:
-    """The stored events that a new one can pair with, and those that they can pair with in turn."""
-    slots = arrived.select(*PATH, F.explode(F.sequence(_slot() - 2, _slot() + 2)).alias("slot"))
-    slotted = stored.withColumn("slot", _slot())
-    return slotted.join(slots.distinct(), [*PATH, "slot"], "left_semi").drop("slot")
+def _in_reachable_slots(events: DataFrame) -> DataFrame:
+    return events.withColumn("slot", F.explode(F.array(_slot() - 1, _slot(), _slot() + 1)))
 
 
-def _changes(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    """The pairs that have a new side, the new lone failures, and those no longer alone."""
-    events = (
-        stored.withColumn("is_new", F.lit(False))
-        .unionByName(arrived.withColumn("is_new", F.lit(True)))
-        .groupBy(*_EVENTS.schema.names)
-        .agg(F.min("is_new").alias("is_new"))
-    )
-    is_new, traces = F.col("is_new"), F.col("traces")
-    partners = F.filter(traces, lambda trace: is_new | trace["is_new"])["traced_at"]
-    first_matched = (F.size(traces) > 0) & F.forall(traces, lambda trace: trace["is_new"])
-    changes_lone_row = F.when(is_new, F.size(traces) == 0).otherwise(first_matched)
-    times = F.when(changes_lone_row, F.array_append(partners, F.lit(None).cast("bigint")))
-    return (
-        _with_nearby_traces(events)
-        .withColumn("traced_at", F.explode(times.otherwise(partners)))
-        .withColumn("offset_s", F.col("traced_at") - F.col("failed_at"))
-        .withColumn("is_withdrawn", F.col("traced_at").isNull() & ~is_new)
-    )
+def _close_to(arrived: DataFrame, stored: DataFrame) -> DataFrame:
+    """The stored events that a new one could pair with."""
+    slots = _in_reachable_slots(arrived).select(*_SLOT_KEY).distinct()
+    return stored.withColumn("slot", _slot()).join(slots, _SLOT_KEY, "left_semi").drop("slot")
 
 
-def _with_nearby_traces(events: DataFrame) -> DataFrame:
-    """Each failure with the ``traces`` within its reach.
+def _changes(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The pairs that have a new side, the new lone failures, and those no longer alone.
 
-    A slot holds its own failures and the traces of three slots, at most one per second each. So
-    even the busiest path falls into small groups, which are spread over all tasks.
+    Events are matched within slots, which hold at most one failure and one trace per second. So
+    even the busiest path falls into small groups.
     """
-    seconds, is_failure = F.col("event_timestamp"), F.col("is_failure")
-    slots = F.when(is_failure, F.array(_slot())).otherwise(F.sequence(_slot() - 1, _slot() + 1))
-    failure = F.when(is_failure, F.struct(seconds.alias("failed_at"), "is_new"))
-    trace = F.when(~is_failure, F.struct(seconds.alias("traced_at"), "is_new"))
-
-    def is_near(candidate: Column) -> Column:
-        return F.abs(candidate["traced_at"] - F.col("failed_at")) <= MAX_OFFSET_SECONDS
-
+    events = stored.withColumn("is_new", F.lit(False)).unionByName(
+        arrived.withColumn("is_new", F.lit(True))
+    )
     # Few events can give very many pairs, so the tasks must not be merged by their input size.
     tasks = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    failures = (
+        events.where("is_failure")
+        .withColumn("slot", _slot())
+        .repartition(tasks, *_SLOT_KEY)
+        .groupBy(*_SLOT_KEY, F.col("event_timestamp").alias("failed_at"))
+        .agg(F.min("is_new").alias("is_new_failure"))
+    )
+    traces = _in_reachable_slots(
+        events.where("NOT is_failure")
+        .groupBy(*PATH, "event_timestamp")
+        .agg(F.min("is_new").alias("is_new_trace"))
+    )
+    seconds, is_new = F.col("event_timestamp"), F.col("is_new_failure")
+    matches = [F.col(f"failure.{name}") == F.col(f"trace.{name}") for name in _SLOT_KEY]
+    matches.append(F.abs(seconds - F.col("failed_at")) <= MAX_OFFSET_SECONDS)
+    # An earlier failure may have been alone until now, so its row with nulls is withdrawn.
+    times = F.when(is_new, F.array(seconds)).otherwise(F.array(seconds, F.lit(None)))
     return (
-        events.withColumn("slot", F.explode(slots))
-        .repartition(tasks, *PATH, "slot")
-        .groupBy(*PATH, "slot")
-        .agg(F.collect_list(failure).alias("failures"), F.collect_list(trace).alias("around"))
-        .select(*PATH, "around", F.inline("failures"))
-        .withColumn("traces", F.filter("around", is_near))
+        failures.alias("failure")
+        .join(traces.alias("trace"), matches, "left")
+        .where(is_new | F.col("is_new_trace"))
+        .select("failure.*", F.explode(times).alias("traced_at"))
+        .withColumn("offset_s", F.col("traced_at") - F.col("failed_at"))
+        .withColumn("is_withdrawn", F.col("traced_at").isNull() & ~is_new)
     )

@@ -15,6 +15,9 @@ from echolake.sources.warehouse import Partition, TableSpec, Warehouse
 # The changes of a date are folded into one set of files once this many batches have added some.
 FOLD_AFTER_BATCHES = 32
 
+# Up to this many tasks write a date of a batch, until its size calls for more.
+_WRITERS_PER_DATE = 8
+
 _LATEST_CHANGES = """
     SELECT {columns}
     FROM (SELECT *, rank() OVER (PARTITION BY {key} ORDER BY batch_id DESC) AS age FROM {{changes}})
@@ -43,8 +46,9 @@ class UpsertTable:
         fold_after: int = FOLD_AFTER_BATCHES,
     ) -> None:
         layout = columns(spec.schema, is_deleted=BOOLEAN, key_date=STRING, batch_id=BIGINT)
+        share = f"pmod(xxhash64({', '.join(key)}), {_WRITERS_PER_DATE})"
         self.changes = warehouse.table(
-            TableSpec(f"{spec.name}_changes", layout, ("key_date", "batch_id"))
+            TableSpec(f"{spec.name}_changes", layout, ("key_date", "batch_id"), share)
         )
         self._spark = warehouse.spark
         self._view = warehouse.qualified(spec.name)
@@ -79,7 +83,7 @@ class UpsertTable:
         return self._spark.sql(self._latest, changes=changes)
 
     def write(self, rows: DataFrame, batch_id: int, is_deleted: Column | bool = False) -> None:
-        """Upsert a batch's rows, one per key. Keys for which ``is_deleted`` holds are removed."""
+        """Remove the keys of the rows where ``is_deleted``, and upsert the others, one per key."""
         repeated = [(date, batch) for date, batch in self.changes.partitions() if batch == batch_id]
         self._store(rows, batch_id, is_deleted, replacing=repeated)
 

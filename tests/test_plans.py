@@ -9,13 +9,13 @@ import pytest
 
 from echolake import cli
 from echolake.layers import bronze, gold, silver
-from echolake.maintenance import compaction, retention
+from echolake.maintenance import compaction, dedup, probes, retention, star
 from echolake.plans import medallion
 from echolake.plans.settings import Settings
 from echolake.sources.datasets import FRAMES
 from echolake.sources.message_log import KafkaLog
 from echolake.sources.warehouse import scratch_database
-from tests.support import DAY, NEW_YEAR, assert_rows, frame_rows, land
+from tests.support import DAY, NEW_YEAR, assert_rows, frame_rows, land, stop_at_commit
 
 
 @pytest.fixture
@@ -23,9 +23,9 @@ def settings(tmp_path):
     return Settings(str(tmp_path), database=scratch_database(), commit_interval="200 milliseconds")
 
 
-def land_pings(folder, probes, at=NEW_YEAR):
+def land_pings(folder, probe_ids, at=NEW_YEAR):
     result = {"type": "ping", "dst_addr": "192.0.2.1", "timestamp": at, "sent": 3, "rcvd": 3}
-    frames = [["result", result | {"prb_id": probe}] for probe in probes]
+    frames = [["result", result | {"prb_id": probe}] for probe in probe_ids]
     land(folder, FRAMES, frame_rows([*frames, ["heartbeat", {}], "cut off"], time.time_ns()))
 
 
@@ -45,6 +45,25 @@ def test_each_run_adds_just_the_new_frames(spark, settings, tmp_path):
     assert_rows(totals(spark, settings), [(1, 2), (2, 2), (3, 1)])
 
 
+def test_merges_keep_up_with_a_rebuild_through_a_stop(spark, settings, tmp_path):
+    warehouse = settings.warehouse(spark)
+
+    def merge():
+        cli.main(["merge", "--home", settings.home, "--database", settings.database])
+
+    land_pings(tmp_path, [1, 1])
+    medallion.ingest(spark, settings)
+    with stop_at_commit(star.MERGED_FACT.name, after=True):
+        merge()
+    land_pings(tmp_path, [1, 2])
+    medallion.run_layers(spark, settings)
+    merge()
+
+    assert_rows(star.read_fact(warehouse).drop("merge_action"), warehouse.table(gold.FACT).read())
+    assert_rows(probes.read(warehouse).select("prb_id", "results"), [(1, 3), (2, 1)])
+    assert_rows(dedup.read(warehouse).select("prb_id"), [(1,), (2,), (None,)])
+
+
 def test_a_failure_names_its_step(spark, settings, tmp_path):
     land_pings(tmp_path, [1])
     (tmp_path / "feed_frames.parquet" / "torn.parquet").write_text("made up: not Parquet")
