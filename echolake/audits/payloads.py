@@ -18,16 +18,16 @@ def field_outcomes(messages: DataFrame) -> DataFrame:
     declared = F.lit(list(bronze.MEMBERS.values()))
     filled = [f"nvl2(`{column}`, '{member}', NULL)" for column, member in bronze.MEMBERS.items()]
     undecoded = F.array_except(declared, F.expr(f"array({', '.join(filled)})"))
-    # Only a message that sent a member in vain is parsed again, to see what that member was.
+    # A member is lost if it was sent but gave null. Only then is the message parsed again.
     sent_as_null = let(
         _members(F.col("msg_value")),
-        lambda members: F.filter("in_vain", lambda name: F.is_variant_null(members[name])),
+        lambda members: F.filter("lost", lambda name: F.is_variant_null(members[name])),
     )
     patterns = (
         bronze.decode(messages)
         .select("msg_value", undecoded.alias("undecoded"))
-        .withColumn("in_vain", F.array_intersect("undecoded", F.json_object_keys("msg_value")))
-        .groupBy("undecoded", "in_vain", F.when(F.size("in_vain") > 0, sent_as_null).alias("nulls"))
+        .withColumn("lost", F.array_intersect("undecoded", F.json_object_keys("msg_value")))
+        .groupBy("undecoded", "lost", F.when(F.size("lost") > 0, sent_as_null).alias("nulls"))
         .count()
     )
     # A pattern that no message has makes every member appear even in an empty log.
@@ -41,10 +41,10 @@ def field_outcomes(messages: DataFrame) -> DataFrame:
         .withColumn("member", F.explode(declared))
         .groupBy("member")
         .agg(
-            (having("undecoded") - having("in_vain")).alias("absent"),
+            (having("undecoded") - having("lost")).alias("absent"),
             having("nulls").alias("json_null"),
             (F.sum("count") - having("undecoded")).alias("decoded"),
-            (having("in_vain") - having("nulls")).alias("unusable"),
+            (having("lost") - having("nulls")).alias("unusable"),
         )
     )
 

@@ -99,8 +99,7 @@ def _gold(spark: SparkSession, settings: Settings, _: Arguments) -> None:
 
 def _merge(spark: SparkSession, settings: Settings, arguments: Arguments) -> None:
     """Merge bronze's new rows into the star, the deduplicated results and the current probes."""
-    mode = RunMode(drain=True, fresh=arguments.fresh)
-    finish(ingest.follow_bronze(settings.warehouse(spark), mode, merges.start_merges))
+    merges.merge_new_rows(settings.warehouse(spark), arguments.fresh)
 
 
 def _ingest(spark: SparkSession, settings: Settings, _: Arguments) -> None:

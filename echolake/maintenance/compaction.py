@@ -18,7 +18,7 @@ from echolake.maintenance.incremental import by_date, read_dates, with_event_dat
 from echolake.operators.joins import lookup
 from echolake.sources.warehouse import Warehouse
 from echolake.streaming.ingest import follow_bronze
-from echolake.streaming.runtime import DRAIN, RunMode, finish, start_batches
+from echolake.streaming.runtime import DRAIN_AT_ONCE, RunMode, finish, start_batches
 
 HISTORY = by_date("bronze_by_date", schemas.BRONZE)
 
@@ -34,7 +34,7 @@ def compact(warehouse: Warehouse, target_file_bytes: int = TARGET_FILE_BYTES) ->
     Other dates are left alone, and the bronze stream can keep running. The new files and the
     number of their batch are committed together, so a stop neither loses nor doubles a row.
     """
-    finish(follow_bronze(warehouse, DRAIN, partial(_start, target_file_bytes)))
+    finish(follow_bronze(warehouse, DRAIN_AT_ONCE, partial(_start, target_file_bytes)))
 
 
 def describe(warehouse: Warehouse) -> DataFrame:

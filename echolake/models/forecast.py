@@ -9,14 +9,14 @@ from __future__ import annotations
 import math
 import sys
 
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from echolake.functions import epoch
 from echolake.functions.expressions import array_median
 from echolake.layers import silver
-from echolake.models.features import feature_array, for_fitting, linear_score
+from echolake.models.features import feature_array, linear_score
 from echolake.operators.lineage import materialize
 from echolake.schemas import PATH
 
@@ -26,6 +26,10 @@ LONG_HOURS = 12
 # With fewer examples than this, the short median is a better forecast than any fitted correction.
 MIN_EXAMPLES = 50
 
+# Errors of up to about 2 percent count squared, and larger ones only by their size.
+_HUBER_KNEE = 0.02
+_FIT_PASSES = 5
+
 _LARGEST_LOG = math.floor(math.log(sys.float_info.max))
 
 
@@ -82,11 +86,24 @@ def forecast_latency(pings: DataFrame, cutoff: int) -> DataFrame:
     training, upcoming = cells.where(is_past), cells.where(~is_past)
     level = F.col("anchor")
     if training.count() >= MIN_EXAMPLES:
-        model = LinearRegression(loss="huber", maxIter=30, tol=1e-4).fit(for_fitting(training))
-        level += linear_score(model.coefficients.toArray(), model.intercept)
+        level += _fit_correction(training)
     return upcoming.select(
         epoch.hour_start(F.col("hour")).alias("hour_start"),
         *PATH,
         "actual_ms",
         F.expm1(F.greatest(F.least(level, F.lit(_LARGEST_LOG)), F.lit(0))).alias("forecast_ms"),
     )
+
+
+def _fit_correction(training: DataFrame) -> Column:
+    """Minimise Huber's loss by reweighted least squares, with one small aggregation per pass."""
+    terms = [f"features[{index}]" for index in range(len(training.first().features))] + ["1"]
+    sums = [f"sum(weight * {row} * {column})" for row in terms for column in (*terms, "label")]
+    correction = F.lit(0.0)
+    for _ in range(_FIT_PASSES):
+        weight = 1 / F.greatest(F.abs(F.col("label") - correction), F.lit(_HUBER_KNEE))
+        totals = training.withColumn("weight", weight).selectExpr(*sums).first()
+        equations = np.array(totals).reshape(len(terms), -1)
+        *slopes, intercept = np.linalg.lstsq(equations[:, :-1], equations[:, -1], rcond=1e-10)[0]
+        correction = linear_score(slopes, intercept)
+    return correction

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from echolake.layers import bronze, details, silver
+from echolake.layers import bronze, details
 from echolake.layers.queries import silver_ping
 from echolake.models import (
     anomalies,
@@ -56,5 +56,5 @@ def path_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def incident_root_cause(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name the routers and links that best explain pings failing at the same time."""
     messages = MESSAGES.read(spark, data_dir)
-    pings = silver.to_silver(bronze.to_bronze(messages))
+    pings = bronze.decode_types(messages, ["ping"], root_cause.PING_COLUMNS)
     return root_cause.likely_causes(pings, details.traces(messages))

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from echolake.analytics import routes
-from echolake.functions import epoch
+from echolake.functions import epoch, ping
 from echolake.functions.addresses import is_private
 from echolake.layers import silver
 from echolake.operators.joins import lookup
@@ -22,6 +22,9 @@ from echolake.schemas import PATH
 
 PERIOD_SECONDS = 1_800
 
+# What is needed of a ping.
+PING_COLUMNS = (*PATH, "event_timestamp", "rcvd")
+
 # A cause must explain this many down paths, and this share of the paths through it must be down.
 MIN_EXPLAINED_PATHS = 2
 MIN_DOWN_SHARE = 0.5
@@ -88,7 +91,7 @@ def _paths_with_routes(pings: DataFrame, traces: DataFrame) -> DataFrame:
         silver.dated(silver.on_paths(pings))
         .where(F.col("rcvd") >= 0)
         .groupBy(period, *PATH)
-        .agg((F.avg("is_failed") >= 0.5).alias("is_down"))
+        .agg((F.avg(ping.flag(F.col("rcvd") == 0)) >= 0.5).alias("is_down"))
     )
     route = F.struct(F.size("elements").alias("size"), "elements")
     arrived = F.array_contains("hops.hop_addr", F.col("dst_addr"))

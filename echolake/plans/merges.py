@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -14,17 +15,22 @@ from echolake.maintenance import dedup, probes, star
 from echolake.operators.lineage import cached
 from echolake.session import run_together
 from echolake.sources.warehouse import Warehouse
-from echolake.streaming.runtime import DRAIN, RunMode, start_batches
+from echolake.streaming.ingest import follow_bronze
+from echolake.streaming.runtime import DRAIN_AT_ONCE, RunMode, finish, start_batches
 
 _MERGES = (star.merge_fact, star.merge_dimensions, dedup.merge_commits, probes.merge_commits)
 
 
-def start_merges(results: DataFrame, warehouse: Warehouse, mode: RunMode = DRAIN) -> StreamingQuery:
-    """Merge each batch of bronze rows, as one commit, into the star, the results and the probes.
+def merge_new_rows(warehouse: Warehouse, fresh: bool = False) -> None:
+    """Merge what bronze has gained, as one commit, into the star, the results and the probes.
 
-    A batch that is repeated after a stop has the same time as before, so each table can tell
-    whether it has had that commit. Merges rewrite whole dates: run them hourly, not continuously.
+    A commit that is repeated after a stop has the same time as before, so each table can tell
+    whether it has had it. ``fresh`` drops the tables and merges all of bronze.
     """
+    finish(follow_bronze(warehouse, replace(DRAIN_AT_ONCE, fresh=fresh), _start))
+
+
+def _start(results: DataFrame, warehouse: Warehouse, mode: RunMode) -> StreamingQuery:
     fact = warehouse.table(star.MERGED_FACT).prepare(mode.fresh)
     for spec in (*gold.DIMENSIONS, dedup.TABLE, probes.TABLE):
         warehouse.table(spec).prepare(mode.fresh)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
-from itertools import accumulate
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
@@ -17,11 +17,15 @@ from echolake.sources.files import Folder
 # Parquet's usual row group size. A row group is the least that one task can read.
 ROW_GROUP_BYTES = 128 * 2**20
 
+# Less compressed JSON than this, a few thousand texts, isn't worth a task of its own.
+_JSON_TASK_BYTES = 128 * 2**10
 
-def file_stream(spark: SparkSession, schema: StructType) -> DataStreamReader:
-    """A file stream reader that works off a backlog in batches sized to the cluster."""
+
+def file_stream(spark: SparkSession, schema: StructType, paced: bool = True) -> DataStreamReader:
+    """A file stream reader. If ``paced``, a backlog comes in batches sized to the cluster."""
+    reader = configure(spark).readStream.schema(schema)
     batch_bytes = 2 * ROW_GROUP_BYTES * spark.sparkContext.defaultParallelism
-    return configure(spark).readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
+    return reader.option("maxBytesPerTrigger", batch_bytes) if paced else reader
 
 
 @dataclass(frozen=True)
@@ -56,10 +60,11 @@ class Dataset:
         if not self.json_id:
             return rows
         cores = rows.sparkSession.sparkContext.defaultParallelism
-        sizes = Folder(rows.sparkSession, data_dir).file_sizes(f"{self.name}.parquet")
-        row_groups = accumulate(math.ceil(size / ROW_GROUP_BYTES) for size in sizes)
-        fills_cluster = any(2 * count >= cores for count in row_groups)
-        return rows if fills_cluster else rows.repartition(cores, self.json_id)
+        files = Folder(rows.sparkSession, data_dir).file_sizes(f"{self.name}.parquet")
+        sizes = list(islice(files, cores))
+        row_groups = sum(math.ceil(size / ROW_GROUP_BYTES) for size in sizes)
+        tasks = min(cores, sum(sizes) // _JSON_TASK_BYTES)
+        return rows.repartition(tasks, self.json_id) if tasks > 2 * row_groups else rows
 
 
 FRAMES = Dataset("feed_frames", schemas.FRAMES, json_id="frame_id")

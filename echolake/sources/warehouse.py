@@ -140,9 +140,9 @@ class Table:
         # The limit lets Spark drop joins and unions with a table that has no files.
         return rows if paths else rows.limit(0)
 
-    def stream(self) -> DataFrame:
+    def stream(self, paced: bool = True) -> DataFrame:
         """The rows of a table that a stream appends to: first those there, then each commit."""
-        return file_stream(self._spark, self.spec.schema).parquet(self.location)
+        return file_stream(self._spark, self.spec.schema, paced).parquet(self.location)
 
     def prepare(self, fresh: bool = False) -> Table:
         """Create the table if it is absent. ``fresh`` drops it first, with all stream progress."""

@@ -40,4 +40,5 @@ def follow_bronze(
     table = warehouse.table(bronze.TABLE)
     if not table.exists:
         raise LookupError(f"There is no table {table.name} to follow.")
-    return start(table.stream(), warehouse, replace(mode, source=f"bronze-{table.generation}"))
+    mode = replace(mode, source=f"bronze-{table.generation}")
+    return start(table.stream(mode.paced), warehouse, mode)

@@ -21,6 +21,8 @@ from echolake.sources.warehouse import TableSpec, Warehouse
 from echolake.streaming.runtime import CONTINUOUS, RunMode, start_append, start_batches
 from echolake.streaming.upserts import UpsertTable
 
+_FACT_INPUTS = [*PATH, *"event_timestamp af size sent rcvd min_value avg_value max_value".split()]
+
 LOSS_WINDOW_SECONDS = 1_800
 LOSS_SLIDE_SECONDS = 600
 LOSS_MIN_PINGS = 3
@@ -69,7 +71,8 @@ def start_hourly_quality(
 ) -> StreamingQuery:
     """Keep the hourly fact current straight from the log, by the batch fact's own definition."""
     table = live_fact(warehouse).prepare(mode.fresh)
-    fact = gold.network_quality(silver.to_silver(bronze.to_bronze(messages)))
+    pings = silver.refine(bronze.decode_types(messages, ["ping"], _FACT_INPUTS))
+    fact = gold.network_quality(pings)
     return start_batches(fact, table.write, table.changes, "hourly-quality", mode)
 
 

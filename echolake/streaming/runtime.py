@@ -20,6 +20,8 @@ class RunMode:
     interval: str = COMMIT_INTERVAL
     # Work off what is there at the start, then stop.
     drain: bool = False
+    # Take a backlog in bounded batches. A job that rewrites whole dates had better take it at once.
+    paced: bool = True
     # Drop and create the stream's tables, and read its source from the beginning.
     fresh: bool = False
     # Identifies the source. The stream refuses to resume on another one than it began with.
@@ -28,6 +30,7 @@ class RunMode:
 
 CONTINUOUS = RunMode()
 DRAIN = RunMode(drain=True)
+DRAIN_AT_ONCE = RunMode(drain=True, paced=False)
 
 
 def start(writer: DataStreamWriter, progress_folder: str, mode: RunMode) -> StreamingQuery:
