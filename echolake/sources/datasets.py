@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
@@ -17,8 +18,10 @@ from echolake.sources.files import Folder
 # Parquet's usual row group size. A row group is the least that one task can read.
 ROW_GROUP_BYTES = 128 * 2**20
 
-# Less compressed JSON than this, a few thousand texts, isn't worth a task of its own.
-_JSON_TASK_BYTES = 128 * 2**10
+# Less compressed input than this, a few thousand rows, isn't worth a task of its own.
+_TASK_BYTES = 128 * 2**10
+# Spark doesn't cut a file into smaller pieces than this.
+_SPLIT_BYTES = 4 * 2**20
 
 
 def file_stream(spark: SparkSession, schema: StructType, paced: bool = True) -> DataStreamReader:
@@ -34,8 +37,8 @@ class Dataset:
 
     name: str
     schema: StructType
-    # For a dataset of JSON texts, a column that tells nearly all of its rows apart.
-    json_id: str | None = None
+    # For JSON texts, which cost far more to parse than to move: a column that tells rows apart.
+    spread_by: str | None = None
 
     def path(self, data_dir: str) -> str:
         """Where the dataset lies."""
@@ -53,22 +56,23 @@ class Dataset:
         return self._use_idle_cores(file_stream(spark, self.schema).parquet(pattern), data_dir)
 
     def _use_idle_cores(self, rows: DataFrame, data_dir: str) -> DataFrame:
-        """Deal out JSON that lies in too few row groups, since parsing costs more than moving.
-
-        Input that fills the cluster by itself is never shuffled.
-        """
-        if not self.json_id:
+        """Deal out rows that lie in too few row groups. Input that fills the cluster stays put."""
+        if not self.spread_by:
             return rows
-        cores = rows.sparkSession.sparkContext.defaultParallelism
-        files = Folder(rows.sparkSession, data_dir).file_sizes(f"{self.name}.parquet")
-        sizes = list(islice(files, cores))
-        row_groups = sum(math.ceil(size / ROW_GROUP_BYTES) for size in sizes)
-        tasks = min(cores, sum(sizes) // _JSON_TASK_BYTES)
-        return rows.repartition(tasks, self.json_id) if tasks > 2 * row_groups else rows
-
-
-FRAMES = Dataset("feed_frames", schemas.FRAMES, json_id="frame_id")
-MESSAGES = Dataset("topic_messages", schemas.MESSAGES, json_id="log_offset")
+        spark = rows.sparkSession
+        cores = spark.sparkContext.defaultParallelism
+        sizes = list(islice(Folder(spark, data_dir).file_sizes(f"{self.name}.parquet"), cores))
+        wanted = min(cores, sum(sizes) // _TASK_BYTES)
+        busy = sum(math.ceil(size / ROW_GROUP_BYTES) for size in sizes)
+        if wanted > 2 * busy and max(sizes) > 2 * _SPLIT_BYTES:
+            # The row groups may be smaller than usual. Counting the busy tasks reads no column.
+            scan = spark.read.schema(self.schema).parquet(self.path(data_dir))
+            busy = scan.select().select(F.spark_partition_id()).distinct().count()
+        return rows.repartition(wanted, self.spread_by) if wanted > 2 * busy else rows
+
+
+FRAMES = Dataset("feed_frames", schemas.FRAMES, spread_by="frame_id")
+MESSAGES = Dataset("topic_messages", schemas.MESSAGES, spread_by="log_offset")
 MESSAGE_HEADERS = Dataset("topic_messages", schemas.MESSAGE_HEADERS)
 DELIVERY_REPORTS = Dataset("delivery_reports", schemas.DELIVERY_REPORTS)
 MEASUREMENTS = Dataset("bronze_measurements", schemas.BRONZE)

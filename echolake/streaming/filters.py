@@ -69,10 +69,12 @@ def start_timely_bronze(
     # Few messages are diverted, so only their time is decoded to find them.
     timed = with_timeliness(bronze.decode(messages, ["event_timestamp"]))
     diverted = bronze.decode(timed.where("reason IS NOT NULL").drop("event_timestamp"))
-    return (
-        start_append(on_time, warehouse.table(bronze.TABLE), "timely-log", mode),
-        start_append(diverted, warehouse.table(DIVERTED), "untimely-log", mode),
-    )
+    first = start_append(on_time, warehouse.table(bronze.TABLE), "timely-log", mode)
+    try:
+        return first, start_append(diverted, warehouse.table(DIVERTED), "untimely-log", mode)
+    except Exception:
+        first.stop()
+        raise
 
 
 def _drop_nearby_copies(rows: DataFrame, key: str) -> DataFrame:

@@ -54,10 +54,11 @@ def start_batches(
 
 
 def finish(*streams: StreamingQuery) -> None:
-    """Wait for draining streams. If one fails, none is left running."""
+    """Wait until the streams have ended. If one fails, none is left running."""
     try:
-        for stream in streams:
-            stream.awaitTermination()
+        running = streams
+        while running:
+            running = [stream for stream in running if not stream.awaitTermination(timeout=1)]
     finally:
         for stream in streams:
             stream.stop()

@@ -1,9 +1,11 @@
 """The layers, chained from the feed to gold, from Python and from the command line."""
 
 import json
+import re
 import threading
 import time
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -12,6 +14,7 @@ from echolake.layers import bronze, gold, silver
 from echolake.maintenance import compaction, dedup, probes, retention, star
 from echolake.plans import medallion
 from echolake.plans.settings import Settings
+from echolake.registry import all_queries
 from echolake.sources.datasets import FRAMES
 from echolake.sources.message_log import KafkaLog
 from echolake.sources.warehouse import scratch_database
@@ -136,3 +139,8 @@ def test_queries_from_the_command_line(spark, odd_dir, tmp_path, capsys):
     assert "gold_refresh" in capsys.readouterr().out
     cli.main(["query", "profile_columns", odd_dir, "--output", str(tmp_path / "out")])
     assert spark.read.parquet(str(tmp_path / "out")).count() == 23
+
+
+def test_every_query_is_documented():
+    guide = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    assert set(re.findall(r"^### (\w+)$", guide, re.MULTILINE)) == set(all_queries())

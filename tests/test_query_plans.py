@@ -1,12 +1,14 @@
 """The plans of the core transforms are the ones that scale."""
 
+import random
 import re
 
 import pytest
 
 from echolake.layers import bronze, details, feed, gold, silver
+from echolake.session import configure
 from echolake.sources.datasets import FRAMES, MEASUREMENTS, MESSAGES
-from tests.support import executed_plan
+from tests.support import executed_plan, frame_rows, land, options
 
 
 @pytest.fixture
@@ -45,3 +47,20 @@ def test_no_filter_makes_a_message_be_parsed_again(scan, transform):
 def test_a_frame_is_parsed_once(scan):
     plan = executed_plan(feed.messages(feed.inspect_frames(scan(FRAMES))))
     assert plan.count("parseJson") == 1 and "Exchange" not in plan
+
+
+@pytest.mark.parametrize("in_one_file", [True, False])
+def test_json_is_dealt_out_only_where_cores_would_idle(spark, tmp_path, in_one_file):
+    cores, rng = spark.sparkContext.defaultParallelism, random.Random(0)
+    rows = frame_rows(rng.randbytes(5_000).hex() for _ in range(1_000))
+    files = 1 if in_one_file else cores
+    for file in range(files):
+        land(tmp_path, FRAMES, rows[file::files])
+    plan = executed_plan(FRAMES.read(spark, str(tmp_path)).select("frame_id"))
+    assert ("Exchange" in plan) == (in_one_file and cores > 2)
+
+
+def test_options_that_the_user_has_set_are_kept(spark):
+    option = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+    with options(spark, {option: "false"}):
+        assert configure(spark).conf.get(option) == "false"
