@@ -37,4 +37,7 @@ def merge_group() -> Column:
 
 def merged_estimate(sketch: Column | str) -> Column:
     """The estimated number of different items in a group's sketches together."""
-    return F.hll_sketch_estimate(F.hll_union_agg(sketch))
+    merged = F.hll_union_agg(sketch)
+    # A sketch that never met another is estimated from the order in which its items came. United
+    # with itself, it is estimated from its registers alone, like any other.
+    return F.hll_sketch_estimate(F.hll_union(merged, merged))

@@ -50,6 +50,16 @@ def test_counts_stay_close_beyond_the_size_of_a_sketch(spark):
     assert all(map(is_close, found[2:], (300_000, 40_000, 600_000)))
 
 
+def test_counts_do_not_depend_on_order_repeats_or_tasks(spark):
+    def estimate(ids):
+        row = (f"{NEW_YEAR} AS event_timestamp", "id AS prb_id", "'192.0.2.1' AS dst_addr")
+        return estimates.hourly_activity(ids.selectExpr(*row)).first()[2:]
+
+    rising = spark.range(0, 50_000, numPartitions=1)
+    falling = spark.range(49_999, -1, -1, numPartitions=1)
+    assert estimate(rising) == estimate(falling) == estimate(rising.union(falling).repartition(40))
+
+
 def test_column_cardinality(spark, data_dir):
     sql = " UNION ALL ".join(
         f"""SELECT measurement_type, '{name}', count(cell), count(DISTINCT cell)
