@@ -52,9 +52,13 @@ class Folder:
             return bytes(stream.readAllBytes()).decode()
 
     def create_text(self, name: str, text: str) -> None:
+        """Create a small text file, as ``create`` does."""
+        self.create(name, text.encode())
+
+    def create(self, name: str, content: bytes) -> None:
         """Create a small file that appears whole or not at all. The name must be free."""
         draft = self._path(f"{name}.{uuid.uuid4().hex}.draft")
         with closing(self._system.create(draft, False)) as stream:
-            stream.write(text.encode())
+            stream.write(content)
         if self.exists(name) or not self._system.rename(draft, self._path(name)):
             raise FileExistsError(f"{self.location}/{name} was written by someone else.")

@@ -106,11 +106,10 @@ def land(data_dir: Path, dataset: Dataset, rows: Sequence[dict]) -> None:
 
 def run_sql(sql: str, data_dir: str) -> duckdb.DuckDBPyRelation:
     connection = duckdb.connect()
-    for dataset in DATASETS:
-        path = Path(dataset.path(data_dir))
-        if path.exists():
+    for path in Path(data_dir).glob("*.parquet"):
+        if path.stem in sql:
             files = path / "*.parquet" if path.is_dir() else path
-            connection.read_parquet(str(files)).create_view(dataset.name)
+            connection.read_parquet(str(files)).create_view(path.stem)
     return connection.sql(sql)
 
 
