@@ -25,8 +25,8 @@ ID_TYPE = np.dtype("<u4")
 
 # The first UTF-8 bytes of white space beyond ASCII.
 _WIDE_BLANK_STARTS = [0xC2, 0xE1, 0xE2, 0xE3]
-# The library's results take about a kilobyte per word.
-_WORDS_PER_CALL = 2_000
+# The library is about twice as fast on a run of this many words as on each word alone.
+_RUN_WORDS = 100
 
 
 class SubwordEncoder:
@@ -37,26 +37,41 @@ class SubwordEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self._memo: dict[str, bytes] = {}
-        self._ends_word, self._starts_word = _word_borders(self.tokenizer)
+        self._borders = _word_borders(self.tokenizer)
+        # A byte-level vocabulary spells each byte as one character, but for its added tokens.
+        sizes = {index: len(token) for token, index in self.tokenizer.get_vocab().items()}
+        for index, token in self.tokenizer.get_added_tokens_decoder().items():
+            sizes[index] = len(token.content.encode())
+        self._token_bytes = np.array([sizes.get(index, 0) for index in range(max(sizes) + 1)])
 
     def encode(self, texts: pa.Array) -> Ragged:
         """The ids of each text."""
-        words = Words.cut(texts, self._can_cut)
+        if self._borders is None:
+            return self._encode_whole(texts)
+        ends_word, starts_word = self._borders
+        words = Words.cut(texts, lambda pairs: ends_word[pairs] | np.roll(starts_word[pairs], -1))
         distinct = pa.array(words.recall(self._memo, self._encode_words), pa.binary())
         ids = Ragged.of_bytes(distinct, np.uint32).take(words.codes.values)
         return ids.joined(words.codes.bounds)
 
-    def _can_cut(self, pairs: np.ndarray) -> np.ndarray:
-        return self._ends_word[pairs] | np.roll(self._starts_word[pairs], -1)
-
-    def _encode_words(self, words: list[str]) -> list[bytes]:
-        return [
-            array("I", encoding.ids).tobytes()
-            for first in range(0, len(words), _WORDS_PER_CALL)
-            for encoding in self.tokenizer.encode_batch_fast(
-                words[first : first + _WORDS_PER_CALL], add_special_tokens=False
-            )
-        ]
+    def _encode_whole(self, texts: pa.Array) -> Ragged:
+        ids, lengths = array("I"), []
+        for text in texts.to_numpy(zero_copy_only=False):
+            [encoding] = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
+            ids.fromlist(encoding.ids)
+            lengths.append(len(encoding))
+        return Ragged(np.frombuffer(ids, np.uint32), bounds_of(lengths))
+
+    def _encode_words(self, words: list[str]) -> np.ndarray:
+        """Words that start anew after anything are encoded in runs, and parted again by length."""
+        spelled = Ragged.of_bytes(pa.array(words, pa.string()))
+        first, second = (spelled.values.take(spelled.bounds[:-1] + i, mode="clip") for i in (0, 1))
+        follows = self._borders[1][first.astype(np.intp) << 8 | second] & (spelled.lengths > 1)
+        follows[::_RUN_WORDS] = False
+        runs = spelled.joined(np.append(np.flatnonzero(~follows), len(words)))
+        ids = self._encode_whole(runs.to_bytes(pa.string())).values
+        bounds = np.searchsorted(bounds_of(self._token_bytes[ids]), spelled.bounds)
+        return Ragged(ids, bounds).to_bytes().to_numpy(zero_copy_only=False)
 
 
 def token_ids(spark: SparkSession, text: Column, tokenizer_file: str, end_id: int) -> Column:
@@ -69,25 +84,30 @@ def token_ids(spark: SparkSession, text: Column, tokenizer_file: str, end_id: in
     return workers.map_texts(encode, "binary", text)
 
 
-def _word_borders(tokenizer: Tokenizer) -> tuple[np.ndarray, np.ndarray]:
-    """The byte pairs that a word always ends between, and those that one always starts with."""
-    ends, starts = np.zeros((2, 256, 256), bool)
+def _word_borders(tokenizer: Tokenizer) -> tuple[np.ndarray, np.ndarray] | None:
+    """The byte pairs that a word always ends between, and those that one always starts with.
+
+    They are known only for a plain byte-level tokenizer.
+    """
     splitter = tokenizer.pre_tokenizer
     added = tokenizer.get_added_tokens_decoder().values()
-    if (
+    if not (
         tokenizer.normalizer is None
         and isinstance(splitter, pre_tokenizers.ByteLevel)
         and splitter.use_regex
         and not splitter.add_prefix_space
+        and None not in map(tokenizer.token_to_id, splitter.alphabet())
         and not any(t.lstrip or t.rstrip or t.single_word or " " in t.content for t in added)
     ):
-        alphanumeric = list((string.ascii_letters + string.digits).encode())
-        ends[np.ix_(alphanumeric, list(string.punctuation.encode()))] = True
-        ends[ord("!") : ord("~") + 1, list(string.whitespace.encode())] = True
-        starts[ord(" "), ord("!") :] = True
-        starts[ord(" "), _WIDE_BLANK_STARTS] = False
-        for content in (token.content.encode() for token in added):
-            starts[ord(" "), content[0]] = False
-            for pair in pairwise(content):
-                ends[pair] = False
+        return None
+    ends, starts = np.zeros((2, 256, 256), bool)
+    alphanumeric = list((string.ascii_letters + string.digits).encode())
+    ends[np.ix_(alphanumeric, list(string.punctuation.encode()))] = True
+    ends[ord("!") : ord("~") + 1, list(string.whitespace.encode())] = True
+    starts[ord(" "), ord("!") :] = True
+    starts[ord(" "), _WIDE_BLANK_STARTS] = False
+    for content in (token.content.encode() for token in added):
+        starts[ord(" "), content[0]] = False
+        for pair in pairwise(content):
+            ends[pair] = False
     return ends.ravel(), starts.ravel()

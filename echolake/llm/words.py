@@ -70,7 +70,9 @@ class Words(NamedTuple):
     ) -> list[Result]:
         """The result for each distinct word, computing only those that the memo lacks."""
         if len(memo) > MEMO_WORDS:
-            memo.clear()
+            # Frequent words turn up early, so the latest entries are the least missed.
+            for _ in range(len(memo) - 3 * MEMO_WORDS // 4):
+                memo.popitem()
         words = self.distinct.to_numpy(zero_copy_only=False).tolist()
         if unknown := [word for word in words if word not in memo]:
             memo.update(zip(unknown, compute(unknown), strict=True))
