@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from echolake.functions import epoch
+from echolake.functions.addresses import canonical
 from echolake.functions.expressions import let, map_neighbours, most_common
 from echolake.layers import silver
 from echolake.operators import graphs, timeline
@@ -69,18 +70,26 @@ def path_changes(traces: DataFrame) -> DataFrame:
     )
 
 
+def with_canonical_addresses(traces: DataFrame) -> DataFrame:
+    """The traceroutes with one spelling for each address, of the destination and of the hops."""
+    hops = F.transform("hops", lambda hop: hop.withField("hop_addr", canonical(hop["hop_addr"])))
+    respelt = with_computed(traces, "hops", hops)
+    return with_computed(respelt, "dst_addr", canonical(F.col("dst_addr")))
+
+
 def daily_outcomes(traces: DataFrame) -> DataFrame:
     """Per day and destination: the traceroutes that arrived or looped, and where others ended.
 
     A trace has looped if it comes back to an address that it had left. The dead end is the most
-    common last answering address of the traces that didn't arrive.
+    common last answering address of the traces that didn't arrive. All spellings of an IPv6 address
+    count as one.
     """
     route, count, is_dead_end = F.col("route"), F.col("count"), F.col("dead_end").isNotNull()
     visits = F.filter(route, lambda addr, index: ~addr.eqNullSafe(F.get(route, index - 1)))
     arrival = F.array_min(F.filter("hops", lambda hop: hop["hop_addr"] == F.col("dst_addr"))["hop"])
     dead_end = F.when(F.col("arrival").isNull(), F.try_element_at(route, F.lit(-1)))
     return (
-        silver.dated(traces)
+        with_canonical_addresses(silver.dated(traces))
         .where(F.col("dst_addr").isNotNull())
         .withColumns({"route": F.array_compact("hops.hop_addr"), "arrival": arrival})
         .groupBy("day", "dst_addr", dead_end.alias("dead_end"))
@@ -148,12 +157,19 @@ def router_scores(traces: DataFrame) -> DataFrame:
 
 def ways_to_busiest_target(traces: DataFrame) -> DataFrame:
     """The shortest observed way from each address to the most traced destination."""
-    traces = materialize(traces.select(*PATH, "hops"))
-    counts = traces.where(F.col("dst_addr").isNotNull()).groupBy("dst_addr").count()
+    # One pass gives the links and counts the traces: each names its destination at its first step.
+    traced = F.when(F.coalesce("index", F.lit(0)) == 0, F.col("dst_addr")).alias("dst_addr")
+    seen = materialize(
+        traces.select("dst_addr", F.posexplode_outer(steps(F.col("hops"))).alias("index", "step"))
+        .groupBy(traced, *(f"step.{end}" for end in LINK))
+        .count()
+    )
+    links = seen.select(*LINK).dropna().distinct().toDF("source", "target")
+    counts = seen.dropna(subset="dst_addr").groupBy("dst_addr").agg(F.sum("count").alias("count"))
     busiest = counts.orderBy(F.desc("count"), "dst_addr").take(1)
     target = F.lit(busiest[0].dst_addr if busiest else None).cast("string")
     goal = traces.sparkSession.range(len(busiest)).select(target.alias("node"))
-    return graphs.shortest_ways(_links(traces), goal).select(
+    return graphs.shortest_ways(links, goal).select(
         F.col("node").alias("addr"),
         target.alias("target_addr"),
         "hops",

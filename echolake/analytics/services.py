@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from echolake.functions import epoch
-from echolake.functions.addresses import host_name
+from echolake.functions.addresses import canonical, host_name, is_address
 from echolake.functions.expressions import most_common
 from echolake.layers import silver
 
@@ -71,18 +71,25 @@ def certificate_lifetimes(certificates: DataFrame) -> DataFrame:
 
 
 def daily_resolution(results: DataFrame) -> DataFrame:
-    """Per day and target name, how often it failed to resolve, and what it resolved to."""
+    """Per day and target name, how often it failed to resolve, and what it resolved to.
+
+    Targets that were given as an address need no resolving and are left out. All spellings of an
+    IPv6 address count as one.
+    """
+    name, address = F.col("dst_name"), F.col("dst_addr")
     count, is_resolved = F.col("count"), F.col("address").isNotNull()
     unresolved = F.sum(F.when(is_resolved, 0).otherwise(count))
     return (
         silver.dated(results)
-        .where(F.col("dst_name").isNotNull())
+        .groupBy("day", "dst_name", "dst_addr")
+        .count()
         .groupBy(
             "day",
-            host_name(F.col("dst_name")).alias("host_name"),
-            F.nullif(F.col("dst_addr"), F.lit("")).alias("address"),
+            F.when(~is_address(name), host_name(name)).alias("host_name"),
+            F.when(address != "", canonical(address)).alias("address"),
         )
-        .count()
+        .agg(F.sum(count).alias("count"))
+        .dropna(subset="host_name")
         .groupBy(epoch.day_text(F.col("day")).alias("event_date"), "host_name")
         .agg(
             F.sum(count).alias("results"),

@@ -1,6 +1,11 @@
--- uses: silver_traceroute_hops
-WITH visits AS (
-    SELECT * FROM silver_traceroute_hops
+-- uses: silver_traceroute_hops, canonical_addresses
+WITH hops AS (
+    SELECT sent.* REPLACE (target.canonical AS dst_addr, router.canonical AS hop_addr)
+    FROM silver_traceroute_hops AS sent
+    LEFT JOIN canonical_addresses AS target ON target.spelled = dst_addr
+    LEFT JOIN canonical_addresses AS router ON router.spelled = hop_addr
+), visits AS (
+    SELECT * FROM hops
     WHERE hop_addr IS NOT NULL
     QUALIFY hop_addr IS DISTINCT FROM
             lag(hop_addr) OVER (PARTITION BY log_partition, log_offset ORDER BY position)
@@ -13,7 +18,7 @@ WITH visits AS (
     SELECT DISTINCT log_partition, log_offset, dst_addr, arrival, has_loop,
            strftime(make_timestamp(event_timestamp * 1000000), '%Y-%m-%d') AS event_date,
            if(arrival IS NULL, last_addr, NULL) AS dead_end
-    FROM silver_traceroute_hops
+    FROM hops
     LEFT JOIN routes USING (log_partition, log_offset)
     WHERE dst_addr IS NOT NULL AND event_timestamp BETWEEN -62135596800 AND 253402300799
 ), counted AS (

@@ -1,4 +1,4 @@
-"""One spelling for host names, and for the networks that IP addresses belong to."""
+"""One spelling for host names, for IP addresses and for the networks that they belong to."""
 
 from __future__ import annotations
 
@@ -7,6 +7,8 @@ import string
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from echolake.functions.expressions import let
+
 _OCTET = r"(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 _IPV4 = rf"\A{_OCTET}(?:\.{_OCTET}){{3}}\z"
 
@@ -25,16 +27,29 @@ def subnet(address: Column) -> Column:
 
     All spellings of an address give the same subnet: ``3FFF::7`` gives ``3fff:0:0::/48``.
     """
-    omitted = _IPV6_GROUP_COUNT - F.regexp_count(address, F.lit(_GROUP))
-    is_ipv6 = address.rlike(_IPV6_FULL) | (address.rlike(_IPV6_SHORTENED) & (omitted > 0))
+    ipv4_subnet = F.concat(F.substring_index(address, ".", 3), F.lit(".0/24"))
+    ipv6_subnet = F.concat(F.substring_index(_all_groups(address), ":", 3), F.lit("::/48"))
+    return F.when(address.rlike(_IPV4), ipv4_subnet).when(_is_ipv6(address), ipv6_subnet)
 
-    zeros = F.concat(F.lit(":"), F.repeat(F.lit("0:"), omitted))
-    groups = F.regexp_extract_all(F.replace(address, F.lit("::"), zeros), F.lit(_GROUP), 0)
-    unpadded = F.transform(F.slice(groups, 1, 3), lambda group: F.conv(group, 16, 16))
-    prefix = F.lower(F.array_join(unpadded, ":"))
 
-    ipv4_subnet = F.concat(F.substring_index(address, ".", 3), F.lit(".0/24"))
-    return F.when(address.rlike(_IPV4), ipv4_subnet).when(is_ipv6, F.concat(prefix, F.lit("::/48")))
+def canonical(address: Column) -> Column:
+    """An IPv6 address in the spelling of RFC 5952; any other text unchanged.
+
+    That is lower case, without leading zeros, and with the first longest run of zeros left out.
+    """
+
+    def shorten(fenced: Column) -> Column:
+        zeros = F.array_max(F.regexp_extract_all(fenced, F.lit(":(?:0:){2,}"), 0))
+        shortened = F.overlay(fenced, F.lit("::"), F.position(zeros, fenced), F.length(zeros))
+        return F.regexp_replace(F.coalesce(shortened, fenced), r"\A:(?!:)|(?<!:):\z", "")
+
+    fenced = F.concat(F.lit(":"), _all_groups(address), F.lit(":"))
+    return F.when(_is_ipv6(address), let(fenced, shorten)).otherwise(address)
+
+
+def is_address(text: Column) -> Column:
+    """Whether a text is an IP address rather than a name."""
+    return text.rlike(_IPV4) | _is_ipv6(text)
 
 
 def is_private(address: Column) -> Column:
@@ -48,3 +63,19 @@ def host_name(name: Column) -> Column:
     # Translating is slow, and most names need no change.
     is_plain = (F.lower(name) == name) & ~name.endswith(".")
     return F.when(is_plain, name).otherwise(F.regexp_replace(lowered, r"\.\z", ""))
+
+
+def _omitted_groups(address: Column) -> Column:
+    return _IPV6_GROUP_COUNT - F.regexp_count(address, F.lit(_GROUP))
+
+
+def _is_ipv6(address: Column) -> Column:
+    is_shortened = address.rlike(_IPV6_SHORTENED) & (_omitted_groups(address) > 0)
+    return address.contains(":") & (address.rlike(_IPV6_FULL) | is_shortened)
+
+
+def _all_groups(address: Column) -> Column:
+    """The eight groups of an IPv6 address, in lower case and without leading zeros."""
+    zeros = F.concat(F.lit(":"), F.repeat(F.lit("0:"), _omitted_groups(address)))
+    groups = F.regexp_extract_all(F.replace(address, F.lit("::"), zeros), F.lit(_GROUP), 0)
+    return F.lower(F.array_join(F.transform(groups, lambda group: F.conv(group, 16, 16)), ":"))

@@ -27,16 +27,18 @@ NOISE_FLOORS = {"latency": 0.05, "loss": 0.05, "ttl": 0.5}
 ANOMALY_SCORE = 5.0
 
 # The distribution is fitted this many times, each time without the outliers of the fit before.
-_FITS = 3
+_FITS = 2
+
+# The standard deviation of a normal distribution, in median absolute deviations.
+_DEVIATION_PER_MAD = 1.4826
 
 
 def score_path_hours(pings: DataFrame) -> DataFrame:
     """Each hour of each path with its signals, its ``score``, and the signal that stands out."""
     cells = materialize(_deviations(pings))
-    normal = cells
+    covariance = _robust_start(cells)
     for _ in range(_FITS):
-        covariance = _covariance(normal)
-        normal = cells.where(_distance(covariance) <= ANOMALY_SCORE)
+        covariance = _covariance(cells.where(_distance(covariance) <= ANOMALY_SCORE))
 
     spreads = dict(zip(NOISE_FLOORS, np.sqrt(np.diag(covariance)).tolist(), strict=True))
     strongest = F.greatest(
@@ -78,6 +80,13 @@ def _deviations(pings: DataFrame) -> DataFrame:
     return cells.withColumns(deviations).fillna(0.0, list(signals))
 
 
+def _robust_start(cells: DataFrame) -> np.ndarray:
+    """Spreads from medians. Outages would inflate a plain variance until they looked normal."""
+    medians = cells.select([F.approx_percentile(F.abs(name), 0.5) for name in NOISE_FLOORS]).first()
+    spreads = _DEVIATION_PER_MAD * np.nan_to_num(np.array(medians, dtype=float))
+    return np.diag(spreads**2 + np.array(list(NOISE_FLOORS.values())) ** 2)
+
+
 def _covariance(cells: DataFrame) -> np.ndarray:
     products = [F.avg(F.col(one) * F.col(other)) for one in NOISE_FLOORS for other in NOISE_FLOORS]
     moments = np.nan_to_num(np.array(cells.select(*products).first(), dtype=float))

@@ -56,7 +56,9 @@ def predict_failures(pings: DataFrame, cutoff: int) -> DataFrame:
         learner = LogisticRegression(
             labelCol="failed", weightCol="count", family="binomial", regParam=1e-3, tol=1e-4
         )
-        model = learner.fit(for_fitting(_tallied(training)))
+        # Many healthy hours have exactly the same features, and are read as one weighted row.
+        tallied = materialize(training.groupBy("failed", "features").count())
+        model = learner.fit(for_fitting(tallied))
         probability = 1 / (1 + F.exp(-linear_score(model.coefficients.toArray(), model.intercept)))
     return upcoming.select(
         epoch.hour_start(F.col("hour")).alias("hour_start"),
@@ -66,14 +68,6 @@ def predict_failures(pings: DataFrame, cutoff: int) -> DataFrame:
     )
 
 
-def _tallied(training: DataFrame) -> DataFrame:
-    """Most hours look alike to two decimals, so each pass of the fit need read few rows."""
-    names = [f"feature_{index}" for index in range(len(training.first().features))]
-    keys = [F.expr(f"int(rint(features[{at}] * 100)) AS {name}") for at, name in enumerate(names)]
-    counts = materialize(training.groupBy("failed", *keys).count())
-    return counts.select("failed", "count", feature_array(F.col(name) / 100 for name in names))
-
-
 def _hours_of_end(cells: DataFrame, end: str) -> DataFrame:
     """The troubled hours of each probe or destination.
 

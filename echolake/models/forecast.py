@@ -23,12 +23,13 @@ from echolake.schemas import PATH
 SHORT_HOURS = 3
 LONG_HOURS = 12
 
-# With fewer examples than this, the short median is a better forecast than any fitted correction.
-MIN_EXAMPLES = 50
+# Draws the correction toward none: little with many examples, and wholly without any.
+_RIDGE = 0.01
 
 # Errors of up to about 2 percent count squared, and larger ones only by their size.
 _HUBER_KNEE = 0.02
 _FIT_PASSES = 5
+_FEATURES = 4
 
 _LARGEST_LOG = math.floor(math.log(sys.float_info.max))
 
@@ -84,9 +85,7 @@ def forecast_latency(pings: DataFrame, cutoff: int) -> DataFrame:
     cells = materialize(examples(pings).where(F.col("first_hour") * epoch.HOUR < cutoff))
     is_past = F.col("hour") * epoch.HOUR < cutoff
     training, upcoming = cells.where(is_past), cells.where(~is_past)
-    level = F.col("anchor")
-    if training.count() >= MIN_EXAMPLES:
-        level += _fit_correction(training)
+    level = F.col("anchor") + _fit_correction(training)
     return upcoming.select(
         epoch.hour_start(F.col("hour")).alias("hour_start"),
         *PATH,
@@ -97,13 +96,14 @@ def forecast_latency(pings: DataFrame, cutoff: int) -> DataFrame:
 
 def _fit_correction(training: DataFrame) -> Column:
     """Minimise Huber's loss by reweighted least squares, with one small aggregation per pass."""
-    terms = [f"features[{index}]" for index in range(len(training.first().features))] + ["1"]
+    terms = [f"features[{index}]" for index in range(_FEATURES)] + ["1"]
     sums = [f"sum(weight * {row} * {column})" for row in terms for column in (*terms, "label")]
     correction = F.lit(0.0)
     for _ in range(_FIT_PASSES):
         weight = 1 / F.greatest(F.abs(F.col("label") - correction), F.lit(_HUBER_KNEE))
-        totals = training.withColumn("weight", weight).selectExpr(*sums).first()
+        totals = training.withColumn("weight", weight).selectExpr(*sums).fillna(0).first()
         equations = np.array(totals).reshape(len(terms), -1)
-        *slopes, intercept = np.linalg.lstsq(equations[:, :-1], equations[:, -1], rcond=1e-10)[0]
+        penalised = equations[:, :-1] + _RIDGE * np.eye(len(terms))
+        *slopes, intercept = np.linalg.solve(penalised, equations[:, -1])
         correction = linear_score(slopes, intercept)
     return correction

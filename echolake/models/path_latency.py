@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,18 +16,17 @@ from echolake.schemas import PATH
 ITERATIONS = 3
 HOLD_OUT_ONE_IN = 5
 
-# The fit counts a slower path as this slow, so that one absurd reading cannot move a level far.
-CEILING_MS = 5_000.0
-
 
 def estimate_latency(measured: DataFrame, wanted: DataFrame) -> DataFrame:
     """Add ``predicted_ms`` to the ``wanted`` paths whose two ends occur among the ``measured``.
 
     The estimate is the destination's level plus the probe's offset, both fitted to the
-    ``actual_ms`` of the measured paths.
+    ``actual_ms`` of the measured paths. The fit takes medians, which no absurd reading moves far.
     """
-    cells = measured.withColumn("fitted_ms", F.least("actual_ms", F.lit(CEILING_MS)))
-    levels, offsets = alternating_means(cells, "fitted_ms", "dst_addr", "prb_id", ITERATIONS)
+    median = partial(F.approx_percentile, percentage=0.5)
+    levels, offsets = alternating_means(
+        measured, "actual_ms", "dst_addr", "prb_id", ITERATIONS, median
+    )
     ends = lookup(lookup(wanted, levels, ["dst_addr"]), offsets, ["prb_id"])
     estimate = F.greatest(F.col("level") + F.col("offset"), F.lit(0.0))
     return ends.select(*wanted.columns, estimate.alias("predicted_ms"))

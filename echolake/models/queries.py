@@ -54,7 +54,7 @@ def path_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incident_root_cause(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Name the routers and links that best explain pings failing at the same time."""
+    """Name the routers, links and destinations that best explain pings failing together."""
     messages = MESSAGES.read(spark, data_dir)
     pings = bronze.decode_types(messages, ["ping"], root_cause.PING_COLUMNS)
     return root_cause.likely_causes(pings, details.traces(messages))

@@ -1,4 +1,4 @@
-"""Finding the routers and links that most likely cause pings to fail at the same time.
+"""Finding the routers, links and destinations that most likely make pings fail together.
 
 Traceroutes tell which elements each path runs through, and pings tell which paths are down in
 each period. An element is suspect if the paths through it are down and few healthy ones clear it.
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from echolake.analytics import routes
 from echolake.functions import epoch, ping
-from echolake.functions.addresses import is_private
+from echolake.functions.addresses import canonical, is_private
 from echolake.layers import silver
 from echolake.operators.joins import lookup
 from echolake.operators.lineage import materialize
@@ -32,11 +32,12 @@ MIN_DOWN_SHARE = 0.5
 # The score is a lower bound on that share, this many standard deviations below it.
 _CONFIDENCE = 1.96
 
-_ELEMENT = ("addr", "next_addr", "local_prb_id")
+_ELEMENT = ("kind", "addr", "next_addr", "local_prb_id")
 
 
 def likely_causes(pings: DataFrame, traces: DataFrame) -> DataFrame:
-    """Each period's suspect routers (``addr``) and links (``addr`` to ``next_addr``).
+    """Each period's suspects: a ``router`` or ``destination`` at ``addr``, or a ``link`` from
+    there to ``next_addr``.
 
     ``paths`` were pinged through the element, ``down_paths`` of them failed, and
     ``explained_paths`` of those have no better suspect. ``score`` runs from 0 to 1. Unrelated
@@ -55,8 +56,8 @@ def likely_causes(pings: DataFrame, traces: DataFrame) -> DataFrame:
         .withColumn("score", _wilson_lower_bound(down, paths))
     )
     accused = lookup(exposures.where("is_down"), suspects, ["period", *_ELEMENT])
-    # On equal evidence a router is a simpler explanation than one of its links.
-    best_first = [F.desc("score"), F.col("next_addr").isNotNull(), *_ELEMENT]
+    # On equal evidence a host is a simpler explanation than one of its links.
+    best_first = [F.desc("score"), F.col("kind") == "link", *_ELEMENT]
     return (
         first_per_key(accused, ["period", *PATH], best_first)
         .groupBy("period", *_ELEMENT, "paths", "down_paths", "score")
@@ -68,7 +69,6 @@ def likely_causes(pings: DataFrame, traces: DataFrame) -> DataFrame:
         .where(F.col("explained_paths") >= MIN_EXPLAINED_PATHS)
         .select(
             epoch.to_timestamp(F.col("period") * PERIOD_SECONDS).alias("period_start"),
-            F.when(F.col("next_addr").isNull(), "router").otherwise("link").alias("kind"),
             *_ELEMENT,
             "paths",
             "down_paths",
@@ -81,7 +81,7 @@ def likely_causes(pings: DataFrame, traces: DataFrame) -> DataFrame:
 
 
 def _paths_with_routes(pings: DataFrame, traces: DataFrame) -> DataFrame:
-    """Each period in which a traced path was pinged, with the route that it had then.
+    """Each period in which a path was pinged, with its destination and the route that it had then.
 
     A traceroute during an outage stops short of the fault. So the route is the latest one that
     reached the destination, or else the first to do so later, or else the longest known.
@@ -90,13 +90,14 @@ def _paths_with_routes(pings: DataFrame, traces: DataFrame) -> DataFrame:
     outcomes = (
         silver.dated(silver.on_paths(pings))
         .where(F.col("rcvd") >= 0)
+        .withColumn("dst_addr", canonical(F.col("dst_addr")))
         .groupBy(period, *PATH)
         .agg((F.avg(ping.flag(F.col("rcvd") == 0)) >= 0.5).alias("is_down"))
     )
     route = F.struct(F.size("elements").alias("size"), "elements")
     arrived = F.array_contains("hops.hop_addr", F.col("dst_addr"))
     sightings = (
-        silver.dated(silver.on_paths(traces))
+        routes.with_canonical_addresses(silver.dated(silver.on_paths(traces)))
         .withColumn("elements", _elements(F.col("hops")))
         .groupBy(period, *PATH)
         .agg(F.max(F.when(arrived, route)).alias("complete"), F.max(route).alias("longest"))
@@ -108,19 +109,24 @@ def _paths_with_routes(pings: DataFrame, traces: DataFrame) -> DataFrame:
         F.first("complete", ignorenulls=True).over(ever),
         F.max("longest").over(ever),
     )
+    destination = F.array(_element("destination", F.col("dst_addr")))
+    elements = F.coalesce(F.concat(known["elements"], destination), destination)
     return (
         outcomes.unionByName(sightings, allowMissingColumns=True)
-        .select("period", *PATH, "is_down", known["elements"].alias("route"))
-        .where("is_down IS NOT NULL AND route IS NOT NULL")
+        .select("period", *PATH, "is_down", elements.alias("route"))
+        .where("is_down IS NOT NULL")
     )
 
 
-def _elements(hops: Column) -> Column:
-    def element(addr: Column, next_addr: Column) -> Column:
-        return F.struct(addr.alias("addr"), next_addr.cast("string").alias("next_addr"))
+def _element(kind: str, addr: Column, next_addr: Column | None = None) -> Column:
+    next_addr = F.lit(next_addr).cast("string")
+    return F.struct(F.lit(kind).alias("kind"), addr.alias("addr"), next_addr.alias("next_addr"))
+
 
-    routers = F.transform(F.array_compact(hops["hop_addr"]), lambda at: element(at, F.lit(None)))
-    links = F.transform(routes.steps(hops), lambda at: element(at["from_addr"], at["to_addr"]))
+def _elements(hops: Column) -> Column:
+    on_the_way = F.array_remove(F.array_compact(hops["hop_addr"]), F.col("dst_addr"))
+    routers = F.transform(on_the_way, lambda at: _element("router", at))
+    links = F.transform(routes.steps(hops), lambda at: _element("link", at.from_addr, at.to_addr))
     return F.array_union(routers, links)
 
 

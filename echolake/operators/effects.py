@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from echolake.operators.joins import lookup
@@ -10,21 +12,28 @@ from echolake.operators.lineage import iterate
 
 
 def alternating_means(
-    cells: DataFrame, value: str, first: str, second: str, iterations: int
+    cells: DataFrame,
+    value: str,
+    first: str,
+    second: str,
+    iterations: int,
+    mean: Callable[[Column], Column] = F.avg,
 ) -> tuple[DataFrame, DataFrame]:
     """The ``level`` of each ``first`` key and the ``offset`` of each ``second`` key.
 
     Offsets start at 0. Each iteration sets every level to the mean of what the offsets leave of
     its values, then every offset to the mean of what the new levels leave. This converges on the
-    least-squares fit of ``value = level + offset``. ``cells`` should be stored.
+    least-squares fit of ``value = level + offset``. With a median as the ``mean``, it is Tukey's
+    median polish. ``cells`` should be stored.
     """
 
     def fit(key: str, effect: str, other_key: str, others: DataFrame) -> DataFrame:
-        remainder = F.expr(f"avg({value} - {others.columns[-1]}) AS `{effect}`")
+        remainder = mean(F.col(value) - F.col(others.columns[-1])).alias(effect)
         return lookup(cells, others, [other_key]).groupBy(key).agg(remainder)
 
     def refit(levels: DataFrame) -> DataFrame:
         return fit(first, "level", second, fit(second, "offset", first, levels))
 
-    levels = iterate(cells.groupBy(first).agg(F.avg(value).alias("level")), refit, iterations - 1)
+    levels = cells.groupBy(first).agg(mean(F.col(value)).alias("level"))
+    levels = iterate(levels, refit, iterations - 1)
     return levels, fit(second, "offset", first, levels)

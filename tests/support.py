@@ -67,6 +67,16 @@ def failed(at: int = NEW_YEAR, **values: object) -> dict:
     return ping(at, rcvd=0, min_value=-1.0, avg_value=-1.0, max_value=-1.0) | values
 
 
+def trace(probe: int, target: str, at: int, route: Sequence[str]) -> dict:
+    """The payload of a traceroute whose hops answer from these addresses."""
+    hops = [
+        {"hop": number, "result": [{"from": address, "rtt": 1}]}
+        for number, address in enumerate(route, start=1)
+    ]
+    identity = {"prb_id": probe, "dst_addr": target, "timestamp": at}
+    return {"type": "traceroute", "result": hops} | identity
+
+
 def message_rows(payloads: Iterable[object], first_offset: int = 0) -> list[dict]:
     """Log messages; a payload that is no text already is written as JSON."""
     return [

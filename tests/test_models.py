@@ -28,6 +28,7 @@ from tests.support import (
     run_sql,
     to_frame,
     to_pings,
+    trace,
     utc,
 )
 
@@ -120,6 +121,26 @@ def test_a_held_out_path_is_estimated_from_the_others(spark):
     assert estimate == (30, "300", 4_000.0, pytest.approx(330, abs=0.1))
 
 
+def test_a_very_slow_destination_and_an_absurd_reading_spoil_no_estimate(spark):
+    paths = [
+        (probe, f"target{target}", float((20 * target or 8_000) + probe), (probe + target) % 5 == 0)
+        for probe in range(30)
+        for target in range(10)
+    ]
+    paths[1] = (0, "target1", 1e12, False)
+    table = spark.createDataFrame(paths, ["prb_id", "dst_addr", "actual_ms", "out"])
+    estimates = path_latency.estimate_latency(table.where("NOT out"), table.where("out")).collect()
+    assert len(estimates) == 60
+    assert all(abs(row.predicted_ms - row.actual_ms) <= 1 for row in estimates)
+
+
+@pytest.mark.parametrize("hours", [20, 50, 51])
+def test_a_forecast_is_fitted_however_few_the_examples(spark, hours):
+    rows = [ping(NEW_YEAR + at * HOUR, avg_value=200 * 1.05**at) for at in range(-hours, 1)]
+    (coming,) = forecast.forecast_latency(to_pings(spark, rows), NEW_YEAR).collect()
+    assert coming.forecast_ms == pytest.approx(200, abs=1)
+
+
 def test_probe_classes_are_compact(spark, sample_dir):
     found = queries.probe_quality_clusters(spark, sample_dir).collect()
     profiles = f"""
@@ -184,21 +205,23 @@ def test_planted_anomalies_are_found_on_slow_and_fast_paths(spark):
     )
 
 
+def test_frequent_outages_do_not_come_to_look_normal(spark):
+    rows = [
+        (ping if (hour + probe) % 20 else failed)(hour * HOUR, prb_id=probe, ttl=50)
+        for probe in range(10)
+        for hour in range(40)
+    ]
+    scores = anomalies.score_path_hours(to_pings(spark, rows))
+    verdicts = scores.groupBy("packet_loss", "is_anomaly", "main_signal").count()
+    assert_rows(verdicts, [(0.0, False, None, 380), (1.0, True, "loss", 20)])
+
+
 def test_odd_rows_get_finite_anomaly_scores(spark, odd_dir):
     scores = [row.score for row in queries.path_anomaly_scores(spark, odd_dir).collect()]
     assert len(scores) == len(run_sql(statement("path_hours"), odd_dir).fetchall())
     assert np.isfinite(scores).all()
 
 
-def trace(probe, target, at, route):
-    hops = [
-        {"hop": number, "result": [{"from": address, "rtt": 1}]}
-        for number, address in enumerate(route, start=1)
-    ]
-    identity = {"prb_id": probe, "dst_addr": target, "timestamp": at}
-    return {"type": "traceroute", "result": hops} | identity
-
-
 def test_a_planted_fault_is_blamed_rather_than_its_neighbours(spark):
     # Each probe reaches each target through its own gateway, an edge router and one of two cores.
     gateway = "192.168.1.1"
@@ -207,12 +230,12 @@ def test_a_planted_fault_is_blamed_rather_than_its_neighbours(spark):
         for probe in range(8)
         for target in range(6)
     }
-    faults = {1: {"core0"}, 2: {"edge1", "core1"}, 3: {7, gateway}}
+    faults = {1: {"core0"}, 2: {"edge1", "core1"}, 3: {7, gateway}, 4: {"target2"}}
 
     traced = [trace(*path, 0, [*route, path[1]]) for path, route in routes.items()]
     cut_short = [trace(*path, HOUR, route[:2]) for path, route in routes.items()]
     pings = [
-        (failed if fault <= {probe, *route} else ping)(hour * HOUR, prb_id=probe, dst_addr=target)
+        ping(hour * HOUR, prb_id=probe, dst_addr=target, rcvd=len(fault - {probe, target, *route}))
         for hour, fault in faults.items()
         for (probe, target), route in routes.items()
     ]
@@ -225,6 +248,7 @@ def test_a_planted_fault_is_blamed_rather_than_its_neighbours(spark):
             (1, "router", "core0", None, None, 24),
             (2, "link", "edge1", "core1", None, 6),
             (3, "router", gateway, None, 7, 6),
+            (4, "destination", "target2", None, None, 8),
         ],
     )
 
