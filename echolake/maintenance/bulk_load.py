@@ -4,13 +4,10 @@ from __future__ import annotations
 
 from echolake.layers import bronze
 from echolake.schemas import STRING, columns
-from echolake.sources.datasets import file_stream
+from echolake.sources.datasets import ANY_FILE_AGE, file_stream
 from echolake.sources.warehouse import TableSpec, Warehouse
 from echolake.streaming.runtime import DRAIN, finish, start_append
 
-# Spark would otherwise pass over a file that is a week older than the newest one it has seen.
-_ANY_FILE_AGE = "100000d"
-
 
 def load_json_lines(warehouse: Warehouse, folder: str, target: TableSpec = bronze.TABLE) -> None:
     """Append the results in a folder of JSON-lines files to a bronze table, each file once.
@@ -23,7 +20,7 @@ def load_json_lines(warehouse: Warehouse, folder: str, target: TableSpec = bronz
     """
     lines = (
         file_stream(warehouse.spark, columns(msg_value=STRING))
-        .option("maxFileAge", _ANY_FILE_AGE)
+        .option("maxFileAge", ANY_FILE_AGE)
         .text(folder, recursiveFileLookup=True)
     )
     finish(start_append(bronze.to_bronze(lines), warehouse.table(target), "json-lines", DRAIN))

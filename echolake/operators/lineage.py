@@ -4,15 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from echolake.session import scratch_folder
+from echolake.sources.files import Folder
 
 # Steps within one plan share the shuffle of their fixed input, but a long plan is slow to optimise.
 STEPS_PER_CUT = 5
 
+_written: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Write rows to the shared scratch folder and read them back.
@@ -23,7 +27,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     folder = scratch_folder(spark, "rows")
     rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    stored = spark.read.schema(rows.schema).parquet(folder)
+    _written[stored] = folder
+    return stored
+
+
+def release(*stored: DataFrame) -> None:
+    """Free the files behind results of ``materialize`` that nothing will read again.
+
+    Any other DataFrame is left alone, so only what this process wrote itself is ever deleted.
+    """
+    for rows in stored:
+        if folder := _written.pop(rows, None):
+            Folder(rows.sparkSession, folder).remove()
 
 
 @contextmanager
@@ -37,10 +53,13 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 def iterate(state: DataFrame, step: Callable[[DataFrame], DataFrame], times: int) -> DataFrame:
     """Apply ``step`` that many times, storing the state after every few steps and at the end."""
+    superseded = []
     for done in range(1, times + 1):
         state = step(state)
         if done % STEPS_PER_CUT == 0 or done == times:
             state = materialize(state)
+            release(*superseded)
+            superseded = [state]
     return state
 
 

@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
-from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,16 +10,18 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from echolake import schemas
+from echolake.functions import epoch
 from echolake.session import configure
-from echolake.sources.files import Folder
 
 # Parquet's usual row group size. A row group is the least that one task can read.
 ROW_GROUP_BYTES = 128 * 2**20
 
-# Less compressed input than this, a few thousand rows, isn't worth a task of its own.
-_TASK_BYTES = 128 * 2**10
-# Spark doesn't cut a file into smaller pieces than this.
-_SPLIT_BYTES = 4 * 2**20
+# Set this session option to true where JSON texts lie in too few row groups to keep the cores busy.
+# They are then dealt out to all cores before they are parsed, at the cost of a shuffle.
+SPREAD_OPTION = "spark.echolake.spreadJson"
+
+# Spark would otherwise pass over a file that is a week older than the newest one it has seen.
+ANY_FILE_AGE = "100000d"
 
 
 def file_stream(spark: SparkSession, schema: StructType, paced: bool = True) -> DataStreamReader:
@@ -47,28 +47,45 @@ class Dataset:
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """All rows that are there now."""
         rows = configure(spark).read.schema(self.schema).parquet(self.path(data_dir))
-        return self._use_idle_cores(rows, data_dir)
+        return self._spread(rows)
 
     def stream(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """The rows that are there now, then those of each file that arrives."""
         # A stream takes a plain path to be a folder; a pattern matches a single file as well.
         pattern = f"{data_dir}/{{{self.name}}}.parquet"
-        return self._use_idle_cores(file_stream(spark, self.schema).parquet(pattern), data_dir)
+        return self._spread(file_stream(spark, self.schema).parquet(pattern))
 
-    def _use_idle_cores(self, rows: DataFrame, data_dir: str) -> DataFrame:
-        """Deal out rows that lie in too few row groups. Input that fills the cluster stays put."""
-        if not self.spread_by:
-            return rows
+    def _spread(self, rows: DataFrame) -> DataFrame:
         spark = rows.sparkSession
-        cores = spark.sparkContext.defaultParallelism
-        sizes = list(islice(Folder(spark, data_dir).file_sizes(f"{self.name}.parquet"), cores))
-        wanted = min(cores, sum(sizes) // _TASK_BYTES)
-        busy = sum(math.ceil(size / ROW_GROUP_BYTES) for size in sizes)
-        if wanted > 2 * busy and max(sizes) > 2 * _SPLIT_BYTES:
-            # The row groups may be smaller than usual. Counting the busy tasks reads no column.
-            scan = spark.read.schema(self.schema).parquet(self.path(data_dir))
-            busy = scan.select().select(F.spark_partition_id()).distinct().count()
-        return rows.repartition(wanted, self.spread_by) if wanted > 2 * busy else rows
+        if self.spread_by and spark.conf.get(SPREAD_OPTION, "false") == "true":
+            return rows.repartition(spark.sparkContext.defaultParallelism, self.spread_by)
+        return rows
+
+
+def read_frame_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The frames in a folder of UTF-8 text files, one per line; see ``stream_frame_lines``."""
+    return _line_frames(configure(spark).read.text(folder, wholetext=True))
+
+
+def stream_frame_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of the text files that are in a folder now, then those of each file that arrives.
+
+    A file's frames are numbered on from a 62-bit hash of its name, so their ids don't depend on
+    batches or restarts. To number them, a task reads a file whole: keep files under about 100 MB.
+    """
+    reader = file_stream(spark, schemas.columns(value=schemas.STRING))
+    return _line_frames(reader.option("maxFileAge", ANY_FILE_AGE).text(folder, wholetext=True))
+
+
+def _line_frames(files: DataFrame) -> DataFrame:
+    lines = F.split(F.regexp_replace("value", r"\n\z", ""), "\n", -1)
+    numbered = files.select("_metadata", F.posexplode(lines).alias("number", "frame_text"))
+    first_id = F.shiftrightunsigned(F.xxhash64("_metadata.file_name"), 2)
+    return numbered.select(
+        (first_id + F.col("number")).alias("frame_id"),
+        epoch.as_utc(F.col("_metadata.file_modification_time")).alias("received_at"),
+        "frame_text",
+    )
 
 
 FRAMES = Dataset("feed_frames", schemas.FRAMES, spread_by="frame_id")

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
 from contextlib import closing
 
 from pyspark.sql import SparkSession
@@ -39,12 +38,9 @@ class Folder:
         matches = self._system.globStatus(self._path(pattern)) or []
         return sorted("/".join(match.getPath().toString().split("/")[-depth:]) for match in matches)
 
-    def file_sizes(self, name: str) -> Iterator[int]:
-        """The bytes of each file under a name, listed only as far as they are asked for."""
-        if self.exists(name):
-            files = self._system.listFiles(self._path(name), True)
-            while files.hasNext():
-                yield files.next().getLen()
+    def remove(self) -> None:
+        """Delete the folder. This is only for scratch folders that the caller has just made."""
+        self._system.delete(self._path(""), True)
 
     def read_text(self, name: str) -> str:
         """The content of a small file."""
@@ -56,7 +52,11 @@ class Folder:
         self.create(name, text.encode())
 
     def create(self, name: str, content: bytes) -> None:
-        """Create a small file that appears whole or not at all. The name must be free."""
+        """Create a small file that appears whole or not at all. The name must be free.
+
+        Only a rename that refuses to overwrite, as that of HDFS does, makes this safe against two
+        writers at the same instant. On a local disk or an object store, both could succeed.
+        """
         draft = self._path(f"{name}.{uuid.uuid4().hex}.draft")
         with closing(self._system.create(draft, False)) as stream:
             stream.write(content)
