@@ -7,15 +7,19 @@ care of nodes with very many incoming links, and the join splits those with many
 from __future__ import annotations
 
 import itertools
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from echolake.operators.joins import lookup
-from echolake.operators.lineage import STEPS_PER_CUT, iterate, materialize
+from echolake.operators.lineage import iterate, materialize, release
 
 DAMPING = 0.85
 
+# A search joins its stored parts into one when it has this many, to keep its plans short.
+_MAX_PARTS = 10
+
 
 def page_rank(links: DataFrame, iterations: int) -> DataFrame:
     """Each ``node`` with ``in_links``, ``out_links`` and its ``score``; the scores sum to 1.
@@ -46,35 +50,28 @@ def page_rank(links: DataFrame, iterations: int) -> DataFrame:
 def shortest_ways(links: DataFrame, goal: DataFrame) -> DataFrame:
     """Each ``node`` that reaches the ``goal`` node, its least ``hops`` and its ``next_node``.
 
-    Of several next nodes that are equally near, the smallest is taken.
+    Of several next nodes that are equally near, the smallest is taken. The search is breadth first:
+    each step follows only the links into the nodes that the step before has found.
     """
     links = materialize(links)
-    # A free step from each node to itself carries the distances found so far along.
-    staying = links.select("source").union(goal).distinct()
-    steps = materialize(
-        links.withColumn("cost", F.lit(1)).union(staying.select("source", "source", F.lit(0)))
-    )
-
-    def step(reached: DataFrame) -> DataFrame:
-        return (
-            lookup(steps, reached.toDF("target", "hops"), ["target"])
+    start = goal.select("node", F.lit(0).alias("hops"), F.nullif("node", "node").alias("next_node"))
+    # The nodes found so far, in a few stored parts. The last part is the frontier.
+    found = [materialize(start)]
+    for hops in itertools.count(1):
+        reached = reduce(DataFrame.union, found)
+        if found[-1].isEmpty():
+            release(links)
+            return reached
+        frontier = materialize(
+            links.join(found[-1].select(F.col("node").alias("target")), "target", "left_semi")
             .groupBy(F.col("source").alias("node"))
-            .agg(F.expr("min(hops + cost) AS hops"))
+            .agg(F.lit(hops).alias("hops"), F.min("target").alias("next_node"))
+            .join(reached, "node", "left_anti")
         )
-
-    reached = goal.withColumn("hops", F.lit(0))
-    for radius in itertools.count(STEPS_PER_CUT, STEPS_PER_CUT):
-        reached = iterate(reached, step, STEPS_PER_CUT)
-        if reached.where(F.col("hops") == radius).isEmpty():
-            break
-
-    return (
-        lookup(steps, reached.toDF("target", "hops"), ["target"])
-        .where("cost = 1 OR hops = 0")
-        .groupBy(F.col("source").alias("node"))
-        .agg(F.expr("min(struct(hops + cost AS hops, target)) AS way"))
-        .selectExpr("node", "way.hops", "if(way.hops > 0, way.target, NULL) AS next_node")
-    )
+        if len(found) == _MAX_PARTS:
+            parts, found = found, [materialize(reached)]
+            release(*parts)
+        found.append(frontier)
 
 
 def _flows(links: DataFrame, nodes: DataFrame, count: int) -> DataFrame:

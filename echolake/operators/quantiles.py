@@ -14,9 +14,6 @@ from echolake.operators.ranking import running_total
 # A group of up to this many rows is sorted by one task.
 TASK_ROWS = 1_000_000
 
-# Up to this many keys of larger groups are broadcast; beyond that they are joined by a shuffle.
-_FEW_KEYS = 100_000
-
 
 def exact_quantiles(
     rows: DataFrame,
@@ -43,12 +40,8 @@ def exact_quantiles(
             *[_value_at(value, percent).alias(name) for name, percent in percents.items()],
         )
 
-    large = values.groupBy(*keys).count().where(F.col("count") > task_rows).drop("count")
-    found = large.limit(_FEW_KEYS + 1).toArrow()
-    if not len(found):
-        return pick(_rank_in_one_task(values, keys, value))
-    if len(found) <= _FEW_KEYS:
-        large = F.broadcast(rows.sparkSession.createDataFrame(found, large.schema))
+    sizes = values.groupBy(*keys).count()
+    large = materialize(sizes.where(F.col("count") > task_rows).drop("count"))
     small_groups = _rank_in_one_task(lookup(values, large, keys, "left_anti"), keys, value)
     large_groups = _rank_across_tasks(lookup(values, large, keys, "left_semi"), keys, value)
     return pick(small_groups).unionByName(pick(large_groups))

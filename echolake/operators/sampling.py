@@ -13,6 +13,8 @@ from echolake.operators.ranking import number_rows
 # Copies of one row are numbered, and candidates are sorted, in blocks of about this many.
 BLOCK_ROWS = 100_000
 
+_DIGEST = ["_digest_low", "_digest_high"]
+
 
 def stratified_sample(
     rows: DataFrame, stratum: str, one_in: int, seed: int = 0, margin: float = 5.0
@@ -23,44 +25,47 @@ def stratified_sample(
     the seed, and the lowest lots win. So the sample doesn't depend on files or row order.
 
     Only lots below a bar are sorted. The bar lies ``margin`` standard deviations above the
-    quota, and is raised in the rare case that too few lots pass it.
+    quota, and is raised in the rare case that too few lots pass it. The draw is among 128-bit
+    digests, and only the winners' full rows are fetched.
     """
     quotas = materialize(
         rows.groupBy(stratum)
         .agg(F.count("*").alias("_rows"))
         .withColumn("_quota", ceil_div(F.col("_rows"), one_in))
     )
+    # Spark's hashes skip nulls, so where the nulls are is hashed as well.
+    cells = [part for name in rows.columns for part in (F.col(name), F.col(name).isNull())]
+    halves = [F.xxhash64(F.lit(2 * seed + half), *cells) for half in (0, 1)]
+    digested = rows.withColumns(dict(zip(_DIGEST, halves, strict=True)))
+    distinct = digested.groupBy(stratum, *_DIGEST).agg(F.count("*").alias("_copies"))
     while True:
         expected = F.col("_quota") + margin * (F.sqrt("_quota") + margin)
         bars = quotas.withColumn("_bar", expected / F.col("_rows"))
-        candidates = materialize(_lots_below_bar(rows, bars, stratum, seed))
+        candidates = materialize(_lots_below_bar(distinct, bars, stratum))
         tally = lookup(quotas, candidates.groupBy(stratum).count(), [stratum], "left")
         if tally.where(F.coalesce("count", F.lit(0)) < F.col("_quota")).isEmpty():
             break
         margin = 2 * margin + 1
 
     block = F.floor(F.col("_lot") * F.col("_rows") / BLOCK_ROWS)
-    placed = number_rows(candidates, [stratum], block, ["_lot", F.struct(*rows.columns)], "_place")
-    return placed.where(F.col("_place") <= F.col("_quota")).select(*rows.columns)
+    placed = number_rows(candidates, [stratum], block, ["_lot", *_DIGEST], "_place")
+    drawn = materialize(placed.where(F.col("_place") <= F.col("_quota")).select(*_DIGEST))
+    contents = digested.join(drawn, _DIGEST, "left_semi").distinct()
+    return lookup(drawn, contents, _DIGEST).select(*rows.columns)
 
 
-def _lots_below_bar(rows: DataFrame, bars: DataFrame, stratum: str, seed: int) -> DataFrame:
+def _lots_below_bar(distinct: DataFrame, bars: DataFrame, stratum: str) -> DataFrame:
     def lot(copy: Column) -> Column:
-        return F.shiftrightunsigned(F.xxhash64("_content", copy.cast("bigint")), 11) / 2.0**53
+        return F.shiftrightunsigned(F.xxhash64(*_DIGEST, copy.cast("bigint")), 11) / 2.0**53
 
     copies, first = F.col("_copies"), F.col("_first_copy")
-    distinct = (
-        rows.groupBy(*rows.columns)
-        .agg(F.count("*").alias("_copies"))
-        .withColumn("_content", F.xxhash64(F.lit(seed), *rows.columns))
-    )
     return (
         lookup(distinct, bars, [stratum])
         .where((copies > 1) | (lot(F.lit(1)) < F.col("_bar")))
         .withColumn("_first_copy", F.explode(F.sequence(F.lit(1), copies, F.lit(BLOCK_ROWS))))
-        .repartition(rows.sparkSession.sparkContext.defaultParallelism, "_content", first)
+        .repartition(distinct.sparkSession.sparkContext.defaultParallelism, *_DIGEST, first)
         .withColumn("_copy", F.explode(F.sequence(first, F.least(first + BLOCK_ROWS - 1, copies))))
         .withColumn("_lot", lot(F.col("_copy")))
         .where(F.col("_lot") < F.col("_bar"))
-        .select(*rows.columns, "_lot", "_rows", "_quota")
+        .select(stratum, *_DIGEST, "_lot", "_rows", "_quota")
     )
