@@ -1,6 +1,6 @@
-"""External Parquet tables in the session catalog that change all at once or not at all.
+"""External tables in a Spark catalog that change all at once or not at all.
 
-Overwriting Parquet in place loses rows when a job stops midway. So every write goes to a new
+Overwriting files in place loses rows when a job stops midway. So every write goes to a new
 folder, and the table, or just the partitions written, is then pointed at it. The pointers are
 also kept in a small numbered file beside the data. Writing that file is the commit, and it lets
 a new session find its tables without a metastore.
@@ -10,10 +10,12 @@ No file is ever deleted here. :meth:`Table.unused_folders` lists those that may
 
 from __future__ import annotations
 
+import hashlib
 import json
 import uuid
 from collections.abc import Iterable, Mapping
 from dataclasses import asdict, dataclass, field
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,12 +24,10 @@ from pyspark.sql.types import StructType
 
 from echolake.schemas import STRING
 from echolake.session import configure, scratch_folder
+from echolake.sources.catalog import CatalogEntry, Locations, Partition, quote
 from echolake.sources.datasets import file_stream
 from echolake.sources.files import Folder
 
-# The values of a table's partition columns, which are dates, whole numbers or null.
-Partition = tuple[str | int | None, ...]
-
 _NULL_VALUE = "__HIVE_DEFAULT_PARTITION__"
 _WHOLE_TABLE = ""
 
@@ -61,13 +61,26 @@ class _Version:
 
 
 class Warehouse:
-    """A database, created if it is absent, whose tables lie under one location."""
+    """A database, created if it is absent, whose tables lie under one location.
+
+    ``catalog`` is any that takes external tables, by default the session's current one.
+    ``table_format`` is a file format of Spark, such as ``parquet`` or ``orc``.
+    """
 
-    def __init__(self, spark: SparkSession, location: str, database: str) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        database: str,
+        catalog: str | None = None,
+        table_format: str = "parquet",
+    ) -> None:
         self.spark = configure(spark)
         self.database = database
+        self.table_format = table_format
         self.location = Folder(spark, f"{location}/{database}").absolute()
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION {_quote(self.location)}")
+        self._name = f"`{catalog}`.`{database}`" if catalog else f"`{database}`"
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {self._name} LOCATION {quote(self.location)}")
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
@@ -76,7 +89,7 @@ class Warehouse:
 
     def qualified(self, name: str) -> str:
         """A table's or view's name as SQL needs it."""
-        return f"`{self.database}`.`{name}`"
+        return f"{self._name}.`{name}`"
 
     def table(self, spec: TableSpec) -> Table:
         """The table as it is now."""
@@ -93,7 +106,8 @@ class Table:
     """One table, as of the moment it was opened plus the changes made through this object.
 
     A table has one writer at a time. A commit that finds that another writer came first raises
-    :class:`FileExistsError` and changes nothing.
+    :class:`FileExistsError` and changes nothing. Except on HDFS, that check can miss a commit of
+    the same instant, so it is a safeguard and not a lock.
     """
 
     def __init__(self, warehouse: Warehouse, spec: TableSpec) -> None:
@@ -102,8 +116,8 @@ class Table:
         self.name = warehouse.qualified(spec.name)
         self._spark = warehouse.spark
         self._root = Folder(self._spark, f"{warehouse.location}/{spec.name}")
+        self._format = warehouse.table_format
         self._version = self._latest_version()
-        self._in_catalog = _Version()
 
     @property
     def exists(self) -> bool:
@@ -136,13 +150,13 @@ class Table:
         reader = self._spark.read.schema(schema)
         if paths and self.spec.partition_by:
             reader = reader.option("basePath", self._root.location)
-        rows = reader.parquet(*paths).select(*schema.names)
+        rows = reader.load(paths, self._format).select(*schema.names)
         # The limit lets Spark drop joins and unions with a table that has no files.
         return rows if paths else rows.limit(0)
 
     def stream(self, paced: bool = True) -> DataFrame:
         """The rows of a table that a stream appends to: first those there, then each commit."""
-        return file_stream(self._spark, self.spec.schema, paced).parquet(self.location)
+        return file_stream(self._spark, self.spec.schema, paced).load(self.location, self._format)
 
     def prepare(self, fresh: bool = False) -> Table:
         """Create the table if it is absent. ``fresh`` drops it first, with all stream progress."""
@@ -190,9 +204,10 @@ class Table:
         """A writer that appends a stream to an undivided table."""
         folder = Folder(self._spark, self.location)
         # Readers of a stream's folder see only the files in its commit log.
-        if not folder.exists("_spark_metadata") and folder.glob("*.parquet"):
+        if not folder.exists("_spark_metadata") and folder.glob("part-*"):
             raise RuntimeError(f"{self.name} was written by a batch; a stream needs a fresh start.")
-        return rows.to(self.spec.schema).writeStream.format("parquet").option("path", self.location)
+        writer = rows.to(self.spec.schema).writeStream.format(self._format)
+        return writer.option("path", self.location)
 
     def progress_folder(self, writer: str) -> str:
         """The checkpoint folder for the one stream that may fill this table."""
@@ -224,14 +239,14 @@ class Table:
                 return None
             return text if self.spec.schema[column].dataType == STRING else int(text)
 
-        return tuple(typed(*part.split("=")) for part in name.split("/"))
+        return tuple(typed(*part.split("=")) for part in name.split("/") if part)
 
     def _write(self, rows: DataFrame, arranged: bool = False) -> dict[str, str]:
         folder, partition_by = self._new_folder(), self.spec.partition_by
         rows = rows.to(self.spec.schema)
         if partition_by and not arranged:
             rows = self.spec.arrange(rows)
-        rows.write.partitionBy(*partition_by).parquet(f"{self._root.location}/{folder}")
+        rows.write.partitionBy(*partition_by).save(f"{self._root.location}/{folder}", self._format)
         written = self._root.glob(folder + "/*=*" * len(partition_by))
         return {path.partition("/")[2]: path for path in written}
 
@@ -243,8 +258,9 @@ class Table:
                 number, step = number + step, step * 2
             else:
                 step //= 2
-        if not number:
-            return _Version()
+        return self._read_version(number) if number else _Version()
+
+    def _read_version(self, number: int) -> _Version:
         return _Version(**json.loads(self._root.read_text(_version_file(number))))
 
     def _commit(self, generation: str, folders: dict[str, str], positions: dict[str, int]) -> None:
@@ -253,48 +269,31 @@ class Table:
         self._version = version
         self._update_catalog()
 
+    def _locations(self, version: _Version) -> Locations:
+        return {
+            self._partition_values(name): f"{self._root.location}/{folder}"
+            for name, folder in version.folders.items()
+        }
+
     def _update_catalog(self) -> None:
-        """Point the catalog at the committed folders, so that plain SQL sees the same rows."""
-        if self._in_catalog == self._version:
+        """Apply the commits that the catalog lacks, so that plain SQL sees the same rows."""
+        schema, latest = self.spec.schema, self._version.number
+        declared = repr((self._root.location, self._format, schema.json(), self.spec.partition_by))
+        layout = hashlib.sha256(declared.encode()).hexdigest()[:16]
+        entry = CatalogEntry(self._spark, self.name, self.spec.partition_by)
+        label = entry.label()
+        known_layout, _, known = (label or "").partition("@")
+        if known_layout == layout and int(known) <= latest:
+            for old, new in pairwise(map(self._read_version, range(int(known), latest + 1))):
+                entry.repoint(self._locations(old), self._locations(new), f"{layout}@{new.number}")
             return
-        known, wanted = self._in_catalog.folders, self._version.folders
-        if self._in_catalog.generation != self.generation or not self.spec.partition_by:
-            self._drop_and_create()
-            known = {}
-        if self.spec.partition_by:
-            self._repoint_partitions(known, wanted)
-        self._in_catalog = self._version
-
-    def _drop_and_create(self) -> None:
-        catalog = self._spark.catalog
-        if catalog.tableExists(self.name):
-            # Dropping a managed table would delete files that belong to someone else.
-            if catalog.getTable(self.name).tableType != "EXTERNAL":
-                raise RuntimeError(f"{self.name} exists and is not an external table.")
-            self._spark.sql(f"DROP TABLE {self.name}")
+        if label is not None:
+            entry.drop()
         if self.spec.partition_by:
-            divided = ", ".join(self.spec.partition_by)
-            layout = f"PARTITIONED BY ({divided}) LOCATION {_quote(self._root.location + '/_base')}"
+            entry.create(schema, self._format, f"{self._root.location}/_base", label="")
+            entry.repoint({}, self._locations(self._version), f"{layout}@{latest}")
         else:
-            layout = f"LOCATION {_quote(self.location)}"
-        declared = self.spec.schema.toDDL()
-        self._spark.sql(f"CREATE TABLE {self.name} ({declared}) USING parquet {layout}")
-
-    def _repoint_partitions(self, known: dict[str, str], wanted: dict[str, str]) -> None:
-        def clause(name: str) -> str:
-            pairs = zip(self.spec.partition_by, self._partition_values(name), strict=True)
-            return f"PARTITION ({', '.join(f'{key} = {_quote(item)}' for key, item in pairs)})"
-
-        stale = [clause(name) for name, folder in known.items() if wanted.get(name) != folder]
-        added = [
-            f"{clause(name)} LOCATION {_quote(f'{self._root.location}/{folder}')}"
-            for name, folder in wanted.items()
-            if known.get(name) != folder
-        ]
-        if stale:
-            self._spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {', '.join(stale)}")
-        if added:
-            self._spark.sql(f"ALTER TABLE {self.name} ADD {' '.join(added)}")
+            entry.create(schema, self._format, self.location, f"{layout}@{latest}")
 
 
 def scratch_database() -> str:
@@ -308,9 +307,3 @@ def _new_id() -> str:
 
 def _version_file(number: int) -> str:
     return f"_versions/{number:010d}.json"
-
-
-def _quote(value: str | int | None) -> str:
-    if value is None:
-        return "null"
-    return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
