@@ -56,6 +56,11 @@ def date_text(seconds: Column) -> Column:
     return F.when(in_calendar(seconds), day_text(period_number(seconds, DAY)))
 
 
+def hour_text(seconds: Column) -> Column:
+    """The ``yyyy-MM-ddTHH`` of epoch seconds, which sorts by time; null outside the calendar."""
+    return F.concat(date_text(seconds), F.lit("T"), F.lpad(hour_of_day(seconds), 2, "0"))
+
+
 def hour_of_day(seconds: Column) -> Column:
     """The hour, 0 to 23, of epoch seconds, null outside the calendar."""
     return F.when(in_calendar(seconds), period_number(F.pmod(seconds, DAY), HOUR).cast("int"))

@@ -34,7 +34,7 @@ _EVENTS = TableSpec(
 def failure_traces(warehouse: Warehouse) -> UpsertTable:
     """The table that :func:`start_failure_traces` keeps."""
     key = (*PATH, "failed_at", "traced_at")
-    return UpsertTable(warehouse, PAIRS, key, epoch.date_text(F.col("failed_at")))
+    return UpsertTable(warehouse, PAIRS, key, epoch.hour_text(F.col("failed_at")))
 
 
 def start_failure_traces(
@@ -44,17 +44,17 @@ def start_failure_traces(
 
     A failure without a traceroute has one row with nulls, which is withdrawn when one arrives.
     Either side may come arbitrarily late, which an outer join of two streams doesn't allow. So
-    both are stored by date, and a batch takes up again only what lies close to its own events.
+    both are stored by hour, and a batch takes up again only what lies close to its own events.
     """
     pairs = failure_traces(warehouse).prepare(mode.fresh)
     seconds = F.col("event_timestamp")
-    events = UpsertTable(warehouse, _EVENTS, _EVENTS.schema.names, epoch.date_text(seconds))
+    events = UpsertTable(warehouse, _EVENTS, _EVENTS.schema.names, epoch.hour_text(seconds))
     events.prepare(mode.fresh)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         with cached(batch.distinct()) as arrived:
-            dates = set() if events.is_empty else _reachable_dates(arrived)
-            stored = _close_to(arrived, events.read(before=batch_id, dates=dates))
+            hours = set() if events.is_empty else _reachable_hours(arrived)
+            stored = _close_to(arrived, events.entries(batch_id, hours))
             changes = _changes(stored, arrived)
             writes = [
                 partial(events.write, arrived, batch_id),
@@ -71,10 +71,10 @@ def start_failure_traces(
     return start_batches(relevant, apply, pairs.changes, "failure-traces", mode)
 
 
-def _reachable_dates(events: DataFrame) -> set[str | None]:
+def _reachable_hours(events: DataFrame) -> set[str | None]:
     seconds = F.col("event_timestamp")
-    ends = [epoch.date_text(seconds + side * MAX_OFFSET_SECONDS) for side in (-1, 1)]
-    return {date for (date,) in events.select(F.explode(F.array(*ends))).distinct().collect()}
+    ends = [epoch.hour_text(seconds + side * MAX_OFFSET_SECONDS) for side in (-1, 1)]
+    return {hour for (hour,) in events.select(F.explode(F.array(*ends))).distinct().collect()}
 
 
 def _slot() -> Column:

@@ -6,10 +6,8 @@ table just the same.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pyarrow as pa
-from pyspark.sql import DataFrame
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -35,7 +33,7 @@ def distinct_results(results: DataFrame) -> DataFrame:
         for field in BRONZE
     ]
     digested = results.withColumn("digest", F.unhex(F.sha2(F.to_json(F.struct(*cells)), 256)))
-    return _drop_nearby_copies(digested, "digest").dropDuplicates(["digest"]).drop("digest")
+    return digested.where(_is_first_nearby("digest")).dropDuplicates(["digest"]).drop("digest")
 
 
 def start_distinct_bronze(
@@ -77,14 +75,14 @@ def start_timely_bronze(
         raise
 
 
-def _drop_nearby_copies(rows: DataFrame, key: str) -> DataFrame:
-    """Drop repeats within each Arrow batch, so that a flood of copies isn't sent to one task.
+def _is_first_nearby(key: str) -> Column:
+    """False for repeats within an Arrow batch, so that a flood of copies isn't sent to one task.
 
-    A stream's ``dropDuplicates`` combines nothing before its shuffle.
+    A stream's ``dropDuplicates`` combines nothing before its shuffle, and a stream that appends
+    without a watermark may not aggregate. Only the key leaves the JVM.
     """
 
-    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.filter(~batch[key].to_pandas().duplicated().to_numpy())
+    def is_first(keys: pd.Series) -> pd.Series:
+        return ~keys.duplicated()
 
-    return rows.mapInArrow(thin, rows.schema)
+    return F.pandas_udf(is_first, "boolean").asNondeterministic()(key)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from echolake.functions import epoch
 from echolake.layers import silver
 from echolake.operators.joins import lookup
 from echolake.operators.lineage import cached
@@ -31,9 +32,8 @@ STATUS = TableSpec(
         status=STRING,
     ),
 )
-_OPEN_FAILURES = TableSpec(
-    "path_open_failures", columns(prb_id=BIGINT, dst_addr=STRING, failed_at=BIGINT)
-)
+# The failures that no success had cleared when they arrived.
+_FAILURES = TableSpec("path_failures", columns(prb_id=BIGINT, dst_addr=STRING, failed_at=BIGINT))
 _FAILURE_KEY = (*PATH, "failed_at")
 
 
@@ -49,21 +49,24 @@ def start_path_status(
 
     A late success clears only the failures up to its own time, so the times of all uncleared
     failures must be remembered. A path that never works has no end of them. They are therefore
-    rows of a second table rather than a list in one state entry.
+    rows of a second table, filed by date. Pings that come in order only add to a path's count or
+    reset it. The stored failures are read just for late pings, and just on the dates concerned.
     """
     board = status_board(warehouse).prepare(mode.fresh)
-    open_failures = UpsertTable(warehouse, _OPEN_FAILURES, _FAILURE_KEY).prepare(mode.fresh)
+    date = epoch.date_text(F.col("failed_at"))
+    failures = UpsertTable(warehouse, _FAILURES, _FAILURE_KEY, date).prepare(mode.fresh)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        with cached(_latest(batch, _FAILURE_KEY)) as arrived:
-            news = _latest(arrived, PATH)
-            known = board.read(before=batch_id).join(news, list(PATH), "left_semi")
-            paths = _latest(news.unionByName(known.select(*news.columns)), PATH)
-            failures = _judge_failures(open_failures.read(before=batch_id), arrived, paths)
-            turned = failures.where("is_open != was_open")
+        with (
+            cached(_latest(batch, _FAILURE_KEY)) as arrived,
+            cached(_advanced(_latest(arrived, PATH), board.entries(batch_id))) as paths,
+        ):
+            new = _uncleared(arrived.select(*_FAILURE_KEY).dropna(), paths)
+            stored = failures.entries(batch_id, _dates_to_consult(new, paths, failures.periods()))
+            statuses = _with_status(paths, new, _uncleared(stored, paths))
             writes = [
-                partial(open_failures.write, turned, batch_id, is_deleted=~F.col("is_open")),
-                partial(board.write, _with_status(paths, failures), batch_id),
+                partial(failures.write, new, batch_id),
+                partial(board.write, statuses, batch_id),
             ]
             run_together(batch.sparkSession, writes)
 
@@ -84,23 +87,51 @@ def _latest(outcomes: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     )
 
 
-def _judge_failures(stored: DataFrame, arrived: DataFrame, paths: DataFrame) -> DataFrame:
-    """Every known failure of ``paths`` once, with whether it was open and whether it is now."""
-    new = arrived.where(F.col("failed_at").isNotNull()).select(*_FAILURE_KEY)
-    failures = stored.withColumn("was_open", F.lit(True)).unionByName(
-        new.withColumn("was_open", F.lit(False))
-    )
-    is_open = F.col("last_success").isNull() | (F.col("failed_at") > F.col("last_success"))
-    return (
-        lookup(failures, paths, PATH)
-        .groupBy(*_FAILURE_KEY)
-        .agg(F.max("was_open").alias("was_open"), F.max(is_open).alias("is_open"))
+def _advanced(news: DataFrame, board: DataFrame) -> DataFrame:
+    """The paths of a batch with their new times, and with the count that they carry over.
+
+    A new success drops the old count. If it is late, stored failures after it are counted again.
+    """
+    known = board.select(*PATH, F.struct("*").alias("old"))
+    success = F.greatest("last_success", "old.last_success")
+    is_reset = ~success.eqNullSafe(F.col("old.last_success"))
+    may_remain = (success < F.col("old.last_seen")) & (F.col("old.failures_since") > 0)
+    return news.join(known, list(PATH), "left").select(
+        *PATH,
+        F.greatest("last_seen", "old.last_seen").alias("last_seen"),
+        success.alias("last_success"),
+        F.col("old.last_seen").alias("seen_before"),
+        F.when(~is_reset, F.col("old.failures_since")).alias("carried"),
+        (is_reset & may_remain).eqNullSafe(True).alias("is_recounted"),
     )
 
 
-def _with_status(paths: DataFrame, failures: DataFrame) -> DataFrame:
-    counts = failures.groupBy(*PATH).agg(F.count_if("is_open").alias("failures_since"))
-    count = F.col("failures_since")
+def _uncleared(failures: DataFrame, paths: DataFrame) -> DataFrame:
+    return lookup(failures, paths, PATH).where("last_success IS NULL OR failed_at > last_success")
+
+
+def _dates_to_consult(new: DataFrame, paths: DataFrame, filed: set[str]) -> set[str]:
+    """The dates on which a failure may be a repeat, or on which failures are counted again."""
+    if not filed:
+        return set()
+    repeats = new.where("failed_at <= seen_before").select("failed_at", "failed_at")
+    recounts = paths.where("is_recounted").select("last_success", "seen_before")
+    ends = [epoch.date_text(F.col(end)) for end in recounts.columns]
+    spans = recounts.union(repeats).select(ends).distinct().collect()
+    return {date for date in filed if any(first <= date <= last for first, last in spans)}
+
+
+def _with_status(paths: DataFrame, new: DataFrame, stored: DataFrame) -> DataFrame:
+    """Add to the carried count each distinct uncleared failure that it doesn't hold yet."""
+    added = (
+        new.withColumn("is_added", F.lit(True))
+        .unionByName(stored.withColumn("is_added", F.col("is_recounted")))
+        .groupBy(*_FAILURE_KEY)
+        .agg(F.min("is_added").alias("is_added"))
+        .groupBy(*PATH)
+        .agg(F.count_if("is_added").alias("added"))
+    )
+    count = F.zeroifnull("carried") + F.zeroifnull("added")
     status = F.when(count == 0, "up").when(count < DOWN_AFTER_FAILURES, "failing").otherwise("down")
-    counted = paths.join(counts, list(PATH), "left").fillna({"failures_since": 0})
-    return counted.withColumn("status", status)
+    counted = paths.join(added, list(PATH), "left")
+    return counted.withColumns({"failures_since": count, "status": status})

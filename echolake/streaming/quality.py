@@ -114,7 +114,7 @@ def start_loss_alerts(
             table.write(windows.where(is_alert), batch_id)
             return
         with cached(windows):
-            raised = table.read(before=batch_id, dates=table.dates_of(windows))
+            raised = table.entries(batch_id, table.periods_of(windows))
             cleared = lookup(windows.where(~is_alert), raised, _LOSS_KEY, "left_semi")
             table.write(windows.where(is_alert).union(cleared), batch_id, is_deleted=~is_alert)
 

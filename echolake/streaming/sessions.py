@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from echolake.functions import epoch
 from echolake.layers import silver
 from echolake.operators.lineage import cached
+from echolake.operators.ranking import first_per_key
 from echolake.schemas import BIGINT, columns
 from echolake.sources.warehouse import TableSpec, Warehouse
 from echolake.streaming.runtime import CONTINUOUS, RunMode, start_batches
@@ -17,15 +18,17 @@ from echolake.streaming.upserts import UpsertTable
 # A longer silence ends a session.
 MAX_GAP_SECONDS = 5_400
 
-SESSIONS = TableSpec(
-    "probe_sessions",
-    columns(prb_id=BIGINT, started_at=BIGINT, ended_at=BIGINT, results=BIGINT, ping_results=BIGINT),
-)
+_SESSION = ("prb_id", "started_at", "ended_at", "results", "ping_results")
+# A probe's latest session has no ``day``. An earlier one is filed under each day that it spans.
+_ENTRIES = TableSpec("probe_sessions", columns(**dict.fromkeys(_SESSION, BIGINT), day=BIGINT))
+_KEY = ("prb_id", "started_at", "day")
 
 
 def probe_sessions(warehouse: Warehouse) -> UpsertTable:
     """The table that :func:`start_probe_sessions` keeps."""
-    return UpsertTable(warehouse, SESSIONS, ("prb_id", "started_at"))
+    first_entry = f"day IS NULL OR started_at >= day * {epoch.DAY}"
+    date = epoch.day_text(F.col("day"))
+    return UpsertTable(warehouse, _ENTRIES, _KEY, date, shown=first_entry, hidden=["day"])
 
 
 def start_probe_sessions(
@@ -34,14 +37,18 @@ def start_probe_sessions(
     """Keep each probe's sessions current. A result of any age can extend one or join two.
 
     Spark's session windows need a watermark, which would drop such results. So the table itself
-    is the state, and each batch is merged with the stored sessions of the probes in it.
+    is the state. A batch reads the latest session of each probe, and earlier days only where a
+    result from before that session falls on them.
     """
     table = probe_sessions(warehouse).prepare(mode.fresh)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         with cached(_short_sessions(batch)) as arrived:
-            stored = table.read(before=batch_id).join(arrived, "prb_id", "left_semi")
-            table.write(_changes(stored, arrived), batch_id, is_deleted=F.col("results").isNull())
+            latest = table.entries(batch_id, [None])
+            dates = set() if table.is_empty else _dates_of_late(arrived, latest)
+            stored = table.entries(batch_id, {None, *dates}).join(arrived, "prb_id", "left_semi")
+            stored = stored.select(*_SESSION, F.col("day").isNull().alias("is_latest")).distinct()
+            table.write(_changes(stored, arrived), batch_id, is_deleted=~F.col("is_new"))
 
     sightings = silver.dated(results).where(F.col("prb_id").isNotNull())
     narrow = sightings.select("prb_id", "event_timestamp", silver.is_ping().alias("is_ping"))
@@ -59,30 +66,47 @@ def _short_sessions(sightings: DataFrame) -> DataFrame:
             F.count("*").alias("results"),
             F.count_if("is_ping").alias("ping_results"),
         )
-        .select(*SESSIONS.schema.names)
+        .select(*_SESSION)
     )
 
 
+def _days(margin: int = 0) -> Column:
+    """The days that a session spans, if it is that many seconds longer at each end."""
+    ends = F.col("started_at") - margin, F.col("ended_at") + margin
+    return F.sequence(*(epoch.period_number(end, epoch.DAY) for end in ends))
+
+
+def _dates_of_late(arrived: DataFrame, latest: DataFrame) -> set[str]:
+    """The dates within reach of what came from before its probe's latest session."""
+    starts = latest.select("prb_id", F.col("started_at").alias("latest_start"))
+    late = arrived.join(starts, "prb_id").where("started_at < latest_start")
+    days = late.select(F.explode(_days(MAX_GAP_SECONDS)).alias("day")).distinct()
+    return {date for (date,) in days.select(epoch.day_text(F.col("day"))).collect()}
+
+
 def _changes(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    """The sessions that grew or are new, and the bare keys of stored ones that they absorbed."""
+    """The entries that are new or differ, and, as not ``is_new``, those that no longer hold."""
     in_time = Window.partitionBy("prb_id").orderBy("started_at", "is_new")
     reach = F.max("ended_at").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
     opens = reach.isNull() | (F.col("started_at") - reach > MAX_GAP_SECONDS)
     pieces = (
-        stored.withColumn("is_new", F.lit(False))
+        stored.select(*_SESSION, F.lit(False).alias("is_new"))
         .unionByName(arrived.withColumn("is_new", F.lit(True)))
         .withColumn("opening", F.when(opens, F.col("started_at")))
         .withColumn("session_start", F.max("opening").over(in_time))
     )
-    grown = (
-        pieces.groupBy("prb_id", F.col("session_start").alias("started_at"))
-        .agg(
-            F.max("ended_at").alias("ended_at"),
-            F.sum("results").alias("results"),
-            F.sum("ping_results").alias("ping_results"),
-            F.max("is_new").alias("is_new"),
-        )
-        .where("is_new")
+    merged = pieces.groupBy("prb_id", F.col("session_start").alias("started_at")).agg(
+        F.max("ended_at").alias("ended_at"),
+        F.sum("results").alias("results"),
+        F.sum("ping_results").alias("ping_results"),
+    )
+    is_latest = F.col("started_at") == F.max("started_at").over(Window.partitionBy("prb_id"))
+    differing = (
+        merged.withColumns({"is_latest": is_latest, "is_new": F.lit(True)})
+        .unionByName(stored.withColumn("is_new", F.lit(False)))
+        .groupBy(*_SESSION, "is_latest")
+        .agg(F.max("is_new").alias("is_new"), F.count("*").alias("sides"))
+        .where("sides = 1")
+        .withColumn("day", F.explode_outer(F.when(~F.col("is_latest"), _days())))
     )
-    absorbed = pieces.where("NOT is_new AND started_at > session_start")
-    return grown.unionByName(absorbed.select("prb_id", "started_at"), allowMissingColumns=True)
+    return first_per_key(differing, _KEY, [F.desc("is_new")])

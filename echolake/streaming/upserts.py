@@ -10,13 +10,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from echolake.schemas import BIGINT, BOOLEAN, STRING, columns
-from echolake.sources.warehouse import Partition, TableSpec, Warehouse
+from echolake.sources.catalog import Partition
+from echolake.sources.warehouse import TableSpec, Warehouse
 
-# The changes of a date are folded into one set of files once this many batches have added some.
+# The changes of a period are folded into one set of files once this many batches have added some.
 FOLD_AFTER_BATCHES = 32
 
-# Up to this many tasks write a date of a batch, until its size calls for more.
-_WRITERS_PER_DATE = 8
+# Up to this many tasks write a period of a batch, until its size calls for more.
+_WRITERS_PER_PERIOD = 8
 
 _LATEST_CHANGES = """
     SELECT {columns}
@@ -32,9 +33,10 @@ class UpsertTable:
     repeated after a stop, it sees the table as it was the first time and replaces its own
     changes, so nothing counts twice, even in a job that writes several tables.
 
-    The catalog shows the current rows as a view under the table's name. ``date`` divides the
-    files, so that reading and folding touch only the dates concerned; it may depend on the key
-    alone.
+    The catalog shows the current rows as a view under the table's name. ``period``, such as a
+    date or an hour, divides the files, so that reading and folding touch only the periods
+    concerned; it may depend on the key alone. Readers see the rows for which the SQL condition
+    ``shown`` holds, without the ``hidden`` columns.
     """
 
     def __init__(
@@ -42,20 +44,23 @@ class UpsertTable:
         warehouse: Warehouse,
         spec: TableSpec,
         key: Sequence[str],
-        date: Column | None = None,
+        period: Column | None = None,
         fold_after: int = FOLD_AFTER_BATCHES,
+        shown: str = "true",
+        hidden: Sequence[str] = (),
     ) -> None:
-        layout = columns(spec.schema, is_deleted=BOOLEAN, key_date=STRING, batch_id=BIGINT)
-        share = f"pmod(xxhash64({', '.join(key)}), {_WRITERS_PER_DATE})"
+        layout = columns(spec.schema, is_deleted=BOOLEAN, key_period=STRING, batch_id=BIGINT)
+        share = f"pmod(xxhash64({', '.join(key)}), {_WRITERS_PER_PERIOD})"
         self.changes = warehouse.table(
-            TableSpec(f"{spec.name}_changes", layout, ("key_date", "batch_id"), share)
+            TableSpec(f"{spec.name}_changes", layout, ("key_period", "batch_id"), share)
         )
         self._spark = warehouse.spark
         self._view = warehouse.qualified(spec.name)
         self._columns = spec.schema.names
         self._latest = _LATEST_CHANGES.format(columns=", ".join(self._columns), key=", ".join(key))
-        self._date = F.lit(None) if date is None else date
+        self._period = F.lit(None) if period is None else period
         self._fold_after = fold_after
+        self._shown, self._hidden = shown, hidden
 
     @property
     def is_empty(self) -> bool:
@@ -64,42 +69,52 @@ class UpsertTable:
 
     def prepare(self, fresh: bool = False) -> UpsertTable:
         """Create the table if it is absent. ``fresh`` drops it first."""
-        query = self._latest.format(changes=self.changes.prepare(fresh).name)
+        latest = self._latest.format(changes=self.changes.prepare(fresh).name)
+        visible = ", ".join(name for name in self._columns if name not in self._hidden)
+        query = f"SELECT {visible} FROM ({latest}) WHERE {self._shown}"
         self._spark.sql(f"CREATE OR REPLACE VIEW {self._view} AS {query}")
         return self
 
-    def dates_of(self, rows: DataFrame) -> set[str | None]:
-        """The dates under which the keys of ``rows`` are filed."""
-        return {date for (date,) in rows.select(self._date).distinct().collect()}
+    def periods(self) -> set[str | None]:
+        """The periods under which anything is filed."""
+        return {period for period, _ in self.changes.partitions()}
 
-    def read(
-        self, before: float = math.inf, dates: Collection[str | None] | None = None
+    def periods_of(self, rows: DataFrame) -> set[str | None]:
+        """The periods under which the keys of ``rows`` are filed."""
+        return {period for (period,) in rows.select(self._period).distinct().collect()}
+
+    def read(self) -> DataFrame:
+        """The current rows, as the view shows them."""
+        return self.entries().where(self._shown).drop(*self._hidden)
+
+    def entries(
+        self, before: float = math.inf, periods: Collection[str | None] | None = None
     ) -> DataFrame:
-        """The current rows, or those as of the start of batch ``before``, of all or some dates."""
-        wanted = [part for part in self._earlier(before) if dates is None or part[0] in dates]
+        """What is stored now, or was at the start of batch ``before``, in all or some periods."""
+        wanted = [part for part in self._earlier(before) if periods is None or part[0] in periods]
         changes = self.changes.read(wanted)
-        if max(Counter(date for date, _ in wanted).values(), default=0) <= 1:
+        if max(Counter(period for period, _ in wanted).values(), default=0) <= 1:
             return changes.where("NOT is_deleted").select(*self._columns)
         return self._spark.sql(self._latest, changes=changes)
 
     def write(self, rows: DataFrame, batch_id: int, is_deleted: Column | bool = False) -> None:
         """Remove the keys of the rows where ``is_deleted``, and upsert the others, one per key."""
-        repeated = [(date, batch) for date, batch in self.changes.partitions() if batch == batch_id]
+        repeated = [part for part in self.changes.partitions() if part[1] == batch_id]
         self._store(rows, batch_id, is_deleted, replacing=repeated)
 
         # Earlier batches can no longer be repeated, so their changes may be folded together.
         earlier = self._earlier(batch_id)
-        batches = Counter(date for date, _ in earlier)
-        if crowded := {date for date, count in batches.items() if count >= self._fold_after}:
-            folded = [(date, batch) for date, batch in earlier if date in crowded]
-            self._store(self.read(batch_id, crowded), batch_id - 1, False, replacing=folded)
+        batches = Counter(period for period, _ in earlier)
+        if crowded := {period for period, count in batches.items() if count >= self._fold_after}:
+            folded = [(period, batch) for period, batch in earlier if period in crowded]
+            self._store(self.entries(batch_id, crowded), batch_id - 1, False, replacing=folded)
 
     def _earlier(self, before: float) -> list[Partition]:
-        return [(date, batch) for date, batch in self.changes.partitions() if batch < before]
+        return [(period, batch) for period, batch in self.changes.partitions() if batch < before]
 
     def _store(
         self, rows: DataFrame, batch_id: int, is_deleted: Column | bool, replacing: list[Partition]
     ) -> None:
-        marks = {"is_deleted": is_deleted, "key_date": self._date, "batch_id": batch_id}
+        marks = {"is_deleted": is_deleted, "key_period": self._period, "batch_id": batch_id}
         changes = rows.withColumns({name: F.lit(mark) for name, mark in marks.items()})
         self.changes.replace_partitions(changes, replacing)

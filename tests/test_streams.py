@@ -3,11 +3,13 @@
 import random
 from collections.abc import Callable
 from typing import NamedTuple
+from unittest import mock
 
 import pytest
 
 from echolake.layers import bronze, silver
 from echolake.sources.datasets import COMMITS, MEASUREMENTS, MESSAGES, Dataset
+from echolake.sources.warehouse import Table
 from echolake.statements import statement
 from echolake.streaming import diagnosis, filters, ingest, path_status, quality, sessions
 from echolake.streaming.runtime import DRAIN, RunMode, finish
@@ -143,6 +145,34 @@ def test_a_late_result_joins_two_sessions(warehouse, tmp_path):
     assert_rows(joined, [(1, 0, 10_800, 3, 2)])
 
 
+def test_late_results_reach_into_the_middle_of_a_closed_session_of_days(spark, warehouse, tmp_path):
+    online = [ping(at) for at in range(0, 4 * DAY, 3_600)]
+    SESSIONS.run(warehouse, tmp_path, [*online, ping(4 * DAY + 7_000), ping(9 * DAY)])
+    SESSIONS.run(warehouse, tmp_path, [ping(2 * DAY)])
+    found = SESSIONS.run(warehouse, tmp_path, [ping(4 * DAY + 1_700)])
+    expected = [(1, 0, 4 * DAY + 7_000, 99, 99), (1, 9 * DAY, 9 * DAY, 1, 1)]
+    assert_rows(found, expected)
+    assert_rows(spark.table(f"{warehouse.database}.probe_sessions"), expected)
+
+
+@pytest.mark.parametrize("job", [SESSIONS, STATUS, PAIRS], ids=["sessions", "status", "pairs"])
+def test_a_batch_on_time_reads_no_more_after_thirty_days_than_after_one(warehouse, tmp_path, job):
+    read, amounts = Table.read, {1: [], 30: []}
+
+    def measured(table, partitions=None):
+        rows = read(table, partitions)
+        amounts[days].append((len(rows.inputFiles()), rows.count()))
+        return rows
+
+    for days in amounts:
+        folder = tmp_path / str(days)
+        job.run(warehouse, folder, [failed(NEW_YEAR - day * DAY) for day in range(days)], FRESH)
+        land(folder, job.source, [failed(NEW_YEAR + 10)])
+        with mock.patch.object(Table, "read", measured):
+            finish(job.start(job.source.stream(warehouse.spark, str(folder)), warehouse, DRAIN))
+    assert amounts[30] == amounts[1] != []
+
+
 def test_later_pings_clear_a_loss_alert(warehouse, tmp_path):
     assert LOSS.run(warehouse, tmp_path, [failed(), ping(), ping()]).count() == 3
     assert LOSS.run(warehouse, tmp_path, [ping(), ping()]).count() == 3

@@ -6,6 +6,7 @@ from unittest import mock
 import pytest
 from pyspark.sql import functions as F
 
+from echolake.operators.lineage import materialize, release
 from echolake.schemas import BIGINT, STRING, columns
 from echolake.session import scratch_folder
 from echolake.sources.warehouse import TableSpec, Warehouse
@@ -67,6 +68,34 @@ def test_a_new_catalog_finds_the_latest_version(spark, warehouse, rows, tmp_path
     assert_holds(reopened, DIVIDED, [(MONDAY, 5)])
 
 
+def test_a_commit_alters_only_what_it_touched_in_the_catalog(spark, warehouse, rows):
+    warehouse.table(DIVIDED).replace(rows((MONDAY, 1), (TUESDAY, 2)))
+    with mock.patch.object(spark, "sql", wraps=spark.sql) as sql:
+        warehouse.table(DIVIDED).replace_partitions(rows((TUESDAY, 3)))
+    issued = " ".join(call.args[0] for call in sql.call_args_list)
+    assert "SET LOCATION" in issued
+    assert not any(word in issued for word in ("DROP", "CREATE", "ADD", MONDAY))
+    assert_holds(warehouse, DIVIDED, [(MONDAY, 1), (TUESDAY, 3)])
+
+
+def test_the_catalog_catches_up_with_commits_that_it_missed(warehouse, rows):
+    table = warehouse.table(DIVIDED)
+    table.replace(rows((MONDAY, 1)))
+    with mock.patch.object(table, "_update_catalog"):
+        table.replace_partitions(rows((TUESDAY, 2)), emptied=[(MONDAY,)])
+    table.replace_partitions(rows((None, 3)))
+    assert_holds(warehouse, DIVIDED, [(TUESDAY, 2), (None, 3)])
+
+
+def test_only_stored_intermediate_results_can_be_released(warehouse, rows):
+    kept, scratch = warehouse.store(WHOLE, rows((MONDAY, 1))), materialize(rows((MONDAY, 2)))
+    file = Path(scratch.inputFiles()[0].removeprefix("file://"))
+    assert file.exists()
+    release(kept, scratch, scratch)
+    assert not file.exists()
+    assert_rows(kept, [(MONDAY, 1)])
+
+
 def test_the_slower_of_two_writers_is_refused(warehouse, rows):
     fast, slow = warehouse.table(WHOLE), warehouse.table(WHOLE)
     fast.replace(rows((MONDAY, 1)))
@@ -91,7 +120,7 @@ def test_upserts_survive_repeats_and_folding(spark, warehouse, rows):
         table.write(rows((None, 99)), batch_id)
         table.write(rows((MONDAY, batch_id)), batch_id)
     assert len(table.changes.partitions()) == 2
-    assert_rows(table.read(before=4), [(MONDAY, 3), (None, 0)])
+    assert_rows(table.entries(before=4), [(MONDAY, 3), (None, 0)])
     assert_rows(table.read(), [(MONDAY, 4), (None, 0)])
     assert_rows(spark.table(f"{warehouse.database}.whole"), [(MONDAY, 4), (None, 0)])
 
