@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from echolake.analytics import estimates, latency, outages, probes, quality, routes, services
 from echolake.layers import details, gold, silver
 from echolake.layers.queries import silver_ping
+from echolake.layers.services import service_results
 from echolake.sources.datasets import COMMITS, MEASUREMENTS, MESSAGES
 from echolake.sources.warehouse import Warehouse
 
@@ -45,7 +46,7 @@ def subnet_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def service_quality_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the hourly quality of the dns, http, sslcert and ntp measurements."""
-    return services.hourly_quality(details.service_results(MESSAGES.read(spark, data_dir)))
+    return services.hourly_quality(service_results(MESSAGES.read(spark, data_dir)))
 
 
 def http_status_hourly(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,6 +18,8 @@ _STANDARD_JSON = {
     "columnNameOfCorruptRecord": _MISFIT,
 }
 _NUMERIC_TEXT = r"^\s*+[+-]?((\d++(\.\d*+)?|\.\d++)([eE][+-]?\d++)?|NaN|Infinity)\s*$"
+# 2**63 as a double, which Spark would cast to the largest bigint although it is one more.
+_BEYOND_BIGINT = "9.223372036854776E18"
 
 
 def parse_object(text: Column, schema: T.StructType) -> Column:
@@ -53,7 +55,10 @@ def coerce(value: Column, target: T.DataType) -> Column:
         return _as_shaped(value, target)
     text = value.try_cast(STRING)
     # Spark's own casts would also read booleans, "1d" and "0x1p3" as numbers.
-    return F.when(text.rlike(_NUMERIC_TEXT), (text if target == DOUBLE else value).try_cast(target))
+    is_number = text.rlike(_NUMERIC_TEXT)
+    if target == DOUBLE:
+        return F.when(is_number, text.try_cast(target))
+    return F.when(is_number & (text != _BEYOND_BIGINT), value.try_cast(target))
 
 
 def as_number(value: Column) -> Column:
@@ -61,6 +66,11 @@ def as_number(value: Column) -> Column:
     return F.when(~F.schema_of_variant(value).isin("STRING", "BOOLEAN"), value.try_cast(DOUBLE))
 
 
+def as_integer(value: Column, target: T.DataType) -> Column:
+    """A variant's value if it is a JSON integer within the range of ``target``, otherwise null."""
+    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast(target))
+
+
 def as_string(value: Column) -> Column:
     """A variant's text if it is a JSON string, otherwise null."""
     return F.when(F.schema_of_variant(value) == "STRING", value.try_cast(STRING))
@@ -104,5 +114,5 @@ def _as_shaped(value: Column, target: T.DataType) -> Column:
         elements = value.try_cast(T.ArrayType(VARIANT))
         return F.transform(elements, lambda element: _as_shaped(element, target.elementType))
     if target == BIGINT:
-        return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast(BIGINT))
+        return as_integer(value, BIGINT)
     return as_number(value) if target == DOUBLE else value.try_cast(target)

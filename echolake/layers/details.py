@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from echolake.functions.expressions import let, map_neighbours
-from echolake.functions.json_values import as_number, as_string
+from echolake.functions.json_values import as_string
 from echolake.layers import bronze
 from echolake.operators.lineage import with_computed
 from echolake.schemas import BIGINT, DOUBLE, INT, PATH, STRING, VARIANT, columns
@@ -34,7 +34,6 @@ HOPS = TableSpec(
     ),
 )
 
-SERVICE_TYPES = ("dns", "http", "sslcert", "ntp")
 MAX_HOP = 255
 
 _POSITION = ("log_partition", "log_offset")
@@ -90,22 +89,6 @@ def packet_statistics(messages: DataFrame) -> DataFrame:
     )
 
 
-def service_results(messages: DataFrame) -> DataFrame:
-    """One row per dns, http, sslcert or ntp result, with ``response_ms`` if it was answered."""
-    carried = ("msm_id", "prb_id", "event_timestamp")
-    results = bronze.decode_types(messages, SERVICE_TYPES, carried, result=VARIANT, rt=VARIANT)
-    kind = F.col("measurement_type")
-    exchanges = F.col("result").try_cast("array<struct<rtt: variant>>")
-    fastest_seconds = F.array_min(F.transform(exchanges, lambda one: _duration(one["rtt"])))
-    response = (
-        F.when(kind == "dns", _duration(F.try_variant_get("result", "$.rt", "variant")))
-        .when(kind == "http", _duration(F.try_variant_get("result", "$[0].rt", "variant")))
-        .when(kind == "sslcert", _duration(F.col("rt")))
-        .when(kind == "ntp", fastest_seconds * 1000)
-    )
-    return results.select("measurement_type", *carried, response.alias("response_ms"))
-
-
 def web_fetches(messages: DataFrame) -> DataFrame:
     """One row per http result, with its ``uri`` and the ``status`` of its first response."""
     carried = ("prb_id", "event_timestamp")
@@ -119,10 +102,6 @@ def certificates(messages: DataFrame) -> DataFrame:
     return results.withColumn("own", F.get("cert", 0)).select(*PATH, "published_at", "own.*")
 
 
-def _duration(value: Column) -> Column:
-    return let(as_number(value), lambda number: F.when(number >= 0, number))
-
-
 def _summarise_hop(entry: Column, index: Column) -> Column:
     number = entry["hop"]
     attempts = F.transform(

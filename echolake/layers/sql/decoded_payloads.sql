@@ -27,6 +27,9 @@ SELECT log_partition, log_offset, published_at,
        any_value(value) FILTER (member = 'result') AS result,
        any_value(value) FILTER (member = 'cert') AS cert,
        any_value(as_text) FILTER (member = 'uri') AS uri,
+       any_value(value) FILTER (member = 'uri') AS sent_uri,
+       any_value(value) FILTER (member = 'ver') AS ver,
+       any_value(value) FILTER (member = 'stratum') AS stratum,
        any_value(value) FILTER (member = 'rt') AS rt
 FROM payloads
 LEFT JOIN payload_members USING (log_partition, log_offset)

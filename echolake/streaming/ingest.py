@@ -1,15 +1,16 @@
-"""The two streams that fill bronze and silver. Neither keeps state or shuffles."""
+"""The streams that fill bronze and silver. None keeps state or shuffles."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import ExitStack
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from echolake.layers import bronze, silver
-from echolake.sources.warehouse import Warehouse
+from echolake.layers import bronze, services, silver
+from echolake.sources.warehouse import Table, Warehouse
 from echolake.streaming.runtime import CONTINUOUS, RunMode, start_append
 
 StreamJob = Callable[[DataFrame, Warehouse, RunMode], StreamingQuery]
@@ -29,6 +30,20 @@ def start_silver(
     return start_append(silver.to_silver(results), warehouse.table(silver.TABLE), "pings", mode)
 
 
+def start_services(
+    messages: DataFrame, warehouse: Warehouse, mode: RunMode = CONTINUOUS
+) -> list[StreamingQuery]:
+    """Fill the silver table of each service. Each stream parses only messages of its own type."""
+    streams = []
+    with ExitStack() as on_failure:
+        for kind, spec in services.TABLES.items():
+            rows = services.to_silver(messages, kind)
+            streams.append(start_append(rows, warehouse.table(spec), "log", mode))
+            on_failure.callback(streams[-1].stop)
+        on_failure.pop_all()
+    return streams
+
+
 def follow_bronze(
     warehouse: Warehouse, mode: RunMode = CONTINUOUS, start: StreamJob = start_silver
 ) -> StreamingQuery:
@@ -40,5 +55,10 @@ def follow_bronze(
     table = warehouse.table(bronze.TABLE)
     if not table.exists:
         raise LookupError(f"There is no table {table.name} to follow.")
-    mode = replace(mode, source=f"bronze-{table.generation}")
+    mode = replace(mode, source=source_name(table))
     return start(table.stream(mode.paced), warehouse, mode)
+
+
+def source_name(bronze_table: Table) -> str:
+    """What bronze's followers call their source. It changes when bronze is dropped."""
+    return f"bronze-{bronze_table.generation}"

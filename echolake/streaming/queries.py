@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from echolake.layers import bronze, silver
+from echolake.layers import bronze, services, silver
 from echolake.session import scratch_folder
 from echolake.sources.datasets import COMMITS, FRAMES, MEASUREMENTS, MESSAGES
 from echolake.sources.message_log import FileLog
@@ -37,6 +37,13 @@ def silver_ping_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.table(silver.TABLE).read()
 
 
+def silver_services_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the dns, http, sslcert and ntp results of the log into a silver table each."""
+    warehouse = Warehouse.scratch(spark)
+    finish(*ingest.start_services(MESSAGES.stream(spark, data_dir), warehouse, DRAIN))
+    return services.read_all(warehouse)
+
+
 def stream_dedup_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the message log into a bronze table that gets each distinct result once."""
     warehouse = Warehouse.scratch(spark)

@@ -33,6 +33,7 @@ READINGS = {
         "3000000000": 3_000_000_000,
         "9223372036854775807": 2**63 - 1,
         "9223372036854775808": None,
+        "9.223372036854775808e18": None,
         "false": None,
     },
     "avg_value": {
