@@ -4,22 +4,19 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Collection
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from echolake import schemas
 from echolake.functions import epoch
-from echolake.functions.expressions import is_among
 from echolake.layers import silver
 from echolake.maintenance.incremental import dates_of
 from echolake.sources.warehouse import TableSpec, Warehouse
 
 TABLE = TableSpec("silver_ping_by_date", schemas.SILVER_PING, ("event_date",), "event_hour")
 
-# With more dates than this, testing each row against their ranges costs more than it skips.
-_MAX_PUSHED_DATES = 64
-
 
 def build(warehouse: Warehouse, results: DataFrame) -> None:
     """Replace the table with the pings of the given bronze rows."""
@@ -32,20 +29,23 @@ def backfill(warehouse: Warehouse, results: DataFrame, appended: DataFrame) -> s
     Pings without a possible time share the null date. Returns the dates that were replaced.
     """
     dates = dates_of(silver.to_silver(appended))
-    if len(dates) <= _MAX_PUSHED_DATES:
-        results = results.where(_measured_on(dates))
-    pings = silver.to_silver(results).where(is_among(F.col("event_date"), dates))
+    pings = silver.to_silver(results.where(measured_on(dates)))
     warehouse.table(TABLE).replace_partitions(pings)
     return dates
 
 
-def _measured_on(dates: Collection[str | None]) -> Column:
+def measured_on(dates: Collection[str | None]) -> Column:
     """The dates as ranges of the stored timestamp, by which Parquet can skip row groups."""
-    seconds, matches = F.col("event_timestamp"), F.lit(False)
-    for date in dates:
-        if date is None:
-            matches |= seconds.isNull() | ~epoch.in_calendar(seconds)
-        else:
-            start = (dt.date.fromisoformat(date) - dt.date(1970, 1, 1)).days * epoch.DAY
-            matches |= seconds.between(start, start + epoch.DAY - 1)
-    return matches
+    seconds = F.col("event_timestamp")
+    tests = [seconds.isNull() | ~epoch.in_calendar(seconds) if None in dates else F.lit(False)]
+    days = sorted((dt.date.fromisoformat(d) - dt.date(1970, 1, 1)).days for d in dates if d)
+    for _, run in groupby(enumerate(days), lambda numbered: numbered[1] - numbered[0]):
+        adjacent = [day for _, day in run]
+        tests.append(seconds.between(adjacent[0] * epoch.DAY, (adjacent[-1] + 1) * epoch.DAY - 1))
+    return _any_of(tests)
+
+
+def _any_of(tests: list[Column]) -> Column:
+    """A balanced tree, as a chain of thousands would overflow the optimiser's stack."""
+    half = len(tests) // 2
+    return _any_of(tests[:half]) | _any_of(tests[half:]) if half else tests[0]

@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import math
-from collections import Counter
 from functools import partial
 from itertools import accumulate
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from echolake import schemas
-from echolake.layers import silver
+from echolake.layers import bronze, silver
 from echolake.maintenance.incremental import by_date, read_dates, with_event_date
 from echolake.operators.joins import lookup
-from echolake.sources.warehouse import Warehouse
-from echolake.streaming.ingest import follow_bronze
+from echolake.schemas import BIGINT, columns
+from echolake.sources.warehouse import Table, TableSpec, Warehouse
+from echolake.streaming.ingest import follow_bronze, source_name
 from echolake.streaming.runtime import DRAIN_AT_ONCE, RunMode, finish, start_batches
 
 HISTORY = by_date("bronze_by_date", schemas.BRONZE)
@@ -25,6 +26,17 @@ HISTORY = by_date("bronze_by_date", schemas.BRONZE)
 TARGET_FILE_BYTES = 128 * 2**20
 
 _JOB = "compaction"
+# The bronze files of each batch. They count once the history has committed that batch's number.
+_COMPACTED_FILES = TableSpec(
+    "bronze_compacted_files",
+    columns(file_id=BIGINT, modified_at=BIGINT, batch_id=BIGINT),
+    partition_by=("batch_id",),
+)
+
+
+class _Size(NamedTuple):
+    rows: int
+    bytes: int
 
 
 def compact(warehouse: Warehouse, target_file_bytes: int = TARGET_FILE_BYTES) -> None:
@@ -37,6 +49,22 @@ def compact(warehouse: Warehouse, target_file_bytes: int = TARGET_FILE_BYTES) ->
     finish(follow_bronze(warehouse, DRAIN_AT_ONCE, partial(_start, target_file_bytes)))
 
 
+def read_bronze(warehouse: Warehouse) -> DataFrame:
+    """Bronze for batch readers: the compacted rows that haven't expired, and all newer commits.
+
+    Files from before the last compacted one are skipped by their time, without being opened.
+    """
+    history, source = warehouse.table(HISTORY), warehouse.table(bronze.TABLE)
+    compacted = F.col("batch_id") <= history.position(source_name(source))
+    ledger = warehouse.table(_COMPACTED_FILES).read().where(compacted)
+    (newest,) = ledger.select(F.max("modified_at")).first()
+    if newest is None:
+        return source.read()
+    recent = _with_origin(source.read()).where(F.col("modified_at") >= newest)
+    commits = recent.join(ledger.where(F.col("modified_at") == newest), "file_id", "left_anti")
+    return history.read().select(*bronze.COLUMNS).union(commits.select(*bronze.COLUMNS))
+
+
 def describe(warehouse: Warehouse) -> DataFrame:
     """The rows, distinct rows, pings and data files of each date of the history."""
     stored = _with_origin(warehouse.table(HISTORY).read())
@@ -58,16 +86,27 @@ def _start(
     file_bytes: int, results: DataFrame, warehouse: Warehouse, mode: RunMode
 ) -> StreamingQuery:
     history = warehouse.table(HISTORY).prepare(mode.fresh)
+    ledger = warehouse.table(_COMPACTED_FILES).prepare(mode.fresh)
 
     def rewrite(arrived: DataFrame, batch_id: int) -> None:
-        if batch_id <= history.position(_JOB):
+        if batch_id <= history.position(mode.source):
             return
-        gained = _bytes_per_date(arrived)
+        sources = arrived.select("file_id", "modified_at").distinct()
+        ledger.replace_partitions(sources.withColumn("batch_id", F.lit(batch_id)))
+
+        gained = _sizes_per_date(arrived)
         stored = _with_origin(read_dates(history, gained))
-        sizes = gained + _bytes_per_date(stored)
-        files = {date: math.ceil(size / file_bytes) for date, size in sizes.items()}
-        rows = _one_task_per_file(arrived.unionByName(stored), files)
-        history.replace_partitions(rows, positions={_JOB: batch_id}, arranged=True)
+        present = _sizes_per_date(stored)
+        files = {
+            date: math.ceil(_expected_bytes(size, present.get(date)) / file_bytes)
+            for date, size in gained.items()
+        }
+        rows = arrived.unionByName(stored)
+        while files:
+            arranged = _one_task_per_file(rows, files)
+            history.replace_partitions(arranged, positions={mode.source: batch_id}, arranged=True)
+            files = _fewer_files(history, files, file_bytes)
+            rows = read_dates(history, files)
 
     return start_batches(with_event_date(_with_origin(results)), rewrite, history, _JOB, mode)
 
@@ -77,34 +116,52 @@ def _with_origin(rows: DataFrame) -> DataFrame:
         {
             "file_id": F.xxhash64("_metadata.file_path"),
             "file_bytes": F.col("_metadata.file_size"),
-            "row_in_file": F.col("_metadata.row_index"),
+            "modified_at": F.unix_micros("_metadata.file_modification_time"),
         }
     )
 
 
-def _bytes_per_date(rows: DataFrame) -> Counter[str | None]:
+def _sizes_per_date(rows: DataFrame) -> dict[str | None, _Size]:
     """Share the bytes of each file among the dates in it, by their numbers of rows."""
     share = F.col("count") / F.sum("count").over(Window.partitionBy("file_id"))
     sizes = (
         rows.groupBy("file_id", "file_bytes", "event_date")
         .count()
-        .select("event_date", (F.col("file_bytes") * share).alias("bytes"))
+        .withColumn("bytes", F.col("file_bytes") * share)
         .groupBy("event_date")
-        .agg(F.ceil(F.sum("bytes")))
+        .agg(F.sum("count"), F.ceil(F.sum("bytes")))
     )
-    return Counter(dict(sizes.collect()))
+    return {date: _Size(*size) for date, *size in sizes.collect()}
+
+
+def _expected_bytes(gained: _Size, present: _Size | None) -> float:
+    """Small files overstate a row's size, so compacted rows are the better guide."""
+    if present is None:
+        return gained.bytes
+    return present.bytes + min(gained.bytes, gained.rows * present.bytes / present.rows)
+
+
+def _fewer_files(
+    history: Table, files: dict[str | None, int], file_bytes: int
+) -> dict[str | None, int]:
+    """Those of the dates just written that turn out to fit in fewer files, with that number."""
+    split = [date for date, count in files.items() if count > 1]
+    sizes = _sizes_per_date(_with_origin(read_dates(history, split)))
+    needed = {date: math.ceil(size.bytes / file_bytes) for date, size in sizes.items()}
+    return {date: count for date, count in needed.items() if count < files[date]}
 
 
 def _one_task_per_file(rows: DataFrame, files: dict[str | None, int]) -> DataFrame:
     """Give each date as many tasks as it gets files, and deal its rows out evenly among them.
 
-    A row's task follows from where it was stored. That is the same when a lost task is run again,
-    and differs between the copies of a repeated row.
+    A row's task follows from its place in the scan. That is the same when a lost task is run
+    again, and differs between the copies of a repeated row.
     """
     *first_tasks, tasks = accumulate(files.values(), initial=0)
     layout = rows.sparkSession.createDataFrame(
         pa.table({"event_date": list(files), "files": list(files.values()), "first": first_tasks}),
         "event_date string, files bigint, first bigint",
     )
-    task = F.col("first") + F.pmod(F.xxhash64("file_id", "row_in_file"), "files")
+    task = F.col("first") + F.pmod(F.xxhash64("place"), "files")
+    rows = rows.withColumn("place", F.monotonically_increasing_id())
     return lookup(rows, layout, ["event_date"]).repartitionById(max(tasks, 1), task.cast("int"))

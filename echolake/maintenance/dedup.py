@@ -6,12 +6,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from echolake import schemas
+from echolake.functions import epoch
 from echolake.layers import bronze
-from echolake.maintenance.incremental import by_date, merge, with_event_date
+from echolake.maintenance.incremental import with_event_date
+from echolake.operators.lineage import materialize, release
 from echolake.operators.ranking import first_per_key
-from echolake.sources.warehouse import Warehouse
+from echolake.schemas import INT, STRING, columns
+from echolake.sources.warehouse import TableSpec, Warehouse
 
-TABLE = by_date("bronze_results", schemas.BRONZE_COMMITS)
+_HOUR = ("event_date", "event_hour")
+TABLE = TableSpec(
+    "bronze_results", columns(schemas.BRONZE_COMMITS, event_date=STRING, event_hour=INT), _HOUR
+)
 
 RESULT_KEY = ("msm_id", "prb_id", "event_timestamp")
 
@@ -31,14 +37,37 @@ def latest_versions(results: DataFrame) -> DataFrame:
 def build(warehouse: Warehouse, results: DataFrame) -> None:
     """Replace the table with deduplicated bronze rows, which count as older than any commit."""
     undated = results.withColumn("committed_at", F.lit(None).cast(schemas.TIMESTAMP))
-    warehouse.table(TABLE).replace(with_event_date(latest_versions(undated)))
+    warehouse.table(TABLE).replace(_with_hour(latest_versions(undated)))
 
 
 def merge_commits(warehouse: Warehouse, commits: DataFrame) -> None:
-    """Insert new results and replace resent ones. Merging a commit again changes nothing."""
-    merge(warehouse.table(TABLE), with_event_date(commits), latest_versions)
+    """Insert new results and replace resent ones. Merging a commit again changes nothing.
+
+    Only the hours that the commits touch are rewritten. Within them, only the results that the
+    commits name are ranked; the others are copied as they are.
+    """
+    table, arrived = warehouse.table(TABLE), _with_hour(commits)
+    keys = materialize(arrived.select(*_HOUR, _key_hash()).distinct())
+    stored = table.read(map(tuple, keys.select(*_HOUR).distinct().collect()))
+    stored = stored.select("*", _key_hash())
+    carried, resent = (
+        stored.join(keys, "key_hash", how).drop("key_hash") for how in ("left_anti", "left_semi")
+    )
+    merged = TABLE.arrange(latest_versions(resent.unionByName(arrived)))
+    table.replace_partitions(carried.unionByName(merged), arranged=True)
+    release(keys)
 
 
 def read(warehouse: Warehouse) -> DataFrame:
     """The results, in the columns of bronze."""
     return warehouse.table(TABLE).read().select(*bronze.COLUMNS)
+
+
+def _with_hour(results: DataFrame) -> DataFrame:
+    hour = epoch.hour_of_day(F.col("event_timestamp"))
+    return with_event_date(results).withColumn("event_hour", hour)
+
+
+def _key_hash() -> Column:
+    """Equal for all versions of a result. Results that share it by chance are just ranked too."""
+    return F.xxhash64(*RESULT_KEY).alias("key_hash")

@@ -22,6 +22,7 @@ from tests.support import (
     stop_at_commit,
     to_frame,
     to_pings,
+    utc,
 )
 
 MERGES = {
@@ -122,6 +123,35 @@ def test_a_large_date_of_copies_is_split_evenly(spark, warehouse, tmp_path):
     assert 850 < min(others) and max(others) < 1_150
 
 
+def test_many_small_files_become_one_where_the_date_fits(spark, warehouse):
+    rows = [ping(NEW_YEAR + second) for second in range(200)]
+    stored = warehouse.store(bronze.TABLE, results(spark, rows).repartition(40))
+    size = stored.select("_metadata.file_size").first()[0]
+    compaction.compact(warehouse, target_file_bytes=4 * size)
+    assert_rows(compaction.describe(warehouse), [("2025-01-01", 200, 200, 200, 1)])
+
+
+def test_batch_readers_get_compacted_rows_and_newer_commits(spark, warehouse, tmp_path):
+    stream_into_bronze(spark, warehouse, tmp_path, [ping(NEW_YEAR - 1), ping()])
+    (oldest,) = warehouse.table(bronze.TABLE).read().inputFiles()
+    stream_into_bronze(spark, warehouse, tmp_path, [ping()])
+    compaction.compact(warehouse)
+    retention.expire(warehouse, NEW_YEAR)
+    stream_into_bronze(spark, warehouse, tmp_path, [ping(0)])
+    os.remove(oldest.removeprefix("file://"))
+    assert_rows(compaction.read_bronze(warehouse), results(spark, [ping(), ping(), ping(0)]))
+
+
+def test_a_resent_result_rewrites_only_its_hour(spark, warehouse):
+    rows = [ping(NEW_YEAR), ping(NEW_YEAR + 1), ping(NEW_YEAR + DAY - 1)]
+    dedup.build(warehouse, results(spark, rows))
+    untouched = files_of(warehouse, dedup.TABLE, 23)
+    rows[0] = ping(NEW_YEAR, lts=5, committed_at=utc(NEW_YEAR))
+    dedup.merge_commits(warehouse, to_frame(spark, rows[:1], schemas.BRONZE_COMMITS))
+    assert untouched and files_of(warehouse, dedup.TABLE, 23) == untouched
+    assert_rows(dedup.read(warehouse), results(spark, rows))
+
+
 def test_retention_neither_loses_nor_doubles_a_row(spark, warehouse):
     cutoff = NEW_YEAR + 100
     expired = [ping(at) for at in (-(2**63), 0, NEW_YEAR - 1, cutoff - 1, cutoff - 1)]

@@ -1,19 +1,21 @@
 """The plans of the core transforms are the ones that scale."""
 
-import random
 import re
 
 import pytest
 
 from echolake.layers import bronze, details, feed, gold, silver
+from echolake.maintenance import backfill
+from echolake.operators.sampling import stratified_sample
 from echolake.session import configure
-from echolake.sources.datasets import FRAMES, MEASUREMENTS, MESSAGES
-from tests.support import executed_plan, frame_rows, land, options
+from echolake.sources.datasets import FRAMES, MEASUREMENTS, MESSAGES, SPREAD_OPTION
+from echolake.streaming.runtime import DRAIN, finish, start
+from tests.support import DAY, executed_plan, frame_rows, land, options, utc
 
 
 @pytest.fixture
 def scan(spark, odd_dir):
-    return lambda dataset: spark.read.parquet(dataset.path(odd_dir))
+    return lambda dataset: dataset.read(spark, odd_dir)
 
 
 def test_the_fact_takes_one_shuffle_of_partial_sums(scan):
@@ -49,15 +51,33 @@ def test_a_frame_is_parsed_once(scan):
     assert plan.count("parseJson") == 1 and "Exchange" not in plan
 
 
-@pytest.mark.parametrize("in_one_file", [True, False])
-def test_json_is_dealt_out_only_where_cores_would_idle(spark, tmp_path, in_one_file):
-    cores, rng = spark.sparkContext.defaultParallelism, random.Random(0)
-    rows = frame_rows(rng.randbytes(5_000).hex() for _ in range(1_000))
-    files = 1 if in_one_file else cores
-    for file in range(files):
-        land(tmp_path, FRAMES, rows[file::files])
-    plan = executed_plan(FRAMES.read(spark, str(tmp_path)).select("frame_id"))
-    assert ("Exchange" in plan) == (in_one_file and cores > 2)
+@pytest.mark.parametrize("spread", [False, True])
+def test_a_stream_that_began_tiny_uses_all_cores_later(spark, tmp_path, spread):
+    cores, widths = spark.sparkContext.defaultParallelism, []
+    land(tmp_path, FRAMES, frame_rows(["[]"]))
+    with options(spark, {SPREAD_OPTION: str(spread).lower()}):
+        frames = FRAMES.stream(spark, str(tmp_path))
+    for _ in range(1 if spread else 4 * cores - 1):
+        land(tmp_path, FRAMES, frame_rows(["[]"] * (1_000 if spread else 1)))
+
+    def note(batch, _):
+        widths.append(batch.selectExpr("spark_partition_id()").distinct().count())
+
+    finish(start(frames.writeStream.foreachBatch(note), str(tmp_path / "progress"), DRAIN))
+    assert widths == [cores]
+
+
+def test_a_backfill_of_many_dates_is_pushed_to_the_scan_as_ranges(spark, scan):
+    days = [*range(0, 200, 2), *range(300, 400)]
+    dates = {str(utc(day * DAY).date()) for day in days}
+    with options(spark, {"spark.sql.maxMetadataStringLength": "100000"}):
+        plan = executed_plan(scan(MEASUREMENTS).where(backfill.measured_on(dates)))
+    assert plan.count("GreaterThanOrEqual(event_timestamp") == 101
+
+
+def test_a_sample_shuffles_only_the_rows_that_it_has_drawn(scan):
+    plan = executed_plan(stratified_sample(scan(MEASUREMENTS), "measurement_type", 100))
+    assert re.search(r"BroadcastHashJoin .*LeftSemi", plan)
 
 
 def test_options_that_the_user_has_set_are_kept(spark):
