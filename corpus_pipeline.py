@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from echolake.llm import near_dedup, quality_classifier, quality_rules, queries
 from echolake.llm.corpus import DOCUMENTS
 from echolake.llm.exact_dedup import DigestIndex
-from echolake.operators.lineage import materialize
+from echolake.operators.lineage import materialize, release
 from echolake.session import build_session, scratch_folder
 
 
@@ -61,7 +61,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Take all documents through the stages, storing each result as Parquet for the next."""
     docs = DOCUMENTS.read(spark, sf_dir)
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        kept = materialize(stage(spark, docs, sf_dir))
+        release(docs)
+        docs = kept
     return docs
 
 
