@@ -8,12 +8,12 @@ import logging
 import signal
 import threading
 from collections.abc import Callable, Sequence
-from dataclasses import fields
+from dataclasses import fields, replace
 
 from pyspark.sql import SparkSession
 
 from echolake.layers import bronze, gold
-from echolake.maintenance import bulk_load, compaction, retention
+from echolake.maintenance import bulk_load, compaction, migration, retention
 from echolake.plans import medallion, merges
 from echolake.plans.settings import ENVIRONMENT_PREFIX, Settings
 from echolake.profiling.report import PREVIEW_ROWS, profile_bronze
@@ -21,7 +21,6 @@ from echolake.registry import all_queries
 from echolake.session import build_session
 from echolake.sources.warehouse import TableSpec
 from echolake.streaming import diagnosis, filters, ingest, path_status, quality, sessions
-from echolake.streaming.publisher import Publisher
 from echolake.streaming.runtime import RunMode, finish
 
 Arguments = argparse.Namespace
@@ -34,6 +33,7 @@ _LIVE_TABLES = {
     "path-status": path_status.start_path_status,
     "failure-traces": diagnosis.start_failure_traces,
 }
+_TARGET_SETTINGS = ("home", "catalog", "database", "table_format")
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -56,9 +56,9 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _publish(spark: SparkSession, settings: Settings, arguments: Arguments) -> None:
-    """Stream the feed into the message log."""
+    """Stream the feed into the message log, and record what becomes of each frame."""
     mode = RunMode(settings.commit_interval, arguments.drain)
-    print(Publisher(settings.frames(spark), settings.log(spark), mode).finish())
+    print(medallion.publish(spark, settings, mode))
 
 
 def _bronze(spark: SparkSession, settings: Settings, arguments: Arguments) -> None:
@@ -80,6 +80,12 @@ def _silver(spark: SparkSession, settings: Settings, arguments: Arguments) -> No
     finish(ingest.follow_bronze(settings.warehouse(spark), mode))
 
 
+def _services(spark: SparkSession, settings: Settings, arguments: Arguments) -> None:
+    """Stream the dns, http, sslcert and ntp results of the log into their silver tables."""
+    mode = RunMode(settings.commit_interval, arguments.drain, arguments.fresh)
+    finish(*ingest.start_services(settings.log(spark).stream(), settings.warehouse(spark), mode))
+
+
 def _live(spark: SparkSession, settings: Settings, arguments: Arguments) -> None:
     """Keep one of the live tables current."""
     mode = RunMode(settings.commit_interval, arguments.drain, arguments.fresh)
@@ -128,7 +134,7 @@ def _replay(spark: SparkSession, settings: Settings, _: Arguments) -> None:
 def _profile(spark: SparkSession, settings: Settings, _: Arguments) -> None:
     """Write and print the profile of bronze."""
     warehouse = settings.warehouse(spark)
-    for name, rows in profile_bronze(warehouse.table(bronze.TABLE).read(), warehouse).items():
+    for name, rows in profile_bronze(compaction.read_bronze(warehouse), warehouse).items():
         print(name)
         rows.show(PREVIEW_ROWS)
 
@@ -150,6 +156,13 @@ def _expire(spark: SparkSession, settings: Settings, arguments: Arguments) -> No
     retention.expire(settings.warehouse(spark), int(midnight.timestamp()))
 
 
+def _migrate(spark: SparkSession, settings: Settings, arguments: Arguments) -> None:
+    """Copy bronze, silver and gold to another place or format, and verify the copy."""
+    changes = {name: getattr(arguments, f"to_{name}") for name in _TARGET_SETTINGS}
+    target = replace(settings, **{name: value for name, value in changes.items() if value})
+    migration.migrate(settings.warehouse(spark), target.warehouse(spark))
+
+
 def _query(spark: SparkSession, arguments: Arguments) -> None:
     result = all_queries()[arguments.name](spark, arguments.data_dir)
     if arguments.output:
@@ -182,6 +195,7 @@ def _parser() -> argparse.ArgumentParser:
         "--only", choices=["distinct", "timely"], help="drop repeated or divert untimely results"
     )
     add_stream("silver", _silver)
+    add_stream("services", _services)
     add_stream("live", _live).add_argument("table", choices=["hourly-quality", *_LIVE_TABLES])
     add_job("gold", _gold)
     add_job("merge", _merge).add_argument("--fresh", action="store_true", help="start over")
@@ -198,6 +212,9 @@ def _parser() -> argparse.ArgumentParser:
     compact.add_argument("--file-bytes", type=int, default=compaction.TARGET_FILE_BYTES)
     expire = add_job("expire", _expire)
     expire.add_argument("before", type=dt.date.fromisoformat, help="the first UTC date to keep")
+    migrate = add_job("migrate", _migrate)
+    for name in _TARGET_SETTINGS:
+        migrate.add_argument("--to-" + name.replace("_", "-"), help="by default, the source's")
 
     commands.add_parser("queries", help="List the queries.")
     query = commands.add_parser("query", help="Run a query over a folder of input datasets.")

@@ -22,6 +22,8 @@ QUARANTINE = TableSpec(
 
 # Why a frame is unusable, in the order of checking.
 REJECT_REASONS = ("empty", "not_json", "not_array", "wrong_length", "payload_not_object")
+# Why a usable frame could not be sent.
+TOO_LARGE = "too_large"
 
 # Message keys for a payload without a probe id, and for one whose probe id is null.
 ABSENT_PROBE_KEY = "unknown"
@@ -31,8 +33,8 @@ NULL_PROBE_KEY = "None"
 _PAYLOAD = r'(?s)\A\s*+\[\s*+(?:"(?:[^"\\]++|\\.)*+"|[^\[{",]++)\s*+,\s*+(\{.*\})'
 
 
-def inspect_frames(frames: DataFrame) -> DataFrame:
-    """Add a ``reason`` to unusable frames, and ``msg_key`` and ``msg_value`` to the others."""
+def inspect_frames(frames: DataFrame, max_bytes: int | None = None) -> DataFrame:
+    """Add a ``reason`` to unsendable frames, and ``msg_key`` and ``msg_value`` to the rest."""
     configure(frames.sparkSession)
     text, outline = F.col("frame_text"), F.col("_outline")
     elements = outline["elements"]
@@ -44,6 +46,8 @@ def inspect_frames(frames: DataFrame) -> DataFrame:
         F.get(elements, 1).isNull(),
     )
     checks = [F.when(fault, reason) for fault, reason in zip(faults, REJECT_REASONS, strict=True)]
+    if max_bytes is not None:
+        checks.append(F.when(F.octet_length(text) > max_bytes, TOO_LARGE))
     usable = F.col("reason").isNull()
     return (
         with_computed(frames, "_outline", read_whole(text, _outline))
@@ -60,7 +64,7 @@ def messages(inspected: DataFrame) -> DataFrame:
 
 
 def rejects(inspected: DataFrame) -> DataFrame:
-    """The unusable frames, each with its reason."""
+    """The frames that gave no message, each with its reason."""
     return inspected.where(F.col("reason").isNotNull()).select(*QUARANTINE.schema.names)
 
 

@@ -11,10 +11,12 @@ from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from echolake.layers import gold
 from echolake.plans.settings import Settings
 from echolake.sources.warehouse import Warehouse
+from echolake.streaming import receipts
 from echolake.streaming.ingest import follow_bronze, start_bronze
 from echolake.streaming.publisher import Publisher, PublishReport
 from echolake.streaming.runtime import DRAIN, RunMode, finish
@@ -32,15 +34,31 @@ class StepFailed(RuntimeError):
         self.step = step
 
 
+def publish(spark: SparkSession, settings: Settings, mode: RunMode = DRAIN) -> PublishReport:
+    """Send the feed to the log, and record what became of each frame."""
+    log, warehouse = settings.log(spark), settings.warehouse(spark)
+    with _publishing(spark, settings, mode) as (publisher, streams):
+        finish(*streams.values(), meanwhile=publisher.report)
+    finish(receipts.start_reports(log, warehouse, DRAIN))
+    return publisher.report()
+
+
 def ingest(spark: SparkSession, settings: Settings) -> PublishReport:
     """Publish the frames that have landed, drain the log into bronze, and stop."""
-    log = settings.log(spark)
+    log, warehouse = settings.log(spark), settings.warehouse(spark)
     with _step("create log"):
         log.create_if_absent()
-    with _step("publish"):
-        report = Publisher(settings.frames(spark), log, DRAIN).finish()
-    with _step("bronze"):
-        finish(start_bronze(log.stream(), settings.warehouse(spark), DRAIN))
+    with _step("publish"), _publishing(spark, settings, DRAIN) as (publisher, streams):
+        report = publisher.finish()
+        finish(*streams.values())
+    with ExitStack() as running:
+        with _step("reports"):
+            reporter = receipts.start_reports(log, warehouse, DRAIN)
+            running.callback(reporter.stop)
+        with _step("bronze"):
+            finish(start_bronze(log.stream(), warehouse, DRAIN))
+        with _step("reports"):
+            finish(reporter)
     return report
 
 
@@ -64,15 +82,14 @@ def follow_feed(spark: SparkSession, settings: Settings, stop: threading.Event)
     log, warehouse = settings.log(spark), settings.warehouse(spark)
     with ExitStack() as running:
         with _step("publish"):
-            publisher = Publisher(settings.frames(spark), log, mode)
-            running.callback(publisher.stream.stop)
+            publisher, streams = running.enter_context(_publishing(spark, settings, mode))
         with _step("bronze"):
             consumer = start_bronze(log.stream(), warehouse, mode)
             running.callback(consumer.stop)
         with _step("silver"):
             refiner = follow_bronze(warehouse, mode)
             running.callback(refiner.stop)
-        streams = {"publish": publisher.stream, "bronze": consumer, "silver": refiner}
+        streams = streams | {"bronze": consumer, "silver": refiner}
         while not stop.wait(_WATCH_EVERY_SECONDS):
             publisher.report()
             for name, stream in streams.items():
@@ -93,6 +110,24 @@ def catch_up(messages: DataFrame, warehouse: Warehouse, fresh: bool = False) ->
         finish(follow_bronze(warehouse, mode))
 
 
+@contextmanager
+def _publishing(
+    spark: SparkSession, settings: Settings, mode: RunMode
+) -> Iterator[tuple[Publisher, dict[str, StreamingQuery]]]:
+    """The publisher and its running streams by name. A drain's reports must wait for its end."""
+    frames, log, warehouse = settings.frames(spark), settings.log(spark), settings.warehouse(spark)
+    publisher = Publisher(frames, log, mode)
+    streams = {"publish": publisher.stream}
+    try:
+        streams["quarantine"] = receipts.start_quarantine(frames, log, warehouse, mode)
+        if not mode.drain:
+            streams["reports"] = receipts.start_reports(log, warehouse, mode)
+        yield publisher, streams
+    finally:
+        for stream in streams.values():
+            stream.stop()
+
+
 @contextmanager
 def _step(name: str) -> Iterator[None]:
     logger.info("Starting step '%s'", name)

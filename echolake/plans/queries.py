@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from echolake.layers import bronze, gold, silver
+from echolake.maintenance import migration
 from echolake.plans import medallion
 from echolake.plans.settings import Settings
 from echolake.session import scratch_folder
-from echolake.sources.datasets import MESSAGES
+from echolake.sources.datasets import MEASUREMENTS, MESSAGES
 from echolake.sources.warehouse import Warehouse, scratch_database
 
 
@@ -37,6 +40,20 @@ def bronze_replay_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def warehouse_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store all layers, copy them to a second database as ORC, and describe the verified copy."""
+    settings, results = _scratch_settings(spark, data_dir), MEASUREMENTS.read(spark, data_dir)
+    source = settings.warehouse(spark)
+    source.table(silver.TABLE).replace(silver.to_silver(source.store(bronze.TABLE, results)))
+    gold.refresh(source)
+
+    catalog, database = spark.catalog.currentCatalog(), scratch_database()
+    moved = replace(settings, catalog=catalog, database=database, table_format="orc")
+    target = moved.warehouse(spark)
+    migration.migrate(source, target)
+    return migration.describe(target)
+
+
 def _scratch_settings(spark: SparkSession, data_dir: str) -> Settings:
     return Settings(scratch_folder(spark, "home"), feed_dir=data_dir, database=scratch_database())
 

@@ -8,7 +8,7 @@ from dataclasses import dataclass, fields
 
 from pyspark.sql import DataFrame, SparkSession
 
-from echolake.sources.datasets import FRAMES
+from echolake.sources.datasets import FRAMES, stream_frame_lines
 from echolake.sources.message_log import FileLog, KafkaLog, MessageLog
 from echolake.sources.warehouse import Warehouse
 from echolake.streaming.runtime import COMMIT_INTERVAL
@@ -24,7 +24,14 @@ class Settings:
     home: str
     # The folder in whose ``feed_frames.parquet`` the feed's frames land; ``home`` by default.
     feed_dir: str | None = None
+    # Instead, a folder in which the frames land as text files, one frame per line.
+    feed_lines: str | None = None
+    # Larger frames are quarantined rather than sent. By default, only Kafka has a limit.
+    max_frame_bytes: int | None = None
+    # The session's current catalog by default.
+    catalog: str | None = None
     database: str = "measurements"
+    table_format: str = "parquet"
     commit_interval: str = COMMIT_INTERVAL
     # With brokers named, the log is a Kafka topic instead of a folder.
     kafka_servers: str | None = None
@@ -42,19 +49,24 @@ class Settings:
         }
         if not given["home"]:
             raise ValueError(f"No home folder is set; use {ENVIRONMENT_PREFIX}HOME or --home.")
+        given["max_frame_bytes"] = int(given["max_frame_bytes"] or 0)
         return cls(**{name: value for name, value in given.items() if value})
 
     def frames(self, spark: SparkSession) -> DataFrame:
         """The feed as a stream."""
+        if self.feed_lines:
+            return stream_frame_lines(spark, self.feed_lines)
         return FRAMES.stream(spark, self.feed_dir or self.home)
 
     def log(self, spark: SparkSession) -> MessageLog:
         """The message log."""
+        limit = {"max_frame_bytes": self.max_frame_bytes} if self.max_frame_bytes else {}
         if self.kafka_servers:
             location = f"{self.home}/kafka/{self.kafka_topic}"
-            return KafkaLog(spark, location, self.kafka_servers, self.kafka_topic)
-        return FileLog(spark, f"{self.home}/log")
+            return KafkaLog(spark, location, self.kafka_servers, self.kafka_topic, **limit)
+        return FileLog(spark, f"{self.home}/log", **limit)
 
     def warehouse(self, spark: SparkSession) -> Warehouse:
         """The database, created if it is absent."""
-        return Warehouse(spark, f"{self.home}/warehouse", self.database)
+        location = f"{self.home}/warehouse"
+        return Warehouse(spark, location, self.database, self.catalog, self.table_format)

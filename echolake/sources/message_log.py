@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import sys
 from contextlib import closing
 from dataclasses import dataclass
 from typing import Protocol
@@ -24,8 +23,8 @@ class MessageLog(Protocol):
 
     # A shared folder that belongs to this log; the publisher keeps its progress there.
     location: str
-    # The size of the largest value that the log takes.
-    max_message_bytes: int
+    # The size of the largest frame whose payload is sent, if there is a limit.
+    max_frame_bytes: int | None
 
     def create_if_absent(self) -> None:
         """Create the log with its partitions, unless it exists."""
@@ -48,7 +47,7 @@ class FileLog:
     spark: SparkSession
     location: str
     partitions: int = DEFAULT_PARTITIONS
-    max_message_bytes: int = sys.maxsize
+    max_frame_bytes: int | None = None
 
     @property
     def _messages(self) -> str:
@@ -98,7 +97,8 @@ class KafkaLog:
     servers: str
     topic: str
     partitions: int = DEFAULT_PARTITIONS
-    max_message_bytes: int = 1_000_000
+    # Just under what a broker takes by default.
+    max_frame_bytes: int = 1_000_000
     messages_per_task: int = 500_000
 
     def create_if_absent(self) -> None:
@@ -113,6 +113,8 @@ class KafkaLog:
     def writer(self, messages: DataFrame) -> DataStreamWriter:
         """A writer that leaves the choice of partition to Kafka's key hash."""
         writer = self.to_records(messages).writeStream.format("kafka")
+        # A record holds the key as well as the payload that the key came from.
+        writer = writer.option("kafka.max.request.size", max(2 * self.max_frame_bytes, 2**20))
         return writer.option("kafka.bootstrap.servers", self.servers).option("topic", self.topic)
 
     def stream(self) -> DataFrame:

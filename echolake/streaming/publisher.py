@@ -36,19 +36,19 @@ class Publisher:
     """A stream from the feed to the log, started on construction.
 
     Neither an unusable frame nor a message that is too large stops it; both are counted and
-    logged. If the log itself fails, the stream stops and sends the whole batch at its next start.
+    logged, and :mod:`echolake.streaming.receipts` keeps them. If the log itself fails, the stream
+    stops and sends the whole batch at its next start.
     """
 
     def __init__(self, frames: DataFrame, log: MessageLog, mode: RunMode = CONTINUOUS) -> None:
         log.create_if_absent()
-        fits = F.octet_length("msg_value") <= log.max_message_bytes
-        counted = feed.inspect_frames(frames).observe(
+        counted = feed.inspect_frames(frames, log.max_frame_bytes).observe(
             _METRICS,
-            F.count_if(fits).alias("delivered"),
-            F.count_if(~fits).alias("failed"),
+            F.count_if(F.col("reason").isNull()).alias("delivered"),
+            F.count_if(F.col("reason") == feed.TOO_LARGE).alias("failed"),
             *[F.count_if(F.col("reason") == name).alias(name) for name in feed.REJECT_REASONS],
         )
-        writer = log.writer(feed.messages(counted).where(fits))
+        writer = log.writer(feed.messages(counted))
         self.stream = runtime.start(writer, f"{log.location}/publisher", mode)
         self._report = PublishReport()
         self._reported_batch = -1

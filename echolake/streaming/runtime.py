@@ -53,12 +53,16 @@ def start_batches(
     return start(writer, table.progress_folder(f"{job}-from-{mode.source}"), mode)
 
 
-def finish(*streams: StreamingQuery) -> None:
-    """Wait until the streams have ended. If one fails, none is left running."""
+def finish(*streams: StreamingQuery, meanwhile: Callable[[], object] = lambda: None) -> None:
+    """Wait until the streams have ended. If one fails, none is left running.
+
+    ``meanwhile`` is called every few seconds.
+    """
     try:
         running = streams
         while running:
             running = [stream for stream in running if not stream.awaitTermination(timeout=1)]
+            meanwhile()
     finally:
         for stream in streams:
             stream.stop()

@@ -10,7 +10,7 @@ from pathlib import Path
 import pytest
 
 from echolake import cli
-from echolake.layers import bronze, gold, silver
+from echolake.layers import bronze, feed, gold, silver
 from echolake.maintenance import compaction, dedup, probes, retention, star
 from echolake.plans import medallion
 from echolake.plans.settings import Settings
@@ -18,6 +18,7 @@ from echolake.registry import all_queries
 from echolake.sources.datasets import FRAMES
 from echolake.sources.message_log import KafkaLog
 from echolake.sources.warehouse import scratch_database
+from echolake.streaming import receipts
 from tests.support import DAY, NEW_YEAR, assert_rows, frame_rows, land, stop_at_commit
 
 
@@ -87,7 +88,7 @@ def test_live_streams_pass_frames_on_and_drain_when_stopped(spark, settings, tmp
     with ThreadPoolExecutor() as pool:
         following = pool.submit(medallion.follow_feed, spark, settings, stop)
         try:
-            wait_until(lambda: len(spark.streams.active) == 3)
+            wait_until(lambda: len(spark.streams.active) == 5)
             land_pings(tmp_path, [1])
             wait_until(lambda: warehouse.table(silver.TABLE).read().count() == 1)
             land_pings(tmp_path, [2])
@@ -96,6 +97,8 @@ def test_live_streams_pass_frames_on_and_drain_when_stopped(spark, settings, tmp
         following.result()
     assert not spark.streams.active
     assert_rows(totals(spark, settings), [(1, 1), (2, 1)])
+    assert warehouse.table(feed.QUARANTINE).read().count() == 2
+    assert warehouse.table(receipts.REPORTS).read().count() == 4
 
 
 def test_settings_come_from_the_environment_unless_given(spark):
@@ -107,7 +110,11 @@ def test_settings_come_from_the_environment_unless_given(spark):
         Settings.from_environment({})
 
 
-def test_a_deployment_from_the_command_line(spark, settings, tmp_path, capsys):
+@pytest.mark.parametrize("table_format", ["parquet", "orc"])
+def test_a_deployment_from_the_command_line(spark, tmp_path, capsys, monkeypatch, table_format):
+    monkeypatch.setenv("ECHOLAKE_TABLE_FORMAT", table_format)
+    settings = Settings.from_environment(home=str(tmp_path), database=scratch_database())
+
     def run(command):
         cli.main([*command.split(), "--home", settings.home, "--database", settings.database])
 
@@ -124,6 +131,7 @@ def test_a_deployment_from_the_command_line(spark, settings, tmp_path, capsys):
     warehouse = settings.warehouse(spark)
     assert warehouse.table(bronze.TABLE).read().count() == 4
     assert warehouse.table(compaction.HISTORY).read().count() == 3
+    assert compaction.read_bronze(warehouse).count() == 3
     assert_rows(retention.read_archive(warehouse).select("prb_id"), [(1,)])
     assert_rows(spark.table(f"{settings.database}.old").select("prb_id"), [(9,)])
 

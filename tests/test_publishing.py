@@ -9,10 +9,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from echolake import schemas
+from echolake.audits.delivery import reconcile_sends
 from echolake.layers import feed
 from echolake.layers.queries import feed_messages
-from echolake.sources.datasets import FRAMES
+from echolake.plans import medallion
+from echolake.plans.settings import Settings
+from echolake.sources.datasets import FRAMES, read_frame_lines
 from echolake.sources.message_log import FileLog, KafkaLog
+from echolake.sources.warehouse import scratch_database
+from echolake.streaming import receipts
 from echolake.streaming.publisher import Publisher, PublishReport
 from echolake.streaming.queries import feed_publish
 from echolake.streaming.runtime import DRAIN
@@ -92,7 +97,7 @@ def test_keys(spark):
 
 
 def test_the_report_counts_every_frame_once(spark, tmp_path):
-    log = FileLog(spark, str(tmp_path / "log"), max_message_bytes=50)
+    log = FileLog(spark, str(tmp_path / "log"), max_frame_bytes=50)
     land(tmp_path, FRAMES, frame_rows([["r", {"prb_id": 1}], ["r", {"a": "x" * 50}], "", "[", "["]))
     report = Publisher(FRAMES.stream(spark, str(tmp_path)), log, DRAIN).finish()
     assert report == PublishReport(1, 1, Counter(empty=1, not_json=2))
@@ -102,6 +107,34 @@ def test_the_report_counts_every_frame_once(spark, tmp_path):
     assert_rows(log.read().select("log_offset", "msg_key"), [(0, "1"), (9, "unknown")])
 
 
+def test_every_landed_line_is_recorded_once_across_a_stop(spark, tmp_path):
+    folder = tmp_path / "lines"
+    folder.mkdir()
+    settings = Settings(
+        str(tmp_path), feed_lines=str(folder), max_frame_bytes=40, database=scratch_database()
+    )
+    small, large = '["r", {"prb_id": 1}]', json.dumps(["r", {"prb_id": 2, "a": "x" * 40}])
+    (folder / "first.txt").write_text(f"{small}\n\n{small}\n{large}\n")
+    medallion.publish(spark, settings)
+    # As if all streams had been killed between writing their batch and noting it.
+    for note in tmp_path.glob("**/commits/*0*"):
+        note.unlink()
+    (folder / "second.txt").write_text(f"[1]\n{small}")
+    medallion.ingest(spark, settings)
+
+    warehouse = settings.warehouse(spark)
+    assert_rows(
+        receipts.ledger(read_frame_lines(spark, str(folder)), warehouse).select(
+            "line_text", "status", "reason", "msg_key"
+        ),
+        [(small, "delivered", None, "1")] * 3
+        + [(large, "failed", "too_large", "2")]
+        + [("", "rejected", "empty", None), ("[1]", "rejected", "wrong_length", None)],
+    )
+    sends = reconcile_sends(settings.log(spark).read(), warehouse.table(receipts.REPORTS).read())
+    assert_rows(sends.select("status", "sends"), [("confirmed", 3), ("failed", 1)])
+
+
 def test_the_number_of_partitions_cannot_change(spark, tmp_path):
     land(tmp_path, FRAMES, odd_data.frames(random.Random(0), 5))
     location = str(tmp_path / "log")

@@ -9,6 +9,8 @@ from echolake.statements import has_statement, statement
 from tests.support import assert_matches_sql
 
 QUERIES = all_queries()
+# A migration describes its tables' columns even when they have no rows.
+WITHOUT_SQL = [name for name in QUERIES.keys() - {"warehouse_migration"} if not has_statement(name)]
 
 
 @pytest.fixture(scope="module")
@@ -37,6 +39,6 @@ def test_query_matches_its_sql(comparisons, name, data):
     comparisons[name, data].result()
 
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if not has_statement(name)])
+@pytest.mark.parametrize("name", sorted(WITHOUT_SQL))
 def test_query_without_sql_gives_no_rows_for_no_input(spark, empty_dir, name):
     assert QUERIES[name](spark, empty_dir).collect() == []
