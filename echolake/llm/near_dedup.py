@@ -101,15 +101,12 @@ def _candidates(nodes: DataFrame) -> DataFrame:
 def _with_sets(docs: DataFrame, clustered: DataFrame, minhash: MinHash) -> DataFrame:
     """The members of the clusters, each with its signature and its set as the payload."""
     texts = filter_by_keys(docs, F.col("doc_id"), clustered.select("doc_id"), "semi")
-    return (
-        texts.select(workers.map_texts(minhash.full_set, FULL_SET, F.col("text")).alias("set"))
-        .select("set.*")
-        .dropDuplicates(["set_digest"])
-        .join(clustered, "set_digest")
-        .select(
-            F.col("component").alias("group"),
-            "node",
-            "centrality",
-            F.concat("signature", "shingles").alias("payload"),
-        )
+    sets = texts.select(workers.map_texts(minhash.full_set, FULL_SET, F.col("text")).alias("set"))
+    sets = sets.select("set.*").dropDuplicates(["set_digest"])
+    # A plain join would test the digest for null, and so compute it, before the texts are filtered.
+    return lookup(clustered, sets, ["set_digest"]).select(
+        F.col("component").alias("group"),
+        "node",
+        "centrality",
+        F.concat("signature", "shingles").alias("payload"),
     )
