@@ -67,6 +67,8 @@ class DigestIndex:
         groups = digests.groupBy("digest").agg(
             F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size")
         )
+        # Unless they are stored, Spark joins a small index to the rows before they are counted.
+        groups = materialize(groups)
         new = self.unseen(groups).select("digest", "keep_id", F.lit(batch))
         new.write.insertInto(self.table)
         verdicts = self._merge(groups.drop("keep_id"), "inner")
