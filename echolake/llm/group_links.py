@@ -43,7 +43,7 @@ def spanning_links(members: DataFrame, test: Test) -> DataFrame:
     A member has the integers ``group``, ``node`` and ``centrality`` and a binary ``payload``, none
     of them null. The members are read several times, so they should be stored.
     """
-    workers.ship_code(members.sparkSession)
+    workers.prepare(members.sparkSession)
     members = members.withColumn("size", F.octet_length("payload"))
     pivot = F.max(F.struct("centrality", "node", "payload")).alias("pivot")
     large = members.groupBy("group").agg(_n_blocks().alias("blocks"), pivot).where("blocks > 1")

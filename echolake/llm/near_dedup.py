@@ -36,7 +36,7 @@ def find_groups(docs: DataFrame, minhash: MinHash = DEFAULT) -> DataFrame:
     so repeated rows share their verdict. Rows without id have no links and no component, and are
     kept. Other columns are ignored.
     """
-    workers.ship_code(docs.sparkSession)
+    workers.prepare(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     sketch = workers.map_texts(minhash.sketch, SKETCH, F.col("text"))
     sketches = docs.select("doc_id", sketch.alias("sketch")).select("doc_id", "sketch.*")

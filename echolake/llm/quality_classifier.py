@@ -141,7 +141,7 @@ def is_held_out(doc_id: Column) -> Column:
 
 def statistics(spark: SparkSession, text: Column) -> Column:
     """A struct of the ``STATISTICS`` of a text."""
-    workers.ship_code(spark)
+    workers.prepare(spark)
     return workers.map_texts(_measure, ", ".join(f"{name} double" for name in STATISTICS), text)
 
 

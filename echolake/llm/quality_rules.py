@@ -78,7 +78,7 @@ def fit_references(docs: DataFrame, n_words: int = 20, n_languages: int = 256) -
     words, and each share is its median over the folds. Copies and near copies meet in one fold, so
     even a flood of them moves no reference. Without usable documents there are no references.
     """
-    workers.ship_code(docs.sparkSession)
+    workers.prepare(docs.sparkSession)
     lang = workers.readable(F.coalesce("lang", F.lit("und")))
     texts = docs.select(lang.alias("lang"), workers.readable(F.col("text")).alias("text"))
     counts = texts.mapInArrow(_count_terms, _COUNTS).groupBy("lang", "fold", "is_word", "term")

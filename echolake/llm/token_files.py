@@ -84,7 +84,7 @@ def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
 def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's ``doc_id``, the ``start`` of its ids among all ids, its ``n_tokens``, and
     its ``token_ids`` as little-endian unsigned 32-bit integers."""
-    workers.ship_code(spark)
+    workers.prepare(spark)
     folder = Folder(spark, folder).absolute()
 
     def read_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

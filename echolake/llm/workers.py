@@ -16,6 +16,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from echolake.llm.ragged import bounds_of
 from echolake.session import scratch_folder
 from echolake.sources.files import Folder
 
@@ -23,12 +24,21 @@ Model = TypeVar("Model")
 
 # Working arrays take some tens of bytes per byte of text, and are fastest while they fit a cache.
 SLICE_BYTES = 2 * 2**20
+# Spark's own limit is 64 MB, and both the JVM and each worker buffer a batch several times over.
+BATCH_BYTES_OPTION = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _shipped_to: set[str] = set()
 _shipping = threading.Lock()
 
 
-def ship_code(spark: SparkSession) -> None:
+def prepare(spark: SparkSession) -> None:
+    """Let the executors run the library, on batches of one slice unless the session has a limit."""
+    if spark.conf.get(BATCH_BYTES_OPTION, None) is None:
+        spark.conf.set(BATCH_BYTES_OPTION, SLICE_BYTES)
+    _ship_code(spark)
+
+
+def _ship_code(spark: SparkSession) -> None:
     """Send the library to the executors, once per application, so that it needs no install."""
     context = spark.sparkContext
     with _shipping:
@@ -47,15 +57,17 @@ def ship_code(spark: SparkSession) -> None:
 
 def share(spark: SparkSession, model: Model) -> Broadcast[Model]:
     """Broadcast a model of fixed size. A worker keeps its copy from one task to the next."""
-    ship_code(spark)
+    prepare(spark)
     return spark.sparkContext.broadcast(model)
 
 
 def slices(sizes: np.ndarray, limit: int = SLICE_BYTES) -> Iterator[slice]:
     """Runs of rows whose sizes add up to about the limit. No row is split."""
     # An empty row has a cost too.
-    ends = np.cumsum(sizes.astype(np.int64) + 64)
-    firsts = np.flatnonzero(np.diff(ends // limit, prepend=-1)).tolist()
+    bounds = bounds_of(sizes.astype(np.int64) + 64)
+    # Runs are of even size, so that a batch just over the limit leaves no tiny one.
+    size = bounds[-1] // max(round(bounds[-1] / limit), 1) + 1
+    firsts = np.flatnonzero(np.diff(bounds[:-1] // size, prepend=-1)).tolist()
     return map(slice, firsts, [*firsts[1:], len(sizes)])
 
 
