@@ -13,7 +13,7 @@ from dataclasses import fields, replace
 from pyspark.sql import SparkSession
 
 from echolake.layers import bronze, gold
-from echolake.maintenance import bulk_load, compaction, migration, retention
+from echolake.maintenance import bulk_load, compaction, migration, retention, storage
 from echolake.plans import medallion, merges
 from echolake.plans.settings import ENVIRONMENT_PREFIX, Settings
 from echolake.profiling.report import PREVIEW_ROWS, profile_bronze
@@ -63,7 +63,7 @@ def _publish(spark: SparkSession, settings: Settings, arguments: Arguments) -> N
 
 def _bronze(spark: SparkSession, settings: Settings, arguments: Arguments) -> None:
     """Stream the message log into bronze."""
-    mode = RunMode(settings.commit_interval, arguments.drain, arguments.fresh)
+    mode = RunMode(settings.commit_interval, arguments.drain, fresh=arguments.fresh)
     log, warehouse = settings.log(spark), settings.warehouse(spark)
     log.create_if_absent()
     if arguments.only == "timely":
@@ -76,19 +76,19 @@ def _bronze(spark: SparkSession, settings: Settings, arguments: Arguments) -> No
 
 def _silver(spark: SparkSession, settings: Settings, arguments: Arguments) -> None:
     """Stream the pings of bronze into silver."""
-    mode = RunMode(settings.commit_interval, arguments.drain, arguments.fresh)
+    mode = RunMode(settings.commit_interval, arguments.drain, fresh=arguments.fresh)
     finish(ingest.follow_bronze(settings.warehouse(spark), mode))
 
 
 def _services(spark: SparkSession, settings: Settings, arguments: Arguments) -> None:
     """Stream the dns, http, sslcert and ntp results of the log into their silver tables."""
-    mode = RunMode(settings.commit_interval, arguments.drain, arguments.fresh)
+    mode = RunMode(settings.commit_interval, arguments.drain, fresh=arguments.fresh)
     finish(*ingest.start_services(settings.log(spark).stream(), settings.warehouse(spark), mode))
 
 
 def _live(spark: SparkSession, settings: Settings, arguments: Arguments) -> None:
     """Keep one of the live tables current."""
-    mode = RunMode(settings.commit_interval, arguments.drain, arguments.fresh)
+    mode = RunMode(settings.commit_interval, arguments.drain, fresh=arguments.fresh)
     warehouse = settings.warehouse(spark)
     if arguments.table in _LIVE_TABLES:
         finish(ingest.follow_bronze(warehouse, mode, _LIVE_TABLES[arguments.table]))
@@ -134,7 +134,7 @@ def _replay(spark: SparkSession, settings: Settings, _: Arguments) -> None:
 def _profile(spark: SparkSession, settings: Settings, _: Arguments) -> None:
     """Write and print the profile of bronze."""
     warehouse = settings.warehouse(spark)
-    for name, rows in profile_bronze(compaction.read_bronze(warehouse), warehouse).items():
+    for name, rows in profile_bronze(warehouse.table(bronze.TABLE).read(), warehouse).items():
         print(name)
         rows.show(PREVIEW_ROWS)
 
@@ -146,16 +146,23 @@ def _load(spark: SparkSession, settings: Settings, arguments: Arguments) -> None
 
 
 def _compact(spark: SparkSession, settings: Settings, arguments: Arguments) -> None:
-    """Rewrite bronze's new files into the history by date."""
+    """Replace bronze's new small files with large ones, divided by date."""
     compaction.compact(settings.warehouse(spark), arguments.file_bytes)
 
 
 def _expire(spark: SparkSession, settings: Settings, arguments: Arguments) -> None:
-    """Move old results from the history to the archive."""
+    """Compact bronze, and move its old results to the archive."""
     midnight = dt.datetime.combine(arguments.before, dt.time(), dt.timezone.utc)
+    _compact(spark, settings, arguments)
     retention.expire(settings.warehouse(spark), int(midnight.timestamp()))
 
 
+def _unused(spark: SparkSession, settings: Settings, _: Arguments) -> None:
+    """List the files and folders that no table, running query or stream needs any more."""
+    for path in storage.unused_paths(settings.warehouse(spark), settings.grace_seconds):
+        print(path)
+
+
 def _migrate(spark: SparkSession, settings: Settings, arguments: Arguments) -> None:
     """Copy bronze, silver and gold to another place or format, and verify the copy."""
     changes = {name: getattr(arguments, f"to_{name}") for name in _TARGET_SETTINGS}
@@ -208,10 +215,11 @@ def _parser() -> argparse.ArgumentParser:
     load = add_job("load", _load)
     load.add_argument("folder")
     load.add_argument("--table", default=bronze.TABLE.name)
-    compact = add_job("compact", _compact)
-    compact.add_argument("--file-bytes", type=int, default=compaction.TARGET_FILE_BYTES)
-    expire = add_job("expire", _expire)
+    compact, expire = add_job("compact", _compact), add_job("expire", _expire)
+    for command in (compact, expire):
+        command.add_argument("--file-bytes", type=int, default=compaction.TARGET_FILE_BYTES)
     expire.add_argument("before", type=dt.date.fromisoformat, help="the first UTC date to keep")
+    add_job("unused", _unused)
     migrate = add_job("migrate", _migrate)
     for name in _TARGET_SETTINGS:
         migrate.add_argument("--to-" + name.replace("_", "-"), help="by default, the source's")

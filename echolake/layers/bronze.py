@@ -21,9 +21,19 @@ from echolake.functions.expressions import built_once
 from echolake.functions.json_values import parse_object
 from echolake.operators.lineage import with_computed
 from echolake.session import configure
+from echolake.sources.tiered import TieredSpec
 from echolake.sources.warehouse import TableSpec
 
-TABLE = TableSpec("bronze_measurements", schemas.BRONZE)
+HOUR_OF_RESULT = "nvl2(event_date, event_timestamp DIV 3600, NULL)"
+
+# The part of bronze that has been compacted.
+HISTORY = TableSpec(
+    "bronze_by_date",
+    schemas.columns(schemas.BRONZE, event_date=schemas.STRING),
+    partition_by=("event_date",),
+    cluster_by=HOUR_OF_RESULT,
+)
+TABLE = TieredSpec("bronze_measurements", schemas.BRONZE, history=HISTORY)
 COLUMNS = tuple(schemas.BRONZE.names)
 
 # The columns that are named differently in a message, with their member there.

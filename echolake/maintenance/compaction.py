@@ -3,36 +3,21 @@
 from __future__ import annotations
 
 import math
-from functools import partial
 from itertools import accumulate
 from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
-from echolake import schemas
 from echolake.layers import bronze, silver
-from echolake.maintenance.incremental import by_date, read_dates, with_event_date
+from echolake.layers.bronze import HISTORY
+from echolake.maintenance.incremental import read_dates, with_event_date
 from echolake.operators.joins import lookup
-from echolake.schemas import BIGINT, columns
-from echolake.sources.warehouse import Table, TableSpec, Warehouse
-from echolake.streaming.ingest import follow_bronze, source_name
-from echolake.streaming.runtime import DRAIN_AT_ONCE, RunMode, finish, start_batches
-
-HISTORY = by_date("bronze_by_date", schemas.BRONZE)
+from echolake.sources.warehouse import Table, Warehouse
 
 TARGET_FILE_BYTES = 128 * 2**20
 
-_JOB = "compaction"
-# The bronze files of each batch. They count once the history has committed that batch's number.
-_COMPACTED_FILES = TableSpec(
-    "bronze_compacted_files",
-    columns(file_id=BIGINT, modified_at=BIGINT, batch_id=BIGINT),
-    partition_by=("batch_id",),
-)
-
 
 class _Size(NamedTuple):
     rows: int
@@ -40,29 +25,29 @@ class _Size(NamedTuple):
 
 
 def compact(warehouse: Warehouse, target_file_bytes: int = TARGET_FILE_BYTES) -> None:
-    """Rewrite the files that bronze gained since the last run into the dated history.
+    """Replace the files that bronze gained since the last run with files divided by date.
 
     Each date that gains rows is rewritten as a whole, into as many files as its bytes need.
-    Other dates are left alone, and the bronze stream can keep running. The new files and the
-    number of their batch are committed together, so a stop neither loses nor doubles a row.
-    """
-    finish(follow_bronze(warehouse, DRAIN_AT_ONCE, partial(_start, target_file_bytes)))
-
-
-def read_bronze(warehouse: Warehouse) -> DataFrame:
-    """Bronze for batch readers: the compacted rows that haven't expired, and all newer commits.
-
-    Files from before the last compacted one are skipped by their time, without being opened.
+    Other dates are left alone, and all streams can keep running. One commit puts the new files in
+    the place of the small ones, so a stop neither loses nor doubles a row.
     """
-    history, source = warehouse.table(HISTORY), warehouse.table(bronze.TABLE)
-    compacted = F.col("batch_id") <= history.position(source_name(source))
-    ledger = warehouse.table(_COMPACTED_FILES).read().where(compacted)
-    (newest,) = ledger.select(F.max("modified_at")).first()
-    if newest is None:
-        return source.read()
-    recent = _with_origin(source.read()).where(F.col("modified_at") >= newest)
-    commits = recent.join(ledger.where(F.col("modified_at") == newest), "file_id", "left_anti")
-    return history.read().select(*bronze.COLUMNS).union(commits.select(*bronze.COLUMNS))
+    table = warehouse.table(bronze.TABLE).prepare()
+    history, pending = table.history, table.pending()
+    mark = table.mark.past(pending)
+
+    arrived = with_event_date(_with_origin(pending)).drop("_metadata")
+    gained = _sizes_per_date(arrived)
+    stored = _with_origin(read_dates(history, gained if table.is_compacted else []))
+    present = _sizes_per_date(stored)
+    files = {
+        date: math.ceil(_expected_bytes(size, present.get(date)) / target_file_bytes)
+        for date, size in gained.items()
+    }
+    rows = arrived.unionByName(stored)
+    while files:
+        table.absorb(_one_task_per_file(rows, files), mark)
+        files = _fewer_files(history, files, target_file_bytes)
+        rows = read_dates(history, files)
 
 
 def describe(warehouse: Warehouse) -> DataFrame:
@@ -82,42 +67,9 @@ def describe(warehouse: Warehouse) -> DataFrame:
     return lookup(content, files, ["event_date"])
 
 
-def _start(
-    file_bytes: int, results: DataFrame, warehouse: Warehouse, mode: RunMode
-) -> StreamingQuery:
-    history = warehouse.table(HISTORY).prepare(mode.fresh)
-    ledger = warehouse.table(_COMPACTED_FILES).prepare(mode.fresh)
-
-    def rewrite(arrived: DataFrame, batch_id: int) -> None:
-        if batch_id <= history.position(mode.source):
-            return
-        sources = arrived.select("file_id", "modified_at").distinct()
-        ledger.replace_partitions(sources.withColumn("batch_id", F.lit(batch_id)))
-
-        gained = _sizes_per_date(arrived)
-        stored = _with_origin(read_dates(history, gained))
-        present = _sizes_per_date(stored)
-        files = {
-            date: math.ceil(_expected_bytes(size, present.get(date)) / file_bytes)
-            for date, size in gained.items()
-        }
-        rows = arrived.unionByName(stored)
-        while files:
-            arranged = _one_task_per_file(rows, files)
-            history.replace_partitions(arranged, positions={mode.source: batch_id}, arranged=True)
-            files = _fewer_files(history, files, file_bytes)
-            rows = read_dates(history, files)
-
-    return start_batches(with_event_date(_with_origin(results)), rewrite, history, _JOB, mode)
-
-
 def _with_origin(rows: DataFrame) -> DataFrame:
     return rows.withColumns(
-        {
-            "file_id": F.xxhash64("_metadata.file_path"),
-            "file_bytes": F.col("_metadata.file_size"),
-            "modified_at": F.unix_micros("_metadata.file_modification_time"),
-        }
+        {"file_id": F.xxhash64("_metadata.file_path"), "file_bytes": F.col("_metadata.file_size")}
     )
 
 

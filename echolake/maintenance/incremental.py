@@ -9,16 +9,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from echolake.functions import epoch
+from echolake.layers.bronze import HOUR_OF_RESULT
 from echolake.schemas import BIGINT, STRING, TIMESTAMP, columns
 from echolake.sources.warehouse import Table, TableSpec
 
 Transform = Callable[[DataFrame], DataFrame]
 
 _MERGE_JOB = "merge"
-_HOUR_OF_RESULT = "nvl2(event_date, event_timestamp DIV 3600, NULL)"
 
 
-def by_date(name: str, schema: StructType, hour: str = _HOUR_OF_RESULT) -> TableSpec:
+def by_date(name: str, schema: StructType, hour: str = HOUR_OF_RESULT) -> TableSpec:
     """A table of ``schema`` plus an ``event_date`` that divides it, clustered by ``hour``."""
     return TableSpec(name, columns(schema, event_date=STRING), ("event_date",), hour)
 

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from echolake.functions.expressions import is_among
-from echolake.maintenance import backfill, compaction, dedup, probes, retention, star
+from echolake.layers import bronze
+from echolake.maintenance import backfill, dedup, probes, retention, star
 from echolake.operators.joins import lookup
 from echolake.sources.datasets import COMMITS, MEASUREMENTS
 from echolake.sources.warehouse import Warehouse
@@ -77,10 +78,10 @@ def bronze_retention(spark: SparkSession, data_dir: str, cutoff: int = DEFAULT_C
     warehouse = Warehouse.scratch(spark)
     retention.build_history(warehouse, MEASUREMENTS.read(spark, data_dir))
     retention.expire(warehouse, cutoff)
-    live = warehouse.table(compaction.HISTORY).read().withColumn("location", F.lit("live"))
+    live = warehouse.table(bronze.TABLE).read().withColumn("location", F.lit("live"))
     archived = retention.read_archive(warehouse).withColumn("location", F.lit("archive"))
     return (
-        live.unionByName(archived)
+        live.unionByName(archived.drop("event_date"))
         .groupBy("location", "measurement_type")
         .agg(
             F.count("*").alias("row_count"),

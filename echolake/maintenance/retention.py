@@ -1,4 +1,4 @@
-"""Bounding the dated bronze history by moving old results to an archive."""
+"""Bounding the bronze table by moving old results to an archive."""
 
 from __future__ import annotations
 
@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from echolake.functions import epoch
-from echolake.maintenance.compaction import HISTORY
+from echolake.layers import bronze
+from echolake.layers.bronze import HISTORY
 from echolake.maintenance.incremental import with_event_date
 from echolake.schemas import BIGINT, columns
+from echolake.sources.tiered import FileMark
 from echolake.sources.warehouse import TableSpec, Warehouse
 
 ARCHIVE = TableSpec(
@@ -22,20 +24,24 @@ _JOB = "retention"
 
 
 def build_history(warehouse: Warehouse, results: DataFrame) -> None:
-    """Replace the dated history with the given bronze rows."""
-    warehouse.table(HISTORY).replace(with_event_date(results))
+    """Replace bronze with the given rows, stored by date as if they had been compacted."""
+    table = warehouse.table(bronze.TABLE).prepare(fresh=True)
+    table.absorb(HISTORY.arrange(with_event_date(results)), FileMark())
 
 
 def expire(warehouse: Warehouse, cutoff: int) -> None:
     """Move the results measured before ``cutoff``, in epoch seconds, to the archive.
 
-    Rows without a time stay. Later dates aren't read, and of the dates that lose rows only those
-    that also keep some are written again.
+    Rows without a time stay, and so do commits until they have been compacted. Later dates aren't
+    read, and of the dates that lose rows only those that also keep some are written again.
 
     Each move is archived under its own number before the history commits that number together
     with the removal. After a stop in between, the next run replaces that part of the archive.
     """
-    history, archive = warehouse.table(HISTORY), warehouse.table(ARCHIVE)
+    table = warehouse.table(bronze.TABLE)
+    if not table.is_compacted:
+        return
+    history, archive = table.history, warehouse.table(ARCHIVE)
     move_no = history.position(_JOB) + 1
     date, seconds = F.col("event_date"), F.col("event_timestamp")
 

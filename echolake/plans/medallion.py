@@ -7,13 +7,16 @@ from __future__ import annotations
 
 import logging
 import threading
+import time
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from echolake.functions import epoch
 from echolake.layers import gold
+from echolake.maintenance import storage
 from echolake.plans.settings import Settings
 from echolake.sources.warehouse import Warehouse
 from echolake.streaming import receipts
@@ -76,7 +79,7 @@ def follow_feed(spark: SparkSession, settings: Settings, stop: threading.Event)
     """Run the publisher, bronze and silver side by side until ``stop`` is set.
 
     What is pending by then is still delivered, and gold is rebuilt. If one stream fails, the
-    others are stopped.
+    others are stopped. If the settings ask for upkeep, it runs beside the streams.
     """
     mode = RunMode(settings.commit_interval)
     log, warehouse = settings.log(spark), settings.warehouse(spark)
@@ -90,14 +93,26 @@ def follow_feed(spark: SparkSession, settings: Settings, stop: threading.Event)
             refiner = follow_bronze(warehouse, mode)
             running.callback(refiner.stop)
         streams = streams | {"bronze": consumer, "silver": refiner}
+        kept_up_at = time.monotonic()
         while not stop.wait(_WATCH_EVERY_SECONDS):
             publisher.report()
             for name, stream in streams.items():
                 if not stream.isActive:
                     raise StepFailed(name) from stream.exception()
+            if settings.upkeep_seconds and time.monotonic() - kept_up_at > settings.upkeep_seconds:
+                keep_up(spark, settings)
+                kept_up_at = time.monotonic()
     run_layers(spark, settings)
 
 
+def keep_up(spark: SparkSession, settings: Settings) -> None:
+    """Compact bronze, archive the dates that the settings don't keep, and reclaim storage."""
+    today = int(time.time()) // epoch.DAY
+    cutoff = None if settings.keep_days is None else (today - settings.keep_days) * epoch.DAY
+    with _step("upkeep"):
+        storage.keep_up(settings.warehouse(spark), cutoff, settings.grace_seconds)
+
+
 def catch_up(messages: DataFrame, warehouse: Warehouse, fresh: bool = False) -> None:
     """Drain a log into bronze, and bronze into silver.
 

@@ -8,6 +8,7 @@ from dataclasses import dataclass, fields
 
 from pyspark.sql import DataFrame, SparkSession
 
+from echolake.maintenance.storage import GRACE_SECONDS
 from echolake.sources.datasets import FRAMES, stream_frame_lines
 from echolake.sources.message_log import FileLog, KafkaLog, MessageLog
 from echolake.sources.warehouse import Warehouse
@@ -33,6 +34,12 @@ class Settings:
     database: str = "measurements"
     table_format: str = "parquet"
     commit_interval: str = COMMIT_INTERVAL
+    # How often a running deployment compacts bronze and reclaims storage; by default, never.
+    upkeep_seconds: int | None = None
+    # That upkeep archives results from more than this many days before today; by default, none.
+    keep_days: int | None = None
+    # Replaced files stay this long, so that running queries can finish.
+    grace_seconds: int = GRACE_SECONDS
     # With brokers named, the log is a Kafka topic instead of a folder.
     kafka_servers: str | None = None
     kafka_topic: str = "measurements"
@@ -49,8 +56,8 @@ class Settings:
         }
         if not given["home"]:
             raise ValueError(f"No home folder is set; use {ENVIRONMENT_PREFIX}HOME or --home.")
-        given["max_frame_bytes"] = int(given["max_frame_bytes"] or 0)
-        return cls(**{name: value for name, value in given.items() if value})
+        kinds = {field.name: int if field.type.startswith("int") else str for field in fields(cls)}
+        return cls(**{name: kinds[name](value) for name, value in given.items() if value})
 
     def frames(self, spark: SparkSession) -> DataFrame:
         """The feed as a stream."""

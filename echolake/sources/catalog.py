@@ -13,12 +13,13 @@ Partition = tuple[str | int | None, ...]
 Locations = Mapping[Partition, str]
 
 _LABEL = "echolake.version"
+_OWN_VIEW = "view"
 
 
 class CatalogEntry:
     """An external table, with a label that says which state of its files it shows."""
 
-    def __init__(self, spark: SparkSession, name: str, partition_by: Sequence[str]) -> None:
+    def __init__(self, spark: SparkSession, name: str, partition_by: Sequence[str] = ()) -> None:
         self._spark = spark
         self._name = name
         self._partition_by = partition_by
@@ -31,6 +32,9 @@ class CatalogEntry:
 
     def drop(self) -> None:
         """Remove the entry, and none of its files."""
+        if self.label() == _OWN_VIEW:
+            self._spark.sql(f"DROP VIEW {self._name}")
+            return
         # Dropping a managed table would delete files that belong to someone else.
         if self._spark.catalog.getTable(self._name).tableType != "EXTERNAL":
             raise RuntimeError(f"{self._name} exists and is not an external table.")
@@ -44,6 +48,13 @@ class CatalogEntry:
             f"LOCATION {quote(location)} TBLPROPERTIES ('{_LABEL}' = {quote(label)})"
         )
 
+    def define_view(self, query: str) -> None:
+        """Make the entry a view."""
+        if self.label() not in (None, _OWN_VIEW):
+            self.drop()
+        label = f"TBLPROPERTIES ('{_LABEL}' = '{_OWN_VIEW}')"
+        self._spark.sql(f"CREATE OR REPLACE VIEW {self._name} {label} AS {query}")
+
     def repoint(self, old: Locations, new: Locations, label: str) -> None:
         """Alter only what differs. A replaced partition is never absent; a repeat does no harm."""
         if added := [part for part in new if part not in old]:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 from contextlib import closing
 
 from pyspark.sql import SparkSession
@@ -38,9 +39,18 @@ class Folder:
         matches = self._system.globStatus(self._path(pattern)) or []
         return sorted("/".join(match.getPath().toString().split("/")[-depth:]) for match in matches)
 
-    def remove(self) -> None:
-        """Delete the folder. This is only for scratch folders that the caller has just made."""
-        self._system.delete(self._path(""), True)
+    def data_files(self, below: str = "") -> Iterator[tuple[str, int]]:
+        """The name of each file that Spark doesn't hide, with its time of change in ms."""
+        for entry in self._system.globStatus(self._path(f"{below}[^_.]*")) or []:
+            name = below + entry.getPath().getName()
+            if entry.isDirectory():
+                yield from self.data_files(f"{name}/")
+            else:
+                yield name, entry.getModificationTime()
+
+    def remove(self, name: str = "") -> None:
+        """Delete the folder, or an entry of it. This is only for what this process has made."""
+        self._system.delete(self._path(name), True)
 
     def read_text(self, name: str) -> str:
         """The content of a small file."""

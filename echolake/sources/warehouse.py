@@ -5,17 +5,21 @@ folder, and the table, or just the partitions written, is then pointed at it. Th
 also kept in a small numbered file beside the data. Writing that file is the commit, and it lets
 a new session find its tables without a metastore.
 
-No file is ever deleted here. :meth:`Table.unused_folders` lists those that may be expired.
+A write deletes nothing. :meth:`Table.unused_paths` lists what it has replaced.
 """
 
 from __future__ import annotations
 
 import hashlib
 import json
+import re
+import time
 import uuid
+from bisect import bisect_right
 from collections.abc import Iterable, Mapping
 from dataclasses import asdict, dataclass, field
 from itertools import pairwise
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +34,10 @@ from echolake.sources.files import Folder
 
 _NULL_VALUE = "__HIVE_DEFAULT_PARTITION__"
 _WHOLE_TABLE = ""
+_WRITE_FOLDER = re.compile(r"write=(?P<version>\d+)_\w+")
+
+# The folders that this process has made for its writes. Nothing outside them is ever deleted.
+_own_folders: set[str] = set()
 
 
 @dataclass(frozen=True)
@@ -48,6 +56,10 @@ class TableSpec:
         clustered = rows.withColumn("_cluster", F.expr(self.cluster_by))
         return clustered.hint("rebalance", *self.partition_by, "_cluster").drop("_cluster")
 
+    def open(self, warehouse: Warehouse, as_of: float | None = None) -> Table:
+        """This table in a warehouse."""
+        return Table(warehouse, self, as_of)
+
 
 @dataclass(frozen=True)
 class _Version:
@@ -56,8 +68,9 @@ class _Version:
     generation: str = ""
     # For each partition, as in ``event_date=2025-01-01``, the folder that holds its files.
     folders: dict[str, str] = field(default_factory=dict)
-    # For each incremental job, the number of the last step that it has applied.
-    positions: dict[str, int] = field(default_factory=dict)
+    # How far each incremental job has come, mostly as the number of its last step.
+    positions: dict[str, Any] = field(default_factory=dict)
+    committed_at: float = 0.0
 
 
 class Warehouse:
@@ -91,9 +104,15 @@ class Warehouse:
         """A table's or view's name as SQL needs it."""
         return f"{self._name}.`{name}`"
 
-    def table(self, spec: TableSpec) -> Table:
-        """The table as it is now."""
-        return Table(self, spec)
+    def table(self, spec: TableSpec, as_of: float | None = None) -> Table:
+        """The table as it is now, or as it was at a time in epoch seconds."""
+        return spec.open(self, as_of)
+
+    def tables(self, as_of: float | None = None) -> list[Table]:
+        """All tables, without their columns, for looking after their files."""
+        found = Folder(self.spark, self.location).glob("*/_versions")
+        specs = [TableSpec(name.partition("/")[0], StructType()) for name in found]
+        return [self.table(spec, as_of) for spec in specs]
 
     def store(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
         """Replace a table with ``rows`` and read it back."""
@@ -110,14 +129,14 @@ class Table:
     the same instant, so it is a safeguard and not a lock.
     """
 
-    def __init__(self, warehouse: Warehouse, spec: TableSpec) -> None:
+    def __init__(self, warehouse: Warehouse, spec: TableSpec, as_of: float | None = None) -> None:
         self.warehouse = warehouse
         self.spec = spec
         self.name = warehouse.qualified(spec.name)
         self._spark = warehouse.spark
         self._root = Folder(self._spark, f"{warehouse.location}/{spec.name}")
         self._format = warehouse.table_format
-        self._version = self._latest_version()
+        self._version = self._latest_version(as_of)
 
     @property
     def exists(self) -> bool:
@@ -134,9 +153,9 @@ class Table:
         """The folder that holds the files of an undivided table."""
         return f"{self._root.location}/{self._version.folders[_WHOLE_TABLE]}"
 
-    def position(self, job: str) -> int:
-        """The number of the last step that ``job`` has committed, -1 before the first."""
-        return self._version.positions.get(job, -1)
+    def position(self, job: str, default: Any = -1) -> Any:
+        """The last step that ``job`` has committed, or the default before the first."""
+        return self._version.positions.get(job, default)
 
     def partitions(self) -> list[Partition]:
         """The partitions of a divided table."""
@@ -178,7 +197,7 @@ class Table:
         self,
         rows: DataFrame,
         emptied: Iterable[Partition] = (),
-        positions: Mapping[str, int] | None = None,
+        positions: Mapping[str, Any] | None = None,
         arranged: bool = False,
     ) -> None:
         """Replace the partitions that ``rows`` fall into, and leave the others alone.
@@ -197,8 +216,8 @@ class Table:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows to an undivided batch table. After a stop, only some of them may be there."""
-        self.prepare()
-        rows.to(self.spec.schema).write.insertInto(self.name)
+        rows.to(self.spec.schema).write.save(self.prepare().location, self._format, "append")
+        self._spark.catalog.refreshTable(self.name)
 
     def stream_writer(self, rows: DataFrame) -> DataStreamWriter:
         """A writer that appends a stream to an undivided table."""
@@ -209,25 +228,54 @@ class Table:
         writer = rows.to(self.spec.schema).writeStream.format(self._format)
         return writer.option("path", self.location)
 
+    def progress_folders(self) -> list[str]:
+        """The checkpoint folder of the stream that fills the table, if one has begun to."""
+        names = self._root.glob(f"_progress/{self.generation}/*") if self.exists else []
+        return [f"{self._root.location}/{name}" for name in names]
+
     def progress_folder(self, writer: str) -> str:
         """The checkpoint folder for the one stream that may fill this table."""
-        parent = f"_progress/{self.generation}"
-        for taken in self._root.glob(f"{parent}/*"):
-            if taken != f"{parent}/{writer}":
+        folder = f"{self._root.location}/_progress/{self.generation}/{writer}"
+        for taken in self.progress_folders():
+            if taken != folder:
                 raise RuntimeError(
                     f"{self.name} is filled by '{taken.rpartition('/')[2]}', "
                     f"so '{writer}' needs a fresh start or a table of its own."
                 )
-        return f"{self._root.location}/{parent}/{writer}"
+        return folder
+
+    def unused_paths(self) -> list[str]:
+        """What was replaced or never committed, and can't be part of any later version."""
+        return [f"{self._root.location}/{name}" for name in self._unused()]
 
-    def unused_folders(self) -> list[str]:
-        """Folders that were replaced or never committed. A write in progress is listed too."""
-        written = self._root.glob("write=*" + "/*=*" * len(self.spec.partition_by))
+    def free_unused(self) -> None:
+        """Delete those of the unused paths that lie in folders made by this process."""
+        for name in self._unused():
+            if f"{self._root.location}/{name.partition('/')[0]}" in _own_folders:
+                self._root.remove(name)
+                _own_folders.discard(f"{self._root.location}/{name}")
+
+    def count_unread_files(self) -> int:
+        """The stored data files that the table doesn't read."""
+        used = set(self._version.folders.values())
+        return sum(name.rpartition("/")[0] not in used for name, _ in self._root.data_files())
+
+    def _unused(self) -> list[str]:
         used = set(self._version.folders.values())
-        return [f"{self._root.location}/{folder}" for folder in written if folder not in used]
+        depths = {folder.partition("/")[0]: folder.count("/") for folder in used}
+        writes = filter(None, map(_WRITE_FOLDER.fullmatch, self._root.glob("write=*")))
+        return [
+            folder
+            for write in writes
+            if int(write["version"]) <= self._version.number
+            for folder in self._root.glob(write[0] + "/*=*" * depths.get(write[0], 0))
+            if folder not in used
+        ]
 
     def _new_folder(self) -> str:
-        return f"write={self._version.number + 1}_{_new_id()}"
+        folder = f"write={self._version.number + 1}_{_new_id()}"
+        _own_folders.add(f"{self._root.location}/{folder}")
+        return folder
 
     def _partition_name(self, partition: Partition) -> str:
         pairs = zip(self.spec.partition_by, partition, strict=True)
@@ -250,7 +298,7 @@ class Table:
         written = self._root.glob(folder + "/*=*" * len(partition_by))
         return {path.partition("/")[2]: path for path in written}
 
-    def _latest_version(self) -> _Version:
+    def _latest_version(self, as_of: float | None) -> _Version:
         # Versions are numbered without gaps, so the last is found without listing them all.
         number, step = 0, 1
         while step:
@@ -258,13 +306,16 @@ class Table:
                 number, step = number + step, step * 2
             else:
                 step //= 2
+        if as_of is not None:
+            numbers = range(1, number + 1)
+            number = bisect_right(numbers, as_of, key=lambda n: self._read_version(n).committed_at)
         return self._read_version(number) if number else _Version()
 
     def _read_version(self, number: int) -> _Version:
         return _Version(**json.loads(self._root.read_text(_version_file(number))))
 
-    def _commit(self, generation: str, folders: dict[str, str], positions: dict[str, int]) -> None:
-        version = _Version(self._version.number + 1, generation, folders, positions)
+    def _commit(self, generation: str, folders: dict[str, str], positions: dict[str, Any]) -> None:
+        version = _Version(self._version.number + 1, generation, folders, positions, time.time())
         self._root.create_text(_version_file(version.number), json.dumps(asdict(version)))
         self._version = version
         self._update_catalog()
@@ -276,11 +327,14 @@ class Table:
         }
 
     def _update_catalog(self) -> None:
+        self._register(self.name)
+
+    def _register(self, name: str) -> None:
         """Apply the commits that the catalog lacks, so that plain SQL sees the same rows."""
         schema, latest = self.spec.schema, self._version.number
         declared = repr((self._root.location, self._format, schema.json(), self.spec.partition_by))
         layout = hashlib.sha256(declared.encode()).hexdigest()[:16]
-        entry = CatalogEntry(self._spark, self.name, self.spec.partition_by)
+        entry = CatalogEntry(self._spark, name, self.spec.partition_by)
         label = entry.label()
         known_layout, _, known = (label or "").partition("@")
         if known_layout == layout and int(known) <= latest:

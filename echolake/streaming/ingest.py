@@ -50,11 +50,14 @@ def follow_bronze(
     """Run a job on the warehouse's own bronze table: first its rows, then each new commit.
 
     After bronze was dropped and created, the job needs a fresh start too. Resuming would count
-    every replayed row a second time, so it is refused.
+    every replayed row a second time, so it is refused. A job that starts from the beginning needs
+    the files of all commits, also of those that have been compacted.
     """
     table = warehouse.table(bronze.TABLE)
     if not table.exists:
         raise LookupError(f"There is no table {table.name} to follow.")
+    if mode.fresh and not table.has_all_commits():
+        raise RuntimeError(f"Early commits of {table.name} were freed; replay the log instead.")
     mode = replace(mode, source=source_name(table))
     return start(table.stream(mode.paced), warehouse, mode)
 

@@ -20,10 +20,11 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from echolake import schemas
-from echolake.layers import silver
+from echolake.layers import bronze, silver
 from echolake.sources import datasets
 from echolake.sources.datasets import Dataset
-from echolake.sources.warehouse import Table
+from echolake.sources.warehouse import Table, Warehouse
+from echolake.streaming.runtime import DRAIN, finish, start_append
 
 DATASETS = (
     datasets.FRAMES,
@@ -114,6 +115,15 @@ def land(data_dir: Path, dataset: Dataset, rows: Sequence[dict]) -> None:
     (folder / f".{name}").rename(folder / name)
 
 
+def stream_into_bronze(
+    spark: SparkSession, warehouse: Warehouse, folder: Path, rows: Sequence[dict]
+) -> None:
+    """Make one more commit of the stream that fills bronze from a folder."""
+    land(folder, datasets.MEASUREMENTS, rows)
+    stream = datasets.MEASUREMENTS.stream(spark, str(folder))
+    finish(start_append(stream, warehouse.table(bronze.TABLE), "test", DRAIN))
+
+
 def run_sql(sql: str, data_dir: str) -> duckdb.DuckDBPyRelation:
     connection = duckdb.connect()
     for path in Path(data_dir).glob("*.parquet"):

@@ -11,7 +11,6 @@ from echolake.layers import bronze, gold
 from echolake.maintenance import backfill, bulk_load, compaction, dedup, probes, retention, star
 from echolake.sources.datasets import COMMITS, MEASUREMENTS
 from echolake.statements import statement
-from echolake.streaming.runtime import DRAIN, finish, start_append
 from tests.support import (
     DAY,
     NEW_YEAR,
@@ -20,6 +19,7 @@ from tests.support import (
     land,
     ping,
     stop_at_commit,
+    stream_into_bronze,
     to_frame,
     to_pings,
     utc,
@@ -86,26 +86,22 @@ def test_a_backfill_rewrites_only_the_dates_touched(spark, warehouse):
     assert_rows(warehouse.table(backfill.TABLE).read(), to_pings(spark, old + late))
 
 
-def stream_into_bronze(spark, warehouse, folder, rows):
-    land(folder, MEASUREMENTS, rows)
-    stream = MEASUREMENTS.stream(spark, str(folder))
-    finish(start_append(stream, warehouse.table(bronze.TABLE), "test", DRAIN))
-
-
 @pytest.mark.parametrize("after", [False, True], ids=["before_commit", "after_commit"])
 def test_compaction_keeps_every_row_through_a_stop(spark, warehouse, tmp_path, after):
     stream_into_bronze(spark, warehouse, tmp_path, [ping(), ping(NEW_YEAR - 1), {}])
     compaction.compact(warehouse)
-    untouched = files_of(warehouse, compaction.HISTORY, "2024-12-31")
+    untouched = files_of(warehouse, bronze.HISTORY, "2024-12-31")
     for rows in ([ping(), {}], [ping(measurement_type="dns")]):
         stream_into_bronze(spark, warehouse, tmp_path, rows)
-    with stop_at_commit(compaction.HISTORY.name, after):
+    with stop_at_commit(bronze.HISTORY.name, after):
         compaction.compact(warehouse)
+    expected = results(spark, [ping(), {}] * 2 + [ping(NEW_YEAR - 1), ping(measurement_type="dns")])
+    assert_rows(warehouse.table(bronze.TABLE).read(), expected)
     compaction.compact(warehouse)
 
-    history = warehouse.table(compaction.HISTORY).read()
-    assert_rows(history.drop("event_date"), warehouse.table(bronze.TABLE).read())
-    assert files_of(warehouse, compaction.HISTORY, "2024-12-31") == untouched
+    assert_rows(warehouse.table(bronze.HISTORY).read().drop("event_date"), expected)
+    assert_rows(spark.table(warehouse.table(bronze.TABLE).name), expected)
+    assert files_of(warehouse, bronze.HISTORY, "2024-12-31") == untouched
     assert_rows(
         compaction.describe(warehouse),
         [("2024-12-31", 1, 1, 1, 1), ("2025-01-01", 3, 2, 2, 1), (None, 2, 1, 0, 1)],
@@ -116,7 +112,7 @@ def test_a_large_date_of_copies_is_split_evenly(spark, warehouse, tmp_path):
     stream_into_bronze(spark, warehouse, tmp_path, [ping()] * 4_000 + [ping(NEW_YEAR - 1)])
     size = warehouse.table(bronze.TABLE).read().select("_metadata.file_size").first()[0]
     compaction.compact(warehouse, target_file_bytes=size // 4 + 1)
-    history = warehouse.table(compaction.HISTORY).read()
+    history = warehouse.table(bronze.HISTORY).read()
     files = history.select("_metadata.file_path").groupBy("file_path").count().collect()
     smallest, *others = sorted(count for _, count in files)
     assert smallest == 1 and len(others) == 4
@@ -139,7 +135,7 @@ def test_batch_readers_get_compacted_rows_and_newer_commits(spark, warehouse, tm
     retention.expire(warehouse, NEW_YEAR)
     stream_into_bronze(spark, warehouse, tmp_path, [ping(0)])
     os.remove(oldest.removeprefix("file://"))
-    assert_rows(compaction.read_bronze(warehouse), results(spark, [ping(), ping(), ping(0)]))
+    assert_rows(warehouse.table(bronze.TABLE).read(), results(spark, [ping(), ping(), ping(0)]))
 
 
 def test_a_resent_result_rewrites_only_its_hour(spark, warehouse):
@@ -157,18 +153,18 @@ def test_retention_neither_loses_nor_doubles_a_row(spark, warehouse):
     expired = [ping(at) for at in (-(2**63), 0, NEW_YEAR - 1, cutoff - 1, cutoff - 1)]
     kept = [ping(at) for at in (None, cutoff, NEW_YEAR + DAY, 2**63 - 1)]
     retention.build_history(warehouse, results(spark, expired + kept))
-    untouched = files_of(warehouse, compaction.HISTORY, "2025-01-02")
+    untouched = files_of(warehouse, bronze.HISTORY, "2025-01-02")
 
-    with stop_at_commit(compaction.HISTORY.name):
+    with stop_at_commit(bronze.HISTORY.name):
         retention.expire(warehouse, cutoff)
     assert retention.read_archive(warehouse).isEmpty()
     for step in (1, cutoff, cutoff):
         retention.expire(warehouse, step)
 
-    archive, history = warehouse.table(retention.ARCHIVE), warehouse.table(compaction.HISTORY)
+    archive, history = warehouse.table(retention.ARCHIVE), warehouse.table(bronze.HISTORY)
     assert_rows(archive.read().select(*bronze.COLUMNS), results(spark, expired))
     assert_rows(history.read().select(*bronze.COLUMNS), results(spark, kept))
-    assert files_of(warehouse, compaction.HISTORY, "2025-01-02") == untouched
+    assert files_of(warehouse, bronze.HISTORY, "2025-01-02") == untouched
 
 
 def test_each_archived_file_is_loaded_once(warehouse, tmp_path):

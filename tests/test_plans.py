@@ -5,13 +5,14 @@ import re
 import threading
 import time
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
 
 from echolake import cli
 from echolake.layers import bronze, feed, gold, silver
-from echolake.maintenance import compaction, dedup, probes, retention, star
+from echolake.maintenance import dedup, probes, retention, star
 from echolake.plans import medallion
 from echolake.plans.settings import Settings
 from echolake.registry import all_queries
@@ -78,6 +79,7 @@ def test_a_failure_names_its_step(spark, settings, tmp_path):
 
 def test_live_streams_pass_frames_on_and_drain_when_stopped(spark, settings, tmp_path):
     stop, warehouse = threading.Event(), settings.warehouse(spark)
+    settings = replace(settings, upkeep_seconds=1, grace_seconds=0)
 
     def wait_until(condition):
         deadline = time.monotonic() + 90
@@ -91,12 +93,14 @@ def test_live_streams_pass_frames_on_and_drain_when_stopped(spark, settings, tmp
             wait_until(lambda: len(spark.streams.active) == 5)
             land_pings(tmp_path, [1])
             wait_until(lambda: warehouse.table(silver.TABLE).read().count() == 1)
+            wait_until(lambda: not warehouse.table(bronze.TABLE).has_all_commits())
             land_pings(tmp_path, [2])
         finally:
             stop.set()
         following.result()
     assert not spark.streams.active
     assert_rows(totals(spark, settings), [(1, 1), (2, 1)])
+    assert warehouse.table(bronze.TABLE).read().count() == 4
     assert warehouse.table(feed.QUARANTINE).read().count() == 2
     assert warehouse.table(receipts.REPORTS).read().count() == 4
 
@@ -129,15 +133,21 @@ def test_a_deployment_from_the_command_line(spark, tmp_path, capsys, monkeypatch
     for command in ("compact", "expire 2025-01-01", f"load {tmp_path}/archive --table old"):
         run(command)
     warehouse = settings.warehouse(spark)
-    assert warehouse.table(bronze.TABLE).read().count() == 4
-    assert warehouse.table(compaction.HISTORY).read().count() == 3
-    assert compaction.read_bronze(warehouse).count() == 3
+    assert warehouse.table(bronze.TABLE).read().count() == 3
+    assert spark.table(f"{settings.database}.bronze_measurements").count() == 3
     assert_rows(retention.read_archive(warehouse).select("prb_id"), [(1,)])
     assert_rows(spark.table(f"{settings.database}.old").select("prb_id"), [(9,)])
 
     run("live path-status --drain")
     assert_rows(spark.table(f"{settings.database}.path_status").select("status"), [("up",)] * 2)
 
+    generation = warehouse.table(silver.TABLE).generation
+    run("silver --drain --fresh")
+    assert warehouse.table(silver.TABLE).generation != generation
+    assert warehouse.table(silver.TABLE).read().count() == 2
+
+    run("unused --grace-seconds 0")
+    assert "event_date=2024-12-31" in capsys.readouterr().out
     run("profile")
     assert "profile_type_null_extremes" in capsys.readouterr().out
 

@@ -44,7 +44,7 @@ def test_only_the_partitions_written_or_emptied_change(warehouse, rows):
     table.replace(rows((MONDAY, 1), (TUESDAY, 2), (None, 3)))
     table.replace_partitions(rows((None, 4), ("0001-01-01", 5)), emptied=[(TUESDAY,)])
     assert_holds(warehouse, DIVIDED, [(MONDAY, 1), (None, 4), ("0001-01-01", 5)])
-    assert [Path(folder).name for folder in table.unused_folders()] == [
+    assert [Path(folder).name for folder in table.unused_paths()] == [
         f"day={TUESDAY}",
         "day=__HIVE_DEFAULT_PARTITION__",
     ]
