@@ -42,8 +42,7 @@ def sentence_pieces(
 ) -> DataFrame:
     """Each document's likeliest pieces, and whether decoding them gives its text back."""
     model_file = tokenizer_file(SENTENCE_PIECES, tokenizer_dir)
-    encoded = unigram.encode(DOCUMENTS.read(spark, data_dir), model_file)
-    return unigram.decode(encoded, model_file, output="decoded").select(
+    return unigram.round_trip(DOCUMENTS.read(spark, data_dir), model_file).select(
         "doc_id",
         "piece_ids",
         "n_pieces",

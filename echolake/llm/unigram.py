@@ -50,21 +50,27 @@ def decode(rows: DataFrame, model_file: str, output: str = "text") -> DataFrame:
     outside the vocabulary give nothing, and a null list gives the empty text. Byte pieces that
     form no character give U+FFFD.
     """
+    decoder = workers.share(rows.sparkSession, PieceDecoder(Vocabulary.load(model_file)))
+    spell = F.arrow_udf(lambda lists: decoder.value.decode(lists), "string")
+    return rows.withColumn(output, spell("piece_ids"))
+
+
+def round_trip(docs: DataFrame, model_file: str) -> DataFrame:
+    """Add the columns of ``encode``, and as ``decoded`` the text that ``decode`` makes of them.
+
+    One worker does both, so the ids leave Python once and no task waits on two workers.
+    """
     vocabulary = Vocabulary.load(model_file)
-    texts = [b""] * (vocabulary.size + 1)
-    for piece, index in vocabulary.ids.items():
-        texts[index] = piece.encode()
-    is_prefixed = np.array([text[:1] == b" " for text in texts]) & vocabulary.dummy_prefix
-    for byte, index in enumerate(vocabulary.byte_ids):
-        texts[index] = bytes([byte])
-    model = workers.share(rows.sparkSession, (Ragged.of_bytes(pa.array(texts)), is_prefixed))
-
-    def spell(lists: pa.Array) -> pa.Array:
-        sizes = lists.value_lengths().fill_null(0).to_numpy()
-        parts = workers.slices(sizes, workers.SLICE_BYTES // 4)
-        return pa.concat_arrays([_spell(lists[part], sizes[part], *model.value) for part in parts])
+    models = workers.share(docs.sparkSession, (UnigramModel(vocabulary), PieceDecoder(vocabulary)))
 
-    return rows.withColumn(output, F.arrow_udf(spell, "string")("piece_ids"))
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        model, decoder = models.value
+        encoded = pa.RecordBatch.from_struct_array(model.encode(texts))
+        decoded = decoder.decode(encoded["piece_ids"])
+        return encoded.append_column("decoded", decoded).to_struct_array()
+
+    text = vocabulary.prefixed(F.col("text"))
+    return with_fields(docs, workers.map_texts(there_and_back, f"{_ENCODED}, decoded string", text))
 
 
 def log_scores(vocabulary: Vocabulary) -> dict[str, float]:
@@ -154,12 +160,31 @@ class UnigramModel:
         return starts[on_path], lengths[on_path], pieces[on_path]
 
 
-def _spell(lists: pa.Array, sizes: np.ndarray, pieces: Ragged, is_prefixed: np.ndarray) -> pa.Array:
-    nothing = len(is_prefixed) - 1
-    ids = lists.flatten().fill_null(nothing).to_numpy()
-    ids = np.where((ids >= 0) & (ids < nothing), ids, nothing)
-    ids, bounds = Ragged(ids, bounds_of(sizes)).where(pieces.lengths[ids] > 0)
-    texts = pieces.take(ids).joined(bounds).to_bytes().to_pylist()
-    skips = is_prefixed[np.append(ids, nothing)[bounds[:-1]]].tolist()
-    stripped = (text[skip:] for text, skip in zip(texts, skips, strict=True))
-    return pa.array([text.decode(errors="replace") for text in stripped], pa.string())
+class PieceDecoder:
+    """Spells lists of ids by looking up the bytes of all their pieces at once."""
+
+    def __init__(self, vocabulary: Vocabulary) -> None:
+        # The last entry is that of an id outside the vocabulary.
+        texts = [b""] * (vocabulary.size + 1)
+        for piece, index in vocabulary.ids.items():
+            texts[index] = piece.encode()
+        self._is_prefixed = np.array([text[:1] == b" " for text in texts]) & vocabulary.dummy_prefix
+        for byte, index in enumerate(vocabulary.byte_ids):
+            texts[index] = bytes([byte])
+        self._pieces = Ragged.of_bytes(pa.array(texts))
+
+    def decode(self, lists: pa.Array) -> pa.Array:
+        """The text of each list of ids."""
+        sizes = lists.value_lengths().fill_null(0).to_numpy()
+        parts = workers.slices(sizes, workers.SLICE_BYTES // 4)
+        return pa.concat_arrays([self._spell(lists[part], sizes[part]) for part in parts])
+
+    def _spell(self, lists: pa.Array, sizes: np.ndarray) -> pa.Array:
+        nothing = len(self._is_prefixed) - 1
+        ids = lists.flatten().fill_null(nothing).to_numpy()
+        ids = np.where((ids >= 0) & (ids < nothing), ids, nothing)
+        ids, bounds = Ragged(ids, bounds_of(sizes)).where(self._pieces.lengths[ids] > 0)
+        texts = self._pieces.take(ids).joined(bounds).to_bytes().to_pylist()
+        skips = self._is_prefixed[np.append(ids, nothing)[bounds[:-1]]].tolist()
+        stripped = (text[skip:] for text, skip in zip(texts, skips, strict=True))
+        return pa.array([text.decode(errors="replace") for text in stripped], pa.string())

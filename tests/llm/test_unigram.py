@@ -66,6 +66,14 @@ def test_every_text_survives_the_round_trip(spark):
     assert rows.where("decoded = coalesce(text, '') AND record = 'mine'").count() == len(texts)
 
 
+def test_one_worker_gives_what_encoding_and_then_decoding_give(spark):
+    docs = with_clashes(documents(spark, 2 * ODD_TEXTS + tangled_texts(200)), "decoded")
+    apart = unigram.decode(unigram.encode(docs, PIECES_FILE), PIECES_FILE, "decoded")
+    together = unigram.round_trip(docs, PIECES_FILE)
+    assert together.sort("doc_id").collect() == apart.sort("doc_id").collect()
+    assert unigram.round_trip(docs.limit(0), PIECES_FILE).isEmpty()
+
+
 def test_decoding_skips_what_is_no_text(spark):
     the = Vocabulary.load(PIECES_FILE).ids[" the"]
     lists = [None, [], [1, the, None, -1, 99_999, the, 2], [3 + 0xC3]]
