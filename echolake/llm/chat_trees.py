@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from echolake.llm import chat_template, workers
+from echolake.llm.ragged import Ragged, bounds_of, ranges
 from echolake.llm.subwords import SubwordEncoder
 
 MAX_TREE_TOKENS = 8_192
@@ -81,19 +82,12 @@ def read_conversations(trees: DataFrame, tokenizer_file: str) -> DataFrame:
     the ``formatted`` text, its ``turns``, and the unescaped ``loss_text`` under the loss mask."""
     encoder = workers.share(trees.sparkSession, SubwordEncoder(tokenizer_file))
 
-    def decode(ids: np.ndarray) -> str:
-        return encoder.value.tokenizer.decode(ids.tolist(), skip_special_tokens=False)
-
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        schema = pa.struct({"conv_id": pa.int64(), "all": pa.string(), "trained": pa.string()})
-        texts = (
-            (conv_id, decode(ids), decode(ids[loss_mask]))
-            for batch in batches
-            for tree in batch.to_struct_array()
-            for conv_id, ids, loss_mask in _paths(tree)
-        )
-        while some := list(islice(texts, _TREES_PER_BATCH)):
-            yield pa.RecordBatch.from_struct_array(pa.array(some, schema))
+        decode = encoder.value.decode
+        for batch in batches:
+            for conv_ids, ids, loss_mask in _paths(batch):
+                texts = {"all": decode(ids), "trained": decode(ids.where(loss_mask))}
+                yield pa.record_batch({"conv_id": conv_ids} | texts)
 
     texts = trees.select("token_ids", "loss_mask", "nodes", "conversations")
     return texts.mapInArrow(read, "conv_id long, all string, trained string").select(
@@ -206,9 +200,25 @@ def _visible(node: dict) -> list[dict]:
     return [*spans, {"start": start, "end": node["end"]}]
 
 
-def _paths(tree: pa.StructScalar) -> Iterator[tuple[int | None, np.ndarray, np.ndarray]]:
-    ids, loss_mask = (np.asarray(tree[name].values) for name in ("token_ids", "loss_mask"))
-    for conversation in tree["conversations"].as_py():
-        spans = _visible(tree["nodes"][conversation["node"]].as_py())
-        places = np.concatenate([np.arange(span["start"], span["end"]) for span in spans])
-        yield conversation["conv_id"], ids[places], loss_mask[places]
+def _paths(trees: pa.RecordBatch) -> Iterator[tuple[pa.Array, Ragged, np.ndarray]]:
+    """Some conversations at a time: their ids, the tokens they attend to, and the loss mask."""
+    tokens, loss_mask = (Ragged.of_lists(trees[name]) for name in ("token_ids", "loss_mask"))
+    last_nodes = Ragged.of_lists(trees["conversations"], "node")
+    owners = last_nodes.owners()
+    ancestors = trees["nodes"].flatten().field("ancestors")
+
+    def edges(side: str) -> Ragged:
+        own = Ragged.of_lists(trees["nodes"], side)
+        nodes = own.bounds[owners] + last_nodes.values
+        return Ragged.of_lists(ancestors, side).take(nodes).appended(own.values[nodes])
+
+    starts, ends = edges("start"), edges("end")
+    lengths = ends.values - starts.values
+    firsts = starts.values + tokens.bounds[owners][starts.owners()]
+    sizes = starts.fold(np.add, lengths)
+    conv_ids = trees["conversations"].flatten().field("conv_id")
+    for some in workers.slices(sizes, workers.SLICE_BYTES // 4):
+        spans = slice(starts.bounds[some.start], starts.bounds[some.stop])
+        places = ranges(firsts[spans], lengths[spans])
+        ids = Ragged(tokens.values[places], bounds_of(sizes[some]))
+        yield conv_ids[some], ids, loss_mask.values[places]

@@ -35,6 +35,12 @@ class Ragged(NamedTuple):
         values = np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]].view(dtype)
         return cls(values, (bounds - bounds[0]) // values.itemsize)
 
+    @classmethod
+    def of_lists(cls, rows: pa.Array, field: str | None = None) -> Ragged:
+        """Lists without nulls, or one field of lists of structs."""
+        values = rows.flatten() if field is None else rows.flatten().field(field)
+        return cls(values.to_numpy(zero_copy_only=False), bounds_of(rows.value_lengths()))
+
     @property
     def lengths(self) -> np.ndarray:
         """The number of values in each row."""
@@ -68,7 +74,7 @@ class Ragged(NamedTuple):
         starts = np.repeat(self.bounds[:-1], parts) + size * ranges(np.zeros_like(parts), parts)
         return Ragged(self.values, np.append(starts, self.bounds[-1]))
 
-    def appended(self, value: int, times: ArrayLike = 1) -> Ragged:
+    def appended(self, value: ArrayLike, times: ArrayLike = 1) -> Ragged:
         """The rows with a value added at the end of each."""
         values = np.insert(self.values, np.repeat(self.bounds[1:], times), value)
         return Ragged(values, bounds_of(self.lengths + times))

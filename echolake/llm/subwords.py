@@ -9,12 +9,13 @@ from __future__ import annotations
 
 import string
 from array import array
+from functools import cached_property
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, SparkSession
-from tokenizers import Tokenizer, pre_tokenizers
+from tokenizers import Tokenizer, decoders, pre_tokenizers
 
 from echolake.llm import workers
 from echolake.llm.ragged import Ragged, bounds_of
@@ -54,6 +55,34 @@ class SubwordEncoder:
         ids = Ragged.of_bytes(distinct, np.uint32).take(words.codes.values)
         return ids.joined(words.codes.bounds)
 
+    def decode(self, ids: Ragged) -> pa.Array:
+        """The text of each row of ids, special tokens included. Broken characters give U+FFFD."""
+        if self._borders is None or not isinstance(self.tokenizer.decoder, decoders.ByteLevel):
+            rows = (ids.row(index).tolist() for index in range(len(ids.lengths)))
+            texts = [self.tokenizer.decode(row, skip_special_tokens=False) for row in rows]
+        else:
+            spelled = self._spellings.take(ids.values).joined(ids.bounds).to_bytes()
+            texts = [text.decode(errors="replace") for text in spelled.to_pylist()]
+        return pa.array(texts, pa.string())
+
+    @cached_property
+    def _spellings(self) -> Ragged:
+        """The bytes of each token of a byte-level vocabulary.
+
+        A visible byte is spelled as itself, and the others in order by the characters from U+0100.
+        """
+        characters = sorted(map(ord, pre_tokenizers.ByteLevel.alphabet()))
+        hidden = sorted(set(range(256)).difference(characters))
+        as_bytes = dict(zip(characters[-len(hidden) :], hidden, strict=True))
+        added = self.tokenizer.get_added_tokens_decoder()
+        spellings = [
+            added[index].content.encode()
+            if index in added
+            else (self.tokenizer.id_to_token(index) or "").translate(as_bytes).encode("latin-1")
+            for index in range(len(self._token_bytes))
+        ]
+        return Ragged.of_bytes(pa.array(spellings, pa.binary()))
+
     def _encode_whole(self, texts: pa.Array) -> Ragged:
         ids, lengths = array("I"), []
         for text in texts.to_numpy(zero_copy_only=False):

@@ -1,9 +1,12 @@
 """All conversations here are made up for the tests."""
 
+import numpy as np
 import pytest
 
 from echolake.llm import chat_trees
 from echolake.llm.corpus import CONVERSATIONS
+from echolake.llm.ragged import Ragged, bounds_of
+from echolake.llm.subwords import SubwordEncoder
 from tests.llm.support import BPE_FILE, ODD_TEXTS, prose, tokenizer, with_clashes
 from tests.support import options
 
@@ -69,6 +72,23 @@ def test_control_strings_in_texts_are_escaped_and_restored(spark):
         assert found[conv_id].formatted.count("</turn>") == 4
 
 
+def test_decoding_by_table_agrees_with_the_library_on_every_token():
+    ids = np.random.default_rng(1).permutation(tokenizer().get_vocab_size())
+    rows = Ragged(ids, bounds_of([0, *[1] * 10_000, *[7] * 5_000, 0, len(ids) - 45_000]))
+    expected = tokenizer().decode_batch(rows.to_lists().to_pylist(), skip_special_tokens=False)
+    assert SubwordEncoder(BPE_FILE).decode(rows).to_pylist() == expected
+
+
+def test_a_tree_whose_conversations_exceed_one_slice_is_read_back_whole(spark):
+    opening = prose(1, 1_000)
+    turns = chats(spark, [[opening, f"Answer {number % 3}"] for number in range(600)])
+    found = read_back(chat_trees.build_trees(turns, BPE_FILE).coalesce(1))
+    assert sorted(found) == list(range(600))
+    for conv_id, row in found.items():
+        assert [turn.text for turn in row.turns] == [opening, f"Answer {conv_id % 3}"]
+        assert row.loss_text == f"Answer {conv_id % 3}"
+
+
 def test_nulls_ties_and_repeats_have_a_fixed_order(spark):
     rows = [(1, None, "user", "last"), (1, 0, "user", "b"), (1, 0, "user", "a"), (1, 2, None, None)]
     rows += [(1, 1, "assistant", "x")] * 2 + [(None, 0, "<text>", "nameless")]
