@@ -12,41 +12,20 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from py4j.java_gateway import JavaObject
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from echolake.llm import workers
 from echolake.llm.corpus import spare_name
-from echolake.llm.text_stats import CLASSES, TextStats, tallies
+from echolake.llm.quality_statistics import STATISTICS, statistics
 from echolake.operators.lineage import materialize
 
 # The most labelled rows that a fit uses.
 MAX_EXAMPLES = 20_000
 THRESHOLD = 0.3
 
-STATISTICS = (
-    "n_words",
-    "chars_per_word",
-    "words_per_line",
-    "symbols_per_word",
-    "repeated_line_share",
-    "repeated_window_share",
-    "distinct_word_share",
-    "top_word_share",
-    "doubled_word_share",
-    "short_word_share",
-    *(f"{name}_share" for name in CLASSES),
-)
-_SHORT_WORD_LETTERS = 3
-# Distinct words are counted in stretches, or their share would fall with a text's length.
-_STRETCH_WORDS = 50
-
 
 class Condition(NamedTuple):
     """A statistic is above a threshold, or is not."""
@@ -139,37 +118,6 @@ def is_held_out(doc_id: Column) -> Column:
     return F.crc32(doc_id.cast("string")) % 5 == 0
 
 
-def statistics(spark: SparkSession, text: Column) -> Column:
-    """A struct of the ``STATISTICS`` of a text."""
-    workers.prepare(spark)
-    return workers.map_texts(_measure, ", ".join(f"{name} double" for name in STATISTICS), text)
-
-
-def _measure(texts: pa.Array) -> pa.Array:
-    stats = TextStats(texts)
-    codes, distinct = stats.words
-    frequencies = tallies(codes)
-    stretches = codes.split(_STRETCH_WORDS)
-    doubled = np.diff(codes.owners() << 32 | codes.values, prepend=-1) == 0
-    is_short = pc.less_equal(pc.utf8_length(distinct), _SHORT_WORD_LETTERS)
-    is_short = pc.and_(is_short, pc.utf8_is_alpha(distinct)).to_numpy(zero_copy_only=False)
-    words, lines = np.maximum(stats.n_words, 1), np.maximum(stats.lines.lengths, 1)
-    columns = [
-        stats.n_words.astype(float),
-        stats.word_chars() / words,
-        stats.n_words / lines,
-        stats.n_symbols() / words,
-        stats.n_dup_lines() / lines,
-        stats.n_repeat_words() / words,
-        tallies(stretches).joined(np.searchsorted(stretches.bounds, codes.bounds)).lengths / words,
-        frequencies.fold(np.maximum, frequencies.values) / words,
-        codes.count(doubled) / words,
-        codes.count(is_short[codes.values]) / words,
-        *stats.class_counts.T / np.maximum(stats.class_counts.sum(axis=1), 1),
-    ]
-    return pa.StructArray.from_arrays(list(map(pa.array, columns)), STATISTICS)
-
-
 def _examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
     lot = F.xxhash64("doc_id")
     usable = labels.where(F.col("quality").isin(0, 1) & F.col("doc_id").isNotNull())
