@@ -38,8 +38,10 @@ def parse_object(text: Column, schema: T.StructType) -> Column:
         return F.when(members[_MISFIT].isNull(), F.struct(*values, members[_MISFIT].alias(_MISFIT)))
 
     def repair(typed: Column) -> Column:
+        # Anything fits a string, and a variant would round long numbers and reorder members.
+        loose = {field.name: STRING if field.dataType == STRING else VARIANT for field in schema}
         fits = typed[_MISFIT].isNull()
-        return F.when(fits, typed).otherwise(let(read(_untyped(schema)), convert))
+        return F.when(fits, typed).otherwise(let(read(columns(**loose)), convert))
 
     return let(read(schema), repair)
 

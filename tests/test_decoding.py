@@ -53,6 +53,8 @@ READINGS = {
         '"\\u00fc\\n"': "ü\n",
         '""': "",
         "7": "7",
+        "1234567" * 6: "1234567" * 6,
+        '{"b": 1, "a": 2}': '{"b":1,"a":2}',
         "true": "true",
         '{"id": [4, "x"]}': '{"id":[4,"x"]}',
         "null": None,
