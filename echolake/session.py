@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
@@ -31,12 +31,22 @@ DEFAULT_OPTIONS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# Only for sessions of the library's own jobs, as they would also affect a caller's code.
+JOB_OPTIONS = {
+    # A Python worker answers within seconds. One whose socket has stalled would hold its task
+    # forever, so it is ended and the task is run again.
+    "spark.sql.execution.pyspark.udf.idleTimeoutSeconds": "1800",
+    "spark.sql.execution.pyspark.udf.killOnIdleTimeout": "true",
+}
+
 
 def build_session(name: str) -> SparkSession:
     """A session for a job of its own. Master and resources come from ``spark-submit``."""
     builder = SparkSession.builder.appName(f"echolake {name}")
     # Noting the Python call site of every column operation takes longer than building the plan.
-    return configure(builder.config(CALL_SITES_OPTION, "false").getOrCreate())
+    spark = builder.config(CALL_SITES_OPTION, "false").getOrCreate()
+    set_defaults(spark, JOB_OPTIONS)
+    return configure(spark)
 
 
 def configure(spark: SparkSession) -> SparkSession:
@@ -47,10 +57,15 @@ def configure(spark: SparkSession) -> SparkSession:
     if _is_local(spark):
         # A stateful stream would otherwise open 200 state stores on the one machine.
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    for key, value in defaults.items():
+    set_defaults(spark, defaults)
+    return spark
+
+
+def set_defaults(spark: SparkSession, options: Mapping[str, str]) -> None:
+    """Set those of the options that the session has no value for."""
+    for key, value in options.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
-    return spark
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
