@@ -3,6 +3,7 @@
 Conversations are sorted by the digests of their turns. That is the depth-first order of their
 prefix tree, so a task builds trees in one pass and holds only the current one. The sort is by
 range, which spreads even one first turn or one conversation that is a third of all over many tasks.
+A conversation that opens like no other is a tree alone, so its texts stay out of that sort.
 """
 
 from __future__ import annotations
@@ -13,13 +14,16 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from echolake.llm import chat_template, workers
+from echolake.llm.corpus import filter_by_keys
 from echolake.llm.ragged import Ragged, bounds_of, ranges
 from echolake.llm.subwords import SubwordEncoder
+from echolake.operators.joins import lookup
+from echolake.operators.lineage import materialize
 
 MAX_TREE_TOKENS = 8_192
 
@@ -72,9 +76,17 @@ def build_trees(
         while some := list(islice(trees, _TREES_PER_BATCH)):
             yield pa.RecordBatch.from_pylist([tree.as_row() for tree in some], _TREE)
 
+    role, text = (workers.readable(F.col(name)).alias(name) for name in ("role", "text"))
+    # Within a struct, a null id joins like any other.
+    turns = turns.select(F.struct("conv_id").alias("key"), "turn", role, text)
+    sharing = materialize(_with_common_opening(turns))
+    alone, related = (
+        _conversations(filter_by_keys(turns, F.col("key"), sharing, how), trained_role)
+        for how in ("anti", "semi")
+    )
     order = ["path", "conv_id"]
-    conversations = _conversations(turns, trained_role).repartitionByRange(*order)
-    return conversations.sortWithinPartitions(*order).mapInArrow(build, from_arrow_schema(_TREE))
+    depth_first = related.repartitionByRange(*order).sortWithinPartitions(*order)
+    return alone.union(depth_first).mapInArrow(build, from_arrow_schema(_TREE))
 
 
 def read_conversations(trees: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -145,13 +157,24 @@ class _Tree:
         return [*same, False].index(False)
 
 
+def _with_common_opening(turns: DataFrame) -> DataFrame:
+    """The keys of the conversations whose first turn may be another's too, found from hashes.
+
+    Turns that tie for first place all count. A key too many only costs its texts a shuffle.
+    """
+    place = F.rank().over(Window.partitionBy("key").orderBy(F.asc_nulls_last("turn")))
+    hashed = turns.select("key", "turn", F.xxhash64("role", "text").alias("opening"))
+    openings = hashed.withColumn("place", place).where("place = 1")
+    common = openings.groupBy("opening").count().where("count > 1")
+    return lookup(openings, common, ["opening"]).select("key")
+
+
 def _conversations(turns: DataFrame, trained_role: str) -> DataFrame:
     """Each conversation's formatted turns, their bytes, and its path of turn digests."""
-    role, text = (workers.readable(F.col(name)).alias(name) for name in ("role", "text"))
-    in_order = F.sort_array(F.collect_list(F.struct(F.col("turn").isNull(), "turn", role, text)))
-    formatted = turns.groupBy("conv_id").agg(in_order.alias("turns"))
+    turn = F.struct(F.col("turn").isNull(), "turn", "role", "text")
+    formatted = turns.groupBy("key").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
     formatted = formatted.select(
-        "conv_id",
+        "key.conv_id",
         F.transform("turns.role", chat_template.header).alias("headers"),
         F.transform("turns.text", chat_template.escape).alias("bodies"),
         F.transform("turns.role", lambda role: role == trained_role).alias("trained"),

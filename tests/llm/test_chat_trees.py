@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from echolake.llm import chat_trees
+from echolake.llm import chat_trees, corpus
 from echolake.llm.corpus import CONVERSATIONS
 from echolake.llm.ragged import Ragged, bounds_of
 from echolake.llm.subwords import SubwordEncoder
@@ -108,3 +108,20 @@ def test_a_common_opening_is_spread_over_tasks_and_bounded_trees(spark, answers)
     assert len({row.task for row in rows}) == 8 and len(rows) < 150
     assert max(max(len(row.token_ids), len(row.conversations)) for row in rows) <= 100
     assert sorted(c.conv_id for row in rows for c in row.conversations) == list(range(1_000))
+
+
+@pytest.mark.parametrize("broadcast_keys", [0, corpus.MAX_BROADCAST_KEYS])
+def test_every_common_opening_is_merged_whatever_its_turn_number(
+    spark, monkeypatch, broadcast_keys
+):
+    monkeypatch.setattr(corpus, "MAX_BROADCAST_KEYS", broadcast_keys)
+    rows = [(1, 0, "user", "Hi"), (2, 5, "user", "Hi"), (2, None, "user", "A")]
+    rows += [(3, 0, "user", "Zed"), (3, 0, "user", "Hi"), (None, None, "user", "Hi")]
+    rows += [(4, 0, "user", "Bye"), (4, 1, "user", "Hi"), (5, 0, "assistant", "Hi")]
+    rows += [(6, 0, "user", "Ah"), (6, 0, "user", "Hi"), (7, 0, None, None), (8, 0, "", "")]
+    turns = with_clashes(spark.createDataFrame(rows, CONVERSATIONS.schema), "key", "opening")
+    with options(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        trees = chat_trees.build_trees(turns, BPE_FILE).collect()
+    merged = [{conversation.conv_id for conversation in tree.conversations} for tree in trees]
+    expected = [{1, 2, 3, None}, {4}, {5}, {6}, {7, 8}]
+    assert len(merged) == len(expected) and all(ids in merged for ids in expected)
