@@ -7,12 +7,14 @@ among the pieces of its length, so no task and no application ever holds a list
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import AtomicType
 
 from echolake.llm import packing_plan, subwords
@@ -21,8 +23,10 @@ from echolake.operators.lineage import materialize
 
 CAPACITY = 1_024
 
+_LANES_PER_TASK = 4
 _ID_BYTES = subwords.ID_TYPE.itemsize
 _SLOT_FIELDS = ("length", "first_rank", "end_rank", "first_sequence", "per_sequence", "offset")
+_LANE = pa.struct({"length": pa.int64(), "number": pa.int64()})
 
 
 def cut_pieces(
@@ -62,8 +66,8 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     spark = pieces.sparkSession
     rank, slot = spare_name(pieces, "rank"), spare_name(pieces, "slot")
     pieces = materialize(pieces)
-    histogram = pieces.where(F.col("length").between(1, capacity)).groupBy("length").count()
-    patterns = packing_plan.plan(dict(histogram.collect()), capacity)
+    histogram = Counter(dict(pieces.where(_fits(capacity)).groupBy("length").count().collect()))
+    patterns = packing_plan.plan(histogram, capacity)
 
     # There are a few patterns per length, each with under sqrt(2 * capacity) different lengths.
     slots = pa.array(_slots(patterns), pa.struct(dict.fromkeys(_SLOT_FIELDS, pa.int64())))
@@ -74,7 +78,7 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     sequence = found.first_sequence + F.call_function("div", place, found.per_sequence)
     offset = found.offset + place % found.per_sequence * length
     position = F.struct(sequence.alias("sequence_id"), offset.alias("offset"))
-    placed = _with_rank(pieces, rank).join(slots, is_there, "left")
+    placed = _with_rank(pieces, rank, histogram, capacity).join(slots, is_there, "left")
     return with_fields(placed, position).drop(rank, slot)
 
 
@@ -100,20 +104,35 @@ def _slots(patterns: list[packing_plan.Pattern]) -> Iterator[tuple[int, ...]]:
         first_sequence += bins
 
 
-def _with_rank(pieces: DataFrame, name: str) -> DataFrame:
-    """Number the rows of each length from 0.
+def _fits(capacity: int) -> Column:
+    return F.col("length").between(1, capacity)
 
-    Half of all pieces may have the full length. So a length's rows are dealt to many lanes, which
-    are numbered apart and then shifted by the sizes of the lanes before them.
+
+def _with_rank(pieces: DataFrame, name: str, histogram: Counter[int], capacity: int) -> DataFrame:
+    """Number the rows of each length from 0. A length that doesn't fit gets no numbers.
+
+    Half of all pieces may have the full length. So a length's rows are dealt to its share of the
+    lanes, which are numbered apart and then shifted by the sizes of the lanes before them. Only
+    those sizes are collected and broadcast: a few per shuffle partition, and one more per length.
     """
-    lot, lane, size = (spare_name(pieces, spare) for spare in ("lot", "lane", "size"))
-    n_lanes = 4 * int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spark = pieces.sparkSession
+    lot, lane = spare_name(pieces, "lot"), spare_name(pieces, "lane")
+    all_lanes = _LANES_PER_TASK * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    lane_rows = histogram.total() // all_lanes + 1
+    shares = tuple(math.ceil(histogram[length] / lane_rows) for length in range(capacity + 1))
+    n_lanes = F.when(_fits(capacity), F.expr(f"array{shares}[length]")).otherwise(all_lanes)
     plain = [field.name for field in pieces.schema if isinstance(field.dataType, AtomicType)]
     dealt = pieces.withColumn(lot, F.xxhash64(*(f"`{column}`" for column in plain)))
-    dealt = dealt.withColumn(lane, F.struct("length", F.pmod(lot, F.lit(n_lanes)).alias("number")))
-
-    lanes = dealt.groupBy(lane).agg(F.count("*").alias(size))
-    in_length = Window.partitionBy(F.col(lane).length).orderBy(F.col(lane).number)
-    lanes = lanes.select(lane, (F.sum(size).over(in_length) - F.col(size)).alias(name))
+    own_lane = F.struct("length", F.pmod(lot, n_lanes)).cast(from_arrow_type(_LANE))
+    dealt = dealt.withColumn(lane, own_lane)
+
+    taken: Counter[int] = Counter()
+    firsts = {}
+    sizes = dealt.where(_fits(capacity)).groupBy(lane).count()
+    for (length, number), size in sorted(sizes.collect()):
+        firsts[length, number] = taken[length]
+        taken[length] += size
+    shifts = pa.table({lane: pa.array(firsts, _LANE), name: pa.array(firsts.values(), pa.int64())})
+    shifted = dealt.join(F.broadcast(spark.createDataFrame(shifts)), lane, "left")
     in_lane = F.row_number().over(Window.partitionBy(lane).orderBy(lot)) - 1
-    return dealt.join(lanes, lane).withColumn(name, F.col(name) + in_lane).drop(lot, lane)
+    return shifted.withColumn(name, F.col(name) + in_lane).drop(lot, lane)

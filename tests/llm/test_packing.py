@@ -4,10 +4,13 @@ import zlib
 from collections import Counter, defaultdict
 from functools import cache
 
+import pytest
+from pyspark.sql import functions as F
+
 from echolake.llm import packing, packing_plan, queries
 from tests.llm import support
 from tests.llm.support import BPE_FILE, ODD_TEXTS, as_bytes, documents, library_ids, with_clashes
-from tests.support import assert_rows
+from tests.support import assert_rows, options
 
 
 def bins_of(patterns):
@@ -107,6 +110,22 @@ def test_a_length_that_fits_nowhere_gets_no_place(spark):
     assert_rows(packing.pack(pieces, capacity=10), expected)
 
 
+@pytest.mark.parametrize("common", [10, None])
+def test_a_length_that_half_of_the_rows_have_is_spread_over_tasks(spark, common):
+    length = F.when(F.col("id") % 2 == 0, common).otherwise(F.col("id") % 9 + 1)
+    pieces = spark.range(8_000).withColumn("length", length)
+    with options(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        packed = packing.pack(pieces, capacity=10)
+        rows = packed.withColumn("task", F.spark_partition_id()).collect()
+    assert sorted(row.id for row in rows) == list(range(8_000))
+    assert max(Counter(row.task for row in rows if row.length == common).values()) < 4_000 / 2
+    assert_gapless([row for row in rows if row.length], 10)
+
+
+def test_no_pieces_give_no_rows(spark):
+    assert packing.pack(spark.range(0).toDF("length")).isEmpty()
+
+
 def test_the_sample_is_packed_close_to_the_least_possible(spark, sample_dir):
     rows = queries.packed_pieces(spark, sample_dir).collect()
     pieces = [p for row in support.sample_texts(sample_dir).items() for p in pieces_of(*row, 1_024)]
