@@ -12,7 +12,7 @@ import hashlib
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from echolake.llm.corpus import or_empty, spare_name
+from echolake.llm.corpus import filter_by_keys, or_empty, spare_name
 from echolake.operators.joins import lookup
 from echolake.operators.lineage import materialize
 from echolake.sources.files import Folder
@@ -81,12 +81,20 @@ class DigestIndex:
         )
 
     def drop_copies(self, docs: DataFrame, batch: int = 0) -> DataFrame:
-        """The documents that ``add`` keeps, with all their columns; of repeated rows, one."""
-        key = spare_name(docs, "key")
-        kept = self.add(docs, batch).where("kept")
-        kept = kept.select(F.struct("doc_id", F.unhex("text_sha256").alias("digest")).alias(key))
-        keyed = docs.withColumn(key, F.struct("doc_id", _digest().alias("digest")))
-        return keyed.dropDuplicates([key]).join(kept.distinct(), key).drop(key)
+        """The documents that ``add`` keeps, with all their columns; of repeated rows, one.
+
+        A row finds its verdict by its id. Only rows that share an id are hashed a second time.
+        """
+        verdicts = materialize(self.add(docs, batch).select("doc_id", "kept", "text_sha256"))
+        # Within a struct, a null id joins like any other.
+        own_id = F.struct("doc_id")
+        ids = verdicts.groupBy("doc_id").agg(
+            F.count("*").alias("n_rows"), F.bool_or("kept").alias("any_kept")
+        )
+        marked = materialize(ids.where("n_rows > 1 OR NOT any_kept"))
+        sole = filter_by_keys(docs, own_id, marked.select(own_id), "anti")
+        sharing = filter_by_keys(docs, own_id, marked.where("any_kept").select(own_id), "semi")
+        return sole.union(_one_of_each(sharing, verdicts.where("kept")))
 
     def _merge(self, rows: DataFrame, how: str) -> DataFrame:
         """A sort-merge join that brings the rows to the index's buckets."""
@@ -94,5 +102,13 @@ class DigestIndex:
         return in_buckets.join(self.entries().hint("merge"), "digest", how)
 
 
+def _one_of_each(docs: DataFrame, kept: DataFrame) -> DataFrame:
+    """One document for each ``doc_id`` and ``text_sha256`` of ``kept`` that is among them."""
+    key = spare_name(docs, "key")
+    keys = kept.select(F.struct("doc_id", F.unhex("text_sha256").alias("digest")).alias(key))
+    keyed = docs.withColumn(key, F.struct("doc_id", _digest().alias("digest")))
+    return keyed.dropDuplicates([key]).join(keys.distinct(), key).drop(key)
+
+
 def _digest() -> Column:
     return F.unhex(F.sha2(or_empty(), 256))

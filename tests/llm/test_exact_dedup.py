@@ -1,10 +1,12 @@
 import hashlib
 
-from echolake.llm import queries
+import pytest
+
+from echolake.llm import corpus, queries
 from echolake.llm.exact_dedup import DigestIndex
 from echolake.statements import statement
 from tests.llm.support import documents, runs_python, with_clashes
-from tests.support import assert_matches_sql, assert_rows, executed_plan
+from tests.support import assert_matches_sql, assert_rows, executed_plan, options
 
 
 def test_the_largest_id_of_identical_texts_stays(spark, tmp_path):
@@ -53,3 +55,18 @@ def test_the_sample_matches_its_sql_without_python(spark, sample_dir):
     verdicts = queries.exact_copies(spark, sample_dir)
     assert_matches_sql(verdicts, statement("exact_copies"), sample_dir)
     assert not runs_python(executed_plan(verdicts))
+
+
+@pytest.mark.parametrize("broadcast_keys", [0, corpus.MAX_BROADCAST_KEYS])
+def test_rows_that_share_an_id_are_dropped_by_their_own_text(
+    spark, tmp_path, monkeypatch, broadcast_keys
+):
+    monkeypatch.setattr(corpus, "MAX_BROADCAST_KEYS", broadcast_keys)
+    staying = [(1, "own"), (2, "copied"), (3, "twice"), (None, "nameless"), (9, "lost")]
+    going = [(1, "copied"), (3, "twice"), (None, "own"), (4, "lost"), (4, "lost"), (5, "lost")]
+    ids, texts = zip(*staying, *going, strict=True)
+    docs = with_clashes(documents(spark, texts, ids), "key", "n_rows", "any_kept")
+    with options(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        kept = DigestIndex(spark, str(tmp_path / "index")).drop_copies(docs)
+        assert kept.columns == docs.columns
+        assert_rows(kept.select("doc_id", "text"), staying)
