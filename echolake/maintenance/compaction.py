@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from echolake.layers import bronze, silver
 from echolake.layers.bronze import HISTORY
 from echolake.maintenance.incremental import read_dates, with_event_date
+from echolake.operators import screening
 from echolake.operators.joins import lookup
 from echolake.sources.warehouse import Table, Warehouse
 
@@ -51,20 +52,31 @@ def compact(warehouse: Warehouse, target_file_bytes: int = TARGET_FILE_BYTES) ->
 
 
 def describe(warehouse: Warehouse) -> DataFrame:
-    """The rows, distinct rows, pings and data files of each date of the history."""
-    stored = _with_origin(warehouse.table(HISTORY).read())
-    content = (
-        stored.groupBy(*HISTORY.schema.names)
+    """The rows, distinct rows, pings and data files of each date of the history.
+
+    A row whose hash occurs once has no copy, so only the others are shuffled and compared in full.
+    """
+    stored, row_hash = warehouse.table(HISTORY).read(), F.xxhash64(*bronze.COLUMNS)
+    alike, _ = screening.split(stored, row_hash, screening.screen_of_repeats(stored, row_hash))
+    copies = (
+        alike.groupBy(*HISTORY.schema.names)
         .count()
         .groupBy("event_date")
+        .agg(F.sum(F.col("count") - 1).alias("copies"))
+    )
+    totals = (
+        _with_origin(stored)
+        .groupBy("event_date")
         .agg(
-            F.sum("count").alias("row_count"),
-            F.count("*").alias("distinct_rows"),
-            F.sum(F.when(silver.is_ping(), F.col("count")).otherwise(0)).alias("ping_rows"),
+            F.count("*").alias("row_count"),
+            F.count_if(silver.is_ping()).alias("ping_rows"),
+            F.count_distinct("file_id").alias("file_count"),
         )
     )
-    files = stored.groupBy("event_date").agg(F.count_distinct("file_id").alias("file_count"))
-    return lookup(content, files, ["event_date"])
+    distinct = F.col("row_count") - F.coalesce("copies", F.lit(0))
+    return lookup(totals, copies, ["event_date"], "left").select(
+        "event_date", "row_count", distinct.alias("distinct_rows"), "ping_rows", "file_count"
+    )
 
 
 def _with_origin(rows: DataFrame) -> DataFrame:
@@ -96,11 +108,14 @@ def _expected_bytes(gained: _Size, present: _Size | None) -> float:
 def _fewer_files(
     history: Table, files: dict[str | None, int], file_bytes: int
 ) -> dict[str | None, int]:
-    """Those of the dates just written that turn out to fit in fewer files, with that number."""
+    """Those of the dates just written that fit in half their files, with the number they need.
+
+    That includes every split date that fits in one. A smaller gain isn't worth a second rewrite.
+    """
     split = [date for date, count in files.items() if count > 1]
     sizes = _sizes_per_date(_with_origin(read_dates(history, split)))
     needed = {date: math.ceil(size.bytes / file_bytes) for date, size in sizes.items()}
-    return {date: count for date, count in needed.items() if count < files[date]}
+    return {date: count for date, count in needed.items() if 2 * count <= files[date]}
 
 
 def _one_task_per_file(rows: DataFrame, files: dict[str | None, int]) -> DataFrame:
@@ -116,4 +131,5 @@ def _one_task_per_file(rows: DataFrame, files: dict[str | None, int]) -> DataFra
     )
     task = F.col("first") + F.pmod(F.xxhash64("place"), "files")
     rows = rows.withColumn("place", F.monotonically_increasing_id())
-    return lookup(rows, layout, ["event_date"]).repartitionById(max(tasks, 1), task.cast("int"))
+    dealt = lookup(rows, layout, ["event_date"]).withColumn("task", task.cast("int"))
+    return dealt.select(*HISTORY.schema.names, "task").repartitionById(max(tasks, 1), "task")

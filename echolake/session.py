@@ -22,6 +22,8 @@ REQUIRED_OPTIONS = {"spark.sql.variant.allowDuplicateKeys": "true"}
 DEFAULT_OPTIONS = {
     # Split a skewed join even where a later step must shuffle again because of it.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A task that writes fewer partitions than this streams its rows out instead of sorting them.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
     # Results count however late they come, so stream state is never dropped: keep it on disk.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

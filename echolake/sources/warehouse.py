@@ -50,6 +50,8 @@ class TableSpec:
     # SQL for a coarse value, such as the hour, whose rows are kept together inside a partition.
     # It lets a few dates keep many cores busy, and readers skip the files of other hours.
     cluster_by: str = "0"
+    # A writer begins a new file after this many rows, which needs no shuffle. 0 is no limit.
+    rows_per_file: int = 0
 
     def arrange(self, rows: DataFrame) -> DataFrame:
         """Shuffle rows into files: small clusters share a task, and large ones are split."""
@@ -136,6 +138,7 @@ class Table:
         self._spark = warehouse.spark
         self._root = Folder(self._spark, f"{warehouse.location}/{spec.name}")
         self._format = warehouse.table_format
+        self._options = {"maxRecordsPerFile": spec.rows_per_file} if spec.rows_per_file else {}
         self._version = self._latest_version(as_of)
 
     @property
@@ -216,7 +219,8 @@ class Table:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows to an undivided batch table. After a stop, only some of them may be there."""
-        rows.to(self.spec.schema).write.save(self.prepare().location, self._format, "append")
+        writer = rows.to(self.spec.schema).write.options(**self._options)
+        writer.save(self.prepare().location, self._format, "append")
         self._spark.catalog.refreshTable(self.name)
 
     def stream_writer(self, rows: DataFrame) -> DataStreamWriter:
@@ -226,7 +230,7 @@ class Table:
         if not folder.exists("_spark_metadata") and folder.glob("part-*"):
             raise RuntimeError(f"{self.name} was written by a batch; a stream needs a fresh start.")
         writer = rows.to(self.spec.schema).writeStream.format(self._format)
-        return writer.option("path", self.location)
+        return writer.options(path=self.location, **self._options)
 
     def progress_folders(self) -> list[str]:
         """The checkpoint folder of the stream that fills the table, if one has begun to."""
@@ -294,7 +298,8 @@ class Table:
         rows = rows.to(self.spec.schema)
         if partition_by and not arranged:
             rows = self.spec.arrange(rows)
-        rows.write.partitionBy(*partition_by).save(f"{self._root.location}/{folder}", self._format)
+        writer = rows.write.options(**self._options).partitionBy(*partition_by)
+        writer.save(f"{self._root.location}/{folder}", self._format)
         written = self._root.glob(folder + "/*=*" * len(partition_by))
         return {path.partition("/")[2]: path for path in written}
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import math
+import random
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
@@ -39,6 +40,7 @@ HOUR = 3_600
 DAY = 86_400
 NAN = float("nan")
 INF = float("inf")
+BULK_BYTES = 2_000
 
 _SQL_TYPES = {"INTEGER": "int", "VARCHAR": "string", "TIMESTAMP": "timestamp_ntz"}
 
@@ -68,6 +70,12 @@ def failed(at: int = NEW_YEAR, **values: object) -> dict:
     return ping(at, rcvd=0, min_value=-1.0, avg_value=-1.0, max_value=-1.0) | values
 
 
+def bulky_pings(count: int) -> list[dict]:
+    """Pings of different probes whose made-up names take ``BULK_BYTES`` and hardly compress."""
+    rng = random.Random(0)
+    return [ping(prb_id=n, dst_name=rng.randbytes(BULK_BYTES // 2).hex()) for n in range(count)]
+
+
 def trace(probe: int, target: str, at: int, route: Sequence[str]) -> dict:
     """The payload of a traceroute whose hops answer from these addresses."""
     hops = [
@@ -190,6 +198,26 @@ def executed_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
+@contextmanager
+def stages_run(spark: SparkSession) -> Iterator[list]:
+    """A list that, after the block, holds the metrics of the stages that ran in it."""
+    context = spark.sparkContext._jsc.sc()
+
+    def marker_stage() -> int:
+        group = uuid.uuid4().hex
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", group)
+        spark.range(0, 1, 1, 1).collect()
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        context.listenerBus().waitUntilEmpty()
+        return tracker.getJobInfo(*tracker.getJobIdsForGroup(group)).stageIds[0]
+
+    tracker, stages = spark.sparkContext.statusTracker(), []
+    first = marker_stage() + 1
+    yield stages
+    known = filter(tracker.getStageInfo, range(first, marker_stage()))
+    stages.extend(map(context.statusStore().lastStageAttempt, known))
+
+
 def _as_text(value: object) -> str | None:
     return value if value is None or isinstance(value, str) else json.dumps(value)
 

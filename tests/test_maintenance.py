@@ -12,12 +12,16 @@ from echolake.maintenance import backfill, bulk_load, compaction, dedup, probes,
 from echolake.sources.datasets import COMMITS, MEASUREMENTS
 from echolake.statements import statement
 from tests.support import (
+    BULK_BYTES,
     DAY,
+    NAN,
     NEW_YEAR,
     assert_matches_sql,
     assert_rows,
+    bulky_pings,
     land,
     ping,
+    stages_run,
     stop_at_commit,
     stream_into_bronze,
     to_frame,
@@ -127,6 +131,26 @@ def test_many_small_files_become_one_where_the_date_fits(spark, warehouse):
     assert_rows(compaction.describe(warehouse), [("2025-01-01", 200, 200, 200, 1)])
 
 
+def test_compaction_moves_the_rows_once_and_sorts_none(spark, warehouse):
+    stored = warehouse.store(bronze.TABLE, results(spark, bulky_pings(400)).repartition(20))
+    size = sum(os.path.getsize(path.removeprefix("file://")) for path in stored.inputFiles())
+    with stages_run(spark) as stages:
+        # The small files would fill just over four files, and the compacted rows just under.
+        compaction.compact(warehouse, target_file_bytes=size // 4 - 1)
+    (write,) = [stage for stage in stages if stage.outputRecords()]
+    assert (write.outputRecords(), write.peakExecutionMemory()) == (400, 0)
+
+
+def test_distinct_rows_are_counted_exactly_without_shuffling_all(spark, warehouse):
+    # A hash passes over nulls, so these two rows share theirs.
+    different = [ping(ttl=7), ping(size=7)]
+    equal = [ping(avg_value=value) for value in (0.0, -0.0, NAN, -NAN)]
+    retention.build_history(warehouse, results(spark, bulky_pings(400) + different + equal))
+    with stages_run(spark) as stages:
+        assert_rows(compaction.describe(warehouse), [("2025-01-01", 406, 404, 406, 1)])
+    assert sum(stage.shuffleWriteBytes() for stage in stages) < 400 * BULK_BYTES / 10
+
+
 def test_batch_readers_get_compacted_rows_and_newer_commits(spark, warehouse, tmp_path):
     stream_into_bronze(spark, warehouse, tmp_path, [ping(NEW_YEAR - 1), ping()])
     (oldest,) = warehouse.table(bronze.TABLE).read().inputFiles()

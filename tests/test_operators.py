@@ -8,7 +8,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from echolake.operators import components, graphs, sampling, timeline
+from echolake.operators import components, graphs, sampling, screening, timeline
 from echolake.operators.joins import lookup
 from echolake.operators.quantiles import exact_quantiles
 from echolake.operators.ranking import first_per_key, number_rows
@@ -170,3 +170,14 @@ def test_a_sample_depends_on_the_seed_alone(population):
     again = sampling.stratified_sample(population.repartition(3), "kind", 100, seed=1, margin=0)
     assert_rows(again, sample)
     assert set(sampling.stratified_sample(population, "kind", 100, seed=2).collect()) != set(sample)
+
+
+def test_a_crowded_screen_passes_every_repeat_and_loses_no_row(spark):
+    rows = spark.range(2_000).union(spark.range(100))
+    # All hashes fall into four words.
+    hashed = F.xxhash64("id").bitwiseAND(-screening.SCREEN_WORDS | 3)
+    screen = screening.screen_of_repeats(rows, hashed)
+    passed, others = screening.split(rows, hashed, screen)
+    assert screen.count() == 4
+    assert others.where("id < 100").isEmpty() and 1_000 < others.count() < 1_900
+    assert_rows(passed.union(others), rows)
