@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from echolake import schemas
 from echolake.functions import epoch
 from echolake.layers import bronze
 from echolake.maintenance.incremental import with_event_date
+from echolake.operators import screening
 from echolake.operators.lineage import materialize, release
 from echolake.operators.ranking import first_per_key
 from echolake.schemas import INT, STRING, columns
@@ -35,27 +36,30 @@ def latest_versions(results: DataFrame) -> DataFrame:
 
 
 def build(warehouse: Warehouse, results: DataFrame) -> None:
-    """Replace the table with deduplicated bronze rows, which count as older than any commit."""
+    """Replace the table with deduplicated bronze rows, which count as older than any commit.
+
+    Only the results that may occur more than once are ranked; the others are stored as they are.
+    """
     undated = results.withColumn("committed_at", F.lit(None).cast(schemas.TIMESTAMP))
-    warehouse.table(TABLE).replace(_with_hour(latest_versions(undated)))
+    screen = materialize(screening.screen_of_repeats(results, _key_hash()))
+    repeated, single = screening.split(undated, _key_hash(), screen)
+    warehouse.table(TABLE).replace(_with_hour(single.unionByName(latest_versions(repeated))))
+    release(screen)
 
 
 def merge_commits(warehouse: Warehouse, commits: DataFrame) -> None:
     """Insert new results and replace resent ones. Merging a commit again changes nothing.
 
     Only the hours that the commits touch are rewritten. Within them, only the results that the
-    commits name are ranked; the others are copied as they are.
+    commits may name are ranked; the others are copied as they are, without a shuffle.
     """
     table, arrived = warehouse.table(TABLE), _with_hour(commits)
-    keys = materialize(arrived.select(*_HOUR, _key_hash()).distinct())
-    stored = table.read(map(tuple, keys.select(*_HOUR).distinct().collect()))
-    stored = stored.select("*", _key_hash())
-    carried, resent = (
-        stored.join(keys, "key_hash", how).drop("key_hash") for how in ("left_anti", "left_semi")
-    )
+    screen = materialize(screening.screen_of(arrived, _key_hash()))
+    stored = table.read(map(tuple, arrived.select(*_HOUR).distinct().collect()))
+    resent, carried = screening.split(stored, _key_hash(), screen)
     merged = TABLE.arrange(latest_versions(resent.unionByName(arrived)))
     table.replace_partitions(carried.unionByName(merged), arranged=True)
-    release(keys)
+    release(screen)
 
 
 def read(warehouse: Warehouse) -> DataFrame:
@@ -70,4 +74,4 @@ def _with_hour(results: DataFrame) -> DataFrame:
 
 def _key_hash() -> Column:
     """Equal for all versions of a result. Results that share it by chance are just ranked too."""
-    return F.xxhash64(*RESULT_KEY).alias("key_hash")
+    return F.xxhash64(*RESULT_KEY)

@@ -20,6 +20,7 @@ from tests.support import (
     assert_rows,
     bulky_pings,
     land,
+    options,
     ping,
     stages_run,
     stop_at_commit,
@@ -172,6 +173,20 @@ def test_a_resent_result_rewrites_only_its_hour(spark, warehouse):
     assert_rows(dedup.read(warehouse), results(spark, rows))
 
 
+def test_results_with_one_version_are_neither_ranked_nor_sorted_for_a_join(spark, warehouse):
+    rows = bulky_pings(400)
+    resent = ping(prb_id=0, committed_at=utc(NEW_YEAR))
+    # As with commits that name too many results to broadcast them.
+    with options(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        with stages_run(spark) as built:
+            dedup.build(warehouse, results(spark, [*rows, ping(prb_id=1), rows[2]]))
+        with stages_run(spark) as merged:
+            dedup.merge_commits(warehouse, to_frame(spark, [resent], schemas.BRONZE_COMMITS))
+    assert_rows(dedup.read(warehouse), results(spark, [resent, *rows[1:]]))
+    assert sum(stage.shuffleWriteBytes() for stage in built) < 1.5 * 400 * BULK_BYTES
+    assert sum(stage.shuffleWriteBytes() for stage in merged) < 400 * BULK_BYTES / 10
+
+
 def test_retention_neither_loses_nor_doubles_a_row(spark, warehouse):
     cutoff = NEW_YEAR + 100
     expired = [ping(at) for at in (-(2**63), 0, NEW_YEAR - 1, cutoff - 1, cutoff - 1)]
