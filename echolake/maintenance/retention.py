@@ -17,7 +17,6 @@ ARCHIVE = TableSpec(
     "bronze_archive",
     columns(HISTORY.schema, move_no=BIGINT),
     partition_by=("event_date", "move_no"),
-    cluster_by=HISTORY.cluster_by,
 )
 
 _JOB = "retention"
@@ -33,7 +32,8 @@ def expire(warehouse: Warehouse, cutoff: int) -> None:
     """Move the results measured before ``cutoff``, in epoch seconds, to the archive.
 
     Rows without a time stay, and so do commits until they have been compacted. Later dates aren't
-    read, and of the dates that lose rows only those that also keep some are written again.
+    read, and of the dates that lose rows only those that also keep some are written again. The
+    history is already divided by date into large files, so its rows are copied without a shuffle.
 
     Each move is archived under its own number before the history commits that number together
     with the removal. After a stop in between, the next run replaces that part of the archive.
@@ -48,11 +48,12 @@ def expire(warehouse: Warehouse, cutoff: int) -> None:
     last_date = epoch.date_text(F.lit(min(cutoff, epoch.LATEST)))
     expired = history.read().where(date.isNull() | (date <= last_date)).where(seconds < cutoff)
     unfinished = [(day, number) for day, number in archive.partitions() if number == move_no]
-    archive.replace_partitions(expired.withColumn("move_no", F.lit(move_no)), unfinished)
+    numbered = expired.withColumn("move_no", F.lit(move_no))
+    archive.replace_partitions(numbered, unfinished, arranged=True)
 
     if moved := [(day,) for day, number in archive.partitions() if number == move_no]:
         kept = history.read(moved).where(seconds.isNull() | (seconds >= cutoff))
-        history.replace_partitions(kept, moved, {_JOB: move_no})
+        history.replace_partitions(kept, moved, {_JOB: move_no}, arranged=True)
 
 
 def read_archive(warehouse: Warehouse) -> DataFrame:

@@ -206,6 +206,16 @@ def test_retention_neither_loses_nor_doubles_a_row(spark, warehouse):
     assert files_of(warehouse, bronze.HISTORY, "2025-01-02") == untouched
 
 
+def test_retention_copies_rows_without_a_shuffle(spark, warehouse):
+    expired, kept = [ping(NEW_YEAR - 1), ping(NEW_YEAR)], [ping(NEW_YEAR + 1)]
+    retention.build_history(warehouse, results(spark, expired + kept))
+    with stages_run(spark) as stages:
+        retention.expire(warehouse, NEW_YEAR + 1)
+    assert stages and not any(stage.shuffleWriteBytes() for stage in stages)
+    assert_rows(retention.read_archive(warehouse).drop("event_date"), results(spark, expired))
+    assert_rows(warehouse.table(bronze.TABLE).read(), results(spark, kept))
+
+
 def test_each_archived_file_is_loaded_once(warehouse, tmp_path):
     folder = tmp_path / "archive"
     (folder / "2019").mkdir(parents=True)
