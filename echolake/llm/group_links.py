@@ -42,6 +42,9 @@ def spanning_links(members: DataFrame, test: Test) -> DataFrame:
 
     A member has the integers ``group``, ``node`` and ``centrality`` and a binary ``payload``, none
     of them null. The members are read several times, so they should be stored.
+
+    The edges are stored too. A task that piped them into more Python would need a second worker,
+    and an executor keeps every worker, with all that later jobs load into it.
     """
     workers.prepare(members.sparkSession)
     members = members.withColumn("size", F.octet_length("payload"))
@@ -75,7 +78,8 @@ def spanning_links(members: DataFrame, test: Test) -> DataFrame:
         hosts = unsettled.withColumn("stray_block", _each_below("stray_blocks"))
         hosts = hosts.withColumns({"is_guest": F.lit(False), "is_tested": F.lit(False)})
         tiles = guests.select(tiles.columns).union(hosts.select(tiles.columns))
-        links = links.union(_connect_tiles(tiles, test).select("node", "leader"))
+        second = _connect_tiles(tiles, test).select("node", "leader").where("node != leader")
+        links = links.union(materialize(second))
     return links.where("node != leader").toDF("a", "b")
 
 

@@ -19,7 +19,7 @@ from tokenizers import Tokenizer, decoders, pre_tokenizers
 
 from echolake.llm import workers
 from echolake.llm.ragged import Ragged, bounds_of
-from echolake.llm.words import Words
+from echolake.llm.words import Memo, Words
 
 # In a binary column, ids are little-endian unsigned 32-bit integers.
 ID_TYPE = np.dtype("<u4")
@@ -37,7 +37,7 @@ class SubwordEncoder:
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self._memo: dict[str, bytes] = {}
+        self._memo = Memo(pa.binary())
         self._borders = _word_borders(self.tokenizer)
         # A byte-level vocabulary spells each byte as one character, but for its added tokens.
         sizes = {index: len(token) for token, index in self.tokenizer.get_vocab().items()}
@@ -51,7 +51,7 @@ class SubwordEncoder:
             return self._encode_whole(texts)
         ends_word, starts_word = self._borders
         words = Words.cut(texts, lambda pairs: ends_word[pairs] | np.roll(starts_word[pairs], -1))
-        distinct = pa.array(words.recall(self._memo, self._encode_words), pa.binary())
+        distinct = self._memo.recall(words.distinct, self._encode_words)
         ids = Ragged.of_bytes(distinct, np.uint32).take(words.codes.values)
         return ids.joined(words.codes.bounds)
 
@@ -91,16 +91,16 @@ class SubwordEncoder:
             lengths.append(len(encoding))
         return Ragged(np.frombuffer(ids, np.uint32), bounds_of(lengths))
 
-    def _encode_words(self, words: list[str]) -> np.ndarray:
+    def _encode_words(self, words: pa.Array) -> pa.Array:
         """Words that start anew after anything are encoded in runs, and parted again by length."""
-        spelled = Ragged.of_bytes(pa.array(words, pa.string()))
+        spelled = Ragged.of_bytes(words)
         first, second = (spelled.values.take(spelled.bounds[:-1] + i, mode="clip") for i in (0, 1))
         follows = self._borders[1][first.astype(np.intp) << 8 | second] & (spelled.lengths > 1)
         follows[::_RUN_WORDS] = False
         runs = spelled.joined(np.append(np.flatnonzero(~follows), len(words)))
         ids = self._encode_whole(runs.to_bytes(pa.string())).values
         bounds = np.searchsorted(bounds_of(self._token_bytes[ids]), spelled.bounds)
-        return Ragged(ids, bounds).to_bytes().to_numpy(zero_copy_only=False)
+        return Ragged(ids, bounds).to_bytes()
 
 
 def token_ids(spark: SparkSession, text: Column, tokenizer_file: str, end_id: int) -> Column:

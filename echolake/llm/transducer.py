@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 
 from echolake.llm.vocabulary import Vocabulary
-from echolake.llm.words import Words
+from echolake.llm.words import Memo, Words
 
 START = ""
 # A worker keeps this many compiled transitions, about 100 MB.
@@ -41,7 +41,7 @@ class CountingTransducer:
         self._transitions: dict[str, tuple[str, int]] = {}
         self._targets: dict[tuple[str, int], tuple[str, int]] = {}
         self._known_borders: dict[str, int] = {}
-        self._word_counts: dict[str, int] = {}
+        self._word_counts = Memo(pa.int64())
 
     def run(self, state: str, text: str) -> tuple[str, int]:
         """The state after a text, and the tokens settled on the way."""
@@ -64,7 +64,7 @@ class CountingTransducer:
         chunk's first word depends on the entry state, and each inner word is run only once.
         """
         words, before = (Words.cut(texts, self._unjoined.take) for texts in (chunks, contexts))
-        counts = np.array(words.recall(self._word_counts, lambda new: map(self.count, new)), int)
+        counts = self._word_counts.recall(words.distinct, self._count_words).to_numpy()
         maps = []
         for row, is_last in enumerate(last):
             codes = words.codes.row(row)
@@ -78,6 +78,9 @@ class CountingTransducer:
                 maps.append({entry: self.run(entry, head) for entry in entries})
         return maps
 
+    def _count_words(self, words: pa.Array) -> pa.Array:
+        return pa.array(map(self.count, words.to_numpy(zero_copy_only=False)), pa.int64())
+
     def _states_ending(self, text: str) -> list[str]:
         endings = (text[start:] for start in range(len(text) + 1))
         return [ending for ending in endings if self.run(START, ending)[0] == ending]

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
-from typing import NamedTuple, TypeVar
+from collections.abc import Callable
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -12,10 +12,10 @@ import xxhash
 
 from echolake.llm.ragged import Ragged, bounds_of, ranges
 
-Result = TypeVar("Result")
-
-# A worker remembers its results for this many words, about 80 MB.
+# A worker remembers its results for this many words.
 MEMO_WORDS = 500_000
+# In a script without spaces a word may be a whole paragraph, so their bytes are bounded too.
+MEMO_BYTES = 16 * 2**20
 
 # The constants of the SplitMix64 generator.
 _GOLDEN_GAMMA = np.uint64(0x9E3779B97F4A7C15)
@@ -65,18 +65,30 @@ class Words(NamedTuple):
         """A cheaper 64-bit hash of each word, which holds only among these texts."""
         return Ragged(mix(np.arange(len(self.distinct)))[self.codes.values], self.codes.bounds)
 
-    def recall(
-        self, memo: dict[str, Result], compute: Callable[[list[str]], Iterable[Result]]
-    ) -> list[Result]:
-        """The result for each distinct word, computing only those that the memo lacks."""
-        if len(memo) > MEMO_WORDS:
-            # Frequent words turn up early, so the latest entries are the least missed.
-            for _ in range(len(memo) - 3 * MEMO_WORDS // 4):
-                memo.popitem()
-        words = self.distinct.to_numpy(zero_copy_only=False).tolist()
-        if unknown := [word for word in words if word not in memo]:
-            memo.update(zip(unknown, compute(unknown), strict=True))
-        return [memo[word] for word in words]
+
+class Memo:
+    """Results of one type for words seen before, in arrays, which are far smaller than a dict."""
+
+    def __init__(self, kind: pa.DataType) -> None:
+        self._known = pa.record_batch([[], []], pa.schema({"word": pa.string(), "result": kind}))
+
+    def recall(self, words: pa.Array, compute: Callable[[pa.Array], pa.Array]) -> pa.Array:
+        """The result for each of some distinct words, computing only those that the memo lacks."""
+        known = self._known
+        # The words asked for are the smaller side, so the hash table is built of them.
+        asked = pc.index_in(known["word"], words)
+        places = np.full(len(words), -1)
+        places[asked.drop_null().to_numpy()] = pc.indices_nonzero(asked.is_valid()).to_numpy()
+        if len(unknown := np.flatnonzero(places < 0)):
+            places[unknown] = len(known) + np.arange(len(unknown))
+            new = words.take(unknown)
+            known = pa.concat_batches([known, pa.record_batch([new, compute(new)], known.schema)])
+        results = known["result"].take(places)
+        # Frequent words turn up early, so the latest entries are the least missed.
+        while len(known) > MEMO_WORDS or known.nbytes > MEMO_BYTES:
+            known = known.take(np.arange(3 * len(known) // 4))
+        self._known = known
+        return results
 
 
 def mix(numbers: np.ndarray) -> np.ndarray:

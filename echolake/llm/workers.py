@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import ctypes
 import io
+import sys
 import threading
 import zipfile
 from collections.abc import Callable, Iterator
@@ -29,6 +31,7 @@ BATCH_BYTES_OPTION = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _shipped_to: set[str] = set()
 _shipping = threading.Lock()
+_c_library = ctypes.CDLL(None) if sys.platform == "linux" else None
 
 
 def prepare(spark: SparkSession) -> None:
@@ -85,6 +88,15 @@ def map_texts(function: Callable[[pa.Array], pa.Array], result: str, text: Colum
     """A column of type ``result`` that ``function`` computes from arrays of ``readable`` texts."""
 
     def in_slices(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(texts[rows]) for rows in text_slices(texts)])
+        results = pa.concat_arrays([function(texts[rows]) for rows in text_slices(texts)])
+        _return_freed_memory()
+        return results
 
     return F.arrow_udf(in_slices, result)(readable(text))
+
+
+def _return_freed_memory() -> None:
+    """Allocators keep freed pages, so a worker would stay as large as its largest batch made it."""
+    pa.default_memory_pool().release_unused()
+    if hasattr(_c_library, "malloc_trim"):
+        _c_library.malloc_trim(ctypes.c_size_t(0))

@@ -9,8 +9,17 @@ import pytest
 from echolake.llm import group_links, near_dedup, queries
 from echolake.llm.minhash import MinHash
 from echolake.llm.ragged import Ragged
-from tests.llm.support import ODD_TEXTS, documents, prose, sample_texts, with_clashes, words_of
-from tests.support import assert_rows, options
+from echolake.operators.components import connected_components
+from tests.llm.support import (
+    ODD_TEXTS,
+    documents,
+    prose,
+    runs_python,
+    sample_texts,
+    with_clashes,
+    words_of,
+)
+from tests.support import assert_rows, executed_plan, options
 
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
@@ -79,6 +88,24 @@ def test_a_crowd_of_edited_copies_is_split_into_tiles_and_loses_no_link(spark, m
         assert_rows(near_dedup.find_groups(documents(spark, texts)), expected)
 
 
+def test_links_between_strays_are_read_without_a_second_python_worker(spark, monkeypatch):
+    monkeypatch.setattr(group_links, "BLOCK_MEMBERS", 2)
+    members = spark.range(40).selectExpr(
+        "0L AS group", "id AS node", "id AS centrality", "unhex(lpad(id div 2, 16, 0)) AS payload"
+    )
+
+    def are_equal(payloads, row, others):
+        return others[payloads.values[others] == payloads.values[row]]
+
+    links = group_links.spanning_links(members, are_equal)
+    components = dict(connected_components(links).collect())
+    assert {node: leader // 2 for node, leader in components.items()} == {
+        node: node // 2 for node in range(40)
+    }
+    assert len(set(components.values())) == 20
+    assert not runs_python(executed_plan(links))
+
+
 def test_dropping_keeps_the_smallest_id_and_rows_that_cannot_be_linked(spark):
     texts = [prose(1), prose(1) + " more", prose(1), prose(2), prose(2), None, ""]
     docs = with_clashes(documents(spark, texts, [5, 3, None, 7, 7, 8, 9]), "kept")
