warehouse_migration: read each source table and each copy once

Symptom: A migration read every table four times: to copy it, to hash the source, to hash the copy and to count the copy's values.
Evidence: On 2.4 million bronze rows, 24 of the 30 file scans and 18.0 of the 29.2 million rows read came from those four passes.
Fix: Hash the source rows while they are written and the copy while its values are counted, confirming any difference by plain scans; this runs in a copy of the session, as an Observation would break Spark ML models in the caller's.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1536 -> 1441 s, shuffle 0.38 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 4.42 -> 3.09 GB, longest task 21 -> 22 s, peak JVM execution memory of a task 84 -> 84 MB; at 6 GB of input CPU 7093 -> 6715 s, shuffle 2.26 -> 2.26 GB, spill 0.00 -> 0.00 GB, read 27.04 -> 18.83 GB, longest task 36 -> 36 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 1588 -> 1471 s, shuffle 0.41 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 4.43 -> 3.09 GB, longest task 21 -> 23 s, peak JVM execution memory of a task 117 -> 117 MB.

@@ -2,65 +2,126 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import partial, reduce
-
-from pyspark.sql import DataFrame, Row
+from collections.abc import Callable, Mapping, Sequence
+from contextlib import suppress
+from functools import partial
+from typing import NamedTuple
+
+import pyarrow as pa
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrame, Observation, Row
 from pyspark.sql import functions as F
 
 from echolake.layers import bronze, gold, silver
-from echolake.session import run_together
+from echolake.session import run_together, side_session
 from echolake.sources.warehouse import TableSpec, Warehouse
 
 TABLES = (bronze.TABLE, silver.TABLE, *gold.STAR)
 
 
-def migrate(source: Warehouse, target: Warehouse, specs: Sequence[TableSpec] = TABLES) -> None:
+class ColumnCounts(NamedTuple):
+    """The rows of a column, and its values and distinct values other than null."""
+
+    rows: int = 0
+    values: int = 0
+    distinct: int = 0
+
+
+def migrate(
+    source: Warehouse, target: Warehouse, specs: Sequence[TableSpec] = TABLES, count: bool = False
+) -> dict[str, list[ColumnCounts]]:
     """Replace the target's tables with copies of the source's, which stay as they are.
 
     Each copy is read back through the target's catalog. If its rows differ from those that were
-    read, a ``RuntimeError`` names the table. Neither copying nor comparing shuffles a row.
+    read, a ``RuntimeError`` names the table. Neither copying nor comparing shuffles a row, and
+    each side is read once. With ``count``, that read of the copies also gives the counts that
+    :func:`describe` needs, which are returned by table name.
     """
     if source.location == target.location:
         raise ValueError("The target of a migration must differ from its source.")
+    originals, reader = source.in_session(side_session(source.spark)), side_session(target.spark)
+    counts = {}
+
+    def count_copy(name: str, rows: DataFrame) -> None:
+        counts[name] = _count_values(rows)
 
     def copy(spec: TableSpec) -> None:
-        original, replica = source.table(spec), target.table(spec)
+        original, replica = originals.table(spec), target.table(spec)
         if not original.exists:
             raise LookupError(f"There is no table {original.name} to copy.")
         rows = original.read()
-        replica.replace(rows)
-        if fingerprint(target.spark.table(replica.name)) != fingerprint(rows):
+        sent = fingerprint(rows, during=replica.replace)
+        copied = reader.table(replica.name)
+        arrived = fingerprint(copied, during=partial(count_copy, spec.name) if count else None)
+        # A task that ran twice may have been counted twice, so plain scans confirm a difference.
+        if arrived != sent and fingerprint(copied) != fingerprint(rows):
             raise RuntimeError(f"The copy of {spec.name} differs from its source.")
 
     run_together(source.spark, [partial(copy, spec) for spec in specs])
+    return counts
+
 
+def fingerprint(rows: DataFrame, during: Callable[[DataFrame], None] | None = None) -> Row:
+    """The number of rows and the exact sum of their hashes, which their order doesn't change.
 
-def fingerprint(rows: DataFrame) -> Row:
-    """The number of rows and the exact sum of their hashes, which their order doesn't change."""
+    ``during`` is an action that reads all the rows once. It is run, and its scan is shared through
+    an ``Observation``; see :func:`echolake.session.side_session`.
+    """
     # Spark's hashes skip nulls, so they wouldn't notice a value that moved to the next column.
     cells = [part for name in rows.columns for part in (rows[name], rows[name].isNull())]
-    return rows.select(F.count("*"), F.sum(F.xxhash64(*cells).cast("decimal(28)"))).first()
-
-
-def describe(warehouse: Warehouse, specs: Sequence[TableSpec] = TABLES) -> DataFrame:
+    hashed = rows.withColumn("_hash", F.xxhash64(*cells))
+    totals = F.count("*").alias("rows"), F.sum(F.col("_hash").cast("decimal(28)")).alias("hashes")
+    if during is not None:
+        seen = Observation()
+        during(hashed.observe(seen, *totals).drop("_hash"))
+        # Spark drops a shuffle that turns out empty from the plan, and with it what was observed.
+        with suppress(Py4JJavaError):
+            return Row(**seen.get)
+    return hashed.select(*totals).first()
+
+
+def describe(
+    warehouse: Warehouse,
+    specs: Sequence[TableSpec] = TABLES,
+    counts: Mapping[str, Sequence[ColumnCounts]] | None = None,
+) -> DataFrame:
     """Each column of each table as the catalog has it, with its rows, values and distinct values.
 
-    Distinct doubles aren't counted, as engines disagree on which of them are equal.
+    Distinct doubles aren't counted, as engines disagree on which of them are equal. Tables that
+    :func:`migrate` has just taken the ``counts`` of aren't read again.
     """
-    return reduce(DataFrame.union, [_describe(warehouse, spec.name) for spec in specs])
+    actions = [partial(_describe, warehouse, spec.name, counts or {}) for spec in specs]
+    lines = [line for table in run_together(warehouse.spark, actions) for line in table]
+    return warehouse.spark.createDataFrame(
+        pa.Table.from_pylist(lines),
+        "table_name string, position int, column_name string, data_type string, "
+        "table_format string, row_count bigint, non_null_count bigint, distinct_count bigint",
+    )
 
 
-def _describe(warehouse: Warehouse, name: str) -> DataFrame:
+def _describe(
+    warehouse: Warehouse, name: str, known: Mapping[str, Sequence[ColumnCounts]]
+) -> list[dict]:
     spark, qualified = warehouse.spark, warehouse.qualified(name)
     rows = spark.table(qualified)
     details = {row[0]: row[1] for row in spark.sql(f"DESCRIBE EXTENDED {qualified}").collect()}
-    declared = [
-        f"({position}, '{column}', '{kind}')"
-        for position, (column, kind) in enumerate(rows.dtypes, start=1)
+    counts = known.get(name) or _count_values(rows)
+    return [
+        {
+            "table_name": name,
+            "position": index + 1,
+            "column_name": column,
+            "data_type": kind,
+            "table_format": details["Provider"].lower(),
+            "row_count": counts[index].rows,
+            "non_null_count": counts[index].values,
+            "distinct_count": None if kind == "double" else counts[index].distinct,
+        }
+        for index, (column, kind) in enumerate(rows.dtypes)
     ]
-    declared = spark.sql(f"VALUES {', '.join(declared)} AS t(position, column_name, data_type)")
 
+
+def _count_values(rows: DataFrame) -> list[ColumnCounts]:
     texts = [
         F.when(rows[column].isNotNull(), "") if kind == "double" else rows[column].cast("string")
         for column, kind in rows.dtypes
@@ -69,22 +130,12 @@ def _describe(warehouse: Warehouse, name: str) -> DataFrame:
         rows.select(F.posexplode(F.array(*texts)).alias("index", "value"))
         .groupBy("index", "value")
         .count()
-        .groupBy((F.col("index") + 1).alias("position"))
+        .groupBy("index")
         .agg(
-            F.sum("count").alias("row_count"),
-            F.sum(F.when(F.col("value").isNotNull(), F.col("count"))).alias("non_null_count"),
-            F.count("value").alias("distinct_count"),
-        )
-    )
-    return (
-        declared.join(counts, "position", "left")
-        .fillna(0)
-        .select(
-            F.lit(name).alias("table_name"),
-            *declared.columns,
-            F.lit(details["Provider"].lower()).alias("table_format"),
-            "row_count",
-            "non_null_count",
-            F.when(F.col("data_type") != "double", F.col("distinct_count")).alias("distinct_count"),
+            F.sum("count"),
+            F.sum(F.when(F.col("value").isNotNull(), F.col("count")).otherwise(0)),
+            F.count("value"),
         )
     )
+    found = {index: ColumnCounts(*figures) for index, *figures in counts.collect()}
+    return [found.get(index, ColumnCounts()) for index in range(len(texts))]

@@ -50,8 +50,8 @@ def warehouse_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     catalog, database = spark.catalog.currentCatalog(), scratch_database()
     moved = replace(settings, catalog=catalog, database=database, table_format="orc")
     target = moved.warehouse(spark)
-    migration.migrate(source, target)
-    return migration.describe(target)
+    counts = migration.migrate(source, target, count=True)
+    return migration.describe(target, counts=counts)
 
 
 def _scratch_settings(spark: SparkSession, data_dir: str) -> Settings:

@@ -70,6 +70,16 @@ def set_defaults(spark: SparkSession, options: Mapping[str, str]) -> None:
             spark.conf.set(key, value)
 
 
+def side_session(spark: SparkSession) -> SparkSession:
+    """A copy of the session, with its options and catalogs, for work that needs an ``Observation``.
+
+    In Spark 4.1, a session that has had one can't be serialized, which breaks Spark ML models.
+    """
+    side = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    side.catalog.setCurrentCatalog(spark.catalog.currentCatalog())
+    return side
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Name a new folder under ``spark.checkpoint.dir``, which every executor can reach."""
     context = spark.sparkContext

@@ -10,6 +10,7 @@ A write deletes nothing. :meth:`Table.unused_paths` lists what it has replaced.
 
 from __future__ import annotations
 
+import copy
 import hashlib
 import json
 import re
@@ -102,6 +103,12 @@ class Warehouse:
         """A new, empty database in the shared scratch folder, for a one-off run."""
         return cls(spark, scratch_folder(spark, "warehouse"), scratch_database())
 
+    def in_session(self, spark: SparkSession) -> Warehouse:
+        """The same database, reached through another session."""
+        other = copy.copy(self)
+        other.spark = configure(spark)
+        return other
+
     def qualified(self, name: str) -> str:
         """A table's or view's name as SQL needs it."""
         return f"{self._name}.`{name}`"

@@ -3,6 +3,10 @@
 from unittest import mock
 
 import pytest
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from echolake import schemas
 from echolake.layers import bronze
@@ -10,7 +14,7 @@ from echolake.maintenance import migration
 from echolake.plans.queries import warehouse_migration
 from echolake.sources.warehouse import Table, Warehouse, scratch_database
 from echolake.statements import has_statement, statement
-from tests.support import NAN, assert_rows, ping, run_sql, to_frame
+from tests.support import NAN, assert_rows, options, ping, run_sql, stages_run, to_frame
 
 
 @pytest.fixture
@@ -41,6 +45,56 @@ def test_a_copy_that_differs_is_named(warehouse, target):
         migration.migrate(warehouse, warehouse)
 
 
+def test_the_source_and_the_copy_are_read_once_each(spark, warehouse, target):
+    with stages_run(spark) as stages:
+        migration.migrate(warehouse, target, [bronze.TABLE])
+    assert sum(stage.inputRecords() for stage in stages) == 2 * 4
+
+
+def test_the_read_that_verifies_a_copy_also_describes_it(spark, warehouse, target):
+    with stages_run(spark) as stages:
+        counts = migration.migrate(warehouse, target, [bronze.TABLE], count=True)
+        described = migration.describe(target, [bronze.TABLE], counts).collect()
+    assert sum(stage.inputRecords() for stage in stages) == 2 * 4
+    assert_rows(migration.describe(target, [bronze.TABLE]), described)
+    expected = {"prb_id": (4, 3, 1), "mver": (4, 1, 1), "lts": (4, 0, 0), "avg_value": (4, 3, None)}
+    assert {row.column_name: row[-3:] for row in described}.items() >= expected.items()
+
+
+@pytest.mark.parametrize(
+    "spoil",
+    [
+        lambda rows: rows.distinct(),
+        lambda rows: rows.dropna("all"),
+        lambda rows: rows.replace("", None),
+        lambda rows: rows.limit(0),
+    ],
+    ids=["lost_repeat", "lost_null_row", "lost_empty_text", "lost_all"],
+)
+def test_a_counted_copy_is_verified_too(warehouse, target, spoil):
+    replace = Table.replace
+    with mock.patch.object(Table, "replace", lambda table, rows: replace(table, spoil(rows))):
+        with pytest.raises(RuntimeError, match="bronze_measurements"):
+            migration.migrate(warehouse, target, [bronze.TABLE], count=True)
+
+
+def test_a_task_that_is_counted_twice_does_not_fail_a_good_copy(spark, warehouse, target):
+    rows, hashes = migration.fingerprint(warehouse.table(bronze.TABLE).read())
+    with mock.patch.object(Observation, "get", {"rows": 2 * rows, "hashes": 2 * hashes}):
+        migration.migrate(warehouse, target, [bronze.TABLE])
+    assert_rows(target.table(bronze.TABLE).read(), warehouse.table(bronze.TABLE).read())
+
+
+def test_the_callers_session_lends_its_options_and_can_still_apply_models(spark, warehouse, target):
+    with options(spark, {"spark.sql.orc.compression.codec": "zlib"}):
+        migration.migrate(warehouse, target, [bronze.TABLE], count=True)
+    files = target.table(bronze.TABLE).read().inputFiles()
+    assert files and all(file.endswith(".zlib.orc") for file in files)
+    features = array_to_vector(F.array(F.col("id").cast("double")))
+    examples = spark.range(4).withColumns({"label": F.col("id") % 2, "features": features})
+    assert len(LogisticRegression(maxIter=1).fit(examples).transform(examples).collect()) == 4
+
+
 @pytest.mark.parametrize("data", ["odd_dir", "empty_dir"])
 def test_all_layers_arrive_with_the_counts_of_their_sql(spark, request, data):
     data_dir, expected = request.getfixturevalue(data), []
