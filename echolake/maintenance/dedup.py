@@ -13,7 +13,7 @@ from echolake.operators import screening
 from echolake.operators.lineage import materialize, release
 from echolake.operators.ranking import first_per_key
 from echolake.schemas import INT, STRING, columns
-from echolake.sources.warehouse import TableSpec, Warehouse
+from echolake.sources.warehouse import SetAside, TableSpec, Warehouse
 
 _HOUR = ("event_date", "event_hour")
 TABLE = TableSpec(
@@ -22,6 +22,9 @@ TABLE = TableSpec(
 
 RESULT_KEY = ("msm_id", "prb_id", "event_timestamp")
 
+# A date and hour that no result has.
+_ASIDE = (None, -1)
+
 
 def latest_versions(results: DataFrame) -> DataFrame:
     """One whole row per result: that of the latest commit, and of those the smallest.
@@ -50,15 +53,23 @@ def build(warehouse: Warehouse, results: DataFrame) -> None:
 def merge_commits(warehouse: Warehouse, commits: DataFrame) -> None:
     """Insert new results and replace resent ones. Merging a commit again changes nothing.
 
-    Only the hours that the commits touch are rewritten. Within them, only the results that the
-    commits may name are ranked; the others are copied as they are, without a shuffle.
+    Only the hours that the commits touch are rewritten. One scan of them sets aside the results
+    that the commits may name, to be ranked, and copies the others as they are, without a shuffle.
     """
     table, arrived = warehouse.table(TABLE), _with_hour(commits)
     screen = materialize(screening.screen_of(arrived, _key_hash()))
-    stored = table.read(map(tuple, arrived.select(*_HOUR).distinct().collect()))
-    resent, carried = screening.split(stored, _key_hash(), screen)
-    merged = TABLE.arrange(latest_versions(resent.unionByName(arrived)))
-    table.replace_partitions(carried.unionByName(merged), arranged=True)
+    hours = {(date, hour): rows for date, hour, rows in arrived.groupBy(*_HOUR).count().collect()}
+    stored = screening.split(table.read(hours), _key_hash(), screen)
+
+    def merged(resent: DataFrame) -> DataFrame:
+        return TABLE.arrange(latest_versions(_with_hour(resent).unionByName(arrived)))
+
+    if sum(hours.values()) <= screening.CAPACITY:
+        table.replace_partitions(_set_aside(stored), arranged=True, aside=SetAside(_ASIDE, merged))
+    else:
+        # So many rows pass a crowded screen that writing them twice costs more than a second scan.
+        resent, carried = stored
+        table.replace_partitions(carried.unionByName(merged(resent)), arranged=True)
     release(screen)
 
 
@@ -72,6 +83,14 @@ def _with_hour(results: DataFrame) -> DataFrame:
     return with_event_date(results).withColumn("event_hour", hour)
 
 
+def _set_aside(stored: screening.Split) -> DataFrame:
+    moved = {
+        name: F.when(F.col(screening.PASSES), value).otherwise(F.col(name))
+        for name, value in zip(_HOUR, _ASIDE, strict=True)
+    }
+    return stored.marked.withColumns(moved)
+
+
 def _key_hash() -> Column:
     """Equal for all versions of a result. Results that share it by chance are just ranked too."""
     return F.xxhash64(*RESULT_KEY)

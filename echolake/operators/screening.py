@@ -7,15 +7,35 @@ let more rows pass by chance, about one in nine at 14 million.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SCREEN_WORDS = 2**20
+# A screen of up to this many hashes passes at most about a tenth of all others.
+CAPACITY = 12 * SCREEN_WORDS
+
+PASSES = "_passes"
 
 _WORD = f"pmod(_hash, {SCREEN_WORDS})"
 _BITS = " | ".join(f"shiftleft(1L, int(shiftright(_hash, {at}) & 63))" for at in (40, 46, 52))
 
 
+@dataclass(frozen=True)
+class Split:
+    """Screened rows, which unpack to those that pass and the others.
+
+    Each of the two parts scans all rows. ``marked`` has both in one scan, told apart by ``PASSES``.
+    """
+
+    marked: DataFrame
+
+    def __iter__(self) -> Iterator[DataFrame]:
+        return (self.marked.where(part).drop(PASSES) for part in (F.col(PASSES), ~F.col(PASSES)))
+
+
 def screen_of(rows: DataFrame, hashed: Column) -> DataFrame:
     """A screen for the values that a 64-bit hash has in ``rows``."""
     words = rows.select(hashed.alias("_hash")).groupBy(F.expr(_WORD).alias("_word"))
@@ -28,10 +48,10 @@ def screen_of_repeats(rows: DataFrame, hashed: Column) -> DataFrame:
     return screen_of(counts.where("count > 1"), F.col("_hash"))
 
 
-def split(rows: DataFrame, hashed: Column, screen: DataFrame) -> tuple[DataFrame, DataFrame]:
+def split(rows: DataFrame, hashed: Column, screen: DataFrame) -> Split:
     """The rows whose hash passes the screen, and those whose hash is certainly not in it."""
     probed = rows.withColumn("_hash", hashed).join(
         F.broadcast(screen), F.expr(f"{_WORD} = _word"), "left"
     )
     passes = F.expr(f"(~nvl(_bits, 0L) & ({_BITS})) = 0")
-    return probed.where(passes).select(rows.columns), probed.where(~passes).select(rows.columns)
+    return Split(probed.select(*rows.columns, passes.alias(PASSES)))

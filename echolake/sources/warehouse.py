@@ -17,7 +17,7 @@ import re
 import time
 import uuid
 from bisect import bisect_right
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import asdict, dataclass, field
 from itertools import pairwise
 from typing import Any
@@ -64,6 +64,17 @@ class TableSpec:
         return Table(warehouse, self, as_of)
 
 
+@dataclass(frozen=True)
+class SetAside:
+    """A partition in which a write parks the rows that need more work, to save a second scan.
+
+    It is never committed: ``finish`` turns its rows, if any, into further rows of the same write.
+    """
+
+    partition: Partition
+    finish: Callable[[DataFrame], DataFrame]
+
+
 @dataclass(frozen=True)
 class _Version:
     number: int = 0
@@ -173,15 +184,7 @@ class Table:
 
     def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
         """The rows of all partitions, or of some; the files of the others aren't even listed."""
-        schema, folders = self.spec.schema, self._version.folders
-        names = folders if partitions is None else map(self._partition_name, partitions)
-        paths = [f"{self._root.location}/{folders[name]}" for name in names if name in folders]
-        reader = self._spark.read.schema(schema)
-        if paths and self.spec.partition_by:
-            reader = reader.option("basePath", self._root.location)
-        rows = reader.load(paths, self._format).select(*schema.names)
-        # The limit lets Spark drop joins and unions with a table that has no files.
-        return rows if paths else rows.limit(0)
+        return self._read(self._version.folders, partitions)
 
     def stream(self, paced: bool = True) -> DataFrame:
         """The rows of a table that a stream appends to: first those there, then each commit."""
@@ -209,6 +212,7 @@ class Table:
         emptied: Iterable[Partition] = (),
         positions: Mapping[str, Any] | None = None,
         arranged: bool = False,
+        aside: SetAside | None = None,
     ) -> None:
         """Replace the partitions that ``rows`` fall into, and leave the others alone.
 
@@ -220,7 +224,7 @@ class Table:
         kept = {name: path for name, path in self._version.folders.items() if name not in gone}
         self._commit(
             self.generation or _new_id(),
-            kept | self._write(rows, arranged),
+            kept | self._write(rows, arranged, aside),
             self._version.positions | dict(positions or {}),
         )
 
@@ -300,13 +304,37 @@ class Table:
 
         return tuple(typed(*part.split("=")) for part in name.split("/") if part)
 
-    def _write(self, rows: DataFrame, arranged: bool = False) -> dict[str, str]:
-        folder, partition_by = self._new_folder(), self.spec.partition_by
+    def _read(self, folders: dict[str, str], partitions: Iterable[Partition] | None) -> DataFrame:
+        schema = self.spec.schema
+        names = folders if partitions is None else map(self._partition_name, partitions)
+        paths = [f"{self._root.location}/{folders[name]}" for name in names if name in folders]
+        reader = self._spark.read.schema(schema)
+        if paths and self.spec.partition_by:
+            reader = reader.option("basePath", self._root.location)
+        rows = reader.load(paths, self._format).select(*schema.names)
+        # The limit lets Spark drop joins and unions with a table that has no files.
+        return rows if paths else rows.limit(0)
+
+    def _write(
+        self, rows: DataFrame, arranged: bool = False, aside: SetAside | None = None
+    ) -> dict[str, str]:
+        folder = self._new_folder()
+        written = self._add_files(folder, rows, arranged)
+        if aside:
+            finished = aside.finish(self._read(written, [aside.partition]))
+            written = self._add_files(folder, finished, arranged, mode="append")
+            written.pop(self._partition_name(aside.partition), None)
+        return written
+
+    def _add_files(
+        self, folder: str, rows: DataFrame, arranged: bool, mode: str = "error"
+    ) -> dict[str, str]:
+        partition_by = self.spec.partition_by
         rows = rows.to(self.spec.schema)
         if partition_by and not arranged:
             rows = self.spec.arrange(rows)
         writer = rows.write.options(**self._options).partitionBy(*partition_by)
-        writer.save(f"{self._root.location}/{folder}", self._format)
+        writer.save(f"{self._root.location}/{folder}", self._format, mode)
         written = self._root.glob(folder + "/*=*" * len(partition_by))
         return {path.partition("/")[2]: path for path in written}
 

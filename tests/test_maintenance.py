@@ -2,6 +2,7 @@
 
 import gzip
 import os
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from echolake import schemas
 from echolake.layers import bronze, gold
 from echolake.maintenance import backfill, bulk_load, compaction, dedup, probes, retention, star
+from echolake.operators import screening
 from echolake.sources.datasets import COMMITS, MEASUREMENTS
 from echolake.statements import statement
 from tests.support import (
@@ -16,6 +18,7 @@ from tests.support import (
     DAY,
     NAN,
     NEW_YEAR,
+    Stopped,
     assert_matches_sql,
     assert_rows,
     bulky_pings,
@@ -187,6 +190,49 @@ def test_results_with_one_version_are_neither_ranked_nor_sorted_for_a_join(spark
     assert sum(stage.shuffleWriteBytes() for stage in merged) < 400 * BULK_BYTES / 10
 
 
+def test_a_merge_scans_the_stored_results_once(spark, warehouse):
+    rows = [ping(prb_id=n) for n in range(400)]
+    dedup.build(warehouse, results(spark, rows))
+    rows[0] = ping(prb_id=0, lts=5, committed_at=utc(NEW_YEAR))
+    with stages_run(spark) as stages:
+        dedup.merge_commits(warehouse, to_frame(spark, rows[:1], schemas.BRONZE_COMMITS))
+    assert 400 <= sum(stage.inputRecords() for stage in stages) < 410
+    assert_rows(dedup.read(warehouse), results(spark, rows))
+
+
+@pytest.mark.parametrize("crowded", [False, True], ids=["sparse_screen", "crowded_screen"])
+def test_a_merge_keeps_one_version_of_odd_results(spark, warehouse, monkeypatch, crowded):
+    if crowded:
+        monkeypatch.setattr(screening, "CAPACITY", 0)
+    keyless = [{}, ping(None), ping(prb_id=None, avg_value=NAN), ping(prb_id=None, mver="")]
+    outdated = [ping(), ping(-1), ping(2**62)]
+    dedup.build(warehouse, results(spark, (keyless + outdated) * 2))
+    new = [row | {"lts": 5} for row in [*outdated, ping(None), ping(NEW_YEAR + DAY)]]
+    commits = [row | {"committed_at": utc(NEW_YEAR)} for row in (keyless[:3] + new) * 2]
+    for rows in ([], commits, commits):
+        dedup.merge_commits(warehouse, to_frame(spark, rows, schemas.BRONZE_COMMITS))
+
+    table, expected = warehouse.table(dedup.TABLE), results(spark, keyless + new)
+    assert_rows(dedup.read(warehouse), expected)
+    assert_rows(spark.table(table.name).select(*bronze.COLUMNS), expected)
+    hours = {(None, None), ("1969-12-31", 23), ("2025-01-01", 0), ("2025-01-02", 0)}
+    assert set(table.partitions()) == hours
+
+
+def test_results_that_were_set_aside_survive_a_stop_and_leave_no_files(spark, warehouse):
+    rows = [ping(), ping(prb_id=2)]
+    dedup.build(warehouse, results(spark, rows))
+    commit = to_frame(spark, [ping(lts=5, committed_at=utc(NEW_YEAR))], schemas.BRONZE_COMMITS)
+    with mock.patch.object(dedup, "latest_versions", side_effect=Stopped), pytest.raises(Stopped):
+        dedup.merge_commits(warehouse, commit)
+    assert_rows(dedup.read(warehouse), results(spark, rows))
+
+    dedup.merge_commits(warehouse, commit)
+    warehouse.table(dedup.TABLE).free_unused()
+    assert warehouse.table(dedup.TABLE).count_unread_files() == 0
+    assert_rows(dedup.read(warehouse), results(spark, [ping(lts=5), rows[1]]))
+
+
 def test_retention_neither_loses_nor_doubles_a_row(spark, warehouse):
     cutoff = NEW_YEAR + 100
     expired = [ping(at) for at in (-(2**63), 0, NEW_YEAR - 1, cutoff - 1, cutoff - 1)]
