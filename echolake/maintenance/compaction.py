@@ -7,7 +7,7 @@ from itertools import accumulate
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from echolake.layers import bronze, silver
@@ -23,6 +23,9 @@ TARGET_FILE_BYTES = 128 * 2**20
 class _Size(NamedTuple):
     rows: int
     bytes: int
+    # When the last of the date's files was written, in milliseconds, and its files of that instant.
+    modified_at: int
+    newest_files: list[str]
 
 
 def compact(warehouse: Warehouse, target_file_bytes: int = TARGET_FILE_BYTES) -> None:
@@ -34,10 +37,10 @@ def compact(warehouse: Warehouse, target_file_bytes: int = TARGET_FILE_BYTES) ->
     """
     table = warehouse.table(bronze.TABLE).prepare()
     history, pending = table.history, table.pending()
-    mark = table.mark.past(pending)
 
     arrived = with_event_date(_with_origin(pending)).drop("_metadata")
-    gained = _sizes_per_date(arrived)
+    gained = _sizes_per_date(arrived, named=True)
+    mark = table.mark.past(_newest_files(warehouse.spark, gained), "name", "modified_at")
     stored = _with_origin(read_dates(history, gained if table.is_compacted else []))
     present = _sizes_per_date(stored)
     files = {
@@ -56,48 +59,76 @@ def describe(warehouse: Warehouse) -> DataFrame:
 
     A row whose hash occurs once has no copy, so only the others are shuffled and compared in full.
     """
-    stored, row_hash = warehouse.table(HISTORY).read(), F.xxhash64(*bronze.COLUMNS)
-    alike, _ = screening.split(stored, row_hash, screening.screen_of_repeats(stored, row_hash))
-    copies = (
-        alike.groupBy(*HISTORY.schema.names)
-        .count()
-        .groupBy("event_date")
-        .agg(F.sum(F.col("count") - 1).alias("copies"))
-    )
+    history = warehouse.table(HISTORY)
+    stored, row_hash = history.read(), F.xxhash64(*bronze.COLUMNS)
+    screen = screening.screen_of_repeats(stored, row_hash)
+    rows = screening.split(stored, row_hash, screen).marked
+
+    # Rows without a copy are blanked, so they add up to one group per date and type.
+    is_alike, count = F.col(screening.PASSES), F.col("count")
+    values = [F.when(is_alike, rows[name]) for name in bronze.COLUMNS if name != "measurement_type"]
     totals = (
-        _with_origin(stored)
+        rows.groupBy("event_date", "measurement_type", is_alike, *values)
+        .count()
         .groupBy("event_date")
         .agg(
-            F.count("*").alias("row_count"),
-            F.count_if(silver.is_ping()).alias("ping_rows"),
-            F.count_distinct("file_id").alias("file_count"),
+            F.sum(count).alias("row_count"),
+            F.sum(F.when(is_alike, 1).otherwise(count)).alias("distinct_rows"),
+            F.sum(F.when(silver.is_ping(), count).otherwise(0)).alias("ping_rows"),
         )
     )
-    distinct = F.col("row_count") - F.coalesce("copies", F.lit(0))
-    return lookup(totals, copies, ["event_date"], "left").select(
-        "event_date", "row_count", distinct.alias("distinct_rows"), "ping_rows", "file_count"
+    dates = lookup(_files_per_date(history), F.broadcast(totals), ["event_date"])
+    return dates.select(*totals.columns, "file_count")
+
+
+def _files_per_date(history: Table) -> DataFrame:
+    files = {date: count for (date,), count in history.file_counts().items()}
+    return history.warehouse.spark.createDataFrame(
+        pa.table({"event_date": list(files), "file_count": list(files.values())}),
+        "event_date string, file_count bigint",
     )
 
 
 def _with_origin(rows: DataFrame) -> DataFrame:
     return rows.withColumns(
-        {"file_id": F.xxhash64("_metadata.file_path"), "file_bytes": F.col("_metadata.file_size")}
+        {
+            "file_id": F.xxhash64("_metadata.file_path"),
+            "file_name": F.col("_metadata.file_name"),
+            "file_bytes": F.col("_metadata.file_size"),
+            "modified_at": F.unix_millis("_metadata.file_modification_time"),
+        }
     )
 
 
-def _sizes_per_date(rows: DataFrame) -> dict[str | None, _Size]:
-    """Share the bytes of each file among the dates in it, by their numbers of rows."""
+def _sizes_per_date(rows: DataFrame, named: bool = False) -> dict[str | None, _Size]:
+    """Share the bytes of each file among the dates in it, by their numbers of rows.
+
+    Grouping by the names of files is slower, so the newest are listed only if ``named``.
+    """
+    if not named:
+        rows = rows.withColumn("file_name", F.lit(None).cast("string"))
     share = F.col("count") / F.sum("count").over(Window.partitionBy("file_id"))
+    is_newest = F.col("modified_at") == F.max("modified_at").over(Window.partitionBy("event_date"))
     sizes = (
-        rows.groupBy("file_id", "file_bytes", "event_date")
+        rows.groupBy("file_id", "file_name", "file_bytes", "modified_at", "event_date")
         .count()
         .withColumn("bytes", F.col("file_bytes") * share)
+        .withColumn("newest", F.when(is_newest, F.col("file_name")))
         .groupBy("event_date")
-        .agg(F.sum("count"), F.ceil(F.sum("bytes")))
+        .agg(F.sum("count"), F.ceil(F.sum("bytes")), F.max("modified_at"), F.collect_set("newest"))
     )
     return {date: _Size(*size) for date, *size in sizes.collect()}
 
 
+def _newest_files(spark: SparkSession, sizes: dict[str | None, _Size]) -> DataFrame:
+    """The last files of each date. Those of the whole table are among them."""
+    files = {name: size.modified_at for size in sizes.values() for name in size.newest_files}
+    return spark.createDataFrame(
+        pa.table({"name": list(files), "modified_at": list(files.values())}),
+        "name string, modified_at bigint",
+    )
+
+
 def _expected_bytes(gained: _Size, present: _Size | None) -> float:
     """Small files overstate a row's size, so compacted rows are the better guide."""
     if present is None:

@@ -182,6 +182,13 @@ class Table:
         """The partitions of a divided table."""
         return [self._partition_values(name) for name in self._version.folders]
 
+    def file_counts(self) -> dict[Partition, int]:
+        """The number of data files in each partition. They are listed, not opened."""
+        return {
+            self._partition_values(name): len(self._root.glob(f"{folder}/[^_.]*"))
+            for name, folder in self._version.folders.items()
+        }
+
     def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
         """The rows of all partitions, or of some; the files of the others aren't even listed."""
         return self._read(self._version.folders, partitions)

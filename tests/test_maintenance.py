@@ -155,6 +155,56 @@ def test_distinct_rows_are_counted_exactly_without_shuffling_all(spark, warehous
     assert sum(stage.shuffleWriteBytes() for stage in stages) < 400 * BULK_BYTES / 10
 
 
+def test_compaction_scans_once_to_plan_and_once_to_write(spark, warehouse):
+    rows = [ping(NEW_YEAR + second) for second in range(400)]
+    warehouse.store(bronze.TABLE, results(spark, rows).repartition(4))
+    with stages_run(spark) as stages:
+        compaction.compact(warehouse)
+    assert sum(stage.inputRecords() for stage in stages) == 2 * 400
+    assert warehouse.table(bronze.TABLE).pending().isEmpty()
+    assert_rows(warehouse.table(bronze.TABLE).read(), results(spark, rows))
+
+
+def test_compaction_marks_the_newest_files_of_any_date(spark, warehouse):
+    table, seen = warehouse.table(bronze.TABLE), set()
+    for at, written_at in [(NEW_YEAR, 1), (NEW_YEAR + DAY, 2), (NEW_YEAR, 3), (None, 3), (0, 3)]:
+        table.append(results(spark, [ping(at)]))
+        for path in set(table.read().inputFiles()) - seen:
+            os.utime(path.removeprefix("file://"), (written_at, written_at))
+            seen.add(path)
+    expected = table.mark.past(table.pending())
+    compaction.compact(warehouse)
+    assert (expected.modified_at, len(expected.names)) == (3_000, 3)
+    assert warehouse.table(bronze.TABLE).mark == expected
+
+
+def test_the_history_is_described_in_two_scans(spark, warehouse):
+    retention.build_history(warehouse, results(spark, [ping(prb_id=n % 390) for n in range(400)]))
+    with stages_run(spark) as stages:
+        assert_rows(compaction.describe(warehouse), [("2025-01-01", 400, 390, 400, 1)])
+    assert sum(stage.inputRecords() for stage in stages) == 2 * 400
+
+
+def test_rows_of_nulls_are_told_apart_from_rows_without_a_copy(spark, warehouse):
+    compaction.compact(warehouse)
+    assert_rows(compaction.describe(warehouse), [])
+    repeated = [{}, {"measurement_type": "ping"}, {"mver": ""}, ping(measurement_type="Ping")]
+    single = [{"fw": 1}, {"fw": 2}, ping(None), ping(2**62), ping(-1, measurement_type=None)]
+    warehouse.store(bronze.TABLE, results(spark, repeated * 3 + single))
+    compaction.compact(warehouse)
+    assert_rows(
+        compaction.describe(warehouse),
+        [(None, 13, 7, 5, 1), ("1969-12-31", 1, 1, 0, 1), ("2025-01-01", 3, 1, 0, 1)],
+    )
+
+
+def test_copies_in_several_files_are_one_distinct_row(spark, warehouse):
+    stored = warehouse.store(bronze.TABLE, results(spark, [ping()] * 400).coalesce(1))
+    size = stored.select("_metadata.file_size").first()[0]
+    compaction.compact(warehouse, target_file_bytes=size // 4 + 1)
+    assert_rows(compaction.describe(warehouse), [("2025-01-01", 400, 1, 400, 4)])
+
+
 def test_batch_readers_get_compacted_rows_and_newer_commits(spark, warehouse, tmp_path):
     stream_into_bronze(spark, warehouse, tmp_path, [ping(NEW_YEAR - 1), ping()])
     (oldest,) = warehouse.table(bronze.TABLE).read().inputFiles()
